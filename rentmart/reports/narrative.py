@@ -1,0 +1,88 @@
+"""Monthly briefings in words, for executive reports."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rentmart.functions.numbers import ratio, total
+from rentmart.functions.times import month_start
+from rentmart.models.catalog import open_models
+from rentmart.reports.conversion import monthly_kpis
+from rentmart.sources.tables import store
+
+PROMPT = (
+    "You write for the executives of a vehicle-rental marketplace. Turn the following facts into a short "
+    "insight. Keep every figure as it is, and add no figure or cause that is not given.\n\n"
+)
+
+
+def _percent(value: Column | str) -> Column:
+    return F.concat(F.format_number(F.try_multiply(value, F.lit(100)), 1), F.lit("%"))
+
+
+def _trend(measure: str) -> Column:
+    """How ``measure`` compares with the calendar month before, in words."""
+    months = Window.orderBy("month_start")
+    follows = F.lag("month_start").over(months) == F.add_months("month_start", -1)
+    before = F.when(follows, F.lag(measure).over(months))
+    change = ratio(F.col(measure) - before, F.abs(before))
+    direction = F.when(change > 0, "up").otherwise("down")
+    return (
+        F.when(change.isNull(), "with no earlier month to compare")
+        .when(F.abs(change) < 0.005, "level with the month before")
+        .otherwise(F.format_string("%s %s on the month before", direction, _percent(F.abs(change))))
+    )
+
+
+def _sentence(template: str, *figures: Column) -> Column:
+    """The filled template, or null if one of its figures is undefined."""
+    return F.when(F.concat(*figures).isNotNull(), F.format_string(template, *figures))
+
+
+def monthly_briefings(sessions: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per month and ``topic`` (funnel, revenue, cancellations): its ``facts`` as plain sentences."""
+    money = bookings.groupBy(month_start("tsp_booked").alias("month_start")).agg(
+        total("gross_revenue_brl_amt").cast("double").alias("gross_brl"),
+        total("commission_revenue_brl_amt").alias("commission_brl"),
+        total(F.expr("if(is_cancelled_booking_flag = 1, total_amount_brl_amt, 0)")).alias("lost_brl"),
+    )
+
+    def whole(name: str) -> Column:
+        return F.format_number(F.coalesce(name, F.lit(0)), 0)
+
+    topics = {
+        "funnel": (
+            _sentence("There were %s sessions, %s.", whole("nr_sessions"), _trend("nr_sessions")),
+            _sentence("The conversion rate was %s, %s.", _percent("conversion_rate"), _trend("conversion_rate")),
+        ),
+        "revenue": (
+            _sentence("Gross revenue was BRL %s, %s.", whole("gross_brl"), _trend("gross_brl")),
+            _sentence("It earned BRL %s in commission.", whole("commission_brl")),
+            _sentence("The average ticket was BRL %s.", F.format_number("avg_ticket_brl", 2)),
+        ),
+        "cancellations": (
+            _sentence("%s bookings worth BRL %s were cancelled.", whole("nr_cancelled"), whole("lost_brl")),
+            _sentence("That is %s of confirmed bookings, %s.", _percent("cancellation_rate"), _trend("cancellation_rate")),
+        ),
+    }
+    figures = monthly_kpis(sessions, bookings).join(money, "month_start", "left")
+    texts = figures.select("month_start", *(F.concat_ws(" ", *parts).alias(topic) for topic, parts in topics.items()))
+    return texts.unpivot("month_start", None, "topic", "facts")
+
+
+def executive_narrative(
+    spark: SparkSession, folder: str, output: str | None = None, language_model: Callable[[str], str] | None = None
+) -> DataFrame:
+    """A short narrative per month on the funnel, revenue and cancellations.
+
+    ``language_model`` takes a prompt and returns text; it is called in tasks, for each month and topic, and
+    sees only monthly totals. None is bundled: without one, the narrative is the plain facts.
+    """
+    models = open_models(spark, folder)
+    briefings = monthly_briefings(models["fct_sessions"], models.booking_ledger())
+    narrative, author = F.col("facts"), "template"
+    if language_model:
+        ask = F.udf(language_model, "string").asNondeterministic()
+        narrative, author = ask(F.concat(F.lit(PROMPT), "facts")), "language_model"
+    return store(briefings.withColumns({"narrative": narrative, "written_by": F.lit(author)}), output, "executive_narrative")
