@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import total
-from rentmart.models.catalog import Models, open_models
+from rentmart.functions.times import midnight
+from rentmart.models.access import Models, open_models
 from rentmart.models.rules import NEXT_RUN_TIME
 from rentmart.quality.checks import DataTest, between, not_null, unique_combination, warn
 from rentmart.quality.runner import validated_table
 from rentmart.session import side_by_side
 from rentmart.sources.scratch import output_folder
-from rentmart.sources.tables import Table
+from rentmart.sources.tables import DatePartitions, Table
 
 GRAIN = ("user_id", "dt_date")
 
 
-def daily_activity(models: Models) -> DataFrame:
-    """Sessions and searches per known user and day, with the days since that user's previous active day."""
+def daily_activity(sessions: DataFrame) -> DataFrame:
+    """The session fact per known user and day, with the days since that user's previous active day."""
     days = (
-        models["fct_sessions"]
-        .where("user_id IS NOT NULL")
+        sessions.where("user_id IS NOT NULL")
         .groupBy("user_id", F.col("dt_session").alias("dt_date"))
         .agg(
             F.expr("count(*) AS nr_sessions"),
@@ -35,11 +35,10 @@ def daily_activity(models: Models) -> DataFrame:
     return days.selectExpr("*", f"datediff(dt_date, {previous_day}) AS days_since_last_activity")
 
 
-def daily_revenue(models: Models) -> DataFrame:
-    """Bookings, gross revenue and commission (net revenue) in BRL per known user and day."""
+def daily_revenue(bookings: DataFrame) -> DataFrame:
+    """The ledger per known user and day: bookings, gross revenue and commission (net revenue) in BRL."""
     return (
-        models.booking_ledger()
-        .where("user_id IS NOT NULL")
+        bookings.where("user_id IS NOT NULL")
         .groupBy("user_id", F.expr("date(tsp_booked) AS dt_date"))
         .agg(
             total("gross_revenue_brl_amt").alias("gross_revenue"),
@@ -68,23 +67,30 @@ class DailyTable:
         ]
 
     def table(self, spark: SparkSession, output: str | None) -> Table:
-        return validated_table(spark, output, self.name, "dt_date", self.tests)
+        return validated_table(spark, output, self.name, DatePartitions("dt_date"), self.tests)
 
 
-ACTIVITY = DailyTable("int_user_activity", daily_activity, ("nr_sessions", "nr_searches", "last_session_at"))
+ACTIVITY = DailyTable(
+    "int_user_activity",
+    lambda models: daily_activity(models.session_fact()),
+    metrics=("nr_sessions", "nr_searches", "last_session_at"),
+)
 REVENUE = DailyTable(
-    "int_user_revenue", daily_revenue, ("nr_bookings", "nr_completed_bookings"), ("gross_revenue", "net_revenue")
+    "int_user_revenue",
+    lambda models: daily_revenue(models.booking_ledger()),
+    metrics=("nr_bookings", "nr_completed_bookings"),
+    amounts=("gross_revenue", "net_revenue"),
 )
 
 
 def int_user_activity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each known user's sessions and searches per day. A search counts on its session's start day."""
-    return ACTIVITY.table(spark, output).replace(daily_activity(open_models(spark, folder))).read()
+    return ACTIVITY.table(spark, output).replace(ACTIVITY.build(open_models(spark, folder))).read()
 
 
 def int_user_revenue(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each known user's bookings and revenue per day, and log a warning about negative revenue."""
-    return REVENUE.table(spark, output).replace(daily_revenue(open_models(spark, folder))).read()
+    return REVENUE.table(spark, output).replace(REVENUE.build(open_models(spark, folder))).read()
 
 
 def customer_success_incremental_run(
@@ -102,12 +108,14 @@ def customer_success_incremental_run(
     output, first_day = output_folder(spark, output), run_date - timedelta(days=lookback_days)
     before = open_models(spark, folder)
     current = before if before.warehouse else Models(before.sources.after_load())
+    # Old bookings cannot matter. Old sessions do, as a user's previous active day.
+    recent = current.since("raw_bookings", midnight(first_day))
 
     def refresh(daily: DailyTable) -> DataFrame:
         table = daily.table(spark, output)
         if not table.exists():
             table.replace(daily.build(before))
-        return table.replace_from(first_day, daily.build(current)).read()
+        return table.replace_from(first_day, daily.build(recent)).read()
 
     activity, revenue = side_by_side(spark, refresh, (ACTIVITY, REVENUE))
     columns = (*ACTIVITY.metrics, *REVENUE.metrics, *REVENUE.amounts)

@@ -1,14 +1,20 @@
 """What known users did, as one table that the customer jobs sum in their own ways."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from datetime import date
+
+from pyspark.sql import DataFrame
 
 from rentmart.functions.numbers import total
-from rentmart.models.catalog import Models
+from rentmart.functions.times import month_start
+from rentmart.models.access import Models
 
 # A customer is active while they have had a session within this many calendar days.
 ACTIVE_DAYS = 30
 
+# The months that the customer reports cover unless they are told otherwise.
+FIRST_MONTH_END = date(2024, 10, 31)
+LAST_MONTH_END = date(2025, 3, 31)
+
 MEASURES = ("sessions", "bookings", "revenue", "commission")
 
 
@@ -33,9 +39,15 @@ def user_events(models: Models) -> DataFrame:
     return sessions.unionByName(bookings.where("user_id IS NOT NULL"), allowMissingColumns=True)
 
 
-def user_totals(models: Models, period: Column | str) -> DataFrame:
-    """The measures per user and ``period``, 0 where nothing contributes.
+def daily_totals(events: DataFrame) -> DataFrame:
+    """The measures per user and ``dt_date``, 0 where nothing contributes.
 
-    From here on even the busiest account has one row per period, so windows by user are safe.
+    From here on even the busiest account has one row per day, so windows by user are safe.
     """
-    return user_events(models).groupBy("user_id", period).agg(*(total(name).alias(name) for name in MEASURES))
+    return events.groupBy("user_id", "dt_date").agg(*(total(name).alias(name) for name in MEASURES))
+
+
+def monthly_totals(events: DataFrame) -> DataFrame:
+    """The measures per user and ``month_start``, 0 where nothing contributes."""
+    months = daily_totals(events.withColumn("dt_date", month_start("dt_date")))
+    return months.withColumnRenamed("dt_date", "month_start")

@@ -5,17 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.customers.events import ACTIVE_DAYS, user_events
-from rentmart.functions.numbers import total
-from rentmart.models.catalog import open_models
+from rentmart.customers.events import ACTIVE_DAYS, FIRST_MONTH_END, LAST_MONTH_END, user_events
+from rentmart.functions.numbers import BRL_AMOUNT, total
+from rentmart.models.access import open_models
 from rentmart.operators.joins import lookup
 from rentmart.operators.ranks import rank_table
 from rentmart.quality.checks import between, not_null, unique_combination
 from rentmart.quality.runner import validated_table
 from rentmart.sources.scratch import materialize
-
-FIRST_MONTH_END = date(2024, 10, 31)
-LAST_MONTH_END = date(2025, 3, 31)
+from rentmart.sources.tables import DatePartitions
 
 # The values at which a part of the absolute score is half of its maximum.
 HALF_SCORE_DAYS = 14
@@ -30,6 +28,9 @@ TRAILING = {
     "revenue_30d": ("revenue", ACTIVE_DAYS),
 }
 
+# Each part of the relative score, and the figure of which more is better.
+MERITS = {"recency": "-days_since_last_activity", "frequency": "activity_30d", "value": "revenue_30d"}
+
 
 def weighted_score(recency: Column, frequency: Column, value: Column) -> Column:
     """The health score from its three parts, each from 0 to 100."""
@@ -41,32 +42,37 @@ def _fading(measure: str, half: int) -> Column:
     return F.expr(f"100 * {half} / (greatest(double({measure}), 0) + {half})")
 
 
-def month_end_snapshots(events: DataFrame, first: date, last: date) -> DataFrame:
-    """Each customer's trailing figures at the end of every month from that of ``first`` to that of ``last``.
+def _eventful_month_ends(events: DataFrame, first_end: str, last_end: str) -> DataFrame:
+    """The trailing figures and ``last_session`` of each user at the month ends that their events bear on.
 
-    An event is summed into the one or two month ends whose last 30 days hold it; older history goes to
-    the first. The quiet months in between are filled in afterwards, so no event is copied once per month.
+    An event goes to the one or two month ends whose last 30 days hold it; older history goes to the first.
     """
-    first_end, last_end = f"last_day(date'{first}')", f"last_day(date'{last}')"
     own_end = f"greatest(last_day(dt_date), {first_end})"
     next_end = f"last_day({own_end} + 1)"
     ends = f"if(datediff({next_end}, dt_date) < {ACTIVE_DAYS}, array({own_end}, {next_end}), array({own_end}))"
-    eventful = (
+    trailing = (
+        total(F.expr(f"if(datediff(month_end, dt_date) < {days}, {measure}, 0)")).alias(name)
+        for name, (measure, days) in TRAILING.items()
+    )
+    return (
         events.selectExpr("*", f"explode({ends}) AS month_end")
         .where(f"month_end <= {last_end}")
         .groupBy("user_id", "month_end")
-        .agg(
-            F.expr("max(if(sessions > 0, dt_date, null)) AS last_session"),
-            *(
-                total(F.expr(f"if(datediff(month_end, dt_date) < {days}, {measure}, 0)")).alias(name)
-                for name, (measure, days) in TRAILING.items()
-            ),
-        )
+        .agg(F.expr("max(if(sessions > 0, dt_date, null)) AS last_session"), *trailing)
     )
+
+
+def month_end_snapshots(events: DataFrame, first: date, last: date) -> DataFrame:
+    """Each customer's trailing figures at the end of every month from that of ``first`` to that of ``last``.
+
+    A customer's quiet months are filled in after aggregating, so no event is copied once per month.
+    """
+    first_end, last_end = f"last_day(date'{first}')", f"last_day(date'{last}')"
     so_far = "OVER (PARTITION BY user_id ORDER BY month_end)"
     nr_months = f"int(months_between(coalesce(lead(month_end) {so_far}, last_day({last_end} + 1)), month_end))"
     return (
-        eventful.withColumns({"last_session": F.expr(f"max(last_session) {so_far}"), "nr_months": F.expr(nr_months)})
+        _eventful_month_ends(events, first_end, last_end)
+        .withColumns({"last_session": F.expr(f"max(last_session) {so_far}"), "nr_months": F.expr(nr_months)})
         .where("last_session IS NOT NULL")
         .selectExpr("*", "explode(sequence(0, nr_months - 1)) AS quiet_months")
         .selectExpr("*", "last_day(add_months(month_end, quiet_months)) AS dt_reference")
@@ -79,21 +85,13 @@ def month_end_snapshots(events: DataFrame, first: date, last: date) -> DataFrame
     )
 
 
-def fct_customer_health(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    first_month_end: date = FIRST_MONTH_END,
-    last_month_end: date = LAST_MONTH_END,
-) -> DataFrame:
-    """Store each customer's recent activity, revenue, churn state and health score at every month end.
+def with_health(snapshots: DataFrame) -> DataFrame:
+    """Add the churn state and a score on fixed scales, which can be compared from one month to the next.
 
-    The score runs from 0 to 100 on fixed scales, so it can be compared from one month to the next. A
-    customer is churned in the 30 days after they stop being active.
+    A customer is churned in the 30 days after they stop being active.
     """
-    snapshots = month_end_snapshots(user_events(open_models(spark, folder)), first_month_end, last_month_end)
     idle_days = F.col("days_since_last_activity")
-    health = snapshots.withColumns(
+    return snapshots.withColumns(
         {
             "is_active_flag": idle_days < ACTIVE_DAYS,
             "is_churned_flag": idle_days.between(ACTIVE_DAYS, 2 * ACTIVE_DAYS - 1),
@@ -104,29 +102,39 @@ def fct_customer_health(
             ),
         }
     )
-    name = "fct_customer_health"
+
+
+def fct_customer_health(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    first_month_end: date = FIRST_MONTH_END,
+    last_month_end: date = LAST_MONTH_END,
+) -> DataFrame:
+    """Store each customer's recent activity, revenue, churn state and health score (0 to 100) at every month end."""
+    name, events = "fct_customer_health", user_events(open_models(spark, folder))
+    health = with_health(month_end_snapshots(events, first_month_end, last_month_end))
     tests = [
         unique_combination(name, "user_id", "dt_reference"),
         *not_null(name, *health.columns),
         between(name, "health_score", 0, 100),
     ]
-    return validated_table(spark, output, name, "dt_reference", tests).replace(health).read()
+    return validated_table(spark, output, name, DatePartitions("dt_reference"), tests).replace(health).read()
 
 
-def customer_health_percentiles(spark: SparkSession, folder: str, month_end: date = LAST_MONTH_END) -> DataFrame:
-    """Rank all customers for outreach by their exact percentile standing in recency, frequency and value.
-
-    A standing is the percentage of the other customers who are strictly worse, so equal values tie.
-    """
-    snapshot = month_end_snapshots(user_events(open_models(spark, folder)), month_end, month_end)
-    merits = {"recency": "-days_since_last_activity", "frequency": "activity_30d", "value": "revenue_30d"}
-    users = materialize(
-        snapshot.selectExpr("user_id", *(f"cast({merit} AS decimal(38, 8)) AS {part}" for part, merit in merits.items()))
-    )
-    ranks = rank_table(users.unpivot([], list(merits), "part", "merit"), "part", "merit")
+def percentile_scores(snapshot: DataFrame) -> DataFrame:
+    """Each customer's standing in one snapshot: the percentage of the other customers who are strictly worse."""
+    merits = (f"cast({merit} AS {BRL_AMOUNT}) AS {part}" for part, merit in MERITS.items())
+    users = materialize(snapshot.selectExpr("user_id", *merits))
+    ranks = rank_table(users.unpivot([], list(MERITS), "part", "merit"), "part", "merit")
     standings = materialize(ranks.selectExpr("part", "merit", "100 * nr_below / greatest(nr_total - 1, 1) AS standing"))
-    for part in merits:
+    for part in MERITS:
         scores = standings.where(F.col("part") == part).selectExpr(f"merit AS {part}", f"standing AS {part}_score")
         users = lookup(users, scores, part, spread_by="user_id")
-    parts = [F.col(f"{part}_score") for part in merits]
+    parts = [F.col(f"{part}_score") for part in MERITS]
     return users.select("user_id", *parts, weighted_score(*parts).alias("health_score"))
+
+
+def customer_health_percentiles(spark: SparkSession, folder: str, month_end: date = LAST_MONTH_END) -> DataFrame:
+    """Rank all customers for outreach by their exact percentile standing in recency, frequency and value."""
+    return percentile_scores(month_end_snapshots(user_events(open_models(spark, folder)), month_end, month_end))

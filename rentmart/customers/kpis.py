@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.customers.events import ACTIVE_DAYS, user_totals
+from rentmart.customers.events import ACTIVE_DAYS, daily_totals, user_events
 from rentmart.functions.numbers import brl_difference, ratio
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 from rentmart.operators.timeline import daily_levels, trim
 from rentmart.quality.checks import between, primary_key
 from rentmart.quality.runner import validated_table
+from rentmart.sources.tables import DatePartitions
+
+# Where a day's activity lies, seen from a later day: in its last 30 days, in the 30 before, or further back.
+CURRENT, PREVIOUS, PAST = range(3)
 
 
 def customer_states(user_days: DataFrame) -> DataFrame:
@@ -20,47 +24,41 @@ def customer_states(user_days: DataFrame) -> DataFrame:
     so_far = "OVER (PARTITION BY user_id ORDER BY since)"
 
     def held(measure: str, period: int) -> str:
-        return f"sum(CASE move WHEN {period} THEN {measure} WHEN {period + 1} THEN -{measure} ELSE 0 END) {so_far}"
+        return f"sum(CASE enters WHEN {period} THEN {measure} WHEN {period + 1} THEN -{measure} ELSE 0 END) {so_far}"
 
     return (
-        user_days.selectExpr("*", "explode(array(0, 1, 2)) AS move")
-        .selectExpr("*", f"dt_date + move * {ACTIVE_DAYS} AS since")
+        user_days.selectExpr("*", f"explode(array({CURRENT}, {PREVIOUS}, {PAST})) AS enters")
+        .selectExpr("*", f"dt_date + enters * {ACTIVE_DAYS} AS since")
         .selectExpr(
             "since",
             f"lead(since) {so_far} AS until",
-            f"{held('sessions', 0)} > 0 AS is_active",
-            f"{held('sessions', 1)} > 0 AS was_active",
-            f"{held('revenue', 0)} AS current_revenue",
-            f"{held('revenue', 1)} AS previous_revenue",
-            f"sum(if(move = 0, sessions, 0)) {so_far} AS sessions_ever",
-            f"sum(if(move = 0, commission, 0)) {so_far} AS commission_ever",
+            f"{held('sessions', CURRENT)} > 0 AS is_active",
+            f"{held('sessions', PREVIOUS)} > 0 AS was_active",
+            f"{held('revenue', CURRENT)} AS current_revenue",
+            f"{held('revenue', PREVIOUS)} AS previous_revenue",
+            f"sum(if(enters = {CURRENT}, sessions, 0)) {so_far} AS sessions_ever",
+            f"sum(if(enters = {CURRENT}, commission, 0)) {so_far} AS commission_ever",
         )
     )
 
 
-def mart_cs_kpis(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store, for every day, active users, retention, churn, revenue per user, lifetime value and expansion.
-
-    Each day compares the 30 days that end with it with the 30 before those.
-    """
-    states = customer_states(user_totals(open_models(spark, folder), "dt_date"))
+def daily_kpis(user_days: DataFrame) -> DataFrame:
+    """The figures of every day from the first session to the last, from the users' daily totals."""
     growth = brl_difference("current_revenue", "previous_revenue")
-    levels = daily_levels(
-        states,
-        "since",
-        "until",
-        {
-            "active_users": F.expr("int(is_active)"),
-            "previous_users": F.expr("int(was_active)"),
-            "retained_users": F.expr("int(is_active AND was_active)"),
-            "users_ever": F.expr("int(sessions_ever > 0)"),
-            "sessions_ever": F.col("sessions_ever"),
-            "commission_ever": F.col("commission_ever"),
-            "current_revenue": F.col("current_revenue"),
-            "expansion_revenue": F.when(F.col("previous_revenue") > 0, growth).otherwise(0),
-        },
-    ).selectExpr("*", "sessions_ever > lag(sessions_ever, 1, 0) OVER (ORDER BY dt_date) AS has_sessions")
-    kpis = trim(levels, "dt_date", "has_sessions").select(
+    contributions = {
+        "active_users": F.expr("int(is_active)"),
+        "previous_users": F.expr("int(was_active)"),
+        "retained_users": F.expr("int(is_active AND was_active)"),
+        "users_ever": F.expr("int(sessions_ever > 0)"),
+        "sessions_ever": F.col("sessions_ever"),
+        "commission_ever": F.col("commission_ever"),
+        "current_revenue": F.col("current_revenue"),
+        "expansion_revenue": F.when(F.col("previous_revenue") > 0, growth).otherwise(0),
+    }
+    levels = daily_levels(customer_states(user_days), "since", "until", contributions).selectExpr(
+        "*", "sessions_ever > lag(sessions_ever, 1, 0) OVER (ORDER BY dt_date) AS has_sessions"
+    )
+    return trim(levels, "dt_date", "has_sessions").select(
         "dt_date",
         "active_users",
         ratio("retained_users", "previous_users").alias("retention_rate"),
@@ -69,6 +67,15 @@ def mart_cs_kpis(spark: SparkSession, folder: str, output: str | None = None) ->
         ratio("commission_ever", "users_ever").alias("ltv_avg"),
         "expansion_revenue",
     )
+
+
+def mart_cs_kpis(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store, for every day, active users, retention, churn, revenue per user, lifetime value and expansion.
+
+    Each day compares the 30 days that end with it with the 30 before those.
+    """
     name = "mart_cs_kpis"
+    kpis = daily_kpis(daily_totals(user_events(open_models(spark, folder))))
     tests = [*primary_key(name, "dt_date"), between(name, "churn_rate", 0, 1)]
-    return validated_table(spark, output, name, "dt_date", tests).replace(kpis).read()
+    table = validated_table(spark, output, name, DatePartitions("dt_date", one_row_each=True), tests)
+    return table.replace(kpis).read()

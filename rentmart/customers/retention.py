@@ -1,77 +1,24 @@
-"""How many customers are active, and how many of them stay."""
+"""How many customers stay."""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.customers.events import ACTIVE_DAYS, user_sessions, user_totals
-from rentmart.functions.numbers import ratio
+from rentmart.customers.events import LAST_MONTH_END, monthly_totals, user_events, user_sessions
+from rentmart.functions.numbers import ratio, total
 from rentmart.functions.times import month_start
-from rentmart.models.catalog import open_models
-from rentmart.operators.timeline import fill_gaps, trim
-from rentmart.sources.scratch import materialize
+from rentmart.models.access import open_models
+from rentmart.operators.timeline import fill_gaps
 from rentmart.sources.tables import store
 
-# Sketches with 2^14 registers have a standard error below 1% and take at most 16 KB.
-SKETCH_PRECISION = 14
-
-
-def active_users_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """For every day, the exact numbers of users active that day, in the last 7 and 30 days, and for the first time.
-
-    An active day vouches for its user until their next one, so no user is counted twice and plain sums
-    replace distinct counts. Only the counts per day and reach are spread over the following days.
-    """
-    by_user = "OVER (PARTITION BY user_id ORDER BY dt_date)"
-    reaches = (
-        user_sessions(open_models(spark, folder))
-        .select("user_id", "dt_date")
-        .distinct()
-        .selectExpr(
-            "dt_date",
-            f"least(datediff(lead(dt_date) {by_user}, dt_date), {ACTIVE_DAYS}) AS reach",
-            f"lag(dt_date) {by_user} IS NULL AS is_first",
-        )
-        .groupBy("dt_date", "reach")
-        .agg(F.expr("count(*) AS nr_users"), F.expr("count_if(is_first) AS nr_new"))
-    )
-    days = (
-        reaches.selectExpr("*", "explode(sequence(0, reach - 1)) AS age")
-        .groupBy(F.expr("dt_date + age AS dt_date"))
-        .agg(
-            *(F.expr(f"sum(if(age < {span}, nr_users, 0)) AS active_users_{span}d") for span in (1, 7, ACTIVE_DAYS)),
-            F.expr("sum(if(age = 0, nr_new, 0)) AS new_users"),
-        )
-    )
-    return trim(fill_gaps(days, "dt_date"), "dt_date", "active_users_1d > 0")
-
-
-def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated users active in the last 30 days, for every day, per country and (null) overall.
-
-    Users are never shuffled: each day and country becomes one HyperLogLog sketch, and sketches are merged.
-    A day has no row for a country, or overall, when nobody was active.
-    """
-    sketches = materialize(
-        user_sessions(open_models(spark, folder))
-        .groupBy("dt_date", "country_code")
-        .agg(F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION).alias("users"))
-    )
-    last_day = sketches.agg(F.max("dt_date")).scalar()
-    return (
-        sketches.withColumn("dt_date", F.expr(f"explode(sequence(dt_date, dt_date + {ACTIVE_DAYS - 1}))"))
-        .where(F.col("dt_date") <= last_day)
-        .withColumn("country_code", F.expr("explode(array(country_code, null))"))
-        .groupBy("dt_date", "country_code")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("active_users_estimate"))
-    )
-
 
-def churn_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """Per calendar month: how many of last month's active users stayed or left, and who is new or back."""
+def monthly_churn(sessions: DataFrame) -> DataFrame:
+    """Per month from the first of the users' ``sessions`` to the last: active users by where they came from."""
     previous_month = "lag(month_start) OVER (PARTITION BY user_id ORDER BY month_start)"
     months = (
-        user_sessions(open_models(spark, folder))
-        .select("user_id", month_start("dt_date").alias("month_start"))
+        sessions.select("user_id", month_start("dt_date").alias("month_start"))
         .distinct()
         .selectExpr("month_start", f"add_months({previous_month}, 1) AS expected_back")
         .groupBy("month_start")
@@ -82,7 +29,7 @@ def churn_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
             F.expr("count_if(expected_back < month_start) AS reactivated_users"),
         )
     )
-    return (
+    movements = (
         fill_gaps(months, "month_start", "month")
         .selectExpr("*", "lag(active_users, 1, 0) OVER (ORDER BY month_start) AS active_previous")
         .selectExpr(
@@ -94,42 +41,94 @@ def churn_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
             "new_users",
             "reactivated_users",
         )
-        .withColumns(
-            {
-                "churn_rate": ratio("churned_users", "active_previous"),
-                "retention_rate": ratio("retained_users", "active_previous"),
-            }
+    )
+    return movements.withColumns(
+        {
+            "churn_rate": ratio("churned_users", "active_previous"),
+            "retention_rate": ratio("retained_users", "active_previous"),
+        }
+    )
+
+
+def churn_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month: how many of last month's active users stayed or left, and who is new or back."""
+    return monthly_churn(user_sessions(open_models(spark, folder)))
+
+
+def churn_variants(events: DataFrame, last_day: date, windows: Sequence[int]) -> DataFrame:
+    """Per window length and kind of ``activity``: who was active in the window before the last, but not in the last."""
+    per_user = (
+        events.withColumn("age", F.datediff(F.lit(last_day), "dt_date"))
+        .withColumn("window_days", F.explode(F.lit(sorted(set(windows)))))
+        .where("age >= 0 AND age < 2 * window_days")
+        .groupBy("user_id", "window_days")
+        .agg(
+            F.expr("min(if(sessions > 0, age, null)) AS session"),
+            F.expr("min(if(bookings > 0, age, null)) AS booking"),
+            total(F.expr("if(age >= window_days, revenue, 0)")).alias("previous_revenue"),
+            F.expr("count_if(age >= window_days AND sessions > 0) > 0 AS had_session"),
+            F.expr("count_if(age >= window_days AND bookings > 0) > 0 AS had_booking"),
+        )
+    )
+    by_activity = "stack(2, 'session', had_session, session, 'booking', had_booking, booking)"
+    has_churned = F.expr("idle_days >= window_days")
+    lost_revenue = total(F.when(has_churned, F.col("previous_revenue")))
+    return (
+        per_user.selectExpr("window_days", "previous_revenue", f"{by_activity} AS (activity, was_active, idle_days)")
+        .where("was_active")
+        .groupBy("window_days", "activity")
+        .agg(
+            F.count("*").alias("active_previous"),
+            F.count_if(has_churned).alias("churned_users"),
+            F.avg(has_churned.cast("int")).alias("churn_rate"),
+            ratio(lost_revenue, F.sum("previous_revenue")).alias("revenue_churn_rate"),
         )
     )
 
 
-def mart_cs_cohorts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store retention and revenue per user of each monthly acquisition cohort over the following months."""
+def churn_by_definition(
+    spark: SparkSession, folder: str, last_day: date = LAST_MONTH_END, windows: Sequence[int] = (30, 60, 90)
+) -> DataFrame:
+    """Churn under each candidate definition: no session or no booking, for 30, 60 or 90 days up to ``last_day``.
+
+    It shows what the choice of a definition does to the figure before teams agree on one.
+    ``revenue_churn_rate`` weighs each user by their gross revenue in the earlier window.
+    """
+    return churn_variants(user_events(open_models(spark, folder)), last_day, windows)
+
+
+def cohort_retention(user_months: DataFrame) -> DataFrame:
+    """Per month of first session and each month since: the cohort's active users and revenue per user."""
     cells = (
-        user_totals(open_models(spark, folder), month_start("dt_date").alias("month"))
-        .selectExpr("*", "min(if(sessions > 0, month, null)) OVER (PARTITION BY user_id) AS cohort_month")
-        .where("month >= cohort_month")
-        .groupBy("cohort_month", "month")
+        user_months.selectExpr("*", "min(if(sessions > 0, month_start, null)) OVER (PARTITION BY user_id) AS cohort")
+        .where("month_start >= cohort")
+        .groupBy("cohort", "month_start")
         .agg(F.expr("count_if(sessions > 0) AS users"), F.expr("sum(revenue) AS revenue"))
     )
     # One row per pair of months is left. Each also stands in for the empty months that follow it.
-    in_cohort = "OVER (PARTITION BY cohort_month ORDER BY month)"
-    periods = (
+    in_cohort = "OVER (PARTITION BY cohort ORDER BY month_start)"
+    months_covered = "sequence(month_start, least(empty_until, last_month), INTERVAL 1 MONTH)"
+    return (
         cells.selectExpr(
             "*",
-            "max(if(users > 0, month, null)) OVER () AS last_month",
+            "max(if(users > 0, month_start, null)) OVER () AS last_month",
             f"first(users) {in_cohort} AS cohort_size",
-            f"add_months(lead(month) {in_cohort}, -1) AS empty_until",
+            f"add_months(lead(month_start) {in_cohort}, -1) AS empty_until",
         )
-        .where("month <= last_month")
-        .selectExpr("*", "posexplode(sequence(month, least(empty_until, last_month), INTERVAL 1 MONTH)) AS (gap, period)")
+        .where("month_start <= last_month")
+        .selectExpr("*", f"posexplode({months_covered}) AS (gap, period)")
         .selectExpr(
-            "cohort_month",
-            "int(months_between(period, cohort_month)) AS period_index",
+            "cohort AS cohort_month",
+            "int(months_between(period, cohort)) AS period_index",
             "cohort_size",
             "if(gap = 0, users, 0) AS retained_users",
             "if(gap = 0, users, 0) / cohort_size AS retention_rate",
             "double(if(gap = 0, revenue, 0)) / cohort_size AS revenue_per_user",
         )
     )
-    return store(periods, output, "mart_cs_cohorts")
+
+
+def mart_cs_cohorts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store retention and revenue per user of each monthly acquisition cohort over the following months."""
+    user_months = monthly_totals(user_events(open_models(spark, folder)))
+    return store(cohort_retention(user_months), output, "mart_cs_cohorts")

@@ -3,44 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.customers.events import user_totals
+from rentmart.customers.events import monthly_totals, user_events
 from rentmart.functions.numbers import MONEY_TOTAL, brl_difference, ratio, rounded_ratio, total
 from rentmart.functions.times import month_start
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 from rentmart.operators.timeline import fill_gaps
 from rentmart.sources.exports import export_csv
 
 
-def cohort_ltv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Users and their total and average gross revenue by month of first session, exported as CSV.
-
-    Amounts are added in their own currencies, as they are.
-    """
-    models = open_models(spark, folder)
-    values = models.booking_ledger().groupBy("user_id").agg(F.expr("sum(gross_revenue_amt) AS value"))
-    cohorts = (
-        models["dim_users"]
-        .join(values, "user_id", "left")
+def cohort_values(users: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The user dimension per month of first session, with the gross revenue of those users' bookings."""
+    values = bookings.groupBy("user_id").agg(F.expr("sum(gross_revenue_amt) AS value"))
+    return (
+        users.join(values, "user_id", "left")
         .groupBy(month_start("first_session_at").alias("cohort_month"))
         .agg(F.expr("count(*) AS users"), total("value").cast(MONEY_TOTAL).alias("total_ltv"))
         .withColumn("avg_ltv_per_user", rounded_ratio("total_ltv", "users", places=2))
     )
-    return export_csv(cohorts, output, "cohort_ltv", "cohort_month")
 
 
-def user_lifetime_value(
-    spark: SparkSession, folder: str, vip_from: int = 10_000, top_tier_from: int = 5_000
-) -> DataFrame:
-    """Each customer's lifetime value, net (commission) for finance and gross for product, and their segment.
+def cohort_ltv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Users and their total and average gross revenue by month of first session, exported as CSV.
 
-    The segment limits apply to the gross value in BRL.
+    Amounts are added in their own currencies, as they are.
     """
+    models = open_models(spark, folder)
+    return export_csv(cohort_values(models["dim_users"], models.booking_ledger()), output, "cohort_ltv", "cohort_month")
+
+
+def lifetime_values(bookings: DataFrame, vip_from: int, top_tier_from: int) -> DataFrame:
+    """The ledger per known user, with a segment by gross value in BRL."""
     gross_brl = F.col("ltv_gross_brl")
     segment = F.when(gross_brl >= vip_from, "vip").when(gross_brl >= top_tier_from, "top_tier").otherwise("standard")
     return (
-        open_models(spark, folder)
-        .booking_ledger()
-        .where("user_id IS NOT NULL")
+        bookings.where("user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(
             F.expr("count(*) AS nr_bookings"),
@@ -53,13 +49,19 @@ def user_lifetime_value(
     )
 
 
-def arpu_expansion_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue per active user, and how much last month's paying customers spent more or less."""
+def user_lifetime_value(
+    spark: SparkSession, folder: str, vip_from: int = 10_000, top_tier_from: int = 5_000
+) -> DataFrame:
+    """Each customer's lifetime value, net (commission) for finance and gross for product, and their segment."""
+    return lifetime_values(open_models(spark, folder).booking_ledger(), vip_from, top_tier_from)
+
+
+def monthly_expansion(user_months: DataFrame) -> DataFrame:
+    """Per month of the users' monthly totals: revenue per active user, and the growth of last month's payers."""
     by_user = "OVER (PARTITION BY user_id ORDER BY month_start)"
     paid_before = f"if(add_months(lag(month_start) {by_user}, 1) = month_start, lag(revenue) {by_user}, 0)"
     months = (
-        user_totals(open_models(spark, folder), month_start("dt_date").alias("month_start"))
-        .selectExpr("*", f"{paid_before} AS paid_before")
+        user_months.selectExpr("*", f"{paid_before} AS paid_before")
         .groupBy("month_start")
         .agg(
             F.expr("count_if(sessions > 0) AS active_users"),
@@ -88,3 +90,8 @@ def arpu_expansion_monthly(spark: SparkSession, folder: str) -> DataFrame:
             brl_difference("from_existing", "baseline").alias("expansion_revenue"),
         )
     )
+
+
+def arpu_expansion_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per active user, and how much last month's paying customers spent more or less."""
+    return monthly_expansion(monthly_totals(user_events(open_models(spark, folder))))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.customers.events import user_sessions
-from rentmart.models.catalog import open_models
+from rentmart.functions.numbers import total
+from rentmart.models.access import open_models
 from rentmart.models.rules import VISIT_GAP
 from rentmart.operators.frames import union_all
 from rentmart.operators.sessionize import activity_cells, stitch_visits
@@ -12,30 +13,30 @@ from rentmart.operators.sessionize import activity_cells, stitch_visits
 COUNTS = ("nr_session_starts", "nr_searches", "nr_bookings")
 
 
-def sessionize_user_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild each known user's visits from session starts, searches and bookings: 30 idle minutes end one.
+def user_visits(sessions: DataFrame, searches: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The visits that the starts of known users' ``sessions``, their searches and their bookings form.
 
     Searches are summed per half hour before they learn their user, so a scraper's session stays small.
     """
-    models = open_models(spark, folder)
-    sessions = user_sessions(models)
-    bookings = models["stg_bookings"].where("user_id IS NOT NULL")
-    searching = activity_cells(
-        models["stg_searches"], "session_id", "tsp_searched", VISIT_GAP, {"nr_searches": F.count("*")}
-    )
-    cells_by_kind = [
-        activity_cells(sessions, "user_id", "tsp_started", VISIT_GAP, {"nr_session_starts": F.count("*")}),
-        searching.join(sessions.select("session_id", "user_id"), "session_id").drop("session_id"),
-        activity_cells(bookings, "user_id", "tsp_booked", VISIT_GAP, {"nr_bookings": F.count("*")}),
-    ]
+    count = F.count("*")
+    starting = activity_cells(sessions, "user_id", "tsp_started", VISIT_GAP, {"nr_session_starts": count})
+    searching = activity_cells(searches, "session_id", "tsp_searched", VISIT_GAP, {"nr_searches": count})
+    searching = searching.join(sessions.select("session_id", "user_id"), "session_id").drop("session_id")
+    booking = activity_cells(bookings, "user_id", "tsp_booked", VISIT_GAP, {"nr_bookings": count})
     cells = (
-        union_all(cells_by_kind, fill_missing=True)
+        union_all([starting, searching, booking.where("user_id IS NOT NULL")], fill_missing=True)
         .groupBy("user_id", "cell")
         .agg(
             F.expr("min(first_at) AS first_at"),
             F.expr("max(last_at) AS last_at"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNTS),
+            *(total(name).alias(name) for name in COUNTS),
         )
     )
     visits = stitch_visits(cells, "user_id", VISIT_GAP)
     return visits.withColumnsRenamed({"first_at": "visit_start", "last_at": "visit_end"})
+
+
+def sessionize_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild each known user's visits from session starts, searches and bookings: 30 idle minutes end one."""
+    models = open_models(spark, folder)
+    return user_visits(user_sessions(models), models["stg_searches"], models["stg_bookings"])

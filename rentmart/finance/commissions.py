@@ -1,9 +1,10 @@
 """Partner terms over time. The warehouse itself knows only each partner's latest terms."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import COMMISSION
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 from rentmart.models.intermediate import commission_tier
 from rentmart.models.rules import IS_GROSS_BOOKING
 from rentmart.models.staging import partner_columns
@@ -45,23 +46,25 @@ def partner_history_scd2(spark: SparkSession, folder: str, output: str | None =
     return store(partner_periods(open_models(spark, folder)["raw_partners"]), output, "partner_history")
 
 
-def commission_at_booking_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Each confirmed booking's commission at the rate in force when it was made, against today's rate."""
-    models = open_models(spark, folder)
-    periods = partner_periods(models["raw_partners"]).selectExpr(
+def historic_commissions(bookings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each confirmed staged booking of a known partner, with the terms of the period in which it was made."""
+    terms = periods.selectExpr(
         "*", "max_by(commission_rate_num, version_no) OVER (PARTITION BY partner_id) AS rate_current"
     )
-    bookings = models["stg_bookings"].where(IS_GROSS_BOOKING)
-    return (
-        lookup(bookings, periods, "partner_id", "inner", spread_by="booking_id")
-        .where("(valid_from IS NULL OR valid_from <= tsp_booked) AND (valid_to IS NULL OR tsp_booked < valid_to)")
-        .selectExpr(
-            "booking_id",
-            "partner_id",
-            "commission_rate_num AS rate_at_booking",
-            "partner_status = 'active' AS was_active",
-            "rate_current",
-            f"cast(total_amount_amt * commission_rate_num AS {COMMISSION}) AS commission_at_booking",
-            f"cast(total_amount_amt * (rate_current - commission_rate_num) AS {COMMISSION}) AS commission_difference",
-        )
+    in_force = F.expr("coalesce(valid_from <= tsp_booked, true) AND coalesce(tsp_booked < valid_to, true)")
+    confirmed = bookings.where(IS_GROSS_BOOKING)
+    return lookup(confirmed, terms, "partner_id", "inner", spread_by="booking_id", when=in_force).selectExpr(
+        "booking_id",
+        "partner_id",
+        "commission_rate_num AS rate_at_booking",
+        "partner_status = 'active' AS was_active",
+        "rate_current",
+        f"cast(total_amount_amt * commission_rate_num AS {COMMISSION}) AS commission_at_booking",
+        f"cast(total_amount_amt * (rate_current - commission_rate_num) AS {COMMISSION}) AS commission_difference",
     )
+
+
+def commission_at_booking_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each confirmed booking's commission at the rate in force when it was made, against today's rate."""
+    models = open_models(spark, folder)
+    return historic_commissions(models["stg_bookings"], partner_periods(models["raw_partners"]))

@@ -16,7 +16,11 @@ WITH split AS (
     END AS reject_reason
     FROM split
 )
-SELECT line_id, reject_reason IS NULL AS is_valid, if(is_valid, fields[1], NULL)::DATE AS date_day,
-       if(is_valid, upper(fields[2]), NULL) AS from_currency_code, if(is_valid, upper(fields[3]), NULL) AS to_currency_code,
-       if(is_valid, fields[4], NULL)::DECIMAL(18, 6) AS exchange_rate, reject_reason
+SELECT line_id,
+       reject_reason IS NULL AS is_valid,
+       if(is_valid, fields[1], NULL)::DATE AS date_day,
+       if(is_valid, upper(fields[2]), NULL) AS from_currency_code,
+       if(is_valid, upper(fields[3]), NULL) AS to_currency_code,
+       if(is_valid, fields[4], NULL)::DECIMAL(18, 6) AS exchange_rate,
+       reject_reason
 FROM judged

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import BRL_AMOUNT
 from rentmart.functions.text import normal_code
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 from rentmart.models.intermediate import with_fx_rate
 from rentmart.operators.dedup import latest_per_key
 from rentmart.sources.schemas import EXCHANGE_RATES
@@ -64,7 +64,8 @@ def exchange_rate_seed_load(spark: SparkSession, folder: str, output: str | None
     output = output_folder(spark, output)
     parsed = parse_rate_lines(open_models(spark, folder)["rate_feed_lines"])
     loaded = store(parsed.where("is_valid").select("line_id", *EXCHANGE_RATES.types), output, "rate_feed")
-    rejected = store(parsed.where("NOT is_valid").select("line_id", "line", "reject_reason"), output, "rate_feed_rejects")
+    malformed = parsed.where("NOT is_valid").select("line_id", "line", "reject_reason")
+    rejected = store(malformed, output, "rate_feed_rejects")
     return loaded.unionByName(rejected, allowMissingColumns=True).selectExpr(
         "line_id", "reject_reason IS NULL AS is_valid", *EXCHANGE_RATES.types, "reject_reason"
     )
@@ -76,14 +77,11 @@ def merge_rates(rates: DataFrame, feed: DataFrame) -> DataFrame:
     return rates.join(corrections, RATE_KEY, "left_anti").unionByName(corrections)
 
 
-def fx_restatement(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge the rate feed into the table ``merged_exchange_rates``, and list the bookings whose rate changes."""
-    models = open_models(spark, folder)
-    feed = parse_rate_lines(models["rate_feed_lines"]).where("is_valid")
-    merged = store(merge_rates(models["dim_exchange_rates"], feed), output, "merged_exchange_rates")
-    booked = models["int_valid_bookings"].drop("exchange_rate").withColumnRenamed("applied_fx_rate", "old_fx_rate")
+def restated_bookings(bookings: DataFrame, rates: DataFrame) -> DataFrame:
+    """The valid bookings to which ``rates`` give another rate than the one applied, with both BRL amounts."""
+    booked = bookings.drop("exchange_rate").withColumnRenamed("applied_fx_rate", "old_fx_rate")
     return (
-        with_fx_rate(booked, merged)
+        with_fx_rate(booked, rates)
         .where("NOT old_fx_rate <=> applied_fx_rate")
         .withColumn("currency", normal_code("currency_code"))
         .selectExpr(
@@ -95,3 +93,11 @@ def fx_restatement(spark: SparkSession, folder: str, output: str | None = None)
             f"cast(total_amount_amt * applied_fx_rate AS {BRL_AMOUNT}) AS new_amount_brl",
         )
     )
+
+
+def fx_restatement(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the rate feed into the table ``merged_exchange_rates``, and list the bookings whose rate changes."""
+    models = open_models(spark, folder)
+    feed = parse_rate_lines(models["rate_feed_lines"]).where("is_valid")
+    merged = store(merge_rates(models["dim_exchange_rates"], feed), output, "merged_exchange_rates")
+    return restated_bookings(models["int_valid_bookings"], merged)

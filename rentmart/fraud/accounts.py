@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import total
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 from rentmart.operators.components import connected_components
 from rentmart.operators.joins import lookup
 from rentmart.sources.scratch import materialize
 
 
-def same_day_booking_velocity(spark: SparkSession, folder: str, min_bookings: int = 4) -> DataFrame:
-    """Users who made ``min_bookings`` or more bookings on one day, a chargeback risk."""
+def busy_days(bookings: DataFrame, min_bookings: int) -> DataFrame:
+    """The days on which a known user made at least ``min_bookings`` of the staged bookings."""
     return (
-        open_models(spark, folder)["stg_bookings"]
-        .where("user_id IS NOT NULL")
+        bookings.where("user_id IS NOT NULL")
         .groupBy("user_id", F.expr("date(tsp_booked) AS dt_date"))
         .agg(
             F.expr("count(*) AS nr_bookings"),
@@ -27,6 +26,11 @@ def same_day_booking_velocity(spark: SparkSession, folder: str, min_bookings: in
     )
 
 
+def same_day_booking_velocity(spark: SparkSession, folder: str, min_bookings: int = 4) -> DataFrame:
+    """Users who made ``min_bookings`` or more bookings on one day, a chargeback risk."""
+    return busy_days(open_models(spark, folder)["stg_bookings"], min_bookings)
+
+
 def account_links(bookings: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each pair of different users of whom one booked in a session of the other, once."""
     hosts = sessions.where("user_id IS NOT NULL").selectExpr("session_id", "user_id AS host_id")
@@ -38,20 +42,26 @@ def account_links(bookings: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def linked_account_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the accounts that book in one another's sessions, directly or through chains of any length."""
-    models = open_models(spark, folder)
-    links = materialize(account_links(models["stg_bookings"], models["int_valid_sessions"]))
+def account_groups(bookings: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each linked user with their group, its size and bookings, and their own number of direct links."""
+    links = materialize(account_links(bookings, sessions))
     degrees = (
         links.selectExpr("explode(array(one_user, other_user)) AS user_id")
         .groupBy("user_id")
         .agg(F.expr("count(*) AS nr_linked_users"))
     )
-    bookings = models["stg_bookings"].groupBy("user_id").agg(F.expr("count(*) AS nr_bookings"))
-    members = materialize(
-        connected_components(links).toDF("user_id", "group_id").join(degrees, "user_id").join(bookings, "user_id", "left")
+    booked = bookings.groupBy("user_id").agg(F.expr("count(*) AS nr_bookings"))
+    grouped = connected_components(links).toDF("user_id", "group_id")
+    members = materialize(grouped.join(degrees, "user_id").join(booked, "user_id", "left"))
+    groups = members.groupBy("group_id").agg(
+        F.expr("count(*) AS group_size"), total("nr_bookings").alias("group_bookings")
     )
-    groups = members.groupBy("group_id").agg(F.expr("count(*) AS group_size"), total("nr_bookings").alias("group_bookings"))
     return lookup(members, groups, "group_id", "inner", spread_by="user_id").select(
         "user_id", "group_id", "group_size", "nr_linked_users", "group_bookings"
     )
+
+
+def linked_account_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the accounts that book in one another's sessions, directly or through chains of any length."""
+    models = open_models(spark, folder)
+    return account_groups(models["stg_bookings"], models["int_valid_sessions"])

@@ -3,24 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentmart.functions.numbers import ratio
+from rentmart.functions.numbers import Z_TOLERANCE, outlier_flag, ratio
 from rentmart.functions.text import normal_code
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 from rentmart.operators.frames import union_all
-from rentmart.operators.joins import lookup, lookup_summary
+from rentmart.operators.joins import lookup, measured
 from rentmart.sources.scratch import materialize
 
-# Keeps floating-point noise from pushing an amount that lies exactly on a limit over it.
-Z_TOLERANCE = 1e-9
 
-
-def _amounts(spark: SparkSession, folder: str) -> DataFrame:
-    return open_models(spark, folder)["stg_bookings"].select(
-        "booking_id",
-        normal_code("currency_code").alias("currency"),
-        "total_amount_amt",
-        F.expr("date(tsp_booked) AS dt_date"),
-    )
+def booking_amounts(bookings: DataFrame) -> DataFrame:
+    """The id, normalised currency, amount and day of each staged booking."""
+    currency = normal_code("currency_code").alias("currency")
+    return bookings.select("booking_id", currency, "total_amount_amt", F.expr("date(tsp_booked) AS dt_date"))
 
 
 def daily_baselines(amounts: DataFrame, days: int) -> DataFrame:
@@ -51,32 +45,40 @@ def daily_baselines(amounts: DataFrame, days: int) -> DataFrame:
     )
 
 
-def booking_amount_rolling_zscore(spark: SparkSession, folder: str, days: int = 30, deviations: float = 2.0) -> DataFrame:
-    """Score every booking's amount against the bookings of its currency in the ``days`` before its own."""
-    amounts = _amounts(spark, folder)
-    scored = lookup_summary(amounts, daily_baselines(amounts, days), ["currency", "dt_date"], spread_by="booking_id")
+def rolling_scores(amounts: DataFrame, days: int, deviations: float) -> DataFrame:
+    """Each amount with its baseline and z-score; the score is null unless the baseline varies."""
+    baselines = measured(daily_baselines(amounts, days))
     return (
-        scored.select("booking_id", "currency", "total_amount_amt", "baseline_count", "baseline_mean", "baseline_std")
+        lookup(amounts, baselines, ["currency", "dt_date"], spread_by="booking_id")
+        .select("booking_id", "currency", "total_amount_amt", "baseline_count", "baseline_mean", "baseline_std")
         .withColumn("z_score", ratio(F.expr("total_amount_amt - baseline_mean"), "baseline_std"))
-        .withColumn("is_outlier_flag", F.when(F.abs("z_score") > deviations + Z_TOLERANCE, 1).otherwise(0))
+        .withColumn("is_outlier_flag", outlier_flag("z_score", deviations))
     )
 
 
+def booking_amount_rolling_zscore(
+    spark: SparkSession, folder: str, days: int = 30, deviations: float = 2.0
+) -> DataFrame:
+    """Score every booking's amount against the bookings of its currency in the ``days`` before its own."""
+    return rolling_scores(booking_amounts(open_models(spark, folder)["stg_bookings"]), days, deviations)
+
+
 def _narrow_bands(counts: DataFrame, bands: DataFrame, deviations: float) -> DataFrame:
     """The next band of every currency that still has an amount to remove.
 
     Amounts are measured from the previous mean, which keeps the weighted variance accurate.
     """
-    kept = lookup(counts, bands, "currency", "inner", spread_by="x").where("x BETWEEN low AND high")
+    kept = lookup(counts, bands, "currency", "inner", spread_by="log", when=F.expr("log BETWEEN low AND high"))
     moments = kept.groupBy("currency", "low", "high", "mean", "removed_in_round").agg(
-        F.expr("sum(n * (x - mean)) / sum(n) AS shift"),
-        F.expr("sum(n * pow(x - mean, 2)) / sum(n) AS square"),
-        F.expr("min(x) AS lowest"),
-        F.expr("max(x) AS highest"),
+        F.expr("sum(n * (log - mean)) / sum(n) AS shift"),
+        F.expr("sum(n * pow(log - mean, 2)) / sum(n) AS square"),
+        F.expr("min(log) AS lowest"),
+        F.expr("max(log) AS highest"),
     )
+    spread = {"mean": F.expr("mean + shift"), "std": F.expr("sqrt(greatest(square - shift * shift, 0))")}
     reach = f"{deviations + Z_TOLERANCE}D * std"
     return (
-        moments.withColumns({"mean": F.expr("mean + shift"), "std": F.expr("sqrt(greatest(square - shift * shift, 0))")})
+        moments.withColumns(spread)
         .where(f"lowest < highest AND std > 0 AND (lowest < mean - {reach} OR highest > mean + {reach})")
         .selectExpr(
             "currency",
@@ -91,25 +93,29 @@ def _narrow_bands(counts: DataFrame, bands: DataFrame, deviations: float) -> Dat
     )
 
 
-def booking_amount_sigma_clipping(spark: SparkSession, folder: str, deviations: float = 3.0) -> DataFrame:
-    """Remove, again and again, the amounts whose logarithm is far from their currency's mean, and list them.
+def clipped_amounts(amounts: DataFrame, deviations: float) -> DataFrame:
+    """The amounts that sigma clipping of their logarithms removes, per currency, until nothing more goes.
 
-    Repeating uncovers milder outliers that extreme ones mask. What is kept of a currency is always one band
-    of amounts, so each repetition reads only the counts per distinct amount and writes one row per currency.
+    What is kept of a currency is always one band of amounts, so each repetition reads only the counts per
+    distinct amount and writes one row per currency.
     """
-    amounts = _amounts(spark, folder).withColumn("x", F.ln("total_amount_amt"))
-    counts = materialize(amounts.groupBy("currency", "x").agg(F.expr("count(*) AS n")))
+    logs = amounts.withColumn("log", F.ln("total_amount_amt"))
+    counts = materialize(logs.groupBy("currency", "log").agg(F.expr("count(*) AS n")))
     everything = counts.groupBy("currency").agg(
         F.expr("0 AS removed_in_round"),
-        F.expr("sum(n * x) / sum(n) AS mean"),
-        F.expr("min(x) AS low"),
-        F.expr("max(x) AS high"),
+        F.expr("sum(n * log) / sum(n) AS mean"),
+        F.expr("min(log) AS low"),
+        F.expr("max(log) AS high"),
     )
-    bands = [materialize(_narrow_bands(counts, everything, deviations))]
+    bands = [materialize(_narrow_bands(counts, measured(everything), deviations))]
     while not bands[-1].isEmpty():
         bands.append(materialize(_narrow_bands(counts, bands[-1], deviations)))
-    return (
-        lookup(amounts, union_all(bands), "currency", "inner", spread_by="booking_id")
-        .where("x BETWEEN previous_low AND previous_high AND x NOT BETWEEN low AND high")
-        .selectExpr("booking_id", "currency", "total_amount_amt", "removed_in_round", "(x - mean) / std AS z_score")
+    is_cut_off = F.expr("log BETWEEN previous_low AND previous_high AND log NOT BETWEEN low AND high")
+    return lookup(logs, union_all(bands), "currency", "inner", spread_by="booking_id", when=is_cut_off).selectExpr(
+        "booking_id", "currency", "total_amount_amt", "removed_in_round", "(log - mean) / std AS z_score"
     )
+
+
+def booking_amount_sigma_clipping(spark: SparkSession, folder: str, deviations: float = 3.0) -> DataFrame:
+    """List the amounts that are far from their currency's mean, repeating so that extremes do not mask milder ones."""
+    return clipped_amounts(booking_amounts(open_models(spark, folder)["stg_bookings"]), deviations)

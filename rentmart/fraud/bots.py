@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.functions.times import epoch_micros
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 from rentmart.models.intermediate import with_search_intensity
 from rentmart.models.rules import BURST_SEARCHES
 from rentmart.sources.exports import export_csv
@@ -17,20 +17,20 @@ def suspect_sessions(spark: SparkSession, folder: str, output: str | None = None
     ``search_burst_sessions`` shows how fast sessions really were.
     """
     suspects = (
-        open_models(spark, folder)["fct_sessions"]
+        open_models(spark, folder)
+        .session_fact()
         .where(F.col("max_search_intensity") > threshold)
         .select("session_id", "user_id", "country_code", "device_type", "nr_searches", "max_search_intensity")
     )
     return export_csv(suspects, output, "suspect_sessions", F.desc("max_search_intensity"), "session_id")
 
 
-def search_burst_sessions(spark: SparkSession, folder: str, limit: int = BURST_SEARCHES) -> DataFrame:
-    """Sessions that made more than ``limit`` searches within five minutes, and whether they are known bots."""
-    models = open_models(spark, folder)
+def search_bursts(searches: DataFrame, limit: int) -> DataFrame:
+    """The sessions in which a staged search has an intensity above ``limit``, with their first breach and peak."""
     is_over = F.col("nr_searches_5min") > limit
     highest_then_earliest = F.when(is_over, F.struct("nr_searches_5min", -epoch_micros("tsp_searched")))
-    bursts = (
-        with_search_intensity(models["stg_searches"])
+    return (
+        with_search_intensity(searches)
         .groupBy("session_id")
         .agg(
             F.count("*").alias("nr_searches"),
@@ -41,7 +41,12 @@ def search_burst_sessions(spark: SparkSession, folder: str, limit: int = BURST_S
         )
         .where("nr_over_limit > 0")
     )
-    states = models["raw_sessions"].groupBy("session_id").agg(
-        F.expr("if(bool_and(is_bot), 'bot', 'unflagged') AS session_state")
-    )
+
+
+def search_burst_sessions(spark: SparkSession, folder: str, limit: int = BURST_SEARCHES) -> DataFrame:
+    """Sessions that made more than ``limit`` searches within five minutes, and whether they are known bots."""
+    models = open_models(spark, folder)
+    state = F.expr("if(bool_and(is_bot), 'bot', 'unflagged') AS session_state")
+    states = models["raw_sessions"].groupBy("session_id").agg(state)
+    bursts = search_bursts(models["stg_searches"], limit)
     return bursts.join(states, "session_id", "left").fillna("unknown", ["session_state"])

@@ -1,5 +1,8 @@
 -- Sessions with more than 50 searches in five minutes.
-SELECT session_id, count(*) AS nr_searches, count(*) FILTER (nr_searches_5min > 50) AS nr_over_limit, peak_intensity,
+SELECT session_id,
+       count(*) AS nr_searches,
+       count(*) FILTER (nr_searches_5min > 50) AS nr_over_limit,
+       peak_intensity,
        min(tsp_searched) FILTER (nr_searches_5min = peak_intensity) AS peak_at,
        min(tsp_searched) FILTER (nr_searches_5min > 50) AS first_breach_at,
        CASE WHEN session_id IN (SELECT session_id FROM stg_sessions) THEN 'unflagged'

@@ -9,6 +9,9 @@ COMMISSION = "decimal(38, 6)"
 BRL_AMOUNT = "decimal(38, 8)"
 BRL_COMMISSION = "decimal(38, 12)"
 
+# Keeps floating-point noise from pushing a z-score that lies exactly on a limit over it.
+Z_TOLERANCE = 1e-9
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -27,7 +30,7 @@ def ratio(dividend: Column | str, divisor: Column | str) -> Column:
 def rounded_ratio(dividend: str, divisor: str, places: int) -> Column:
     """The exact quotient of two non-negative numbers, rounded half up; null when the divisor is 0.
 
-    Integer division is used because decimal division rounds once by itself before ``round`` does.
+    Integer division is used because a decimal quotient would be rounded twice.
     """
     unit = 10**places
     units = f"({dividend} * {2 * unit} + {divisor}) div (2 * nullif({divisor}, 0))"
@@ -35,7 +38,7 @@ def rounded_ratio(dividend: str, divisor: str, places: int) -> Column:
 
 
 def floor_div(dividend: Column, divisor: int) -> Column:
-    """Integer division that rounds towards minus infinity."""
+    """Integer division, rounded towards minus infinity."""
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
 
 
@@ -50,3 +53,8 @@ def brl_commission(brl_amount: str, commission_rate: str) -> Column:
 def brl_difference(minuend: str, subtrahend: str) -> Column:
     """The difference of two BRL amounts. Both are narrowed by a digit, or Spark would drop a decimal place."""
     return F.expr(f"cast({minuend} AS decimal(37, 8)) - cast({subtrahend} AS decimal(37, 8))")
+
+
+def outlier_flag(z_score: str, deviations: float) -> Column:
+    """1 if ``z_score`` lies more than ``deviations`` from zero, else 0, also when it is null."""
+    return F.when(F.abs(z_score) > deviations + Z_TOLERANCE, 1).otherwise(0)

@@ -3,7 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_WITH_SEPARATORS = r"[\p{L}\p{N}]*[^\p{L}\p{N}]*"
+_WORD_WITH_SEPARATORS = r"(?=[\s\S])[\p{L}\p{N}]*+[^\p{L}\p{N}]*+"
+
+
+def _capitalised(word: Column) -> Column:
+    return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
 
 
 def title_case(text: Column | str) -> Column:
@@ -11,11 +15,8 @@ def title_case(text: Column | str) -> Column:
 
     Spark's ``initcap`` starts a word only after a space, which is not enough for place names.
     """
-    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD_WITH_SEPARATORS), 0)
-    capitalised = F.transform(
-        words, lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
-    )
-    return F.array_join(capitalised, "")
+    words = F.regexp_extract_all(text, F.lit(_WORD_WITH_SEPARATORS), 0)
+    return F.array_join(F.transform(words, _capitalised), "")
 
 
 def normal_code(text: Column | str) -> Column:

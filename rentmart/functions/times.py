@@ -1,6 +1,6 @@
 """Arithmetic on ``timestamp_ntz`` columns that never passes through the session's time zone."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def midnight(day: date) -> datetime:
+    """The start of a date, or of the day of a datetime."""
+    return datetime(day.year, day.month, day.day)
+
+
 def instant(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.expr(f"timestamp_ntz'{moment.isoformat(sep=' ')}'")

@@ -4,7 +4,6 @@ Numbers are cut into bands and every value is hashed. So there is no dictionary
 values need no special care, and equal training rows collapse into one weighted row before the solver starts.
 """
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,12 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentmart.functions.numbers import ratio
-from rentmart.operators.ranks import rank_table
 from rentmart.sources.scratch import materialize, temporary_scratch
-from rentmart.sources.tables import store
-
-log = logging.getLogger(__name__)
 
 HASHED_FEATURES = 1 << 15
 MAX_ITERATIONS = 40
@@ -89,26 +83,3 @@ def predict_value(
         return scored.withColumn(name, F.lit(lowest or 0.0))
     model = LinearRegression(solver="l-bfgs", predictionCol=name, **_solver_settings(nr_rows)).fit(_hashed(examples))
     return model.transform(_hashed(_with_terms(scored, features))).select(*scored.columns, name)
-
-
-def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
-    """One row: the rows, the actual and the predicted share of ones, and the exact area under the ROC curve."""
-    outcomes = scored.selectExpr("0 AS whole", f"int({label}) AS outcome", f"{probability} AS probability")
-    ones = outcomes.groupBy("probability").agg(F.expr("sum(outcome) AS nr_ones"))
-    nr_ones, nr_rows = F.expr("double(sum(nr_ones))"), F.sum("nr_equal")
-    pairs_won = F.expr("sum(nr_ones * (nr_below + nr_equal / 2))") - nr_ones * nr_ones / 2
-    return (
-        rank_table(outcomes, "whole", "probability")
-        .join(ones, "probability")
-        .agg(
-            F.coalesce(nr_rows, F.lit(0)).alias("nr_rows"),
-            ratio(nr_ones, nr_rows).alias("actual_share"),
-            ratio(F.expr("sum(nr_equal * probability)"), nr_rows).alias("predicted_share"),
-            ratio(pairs_won, nr_ones * (nr_rows - nr_ones)).alias("area_under_roc"),
-        )
-    )
-
-
-def report_quality(quality: DataFrame, output: str, name: str) -> None:
-    """Store and log a model's one row of quality figures."""
-    log.info("%s: %s", name, store(quality, output, f"{name}_quality").first().asDict())

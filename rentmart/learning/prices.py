@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.learning.linear import band, predict_value, report_quality
-from rentmart.models.catalog import open_models
+from rentmart.functions.times import instant, midnight
+from rentmart.learning.linear import band, predict_value
+from rentmart.learning.quality import report_quality
+from rentmart.models.access import open_models
 from rentmart.sources.scratch import output_folder
 from rentmart.sources.tables import store
 
@@ -19,23 +21,28 @@ PRICE_FEATURES = {
 }
 
 
-def search_price_anomalies(
-    spark: SparkSession, folder: str, output: str | None = None, cutoff: date = date(2025, 3, 1), factor: float = 3.0
-) -> DataFrame:
-    """The expected price of each search from ``cutoff`` on, and whether the shown one is ``factor`` times off.
+def judge_prices(earlier: DataFrame, later: DataFrame, factor: float) -> DataFrame:
+    """The expected price of each ``later`` search, learned from the ``earlier`` ones. Only positive prices count.
 
-    The model is linear in the logarithm of earlier prices: place, category, season, lead time and rental
-    length each multiply the price.
+    The model is linear in the logarithm of the price: place, category, season, lead time and rental length
+    each multiply it.
     """
-    output = output_folder(spark, output)
-    searches = open_models(spark, folder)["stg_searches"].where("price_shown_amt > 0")
-    is_scored = F.expr(f"tsp_searched >= timestamp_ntz'{cutoff}'")
-    estimates = predict_value(
-        searches.where(~is_scored), searches.where(is_scored), PRICE_FEATURES, "ln(price_shown_amt)", "log_price"
-    ).selectExpr("search_id", "price_shown_amt", "exp(log_price) AS expected_price")
-    expected = F.col("expected_price")
+    training, scored = (searches.where("price_shown_amt > 0") for searches in (earlier, later))
+    expected = F.exp("log_price")
     is_plausible = F.col("price_shown_amt").between(expected / factor, expected * factor)
-    scores = store(estimates.withColumn("is_anomaly", ~is_plausible), output, "search_prices")
+    return predict_value(training, scored, PRICE_FEATURES, "ln(price_shown_amt)", "log_price").select(
+        "search_id", "price_shown_amt", expected.alias("expected_price"), (~is_plausible).alias("is_anomaly")
+    )
+
+
+def search_price_anomalies(
+    spark: SparkSession, folder: str, output: str | None = None, cutoff: date = date(2025, 3, 1), factor: float = 3.0
+) -> DataFrame:
+    """The expected price of each search from ``cutoff`` on, and whether the shown one is ``factor`` times off."""
+    models, output, start = open_models(spark, folder), output_folder(spark, output), midnight(cutoff)
+    is_later = F.col("tsp_searched") >= instant(start)
+    later = models.since("raw_searches", start)["stg_searches"].where(is_later)
+    scores = store(judge_prices(models["stg_searches"].where(~is_later), later, factor), output, "search_prices")
     quality = scores.selectExpr(
         "count(*) AS nr_rows",
         "count_if(is_anomaly) AS nr_anomalies",

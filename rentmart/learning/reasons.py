@@ -9,8 +9,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.learning.linear import report_quality
-from rentmart.models.catalog import open_models
+from rentmart.learning.quality import report_quality
+from rentmart.models.access import open_models
 from rentmart.operators.dedup import latest_per_key
 from rentmart.operators.joins import lookup
 from rentmart.sources.scratch import materialize, output_folder, temporary_scratch
@@ -46,6 +46,17 @@ def predict_reasons(training: DataFrame, notes: DataFrame) -> DataFrame:
     return scored.select(*cancellations, F.element_at(F.lit(reasons.labels), best).alias("predicted_reason"))
 
 
+def labelled_notes(raw_cancellations: DataFrame, notes: DataFrame, cutoff: date) -> DataFrame:
+    """The distinct notes of each known cancellation, with its ``stated_reason`` and whether it ``is_training``."""
+    cancellations = latest_per_key(raw_cancellations, "cancellation_id", "cancelled_at").selectExpr(
+        "cancellation_id",
+        "reason AS stated_reason",
+        f"reason IS NOT NULL AND cancelled_at < timestamp_ntz'{cutoff}' AS is_training",
+    )
+    texts = notes.where("trim(note) != ''").selectExpr("cancellation_id", "lower(note) AS note").distinct()
+    return lookup(texts, cancellations, "cancellation_id", "inner", spread_by="note")
+
+
 @temporary_scratch()
 def cancellation_reason_from_notes(
     spark: SparkSession, folder: str, output: str | None = None, cutoff: date = date(2025, 3, 1)
@@ -55,15 +66,9 @@ def cancellation_reason_from_notes(
     The model learns from the earlier cancellations that state a reason.
     """
     raw, output = open_models(spark, folder), output_folder(spark, output)
-    cancellations = latest_per_key(raw["raw_cancellations"], "cancellation_id", "cancelled_at").selectExpr(
-        "cancellation_id",
-        "reason AS stated_reason",
-        f"reason IS NOT NULL AND cancelled_at < timestamp_ntz'{cutoff}' AS is_training",
-    )
-    texts = raw["cancellation_notes"].where("trim(note) != ''").selectExpr("cancellation_id", "lower(note) AS note")
-    notes = materialize(lookup(texts.distinct(), cancellations, "cancellation_id", "inner", spread_by="note"))
+    notes = materialize(labelled_notes(raw["raw_cancellations"], raw["cancellation_notes"], cutoff))
     predicted = predict_reasons(notes.where("is_training"), notes.where("NOT is_training"))
     stored = store(predicted, output, "cancellation_reasons")
-    quality = stored.selectExpr("count(stated_reason) AS nr_rows", "avg(int(stated_reason = predicted_reason)) AS accuracy")
-    report_quality(quality, output, "cancellation_reasons")
+    figures = ("count(stated_reason) AS nr_rows", "avg(int(stated_reason = predicted_reason)) AS accuracy")
+    report_quality(stored.selectExpr(*figures), output, "cancellation_reasons")
     return stored

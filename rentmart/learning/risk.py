@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.customers.events import ACTIVE_DAYS, user_sessions
-from rentmart.functions.times import minutes_between
-from rentmart.learning.linear import band, classifier_quality, predict_probability, report_quality
-from rentmart.models.catalog import open_models
+from rentmart.functions.times import instant, midnight, minutes_between
+from rentmart.learning.linear import band, predict_probability
+from rentmart.learning.quality import classifier_quality, report_quality
+from rentmart.models.access import open_models
 from rentmart.operators.dedup import latest_per_key
 from rentmart.sources.scratch import materialize, output_folder, temporary_scratch
 from rentmart.sources.tables import store
@@ -95,13 +96,12 @@ def cancellation_risk_model(
     spark: SparkSession, folder: str, output: str | None = None, cutoff: date = date(2025, 2, 1)
 ) -> DataFrame:
     """The chance that each booking made from ``cutoff`` on is cancelled, learned from the earlier ones."""
-    bookings = open_models(spark, folder)["stg_bookings"].selectExpr(
-        "*", "if(booking_status = 'cancelled', 1, 0) AS was_cancelled"
-    )
-    is_scored = F.expr(f"tsp_booked >= timestamp_ntz'{cutoff}'")
-    scores = predict_probability(
-        bookings.where(~is_scored), bookings.where(is_scored), CANCELLATION_FEATURES, "was_cancelled", "cancel_probability"
-    ).select("booking_id", "was_cancelled", "cancel_probability")
+    models, start = open_models(spark, folder), midnight(cutoff)
+    outcome = "if(booking_status = 'cancelled', 1, 0) AS was_cancelled"
+    earlier = models["stg_bookings"].where(F.col("tsp_booked") < instant(start)).selectExpr("*", outcome)
+    later = models.since("raw_bookings", start)["stg_bookings"].where(F.col("tsp_booked") >= instant(start))
+    scores = predict_probability(earlier, later, CANCELLATION_FEATURES, "was_cancelled", "cancel_probability")
+    scores = scores.selectExpr("booking_id", outcome, "cancel_probability")
     return _store_scores(scores, output, "cancellation_risk", "was_cancelled", "cancel_probability")
 
 
@@ -126,7 +126,7 @@ def bot_session_model(
     """The chance that each session from ``cutoff`` on is a bot, learned from how earlier flagged ones behaved."""
     raw = open_models(spark, folder)
     sessions = materialize(session_behaviour(raw["raw_sessions"], raw["raw_searches"]))
-    is_scored = F.expr(f"started_at >= timestamp_ntz'{cutoff}'")
+    is_scored = F.col("started_at") >= instant(midnight(cutoff))
     scores = predict_probability(
         sessions.where(~is_scored), sessions.where(is_scored), BOT_FEATURES, "is_bot", "bot_probability"
     ).select("session_id", "is_bot", "bot_probability")

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.customers.events import user_sessions
-from rentmart.models.catalog import Models, open_models
+from rentmart.models.access import Models, open_models
 from rentmart.models.rules import DEFAULT_RUN_TIME, IS_GROSS_BOOKING
 from rentmart.operators.joins import lookup
 from rentmart.session import side_by_side
@@ -16,10 +16,15 @@ from rentmart.sources.scratch import materialize
 from rentmart.sources.tables import store
 
 # Each trait of a customer, and the scale on which distances in it are measured.
-AXES = {"recency_days": "double(recency_days)", "nr_sessions": "log1p(nr_sessions)", "nr_bookings": "log1p(nr_bookings)"}
+AXES = {
+    "recency_days": "double(recency_days)",
+    "nr_sessions": "log1p(nr_sessions)",
+    "nr_bookings": "log1p(nr_bookings)",
+}
 
-# K-means finds a local optimum, so the best of several starts is kept.
+# K-means finds a local optimum, so the best of several starts is kept. More follow if all leave a segment empty.
 STARTS = 4
+MAX_STARTS = 40
 
 
 def customer_traits(models: Models, today: date) -> DataFrame:
@@ -57,17 +62,28 @@ def cluster(points: DataFrame, nr_segments: int) -> DataFrame:
     vectors = points.withColumn("features", array_to_vector("point"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=nr_segments, weightCol="nr_users", predictionCol="segment", maxIter=30, tol=0.01, seed=seed).fit(
-            vectors
-        )
+        kmeans = KMeans(k=nr_segments, weightCol="nr_users", predictionCol="segment", maxIter=30, tol=0.01, seed=seed)
+        return kmeans.fit(vectors)
 
-    complete: list[KMeansModel] = []
-    first_seed = 0
-    while not complete:
+    for first_seed in range(0, MAX_STARTS, STARTS):
         fitted = side_by_side(points.sparkSession, fit, range(first_seed, first_seed + STARTS))
         complete = [model for model in fitted if all(model.summary.clusterSizes)]
-        first_seed += STARTS
-    return min(complete, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
+        if complete:
+            return min(complete, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
+    raise RuntimeError(f"k-means found no {nr_segments} segments that all have customers")
+
+
+def segment_centres(points: DataFrame) -> DataFrame:
+    """Each segment's users, its standardised ``centre``, and the plain means of its traits."""
+
+    def mean(value: str) -> Column:
+        return F.expr(f"sum(double(nr_users) * {value}) / sum(nr_users)")
+
+    return points.groupBy("segment").agg(
+        F.expr("sum(nr_users) AS nr_users"),
+        F.array(*(mean(f"point[{axis}]") for axis in range(len(AXES)))).alias("centre"),
+        *(mean(trait).alias(f"avg_{trait}") for trait in AXES),
+    )
 
 
 def customer_segments(
@@ -80,15 +96,6 @@ def customer_segments(
     """Put every customer into a learned segment, and store each segment's size and centre."""
     customers = materialize(customer_traits(open_models(spark, folder), today))
     points = materialize(cluster(materialize(weighted_points(customers)), nr_segments))
-
-    def mean(value: str) -> str:
-        return f"sum(double(nr_users) * {value}) / sum(nr_users)"
-
-    centres = points.groupBy("segment").agg(
-        F.expr("sum(nr_users) AS nr_users"),
-        F.array(*(F.expr(mean(f"point[{axis}]")) for axis in range(len(AXES)))).alias("centre"),
-        *(F.expr(f"{mean(trait)} AS avg_{trait}") for trait in AXES),
-    )
-    store(centres, output, "customer_segment_centres")
+    store(segment_centres(points), output, "customer_segment_centres")
     segments = points.select(*AXES, "segment")
     return lookup(customers, segments, list(AXES), "inner", spread_by="user_id").select("user_id", *AXES, "segment")

@@ -1,18 +1,13 @@
-"""Which models exist, what each is built from, and access to their rows by name."""
+"""Which models exist, what each is built from, and how it is kept."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.models import dimensions, facts, funnel, intermediate, staging
-from rentmart.models.rules import DEFAULT_RUN_TIME
-from rentmart.sources.files import Journal
-from rentmart.sources.raw import Sources
-from rentmart.sources.scratch import materialize
-from rentmart.sources.tables import DatePartitions, Table
+from rentmart.sources.tables import Audit, DatePartitions, Table
 
 # A model's prefix decides its layer and how it is kept.
 LAYERS = {
@@ -50,29 +45,42 @@ class Model:
     def is_mart(self) -> bool:
         return self.layer.startswith("marts")
 
-    def table(self, spark: SparkSession, warehouse: str, **notes: str) -> Table:
+    def table(self, spark: SparkSession, warehouse: str, audit: Audit | None = None, **notes: str) -> Table:
         """This model's table in the warehouse folder."""
-        return Table(spark, f"{warehouse}/{self.layer}/{self.name}", self.partitions, notes)
+        return Table(spark, f"{warehouse}/{self.layer}/{self.name}", self.partitions, notes, audit)
 
 
-# In dependency order: a model comes after all its inputs.
-MODELS = {
-    model.name: model
-    for model in (
+# A stage is built from earlier stages only, so its models can be built side by side.
+STAGES = (
+    (
         Model("stg_partners", staging.clean_partners, ("raw_partners",)),
         Model("stg_sessions", staging.clean_sessions, ("raw_sessions",)),
         Model("stg_searches", staging.clean_searches, ("raw_searches",)),
         Model("stg_bookings", staging.clean_bookings, ("raw_bookings",)),
         Model("stg_cancellations", staging.clean_cancellations, ("raw_cancellations",)),
-        Model("dim_exchange_rates", dimensions.typed_rates, ("exchange_rates",)),
+    ),
+    (
         Model("int_partners", intermediate.classify_partners, ("stg_partners",)),
         Model("int_valid_sessions", intermediate.measure_sessions, ("stg_sessions",)),
-        Model("int_valid_searches", intermediate.valid_searches, ("stg_searches", "int_valid_sessions", "int_partners")),
-        Model("int_valid_bookings", intermediate.valid_bookings, ("stg_bookings", "int_partners", "dim_exchange_rates")),
         Model("int_cancellations", intermediate.tie_cancellations, ("stg_cancellations", "stg_bookings")),
+        Model("dim_exchange_rates", dimensions.typed_rates, ("exchange_rates",)),
         Model("dim_dates", dimensions.calendar, (), settings=("spark",)),
+    ),
+    (
+        Model(
+            "int_valid_searches",
+            intermediate.valid_searches,
+            ("stg_searches", "int_valid_sessions", "int_partners"),
+        ),
+        Model(
+            "int_valid_bookings",
+            intermediate.valid_bookings,
+            ("stg_bookings", "int_partners", "dim_exchange_rates"),
+        ),
         Model("dim_users", dimensions.first_touch_users, ("int_valid_sessions",)),
         Model("dim_partners", dimensions.partners_without_contact, ("int_partners",)),
+    ),
+    (
         Model(
             "fct_bookings",
             facts.booking_fact,
@@ -86,9 +94,11 @@ MODELS = {
             settings=("run_time",),
             partitions=DatePartitions("dt_session"),
         ),
-        Model("mart_funnel", funnel.daily_funnel, ("fct_sessions",)),
-    )
-}
+    ),
+    (Model("mart_funnel", funnel.daily_funnel, ("fct_sessions",)),),
+)
+
+MODELS = {model.name: model for stage in STAGES for model in stage}
 
 
 def upstream(names: Iterable[str]) -> set[str]:
@@ -109,6 +119,11 @@ def downstream(names: Iterable[str]) -> set[str]:
     return found
 
 
+def source_tables(names: Iterable[str]) -> set[str]:
+    """The source tables that the given models are built from."""
+    return upstream(names) - MODELS.keys()
+
+
 def select_models(selectors: Iterable[str] = ()) -> list[str]:
     """The names of the selected models in dependency order; all of them without a selector.
 
@@ -127,60 +142,3 @@ def select_models(selectors: Iterable[str] = ()) -> list[str]:
         if selector.endswith("+"):
             chosen |= downstream(matched)
     return [name for name in MODELS if name in chosen]
-
-
-def run_journal(spark: SparkSession, warehouse: str) -> Journal:
-    """The record of the runs of a warehouse."""
-    return Journal(spark, f"{warehouse}/_runs")
-
-
-class Models:
-    """Sources and models by name: read from ``warehouse`` if there is one, else derived on the fly."""
-
-    def __init__(self, sources: Sources, run_time: datetime = DEFAULT_RUN_TIME, warehouse: str | None = None):
-        self.spark = sources.spark
-        self.sources = sources
-        self.run_time = run_time
-        self.warehouse = warehouse
-        self._opened: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            if name not in MODELS:
-                self._opened[name] = self.sources[name]
-            elif self.is_stored(name):
-                self._opened[name] = MODELS[name].table(self.spark, self.warehouse).read()
-            else:
-                self._opened[name] = self.derive(name)
-        return self._opened[name]
-
-    def is_stored(self, name: str) -> bool:
-        return self.warehouse is not None and not MODELS[name].is_view
-
-    def derive(self, name: str) -> DataFrame:
-        """Compute a model from its inputs, whether or not it is stored."""
-        model = MODELS[name]
-        inputs = [self[source] for source in model.inputs]
-        rows = model.build(*inputs, *(getattr(self, setting) for setting in model.settings))
-        return dimensions.require_no_contact(rows, name) if model.is_mart else rows
-
-    def reusable(self, name: str, *columns: str) -> DataFrame:
-        """A model, or some of its columns, in a form that is cheap to read several times."""
-        rows = self[name].selectExpr(*columns) if columns else self[name]
-        return rows if self.is_stored(name) else materialize(rows)
-
-    def booking_ledger(self) -> DataFrame:
-        """The rows of ``fct_bookings`` for jobs that need neither its session nor its cancellation columns."""
-        if self.warehouse is not None:
-            return self["fct_bookings"]
-        return facts.booking_ledger(self["int_valid_bookings"], self["int_partners"])
-
-
-def open_models(spark: SparkSession, folder: str, run_time: datetime | None = None) -> Models:
-    """The models of ``folder``, which holds either source tables or a built warehouse."""
-    last_run = run_journal(spark, folder).last()
-    if last_run is None:
-        return Models(Sources(spark, folder), run_time or DEFAULT_RUN_TIME)
-    settings = last_run["settings"]
-    sources = Sources(spark, settings["sources"], settings["with_load"])
-    return Models(sources, run_time or datetime.fromisoformat(settings["run_time"]), folder)

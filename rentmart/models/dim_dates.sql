@@ -1,5 +1,11 @@
 -- The calendar.
-SELECT day::DATE AS dt_date, year(day) AS nr_year, month(day) AS nr_month, dayofmonth(day) AS nr_day,
-       strftime(day, '%Y-%m') AS ds_year_month, rpad(monthname(day), 9, ' ') AS ds_month_name,
-       rpad(dayname(day), 9, ' ') AS ds_weekday_name, isodow(day) % 7 AS nr_weekday, isodow(day) > 5 AS fl_is_weekend
+SELECT day::DATE AS dt_date,
+       year(day) AS nr_year,
+       month(day) AS nr_month,
+       dayofmonth(day) AS nr_day,
+       strftime(day, '%Y-%m') AS ds_year_month,
+       rpad(monthname(day), 9, ' ') AS ds_month_name,
+       rpad(dayname(day), 9, ' ') AS ds_weekday_name,
+       isodow(day) % 7 AS nr_weekday,
+       isodow(day) > 5 AS fl_is_weekend
 FROM range(DATE '2024-01-01', DATE '2026-12-31', INTERVAL 1 DAY) AS days (day)

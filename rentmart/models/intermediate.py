@@ -49,19 +49,23 @@ def with_search_intensity(searches: DataFrame) -> DataFrame:
     return trailing_count(searches, "session_id", "tsp_searched", rules.BURST_SPAN, "nr_searches_5min")
 
 
-def valid_searches(searches: DataFrame, sessions: DataFrame, partners: DataFrame) -> DataFrame:
-    """Searches at a human pace, in a human session, with no click or a click on a known partner.
+def plausible_searches(searches: DataFrame, partners: DataFrame) -> DataFrame:
+    """Searches at a human pace, with no click or a click on a known partner.
 
     Intensity is measured first, so that dropped searches still count towards it.
     """
     unhurried = with_search_intensity(searches).where(f"nr_searches_5min < {rules.BURST_SEARCHES}")
     known = partners.selectExpr("partner_id AS partner_id_clicked", "partner_id AS valid_partner_id")
-    with_partner = lookup(unhurried, known, "partner_id_clicked", spread_by="search_id").where(
+    return lookup(unhurried, known, "partner_id_clicked", spread_by="search_id").where(
         "partner_id_clicked <=> valid_partner_id"
     )
-    # The pace limit leaves a session at most 49 searches per five minutes, so no session is a hot key here.
-    in_session = with_partner.join(sessions.select("session_id"), "session_id", "left_semi")
-    return in_session.selectExpr(*unhurried.columns, "valid_partner_id")
+
+
+def valid_searches(searches: DataFrame, sessions: DataFrame, partners: DataFrame) -> DataFrame:
+    """The plausible searches of human sessions. Other sessions never affect an intensity, so they go first."""
+    in_session = lookup(searches, sessions.select("session_id"), "session_id", "left_semi", spread_by="search_id")
+    plausible = plausible_searches(in_session, partners)
+    return plausible.selectExpr(*searches.columns, "nr_searches_5min", "valid_partner_id")
 
 
 def with_fx_rate(bookings: DataFrame, rates: DataFrame) -> DataFrame:

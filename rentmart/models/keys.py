@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 
 # Each key, and the text that it is the digest of.
 KEY_TEXTS = {
@@ -15,23 +15,26 @@ KEY_TEXTS = {
 }
 
 
+def with_surrogate_keys(bookings: DataFrame) -> DataFrame:
+    """Add the MD5 keys of each booking, its session, user, partner and user-day; null where the id is."""
+    return bookings.selectExpr("*", *(f"md5({text}) AS {kind}" for kind, text in KEY_TEXTS.items()))
+
+
 def key_collisions(keyed: DataFrame) -> DataFrame:
     """The keys that two different ids of one kind share."""
     pairs = ", ".join(f"'{kind}', {kind}, {text}" for kind, text in KEY_TEXTS.items())
     return (
         keyed.selectExpr(f"stack({len(KEY_TEXTS)}, {pairs}) AS (kind, digest, text)")
         .where("digest IS NOT NULL")
-        .groupBy("kind", "digest")
+        .groupBy("digest", "kind")
         .agg(F.expr("min(text) AS one_id"), F.expr("max(text) AS another_id"))
         .where("one_id != another_id")
     )
 
 
 def booking_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """MD5 keys for each booking, its session, user, partner and user-day. Stops if two ids share a key."""
-    keyed = open_models(spark, folder)["stg_bookings"].selectExpr(
-        "*", *(f"md5({text}) AS {kind}" for kind, text in KEY_TEXTS.items())
-    )
+    """Stable keys for each booking, its session, user, partner and user-day. Stops if two ids share a key."""
+    keyed = with_surrogate_keys(open_models(spark, folder)["stg_bookings"])
     collision = key_collisions(keyed).first()
     if collision:
         raise ValueError(f"{collision.one_id} and {collision.another_id} have the same {collision.kind}")

@@ -23,5 +23,9 @@ MAX_COMMISSION = Decimal("0.30")
 BURST_SPAN = timedelta(minutes=5)
 BURST_SEARCHES = 50
 
+# A session that is still open after this long is closed by force.
 MAX_SESSION_MINUTES = 1440
+SESSION_STATE = "if(tsp_ended IS NOT NULL, 'ended', if(tsp_ended_final IS NULL, 'open', 'forced'))"
+
+# A longer pause than this ends a visit.
 VISIT_GAP = timedelta(minutes=30)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.times import time_slice
 from rentmart.operators.frames import Key, key_columns
-from rentmart.operators.joins import broadcast_limit, salted_join
+from rentmart.operators.joins import lookup, measured
 
-BYTES_PER_QUOTE = 48
+DAY_BUCKETS = 64
 SLICE = timedelta(hours=1)
 
 
@@ -19,27 +19,24 @@ def last_known_quote(rows: DataFrame, key: Column, day: Column, quotes: DataFram
 
     ``quotes`` has three columns: key, day and value. Of several quotes on one day the highest counts.
 
-    Quotes are filled forward to one row per key and day, which turns the lookup into an equi-join.
-    Rows after the last quoted day read that day, so the filled table never depends on ``rows``. It is
-    broadcast if keys times days, its exact upper bound, is small enough.
+    A quote holds until the next one. Days are dealt into buckets in turn, and a quote is filed under the
+    buckets of the days on which it holds. So a row meets only a few of its key's quotes, and a quote is
+    copied at most once per bucket, however long it holds.
     """
     name = quotes.columns[2]
-    quotes = quotes.toDF("_key", "_day", name)
-    first, last, nr_keys = quotes.selectExpr("min(_day)", "max(_day)", "count(DISTINCT _key)").first()
-    if last is None:
-        return rows.withColumn(name, F.lit(None).cast(quotes.schema[name].dataType))
-    next_day = f"lead(_day) OVER (PARTITION BY _key ORDER BY _day, {name})"
-    daily = (
-        quotes.selectExpr("*", f"coalesce(date_sub({next_day}, 1), date'{last}') AS _until")
-        .where("_until >= _day")
-        .selectExpr("_key", "explode(sequence(_day, _until)) AS _day", name)
+    spans = (
+        quotes.toDF("_key", "_day", name)
+        .selectExpr("_key", "unix_date(_day) AS _since", name)
+        .selectExpr("*", f"lead(_since) OVER (PARTITION BY _key ORDER BY _since, {name}) AS _until")
+        .where("_until IS NULL OR _until > _since")
+        .selectExpr("*", f"explode(sequence(_since, least(_until, _since + {DAY_BUCKETS}) - 1)) AS _bucket")
+        .withColumn("_bucket", F.expr(f"pmod(_bucket, {DAY_BUCKETS})"))
     )
-    keyed = rows.withColumns({"_key": key, "_day": F.when(day > last, last).otherwise(day)})
-    if nr_keys * ((last - first).days + 1) * BYTES_PER_QUOTE <= broadcast_limit(rows):
-        joined = keyed.join(F.broadcast(daily), ["_key", "_day"], "left")
-    else:
-        joined = salted_join(keyed, daily.hint("merge"), ["_key", "_day"], "left", spread_by)
-    return joined.drop("_key", "_day")
+    day_number = F.unix_date(day)
+    keyed = rows.withColumns({"_key": key, "_day": day_number, "_bucket": F.pmod(day_number, F.lit(DAY_BUCKETS))})
+    holds = F.expr("_since <= _day AND (_until IS NULL OR _day < _until)")
+    quoted = lookup(keyed, measured(spans, DAY_BUCKETS), ["_key", "_bucket"], spread_by=spread_by, when=holds)
+    return quoted.selectExpr(*rows.columns, name)
 
 
 def carry_forward(

@@ -1,4 +1,4 @@
-"""Building and combining DataFrames."""
+"""Building, combining and sizing DataFrames."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -24,10 +24,19 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in the given schema."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
     """A few rows held in the plan itself, so that reading them starts no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{ddl}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def is_small(rows: DataFrame, copies: int = 1) -> bool:
+    """Whether ``copies`` of ``rows`` fit the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size is the one that Spark derives from the files behind the rows, so asking runs no job.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) * copies <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

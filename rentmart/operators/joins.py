@@ -1,72 +1,72 @@
-"""Joins of many rows to a table that has one row, or a few, per key."""
+"""Joins of many rows to a table that has one row, or a few, per key.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A table that was just
+deduplicated on the join key does not, so hot keys are salted here.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentmart.operators.frames import Key, key_columns
+from rentmart.operators.frames import Key, is_small, key_columns
 from rentmart.sources.scratch import materialize
 
 SAMPLE_SHARE = 0.01
 HOT_KEY_ROWS = 5_000
-MAX_HOT_KEYS = 200
+MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the size of ``rows``, which Spark derives from the files behind them, allows a broadcast."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= broadcast_limit(rows)
-
-
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Key, how: str = "left", spread_by: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Key,
+    how: str = "left",
+    spread_by: str | None = None,
+    when: Column | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``table``: by broadcast if the table is small, else by :func:`salted_join`.
+    """Join ``rows`` to ``table`` where the columns ``on`` are equal and, if given, ``when`` holds.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A small table is broadcast. Otherwise hot
+    keys, null included, are found in a sample of ``rows``. Their rows are spread over many tasks and only
+    their table rows are copied. The sample decides where rows are joined, never which.
+
+    ``spread_by`` is the id of ``rows``. Without one, as where rows may be exact copies, hot rows are spread
+    by the task that holds them.
     """
+    keys = key_columns(on)
     if is_small(table):
-        return rows.join(F.broadcast(table), key_columns(on), how)
-    return salted_join(rows, table, on, how, spread_by)
+        return _join(rows, F.broadcast(table), keys, how, when)
+    key_hash = _key_hash(rows, keys)
+    hot = _hot_hashes(_sample(rows, spread_by), key_hash)
+    if not hot:
+        return _join(rows, table, keys, how, when)
+    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    is_hot = key_hash.isin(hot)
+    spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return _join(salted, copied, [*keys, "_salt"], how, when).drop("_salt")
 
 
-def lookup_summary(
-    rows: DataFrame, summary: DataFrame, on: Key, how: str = "left", spread_by: str | None = None
-) -> DataFrame:
-    """:func:`lookup` in an aggregate of a large input, which is computed first to learn its true size."""
-    return lookup(rows, summary if is_small(summary) else materialize(summary), on, how, spread_by)
+def measured(table: DataFrame, copies: int = 1) -> DataFrame:
+    """``table``, written out first unless it is certainly small, so that :func:`lookup` sees its true size.
+
+    Spark overestimates the aggregate of a large input, and overlooks the ``copies`` that ``explode`` makes.
+    """
+    return table if is_small(table, copies) else materialize(table)
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``."""
-    return lookup(rows, others.select(*key_columns(key)).distinct(), key, "left_semi").select(*rows.columns)
+    return lookup(rows, others.select(*key_columns(key)).distinct(), key, "left_semi").selectExpr(*rows.columns)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: Key, how: str = "left", spread_by: str | None = None
-) -> DataFrame:
-    """A shuffled join in which the rows of each hot key, null included, are spread over all tasks.
-
-    Hot keys are found in a sample of ``rows``, and only their table rows are copied. The sample decides
-    where rows are joined, never which: every other key is joined as usual. Hot rows are spread by the
-    id column ``spread_by`` or, where rows may be exact copies, by the task that holds them.
-    """
-    keys = key_columns(on)
-    hot = _hot_key_hashes(rows, keys)
-    if not hot:
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, when: Column | None) -> DataFrame:
+    if when is None:
         return rows.join(table, keys, how)
-    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    is_hot = _key_hash(rows, keys).isin(hot)
-    spread = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
-    one_salt = F.when(is_hot, F.pmod(spread, F.lit(salts)).cast("int")).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", one_salt)
-    return salted.join(table.withColumn("_salt", all_salts), [*keys, "_salt"], how).drop("_salt")
+    renamed = {key: f"_table_{key}" for key in keys}
+    equal_keys = [F.col(key) == F.col(name) for key, name in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), [*equal_keys, when], how).drop(*renamed.values())
 
 
 def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
@@ -74,7 +74,13 @@ def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    sample = rows.select(_key_hash(rows, keys).alias("hash")).sample(SAMPLE_SHARE, seed=0)
-    frequent = sample.groupBy("hash").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE)
-    return [row.hash for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+def _sample(rows: DataFrame, id_column: str | None) -> DataFrame:
+    """Spark pushes a sample by id down to the scan, past the deduplication by that id; a random one it cannot."""
+    if id_column is None:
+        return rows.sample(SAMPLE_SHARE, seed=0)
+    return rows.where(F.xxhash64(id_column).between(0, int(SAMPLE_SHARE * 2**64)))
+
+
+def _hot_hashes(sample: DataFrame, key_hash: Column) -> list[int]:
+    frequent = sample.groupBy(key_hash.alias("hash")).count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE)
+    return [row.hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

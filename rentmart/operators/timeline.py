@@ -4,21 +4,24 @@ The windows here run over a whole series. That is safe at any data volume, becau
 aggregated to the calendar.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_gaps(series: DataFrame, period: str, step: str = "day") -> DataFrame:
-    """Add the days (or months) missing between the first and the last, with 0 in all other columns."""
+def fill_gaps(series: DataFrame, period: str, step: str = "day", by: Sequence[str] = ()) -> DataFrame:
+    """Add the days (or months) missing between the first and the last, with 0 in all other columns.
+
+    With ``by``, each value of those columns is a series of its own.
+    """
     interval = f"INTERVAL 1 {step}"
-    measures = [f"if(_offset = 0, {name}, 0) AS {name}" for name in series.columns if name != period]
+    measures = [f"if(_offset = 0, {name}, 0) AS {name}" for name in series.columns if name not in (*by, period)]
     return (
-        series.selectExpr("*", f"lead({period}) OVER (ORDER BY {period}) AS _next")
+        series.withColumn("_next", F.lead(period).over(Window.partitionBy(*by).orderBy(period)))
         .selectExpr("*", f"coalesce(date(_next - {interval}), {period}) AS _until")
         .selectExpr("*", f"posexplode(sequence({period}, _until, {interval})) AS (_offset, _period)")
-        .selectExpr(f"_period AS {period}", *measures)
+        .selectExpr(*by, f"_period AS {period}", *measures)
     )
 
 
@@ -29,8 +32,10 @@ def trim(series: DataFrame, period: str, condition: str) -> DataFrame:
     return series.withColumn("_inside", F.expr(inside)).where("_inside").drop("_inside")
 
 
-def daily_levels(spans: DataFrame, start: str, end: str, levels: Mapping[str, Column]) -> DataFrame:
-    """For each ``dt_date``, the sums of ``levels`` over the spans that hold on that day.
+def daily_levels(
+    spans: DataFrame, start: str, end: str, levels: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """For each ``dt_date`` (and value of ``by``), the sums of ``levels`` over the spans that hold on that day.
 
     A span holds from ``start`` until the day before ``end``, or for ever if ``end`` is null. It costs two
     rows, one that raises the level and one that lowers it, however long it is.
@@ -38,10 +43,10 @@ def daily_levels(spans: DataFrame, start: str, end: str, levels: Mapping[str, Co
     raised = F.struct(F.col(start).alias("dt_date"), *(level.alias(name) for name, level in levels.items()))
     lowered = F.struct(F.col(end).alias("dt_date"), *((-level).alias(name) for name, level in levels.items()))
     changes = (
-        spans.select(F.inline(F.array(raised, lowered)))
+        spans.select(*by, F.inline(F.array(raised, lowered)))
         .where("dt_date IS NOT NULL")
-        .groupBy("dt_date")
+        .groupBy(*by, "dt_date")
         .agg(*(F.sum(name).alias(name) for name in levels))
     )
-    so_far = Window.orderBy("dt_date")
-    return fill_gaps(changes, "dt_date").withColumns({name: F.sum(name).over(so_far) for name in levels})
+    so_far = Window.partitionBy(*by).orderBy("dt_date")
+    return fill_gaps(changes, "dt_date", by=by).withColumns({name: F.sum(name).over(so_far) for name in levels})

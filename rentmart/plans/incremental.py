@@ -1,24 +1,22 @@
 """Keeping the two facts up to date by revisiting only their recent rows.
 
 Bookings change status and sessions end after they were first loaded, so each run reprocesses a few days
-before the newest stored row. Older changes wait for a full refresh; ``incremental_drift`` shows them.
+before the newest stored row. Older changes wait for a full refresh; :mod:`rentmart.plans.drift` shows them.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.functions.times import instant
-from rentmart.models.catalog import MODELS, Models, open_models
-from rentmart.models.rules import DEFAULT_RUN_TIME, NEXT_RUN_TIME
-from rentmart.operators.frames import union_all
-from rentmart.operators.upsert import delete_insert
-from rentmart.session import side_by_side
+from rentmart.functions.times import instant, midnight
+from rentmart.models.access import Models
+from rentmart.models.catalog import MODELS
+from rentmart.models.rules import DEFAULT_RUN_TIME, NEXT_RUN_TIME, SESSION_STATE
 from rentmart.sources.raw import Sources
-from rentmart.sources.scratch import materialize, output_folder
+from rentmart.sources.scratch import output_folder
 from rentmart.sources.tables import Table
 
 
@@ -31,48 +29,78 @@ class Lookback:
     session_start_days: int = 10
 
 
-def recent_bookings(stored: DataFrame, fresh: DataFrame, run_time: datetime, lookback: Lookback) -> DataFrame:
-    """The ``fresh`` bookings made no more than the lookback before the newest ``stored`` one."""
+@dataclass(frozen=True)
+class Batch:
+    """The fact rows that a run takes: those that meet ``condition``. None is older than ``since``, if given."""
+
+    condition: Column
+    since: datetime | None = None
+
+
+def booking_batch(stored: DataFrame, run_time: datetime, lookback: Lookback) -> Batch:
+    """The bookings made no more than the lookback before the newest ``stored`` one; all if none is stored."""
     newest = stored.agg(F.max("tsp_booked")).first()[0]
     if newest is None:
-        return fresh
-    return fresh.where(F.col("tsp_booked") >= instant(newest - timedelta(days=lookback.booking_days)))
+        return Batch(F.lit(True))
+    since = newest - timedelta(days=lookback.booking_days)
+    return Batch(F.col("tsp_booked") >= instant(since), since)
 
 
-def recent_sessions(stored: DataFrame, fresh: DataFrame, run_time: datetime, lookback: Lookback) -> DataFrame:
-    """The ``fresh`` sessions that started lately, and are open or ended near the newest ``stored`` end."""
+def session_batch(stored: DataFrame, run_time: datetime, lookback: Lookback) -> Batch:
+    """The sessions that started lately, and are open or ended near the newest ``stored`` end; all if none is stored."""
     nr_stored, newest_end = stored.selectExpr("count(*)", "max(tsp_ended_final)").first()
     if nr_stored == 0:
-        return fresh
+        return Batch(F.lit(True))
     unsettled = F.col("tsp_ended_final").isNull()
     if newest_end is not None:
         unsettled |= F.col("tsp_ended_final") > instant(newest_end - timedelta(days=lookback.session_end_days))
-    first_day = run_time.date() - timedelta(days=lookback.session_start_days)
-    return fresh.where(unsettled & (F.col("dt_session") >= first_day))
+    since = midnight(run_time) - timedelta(days=lookback.session_start_days)
+    return Batch(unsettled & (F.col("tsp_started") >= instant(since)), since)
 
 
 @dataclass(frozen=True)
 class Fact:
-    """An incremental model: its key, its day, its BRL amount, and how a run chooses its batch."""
+    """An incremental model: the source that dates its rows, how a run chooses its batch, and its main columns."""
 
+    source: str
+    batch: Callable[[DataFrame, datetime, Lookback], Batch]
     key: str
     day: str
     amount: str
-    batch: Callable[[DataFrame, DataFrame, datetime, Lookback], DataFrame]
+    state: str
 
 
 FACTS = {
-    "fct_bookings": Fact("booking_id", "date(tsp_booked)", "total_amount_brl_amt", recent_bookings),
-    "fct_sessions": Fact("session_id", "dt_session", "total_revenue_amt", recent_sessions),
+    "fct_bookings": Fact(
+        source="raw_bookings",
+        batch=booking_batch,
+        key="booking_id",
+        day="date(tsp_booked)",
+        amount="total_amount_brl_amt",
+        state="booking_status",
+    ),
+    "fct_sessions": Fact(
+        source="raw_sessions",
+        batch=session_batch,
+        key="session_id",
+        day="dt_session",
+        amount="total_revenue_amt",
+        state=SESSION_STATE,
+    ),
 }
 
 
-def update_fact(name: str, table: Table, fresh: DataFrame, run_time: datetime, lookback: Lookback) -> Table:
-    """Merge the recent part of ``fresh`` into the stored fact, or store all of it if there is none yet."""
-    if not table.exists():
-        return table.replace(fresh)
+def batch_rows(name: str, stored: DataFrame, models: Models, lookback: Lookback) -> DataFrame:
+    """The fresh rows of a fact that a run merges into its ``stored`` ones. Older rows are not even computed."""
     fact = FACTS[name]
-    return table.upsert(fact.batch(table.read(), fresh, run_time, lookback), fact.key)
+    batch = fact.batch(stored, models.run_time, lookback)
+    recent = models.since(fact.source, batch.since) if batch.since else models
+    return recent.derive(name).where(batch.condition)
+
+
+def update_fact(name: str, table: Table, models: Models, lookback: Lookback) -> Table:
+    """Replace and add the recent rows of a stored fact, as one change."""
+    return table.upsert(batch_rows(name, table.read(), models, lookback), FACTS[name].key)
 
 
 def _apply_load(
@@ -81,7 +109,7 @@ def _apply_load(
     table = MODELS[name].table(sources.spark, output_folder(sources.spark, output))
     if not table.exists():
         table.replace(Models(sources, first_run_time)[name])
-    return update_fact(name, table, Models(sources.after_load(), run_time)[name], run_time, lookback).read()
+    return update_fact(name, table, Models(sources.after_load(), run_time), lookback).read()
 
 
 def fct_bookings_incremental(
@@ -110,42 +138,3 @@ def fct_sessions_incremental(
     """
     lookback = Lookback(session_end_days=end_lookback_days, session_start_days=start_lookback_days)
     return _apply_load("fct_sessions", Sources(spark, folder), output, first_run_time, run_time, lookback)
-
-
-def fact_drift(name: str, stored: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """The rows of a fact that are 'missing' from ``stored``, 'obsolete' in it, or 'outdated' in any column."""
-    fact = FACTS[name]
-    whole_row = f"struct({', '.join(column for column in stored.columns if column != fact.key)})"
-    old = stored.selectExpr(f"{fact.key} AS row_id", f"{whole_row} AS stored")
-    new = refreshed.selectExpr(f"{fact.key} AS row_id", f"{whole_row} AS refreshed")
-    return (
-        old.join(new, "row_id", "full")
-        .where("NOT stored <=> refreshed")
-        .selectExpr(
-            f"'{name}' AS fact",
-            "row_id",
-            "CASE WHEN stored IS NULL THEN 'missing' WHEN refreshed IS NULL THEN 'obsolete' "
-            "ELSE 'outdated' END AS drift",
-            f"stored.{fact.amount} AS stored_brl",
-            f"refreshed.{fact.amount} AS refreshed_brl",
-        )
-    )
-
-
-def incremental_drift(spark: SparkSession, folder: str, run_time: datetime = NEXT_RUN_TIME) -> DataFrame:
-    """The fact rows that incremental runs leave different from a full refresh.
-
-    For a built warehouse these are the rows that a refresh would correct now. For source tables they are
-    the rows that would be wrong after applying the daily load at ``run_time``.
-    """
-    models = open_models(spark, folder)
-    loaded = Models(models.sources.after_load(), run_time)
-
-    def drift(name: str) -> DataFrame:
-        if models.is_stored(name):
-            return fact_drift(name, models[name], models.derive(name))
-        before, refreshed = side_by_side(spark, lambda state: materialize(state[name]), (models, loaded))
-        batch = FACTS[name].batch(before, refreshed, run_time, Lookback())
-        return fact_drift(name, delete_insert(before, batch, FACTS[name].key), refreshed)
-
-    return union_all(side_by_side(spark, drift, FACTS))

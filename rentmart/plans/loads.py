@@ -7,17 +7,26 @@ from rentmart.functions.numbers import total
 from rentmart.operators.frames import union_all
 from rentmart.operators.upsert import delete_insert
 from rentmart.session import side_by_side
-from rentmart.sources.raw import conform, read_as_stored, source_path
-from rentmart.sources.schemas import DAILY_LOADS, SCHEMAS
+from rentmart.sources.raw import Sources
+from rentmart.sources.schemas import DAILY_LOADS, SCHEMAS, SchemaError
 from rentmart.sources.scratch import output_folder
-from rentmart.sources.tables import DatePartitions, Table, require_same_schema
+from rentmart.sources.tables import DatePartitions, Table
+
+
+def checked_load(sources: Sources, name: str) -> DataFrame:
+    """The daily load of table ``name``. Stops if it lacks a column, or has one that the table would lose."""
+    load = DAILY_LOADS[name]
+    unknown = [column for column in sources.as_stored(load).columns if column not in SCHEMAS[name].types]
+    if unknown:
+        raise SchemaError(f"{load} has columns that {name} lacks: {', '.join(unknown)}")
+    return sources[load]
 
 
 def merge_counts(name: str, before: DataFrame, load: DataFrame, after: DataFrame) -> DataFrame:
     """One row that reconciles a merge, from the table ``before``, the ``load`` and the table read back."""
-    states = {"before": before, "load": load, "after": after}
-    ids = union_all(rows.selectExpr(f"{SCHEMAS[name].id} AS id", f"'{state}' AS state") for state, rows in states.items())
-    per_id = ids.groupBy("id").agg(*(F.expr(f"count_if(state = '{state}') AS nr_{state}") for state in states))
+    key, states = SCHEMAS[name].id, {"before": before, "load": load, "after": after}
+    ids = union_all(rows.selectExpr(key, f"'{state}' AS state") for state, rows in states.items())
+    per_id = ids.groupBy(key).agg(*(F.expr(f"count_if(state = '{state}') AS nr_{state}") for state in states))
     return per_id.agg(
         F.lit(name).alias("source_table"),
         total("nr_before").alias("rows_before"),
@@ -30,25 +39,24 @@ def merge_counts(name: str, before: DataFrame, load: DataFrame, after: DataFrame
     )
 
 
+def merge_load(sources: Sources, name: str, output: str) -> DataFrame:
+    """Upsert one table's load into its stored copy, which starts from the raw table, and reconcile the merge."""
+    schema, load = SCHEMAS[name], checked_load(sources, name)
+    table = Table(sources.spark, f"{output}/{name}", DatePartitions("week", f"trunc(date({schema.time}), 'week')"))
+    if table.exists():
+        before = table.read()
+        table.upsert(load, schema.id)
+    else:
+        before = sources[name]
+        table.replace(delete_insert(before, load, schema.id))
+    return merge_counts(name, before, load, table.read())
+
+
 def source_load_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert the daily load into the stored event tables: delete its ids, insert its rows, clean nothing.
 
-    A table that ``output`` does not have yet starts from the raw table. The inputs are never changed, and
-    applying the same load again leaves the same rows. Returns the reconciliation, one row per table.
+    The inputs are never changed, and applying the same load again leaves the same rows. ``output`` can then
+    be read as a folder of sources. Returns the reconciliation, one row per table.
     """
-    root = output_folder(spark, output)
-
-    def merge(name: str) -> DataFrame:
-        table = Table(spark, f"{root}/{name}", DatePartitions("week", f"trunc(date({SCHEMAS[name].time}), 'week')"))
-        raw, delivered = (read_as_stored(spark, source_path(spark, folder, part)) for part in (name, DAILY_LOADS[name]))
-        require_same_schema(raw, delivered, name)
-        load = conform(delivered, name)
-        if table.exists():
-            before = table.read()
-            table.upsert(load, SCHEMAS[name].id)
-        else:
-            before = conform(raw, name)
-            table.replace(delete_insert(before, load, SCHEMAS[name].id))
-        return merge_counts(name, before, load, table.read())
-
-    return union_all(side_by_side(spark, merge, DAILY_LOADS))
+    sources, output = Sources(spark, folder), output_folder(spark, output)
+    return union_all(side_by_side(spark, lambda name: merge_load(sources, name, output), DAILY_LOADS))

@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.models.catalog import MODELS, select_models
@@ -13,7 +14,7 @@ from rentmart.plans.warehouse import Warehouse, warehouse_of
 from rentmart.quality.runner import run_tests
 from rentmart.quality.suites import tests_of
 from rentmart.session import side_by_side
-from rentmart.sources.tables import Table
+from rentmart.sources.tables import Commit, Table, store
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,11 @@ MARTS = tuple(name for name, model in MODELS.items() if model.is_mart)
 # The folder of the warehouse in which a mart is shown after each decision. A blocked mart is shown nowhere.
 AREAS = {"published": "published", "quarantined": "quarantine"}
 
+DECISION_COLUMNS = (
+    "model string, row_count bigint, failed_tests bigint, warned_tests bigint, high_value_share double, "
+    "decision string, published_rows bigint"
+)
+
 
 def area_table(warehouse: Warehouse, decision: str, name: str) -> Table:
     """The last version of a mart that was 'published' to consumers, or 'quarantined' for review."""
@@ -42,6 +48,12 @@ def outcome_per_model(results: DataFrame) -> DataFrame:
     )
 
 
+def check_models(warehouse: Warehouse, select: Sequence[str] = (), output: str | None = None) -> DataFrame:
+    """Test the selected models as they are stored, keeping the results under ``quality``; one row per model."""
+    tests = tests_of(select_models(select))
+    return outcome_per_model(run_tests(warehouse.models(), tests, f"{output or warehouse.root}/quality"))
+
+
 def warehouse_test_run(
     spark: SparkSession, folder: str, output: str | None = None, select: Sequence[str] = ()
 ) -> DataFrame:
@@ -49,9 +61,7 @@ def warehouse_test_run(
 
     Given source tables instead of a warehouse, it builds one in ``output`` first.
     """
-    warehouse = warehouse_of(spark, folder, output)
-    tests = tests_of(select_models(select))
-    return outcome_per_model(run_tests(warehouse.models(), tests, f"{output or warehouse.root}/quality"))
+    return check_models(warehouse_of(spark, folder, output), select, output)
 
 
 def decide(nr_rows: int, nr_high_value: int | None, nr_unmet_tests: int) -> str:
@@ -61,47 +71,45 @@ def decide(nr_rows: int, nr_high_value: int | None, nr_unmet_tests: int) -> str:
     return "blocked" if nr_unmet_tests else "published"
 
 
+def _apply_decision(warehouse: Warehouse, name: str, version: Commit, rows: DataFrame, outcome: Row) -> dict[str, Any]:
+    """Decide on the tested ``version`` of one mart, show it where it belongs, and say what was done."""
+    high_value = "sum(is_high_value_booking)" if name == "fct_bookings" else "null"
+    nr_rows, nr_high_value = rows.selectExpr("count(*)", high_value).first()
+    decision = decide(nr_rows, nr_high_value, outcome.failed + outcome.warned)
+    if decision in AREAS:
+        area_table(warehouse, decision, name).mirror(warehouse.table(name), version)
+    level = logging.INFO if decision == "published" else logging.WARNING
+    log.log(level, "%s is %s: %d tests failed, %d warned", name, decision, outcome.failed, outcome.warned)
+    published = area_table(warehouse, "published", name)
+    return {
+        "model": name,
+        "row_count": nr_rows,
+        "failed_tests": outcome.failed,
+        "warned_tests": outcome.warned,
+        "high_value_share": None if nr_high_value is None else nr_high_value / nr_rows,
+        "decision": decision,
+        "published_rows": published.read().count() if published.exists() else 0,
+    }
+
+
 def publish(warehouse: Warehouse) -> DataFrame:
     """Test every mart and publish, block or quarantine each by itself. Returns the decisions.
 
     Publishing points consumers at the tested files in one commit and copies nothing. Otherwise they keep
     whatever was published before.
     """
-    spark = warehouse.spark
+    if not warehouse.is_settled():
+        raise RuntimeError("the last run has not finished; nothing was published")
+    spark, quality = warehouse.spark, f"{warehouse.root}/quality"
     versions = {name: warehouse.table(name).current() for name in MARTS}
     models = warehouse.models()
-    results = run_tests(models, tests_of(MARTS), f"{warehouse.root}/quality")
-    outcomes = {row.model: row for row in outcome_per_model(results).collect()}
+    outcomes = {row.model: row for row in outcome_per_model(run_tests(models, tests_of(MARTS), quality)).collect()}
     if any(warehouse.table(name).current() != version for name, version in versions.items()):
         raise RuntimeError("the warehouse changed while it was being tested; nothing was published")
-
-    def judge(name: str) -> dict:
-        high_value = "sum(is_high_value_booking)" if name == "fct_bookings" else "null"
-        nr_rows, nr_high_value = models[name].selectExpr("count(*)", high_value).first()
-        failed, warned = outcomes[name].failed, outcomes[name].warned
-        decision = decide(nr_rows, nr_high_value, failed + warned)
-        if decision in AREAS:
-            area_table(warehouse, decision, name).mirror(warehouse.table(name), versions[name])
-        level = logging.INFO if decision == "published" else logging.WARNING
-        log.log(level, "%s is %s: %d rows, %d tests failed, %d warned", name, decision, nr_rows, failed, warned)
-        published = area_table(warehouse, "published", name)
-        return {
-            "model": name,
-            "row_count": nr_rows,
-            "failed_tests": failed,
-            "warned_tests": warned,
-            "high_value_share": None if nr_high_value is None else nr_high_value / nr_rows,
-            "decision": decision,
-            "published_rows": published.read().count() if published.exists() else 0,
-        }
-
-    decisions = literal_frame(
-        spark,
-        side_by_side(spark, judge, MARTS),
-        "model string, row_count bigint, failed_tests bigint, warned_tests bigint, high_value_share double, "
-        "decision string, published_rows bigint",
+    decisions = side_by_side(
+        spark, lambda name: _apply_decision(warehouse, name, versions[name], models[name], outcomes[name]), MARTS
     )
-    return Table(spark, f"{warehouse.root}/quality/publish_decisions").replace(decisions).read()
+    return store(literal_frame(spark, decisions, DECISION_COLUMNS), quality, "publish_decisions")
 
 
 def warehouse_publish_gate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import total
-from rentmart.models.catalog import Models
+from rentmart.models.access import Models
 from rentmart.models.rules import NEXT_RUN_TIME
 from rentmart.operators.frames import union_all
 from rentmart.plans.incremental import FACTS
-from rentmart.plans.warehouse import RunFailed, Warehouse, existing_warehouse
+from rentmart.plans.warehouse import ModelRun, RunFailed, Warehouse, existing_warehouse
 from rentmart.sources.raw import Sources
-from rentmart.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -22,22 +21,19 @@ class DrillStop(RuntimeError):
     """The deliberate stop of a drill."""
 
 
-class _StoppingTable(Table):
-    def write_folders(self, rows: DataFrame) -> list[str]:
-        super().write_folders(rows)
-        raise DrillStop(f"stopped while writing {self.path}")
+def _stop(written: DataFrame) -> None:
+    raise DrillStop("stopped on purpose between writing the files and committing them")
 
 
-class StoppingWarehouse(Warehouse):
-    """A warehouse whose run stops at the worst moment: the files of ``stop_in`` exist, but not its commit."""
-
-    def __init__(self, spark: SparkSession, root: str, stop_in: str):
-        super().__init__(spark, root)
-        self.stop_in = stop_in
-
-    def table(self, name: str, **notes: str) -> Table:
-        table = super().table(name, **notes)
-        return _StoppingTable(self.spark, table.path, table.partitions, notes) if name == self.stop_in else table
+def stopped_run(warehouse: Warehouse, sources: Sources, run_time: datetime, stop_in: str) -> list[ModelRun]:
+    """A run that stops at the worst moment: the new files of model ``stop_in`` exist, but not their commit."""
+    try:
+        Warehouse(warehouse.spark, warehouse.root, audits={stop_in: _stop}).run(sources, run_time)
+    except RunFailed as stop:
+        if any(entry.error and not entry.error.startswith(DrillStop.__name__) for entry in stop.report):
+            raise
+        return stop.report
+    raise ValueError(f"the run did not stop: it writes no table called {stop_in}")
 
 
 def daily_fact_totals(models: Models) -> DataFrame:
@@ -65,11 +61,7 @@ def warehouse_restart_after_stop(
     """Stop the daily run while it writes ``stop_in``, start it again, and return the facts' daily totals."""
     sources = Sources(spark, folder)
     warehouse = existing_warehouse(sources, output)
-    try:
-        StoppingWarehouse(spark, warehouse.root, stop_in).run(sources.after_load(), run_time)
-    except RunFailed as stop:
-        log.info("restarting after %s", stop)
-    else:
-        raise ValueError(f"the run did not stop: it writes no table called {stop_in}")
+    stopped_run(warehouse, sources.after_load(), run_time, stop_in)
+    log.info("restarting the run that was stopped in %s", stop_in)
     warehouse.run(sources.after_load(), run_time)
     return daily_fact_totals(warehouse.models())

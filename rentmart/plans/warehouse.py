@@ -3,25 +3,26 @@
 import logging
 import time
 import uuid
-from collections.abc import Iterable, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import BRL_AMOUNT
-from rentmart.models.catalog import MODELS, Models, open_models, run_journal, select_models, upstream
+from rentmart.models.access import Models, open_models, run_journal
+from rentmart.models.catalog import MODELS, STAGES, select_models, source_tables
 from rentmart.models.rules import DEFAULT_RUN_TIME, NEXT_RUN_TIME
 from rentmart.operators.frames import literal_frame, union_all
 from rentmart.plans.incremental import FACTS, Lookback, update_fact
+from rentmart.session import side_by_side
 from rentmart.sources.files import Location
 from rentmart.sources.raw import Sources
 from rentmart.sources.scratch import output_folder
-from rentmart.sources.tables import Table
+from rentmart.sources.tables import Audit, Table
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +35,12 @@ CONTROL_AMOUNTS = {
 }
 
 
-@dataclass
+@dataclass(frozen=True)
 class ModelRun:
     """What a run did with a model.
 
     ``status`` is 'view', 'built', 'updated', 'kept' (finished before a restart), 'error', or 'skipped'
-    (an input failed). ``rows`` are those of the table afterwards; a view stores none.
+    (an earlier stage failed). ``rows`` are those of the table afterwards; a view stores none.
     """
 
     model: str
@@ -48,10 +49,6 @@ class ModelRun:
     seconds: float = 0.0
     error: str | None = None
 
-    @property
-    def is_done(self) -> bool:
-        return self.status not in ("error", "skipped")
-
     def __str__(self) -> str:
         rows = "" if self.rows is None else f"{self.rows:,} rows"
         return f"{self.model:<20}{self.status:<9}{rows:>20}{self.seconds:>9.1f} s  {self.error or ''}".rstrip()
@@ -66,18 +63,27 @@ class RunFailed(RuntimeError):
 
 
 class Warehouse:
-    """The models as tables under ``root``, one folder per layer."""
+    """The models as tables under ``root``, one folder per layer.
+
+    ``audits`` may name, per model, a check that its newly written rows must pass before readers see them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, audits: Mapping[str, Audit] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._audits = dict(audits or {})
         self._runs = run_journal(spark, self.root)
 
     def exists(self) -> bool:
+        """Whether a run was ever started here."""
         return len(self._runs) > 0
 
+    def is_settled(self) -> bool:
+        """Whether the last run finished, so that the tables agree with one another."""
+        return self.exists() and self._runs.last()["state"] == "finished"
+
     def table(self, name: str, **notes: str) -> Table:
-        return MODELS[name].table(self.spark, self.root, **notes)
+        return MODELS[name].table(self.spark, self.root, self._audits.get(name), **notes)
 
     def models(self) -> Models:
         """The stored models, and the staging views over the sources of the last run."""
@@ -85,6 +91,13 @@ class Warehouse:
             raise FileNotFoundError(f"no warehouse has been built in {self.root}")
         return open_models(self.spark, self.root)
 
+    def register_views(self, select: Iterable[str] = ()) -> None:
+        """Make the selected models that have been built available to ``spark.sql`` under their names."""
+        models = self.models()
+        for name in select_models(select):
+            if MODELS[name].is_view or self.table(name).exists():
+                models[name].createOrReplaceTempView(name)
+
     def run(
         self,
         sources: Sources,
@@ -93,17 +106,18 @@ class Warehouse:
         full_refresh: bool = False,
         lookback: Lookback = Lookback(),
     ) -> list[ModelRun]:
-        """Build the selected models, each as soon as its inputs are ready; other inputs are read as stored.
+        """Build the selected models stage by stage; their other inputs are read as stored.
 
         Facts are updated within ``lookback`` unless ``full_refresh`` is set; other tables are replaced.
         If the last run stopped and had the same settings and source files, this one continues it. A table's
         commit names the run that made it, so a model is on record as finished exactly when it is visible.
         """
         names = select_models(select)
+        sources.open(source_tables(names))
         settings = {
-            "sources": Location(self.spark, sources.folder).uri,
+            "sources": [Location(self.spark, folder).uri for folder in sources.folders],
             "with_load": sources.with_load,
-            "source_files": sources.fingerprint(upstream(names) - MODELS.keys()),
+            "source_files": {table: str(mark) for table, mark in sources.fingerprints(source_tables(names)).items()},
             "run_time": run_time.isoformat(),
             "models": names,
             "full_refresh": full_refresh,
@@ -112,11 +126,15 @@ class Warehouse:
         run = {"run_id": self._stopped_run(settings) or uuid.uuid4().hex, "settings": settings}
         self._record(run, "started", [])
         models = Models(sources, run_time, self.root)
-        report = self._build_all(names, models, run["run_id"], None if full_refresh else lookback)
-        finished = all(entry.is_done for entry in report)
-        self._record(run, "finished" if finished else "stopped", report)
-        if not finished:
-            raise RunFailed(report)
+        build = partial(self._build, models=models, run_id=run["run_id"], lookback=None if full_refresh else lookback)
+        report: list[ModelRun] = []
+        for stage in STAGES:
+            report += side_by_side(self.spark, build, [model.name for model in stage if model.name in names])
+            if any(entry.error for entry in report):
+                report += [ModelRun(name, "skipped") for name in names[len(report) :]]
+                self._record(run, "stopped", report)
+                raise RunFailed(report)
+        self._record(run, "finished", report)
         return report
 
     def _stopped_run(self, settings: dict[str, Any]) -> str | None:
@@ -126,51 +144,30 @@ class Warehouse:
     def _record(self, run: dict[str, Any], state: str, report: list[ModelRun]) -> None:
         self._runs.add(len(self._runs) + 1, {**run, "state": state, "report": [asdict(entry) for entry in report]})
 
-    def _build_all(self, names: list[str], models: Models, run_id: str, lookback: Lookback | None) -> list[ModelRun]:
-        builds: dict[str, Future[ModelRun]] = {}
-
-        def build(name: str) -> ModelRun:
-            inputs = [builds[source].result() for source in MODELS[name].inputs if source in builds]
-            if not all(entry.is_done for entry in inputs):
-                return ModelRun(name, "skipped")
-            inputs_changed = any(entry.status in ("built", "updated") for entry in inputs)
-            started = time.monotonic()
-            try:
-                entry = ModelRun(name, self._build(name, models, run_id, lookback, inputs_changed))
-            except Exception as problem:
-                log.debug("%s failed", name, exc_info=True)
-                entry = ModelRun(name, "error", error=f"{type(problem).__name__}: {problem}")
-            entry.seconds = time.monotonic() - started
-            return entry
-
-        def report(name: str) -> ModelRun:
-            entry = builds[name].result()
-            if entry.is_done and not MODELS[name].is_view:
-                entry.rows = models[name].count()
-            log.info("%s", entry)
-            return entry
-
-        in_session = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(2 * len(names)) as pool:
-            for name in names:
-                builds[name] = pool.submit(in_session(build), name)
-            reports = [pool.submit(in_session(report), name) for name in names]
-            return [entry.result() for entry in reports]
-
-    def _build(self, name: str, models: Models, run_id: str, lookback: Lookback | None, inputs_changed: bool) -> str:
-        """Build one model and return its status. Without a ``lookback``, facts are built in full."""
+    def _build(self, name: str, models: Models, run_id: str, lookback: Lookback | None) -> ModelRun:
+        """Build one model and report on it. An error is reported too, so that the rest of the stage finishes."""
+        started = time.monotonic()
+        try:
+            status, rows = self._write(name, models, run_id, lookback)
+            entry = ModelRun(name, status, rows, time.monotonic() - started)
+        except Exception as problem:
+            log.debug("%s failed", name, exc_info=True)
+            entry = ModelRun(name, "error", None, time.monotonic() - started, f"{type(problem).__name__}: {problem}")
+        log.info("%s", entry)
+        return entry
+
+    def _write(self, name: str, models: Models, run_id: str, lookback: Lookback | None) -> tuple[str, int | None]:
+        """Returns the model's status and rows. Without a ``lookback``, facts are built in full."""
         if MODELS[name].is_view:
             models[name].createOrReplaceTempView(name)
-            return "view"
+            return "view", None
         table = self.table(name, run_id=run_id)
         stored = table.current()
-        if stored and stored.notes.get("run_id") == run_id and not inputs_changed:
-            return "kept"
+        if stored and stored.notes.get("run_id") == run_id:
+            return "kept", table.read().count()
         if stored and lookback and name in FACTS:
-            update_fact(name, table, models.derive(name), models.run_time, lookback)
-            return "updated"
-        table.replace(models.derive(name))
-        return "built"
+            return "updated", update_fact(name, table, models, lookback).read().count()
+        return "built", table.replace(models.derive(name)).read().count()
 
 
 def control_totals(models: Models, names: Sequence[str]) -> DataFrame:
@@ -180,11 +177,16 @@ def control_totals(models: Models, names: Sequence[str]) -> DataFrame:
         ({"model": name, "layer": MODELS[name].layer, "materialized": MODELS[name].materialized} for name in names),
         "model string, layer string, materialized string",
     )
-    amounts = union_all(
-        models[name].selectExpr(f"'{name}' AS model", f"{CONTROL_AMOUNTS.get(name, 'null')}::{BRL_AMOUNT} AS amount")
-        for name in names
+
+    def amounts(name: str) -> DataFrame:
+        amount = F.expr(CONTROL_AMOUNTS.get(name, "null")).cast(BRL_AMOUNT)
+        return models[name].select(F.lit(name).alias("model"), amount.alias("amount"))
+
+    totals = (
+        union_all(side_by_side(models.spark, amounts, names))
+        .groupBy("model")
+        .agg(F.expr("count(*) AS row_count"), F.expr("sum(amount) AS amount_brl"))
     )
-    totals = amounts.groupBy("model").agg(F.expr("count(*) AS row_count"), F.expr("sum(amount) AS amount_brl"))
     return described.join(totals, "model", "left").withColumns(
         {
             "row_count": F.expr("coalesce(row_count, 0)"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentmart.functions.numbers import floor_div, ratio
 from rentmart.functions.text import title_case
 from rentmart.functions.times import micros, micros_between, minutes_between
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 from rentmart.models.rules import HIGH_VALUE_AMOUNT
 from rentmart.operators.frames import literal_frame, union_all
 from rentmart.operators.joins import lookup

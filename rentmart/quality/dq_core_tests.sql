@@ -1,5 +1,9 @@
 -- Offending rows per data test of the dimensions and facts.
-SELECT model, result[1] AS column_name, result[2] AS test, result[3] AS severity, result[4] AS failures
+SELECT model,
+       result[1] AS column_name,
+       result[2] AS test,
+       result[3] AS severity,
+       result[4] AS failures
 FROM (
     SELECT 'dim_dates', unnest([
         ('dt_date', 'unique', 'error', count(*) FILTER (copies > 1 AND dt_date IS NOT NULL)),

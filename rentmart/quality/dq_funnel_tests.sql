@@ -1,5 +1,9 @@
 -- Offending rows per data test of the funnel mart.
-SELECT model, result[1] AS column_name, result[2] AS test, result[3] AS severity, result[4] AS failures
+SELECT model,
+       result[1] AS column_name,
+       result[2] AS test,
+       result[3] AS severity,
+       result[4] AS failures
 FROM (
     SELECT 'mart_funnel', unnest([
         ('dt_date', 'unique_combination', 'error', count(*) FILTER (copies > 1)),

@@ -1,5 +1,9 @@
 -- Offending rows per data test of the staging and intermediate models.
-SELECT model, result[1] AS column_name, result[2] AS test, result[3] AS severity, result[4] AS failures
+SELECT model,
+       result[1] AS column_name,
+       result[2] AS test,
+       result[3] AS severity,
+       result[4] AS failures
 FROM (
     SELECT 'stg_partners', unnest([
         ('partner_id', 'unique', 'error', count(*) FILTER (copies > 1 AND partner_id IS NOT NULL)),
@@ -53,7 +57,8 @@ FROM (
         ('search_id', 'not_null', 'error', count(*) FILTER (search_id IS NULL)),
         ('nr_searches_5min', 'not_null', 'error', count(*) FILTER (nr_searches_5min IS NULL)),
         ('partner_id_clicked', 'relationships', 'error',
-            count(*) FILTER (partner_id_clicked IS NOT NULL AND partner_id_clicked NOT IN (SELECT partner_id FROM int_partners)))
+            count(*) FILTER (partner_id_clicked IS NOT NULL
+                             AND partner_id_clicked NOT IN (SELECT partner_id FROM int_partners)))
     ]) FROM (SELECT *, count(*) OVER (PARTITION BY search_id) AS copies FROM int_valid_searches)
     UNION ALL
     SELECT 'int_valid_bookings', unnest([

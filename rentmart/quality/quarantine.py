@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import ratio, total
 from rentmart.models import rules, staging
-from rentmart.models.catalog import Models, open_models
+from rentmart.models.access import Models, open_models
 from rentmart.models.intermediate import HAS_RENTAL_PERIOD, with_search_intensity
 from rentmart.operators.frames import union_all
 from rentmart.operators.joins import lookup

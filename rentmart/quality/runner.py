@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.functions.times import instant
-from rentmart.models.catalog import MODELS, Models
+from rentmart.models.access import Models
+from rentmart.models.catalog import MODELS
 from rentmart.models.dimensions import CONTACT_COLUMNS
 from rentmart.models.rules import DEFAULT_RUN_TIME
 from rentmart.operators.frames import literal_frame, union_all
-from rentmart.operators.joins import lookup, lookup_summary
+from rentmart.operators.joins import lookup, measured
 from rentmart.quality.checks import DataTest
 from rentmart.session import side_by_side
 from rentmart.sources.scratch import output_folder, temporary_scratch
@@ -96,7 +97,7 @@ def offending_rows(
         offending = lookup(_with_key(test, rows, test.column), known, "_key", "left_anti")
     else:
         keyed = _with_key(test, rows, test.column)
-        offending = lookup_summary(keyed, keyed.groupBy("_key").count().where("count > 1"), "_key", "left_semi")
+        offending = lookup(keyed, measured(keyed.groupBy("_key").count().where("count > 1")), "_key", "left_semi")
     return offending.selectExpr(*rows.columns)
 
 
@@ -142,8 +143,7 @@ def validate(rows: DataFrame, tests: Sequence[DataTest]) -> None:
 
 
 def validated_table(
-    spark: SparkSession, output: str | None, name: str, partition_by: str, tests: Sequence[DataTest]
+    spark: SparkSession, output: str | None, name: str, partitions: DatePartitions, tests: Sequence[DataTest]
 ) -> Table:
     """The partitioned table ``name`` in ``output``, whose new rows become visible only if they pass ``tests``."""
-    path = f"{output_folder(spark, output)}/{name}"
-    return Table(spark, path, DatePartitions(partition_by), audit=lambda rows: validate(rows, tests))
+    return Table(spark, f"{output_folder(spark, output)}/{name}", partitions, audit=lambda rows: validate(rows, tests))

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.models import facts, funnel, rules
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 from rentmart.quality.checks import (
     DataTest,
     accepted_values,

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 from rentmart.operators.asof import carry_forward
 from rentmart.operators.frames import literal_frame
 
@@ -71,9 +71,9 @@ def removal_effects(steps: Sequence[Row], channels: Sequence[str]) -> np.ndarray
     return reaching * converting_from / (starts @ converting_from)
 
 
-def channel_removal_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Conversions credited to each channel by its removal effect, beside those credited by first touch."""
-    steps = journey_steps(open_models(spark, folder)["fct_sessions"]).take(MAX_STEP_KINDS + 1)
+def channel_credits(sessions: DataFrame) -> DataFrame:
+    """Per channel of the session fact: its removal effect and conversions; null if no journey converts."""
+    steps = journey_steps(sessions).take(MAX_STEP_KINDS + 1)
     channels = sorted({step.channel for step in steps})
     if len(steps) > MAX_STEP_KINDS or len(channels) > MAX_CHANNELS:
         raise ValueError("channel_name has too many values to be a list of acquisition channels")
@@ -86,7 +86,12 @@ def channel_removal_attribution(spark: SparkSession, folder: str) -> DataFrame:
         for channel, effect, share in zip(channels, effects, effects / effects.sum()):
             rows[channel] |= {"removal_effect": effect, "attributed_conversions": nr_converted * share}
     return literal_frame(
-        spark,
+        sessions.sparkSession,
         rows.values(),
         "channel_name string, removal_effect double, attributed_conversions double, first_touch_conversions bigint",
     )
+
+
+def channel_removal_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions credited to each channel by its removal effect, beside those credited by first touch."""
+    return channel_credits(open_models(spark, folder).session_fact())

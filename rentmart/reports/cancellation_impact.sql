@@ -1,8 +1,10 @@
 -- What cancelled bookings cost, by reason and by who cancelled.
-SELECT *, lost_amount_brl::DOUBLE / nullif(sum(lost_amount_brl) OVER (), 0) AS share_of_lost_amount
+SELECT *,
+       lost_amount_brl::DOUBLE / nullif(sum(lost_amount_brl) OVER (), 0) AS share_of_lost_amount
 FROM (
     SELECT ifnull(c.cancellation_reason, 'no_record') AS cancellation_reason,
-           ifnull(c.cancelled_by, 'no_record') AS cancelled_by, count(*) AS nr_bookings,
+           ifnull(c.cancelled_by, 'no_record') AS cancelled_by,
+           count(*) AS nr_bookings,
            ifnull(sum(total_amount_brl_amt), 0) AS lost_amount_brl,
            ifnull(sum(total_amount_brl_amt * commission_rate_num), 0) AS lost_commission_brl,
            count(*) FILTER (b.is_late_cancellation_flag) AS nr_late,

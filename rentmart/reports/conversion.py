@@ -5,58 +5,71 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import ratio, rounded_ratio
 from rentmart.functions.times import month_start
-from rentmart.models.catalog import open_models
-from rentmart.operators.frames import union_all
+from rentmart.models.access import open_models
 from rentmart.sources.exports import export_csv
 
+# Each conversion rate: the stage reached, and the stage that it is measured against.
+CONVERSION_STEPS = {
+    "session_to_search": ("sessions_with_search", "sessions"),
+    "search_to_booking": ("sessions_with_booking", "sessions_with_search"),
+    "session_to_booking": ("sessions_with_booking", "sessions"),
+}
+
 # Each dimension of the cube, and what leaving it out adds to ``rolled_up``.
 CUBE_DIMENSIONS = {"month_start": 8, "channel_name": 4, "device_type": 2, "country_code": 1}
 
+# Each additive measure of the cube, and what one session contributes to it.
+CUBE_MEASURES = {
+    "nr_sessions": "1",
+    "nr_sessions_with_search": "has_search_flag",
+    "nr_converted_sessions": "is_converted_session",
+    "total_revenue_amt": "total_revenue_amt",
+}
 
-def conversion_by_country_device(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Conversion from session to search to confirmed booking per country and device, exported as CSV."""
-    sessions = open_models(spark, folder)["fct_sessions"]
-    stages = sessions.groupBy("country_code", "device_type").agg(
+
+def conversion_rates(sessions: DataFrame, *by: str) -> DataFrame:
+    """Per value of ``by``: sessions, those with a search, those with a confirmed booking, and the rates between."""
+    stages = sessions.groupBy(*by).agg(
         F.expr("count(*) AS sessions"),
         F.expr("sum(has_search_flag) AS sessions_with_search"),
         F.expr("sum(has_valid_booking_flag) AS sessions_with_booking"),
     )
-    steps = {
-        "session_to_search": ("sessions_with_search", "sessions"),
-        "search_to_booking": ("sessions_with_booking", "sessions_with_search"),
-        "session_to_booking": ("sessions_with_booking", "sessions"),
-    }
-    rates = {name: rounded_ratio(*step, places=4).cast("decimal(18, 4)") for name, step in steps.items()}
-    order = (F.desc("sessions"), "country_code", "device_type")
-    return export_csv(stages.withColumns(rates), output, "conversion_by_country_device", *order)
+    return stages.withColumns(
+        {name: rounded_ratio(*step, places=4).cast("decimal(18, 4)") for name, step in CONVERSION_STEPS.items()}
+    )
+
+
+def conversion_by_country_device(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Conversion from session to search to confirmed booking per country and device, exported as CSV."""
+    rates = conversion_rates(open_models(spark, folder).session_fact(), "country_code", "device_type")
+    return export_csv(rates, output, "conversion_by_country_device", F.desc("sessions"), "country_code", "device_type")
 
 
 def monthly_kpis(sessions: DataFrame, bookings: DataFrame) -> DataFrame:
     """The glossary's figures per month, from the session fact and the booking ledger."""
-    events = union_all(
-        [
-            sessions.select(month_start("dt_session").alias("month_start"), "has_valid_booking_flag"),
-            bookings.select(
-                month_start("tsp_booked").alias("month_start"),
-                "is_gross_booking_flag",
-                "is_cancelled_booking_flag",
-                F.expr("if(is_gross_booking_flag = 1, total_amount_brl_amt, null) AS ticket"),
-            ),
-        ],
-        fill_missing=True,
+    visited = sessions.select(month_start("dt_session").alias("month_start"), "has_valid_booking_flag")
+    booked = bookings.select(
+        month_start("tsp_booked").alias("month_start"),
+        "is_gross_booking_flag",
+        "is_cancelled_booking_flag",
+        F.expr("if(is_gross_booking_flag = 1, total_amount_brl_amt, null) AS ticket"),
     )
     nr_sessions = F.count("has_valid_booking_flag")
     nr_converted = F.expr("count_if(has_valid_booking_flag = 1)")
     nr_confirmed = F.expr("count_if(is_gross_booking_flag = 1)")
     nr_cancelled = F.expr("count_if(is_cancelled_booking_flag = 1)")
-    return events.groupBy("month_start").agg(
-        nr_sessions.alias("nr_sessions"),
-        nr_converted.alias("nr_converted_sessions"),
-        ratio(nr_converted, nr_sessions).alias("conversion_rate"),
-        nr_confirmed.alias("nr_confirmed"),
-        nr_cancelled.alias("nr_cancelled"),
-        ratio(nr_cancelled, nr_confirmed).alias("cancellation_rate"),
-        ratio(F.sum("ticket"), F.count("ticket")).alias("avg_ticket_brl"),
+    return (
+        visited.unionByName(booked, allowMissingColumns=True)
+        .groupBy("month_start")
+        .agg(
+            nr_sessions.alias("nr_sessions"),
+            nr_converted.alias("nr_converted_sessions"),
+            ratio(nr_converted, nr_sessions).alias("conversion_rate"),
+            nr_confirmed.alias("nr_confirmed"),
+            nr_cancelled.alias("nr_cancelled"),
+            ratio(nr_cancelled, nr_confirmed).alias("cancellation_rate"),
+            ratio(F.sum("ticket"), F.count("ticket")).alias("avg_ticket_brl"),
+        )
     )
 
 
@@ -66,33 +79,39 @@ def glossary_kpis_monthly(spark: SparkSession, folder: str) -> DataFrame:
     The glossary divides cancelled bookings by confirmed ones, so that rate can exceed 1.
     """
     models = open_models(spark, folder)
-    return monthly_kpis(models["fct_sessions"], models.booking_ledger())
+    return monthly_kpis(models.session_fact(), models.booking_ledger())
 
 
-def funnel_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """The funnel for every slice by month, channel, device and country, with exact distinct users.
+def cube_of(sessions: DataFrame) -> DataFrame:
+    """The funnel of the session fact for all 16 groupings of the cube's dimensions, with exact distinct users.
 
-    ``rolled_up`` tells a subtotal from a null channel. A plain cube with a distinct count would shuffle
-    every session 16 times. Here each user's few combinations are brought together first, so the user is
-    counted into all 16 groupings inside one task.
+    A plain cube with a distinct count would shuffle every session 16 times. Here each user's few
+    combinations are brought together first, so the user is counted into all 16 groupings inside one task.
     """
-    sessions = open_models(spark, folder)["fct_sessions"].withColumn("month_start", month_start("dt_session"))
-    combinations = sessions.groupBy("user_id", *CUBE_DIMENSIONS).agg(
-        F.expr("count(*) AS nr_sessions"),
-        F.expr("sum(has_search_flag) AS nr_sessions_with_search"),
-        F.expr("sum(is_converted_session) AS nr_converted_sessions"),
-        F.expr("sum(total_revenue_amt) AS total_revenue_amt"),
+    combinations = (
+        sessions.withColumn("month_start", month_start("dt_session"))
+        .groupBy("user_id", *CUBE_DIMENSIONS)
+        .agg(*(F.expr(f"sum({share}) AS {name}") for name, share in CUBE_MEASURES.items()))
     )
-    measures = ("nr_sessions", "nr_sessions_with_search", "nr_converted_sessions", "total_revenue_amt")
-    sums = [F.sum(name).alias(name) for name in measures]
+    sums = [F.sum(name).alias(name) for name in CUBE_MEASURES]
     kept_dimensions = (f"if(rolled_up & {bit} = 0, {name}, null) AS {name}" for name, bit in CUBE_DIMENSIONS.items())
-    return (
+    per_user = (
         combinations.repartition("user_id")
         .selectExpr("*", f"explode(sequence(0, {sum(CUBE_DIMENSIONS.values())})) AS rolled_up")
-        .selectExpr("user_id", "rolled_up", *kept_dimensions, *measures)
+        .selectExpr("user_id", "rolled_up", *kept_dimensions, *CUBE_MEASURES)
         .groupBy("user_id", "rolled_up", *CUBE_DIMENSIONS)
         .agg(*sums)
-        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+    )
+    return (
+        per_user.groupBy("rolled_up", *CUBE_DIMENSIONS)
         .agg(sums[0], F.count("user_id").alias("nr_users"), *sums[1:])
         .withColumn("conversion_rate", ratio("nr_converted_sessions", "nr_sessions"))
     )
+
+
+def funnel_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The funnel for every slice by month, channel, device and country, with distinct users and all subtotals.
+
+    ``rolled_up`` tells a subtotal from a null channel.
+    """
+    return cube_of(open_models(spark, folder).session_fact())

@@ -3,12 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 from rentmart.operators.joins import lookup
 from rentmart.operators.ranks import exact_median
 from rentmart.sources.scratch import materialize
 
-PLACE_MONTH = ("pickup_month", "pickup_location_name")
+PLACE_MONTH = ["pickup_month", "pickup_location_name"]
+
+DEMAND_COLUMNS = (
+    "trunc(dt_pickup, 'month') AS pickup_month",
+    "pickup_location_name",
+    "session_id",
+    "if(dropoff_location_name != pickup_location_name, 1, 0) AS is_one_way",
+    "results_qty = 0 AS is_without_results",
+    "datediff(dt_dropoff, dt_pickup) AS rental_days",
+    "price_shown_amt",
+)
+
+DEMAND_MEASURES = {
+    "nr_searches": "count(*)",
+    "nr_sessions": "count(DISTINCT session_id)",
+    "one_way_share": "avg(is_one_way)",
+    "nr_without_results": "count_if(is_without_results)",
+    "avg_rental_days": "avg(rental_days)",
+}
 
 # A frequent-items sketch that tracks this many routes miscounts by less than 0.03% of all searches. Cutting
 # at 0.15% therefore keeps every route with 0.2% of them, and none with less than 0.1%.
@@ -16,49 +34,32 @@ TRACKED_ROUTES = 10_000
 FREQUENT_SHARE = 0.0015
 
 
-def destination_demand(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
-    """The most searched pickup places per month of travel, with one-way share, empty results and median price."""
-    searches = open_models(spark, folder).reusable(
-        "int_valid_searches",
-        "trunc(dt_pickup, 'month') AS pickup_month",
-        "pickup_location_name",
-        "session_id",
-        "if(dropoff_location_name != pickup_location_name, 1, 0) AS is_one_way",
-        "results_qty = 0 AS is_without_results",
-        "datediff(dt_dropoff, dt_pickup) AS rental_days",
-        "price_shown_amt",
-    )
+def leading_places(searches: DataFrame, top: int) -> DataFrame:
+    """The ``top`` places of each month with their figures. ``searches`` has the demand columns and is read twice."""
     by_demand = Window.partitionBy("pickup_month").orderBy(F.desc("nr_searches"), "pickup_location_name")
-    measures = {
-        "nr_searches": "count(*)",
-        "nr_sessions": "count(DISTINCT session_id)",
-        "one_way_share": "avg(is_one_way)",
-        "nr_without_results": "count_if(is_without_results)",
-        "avg_rental_days": "avg(rental_days)",
-    }
     leaders = materialize(
         searches.groupBy(*PLACE_MONTH)
-        .agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
-        .select(*PLACE_MONTH, F.row_number().over(by_demand).alias("demand_rank"), *measures)
+        .agg(*(F.expr(f"{measure} AS {name}") for name, measure in DEMAND_MEASURES.items()))
+        .select(*PLACE_MONTH, F.row_number().over(by_demand).alias("demand_rank"), *DEMAND_MEASURES)
         .where(F.col("demand_rank") <= top)
     )
     their_searches = lookup(searches, leaders.select(*PLACE_MONTH), PLACE_MONTH, "left_semi")
     medians = exact_median(their_searches, PLACE_MONTH, "price_shown_amt", "median_price")
-    return leaders.join(medians, list(PLACE_MONTH), "left")
+    return leaders.join(medians, PLACE_MONTH, "left")
 
 
-def approx_frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """The most searched routes with estimated counts, from one pass of a sketch of fixed size.
+def destination_demand(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The most searched pickup places per month of travel, with one-way share, empty results and median price."""
+    return leading_places(open_models(spark, folder).reusable("int_valid_searches", *DEMAND_COLUMNS), top)
+
 
-    A search without a drop-off place returns the car where it was picked up.
-    """
-    searches = open_models(spark, folder)["stg_searches"]
+def frequent_routes(searches: DataFrame) -> DataFrame:
+    """The frequent routes of staged searches. Without a drop-off place, the car returns where it was picked up."""
     route = "to_json(array(pickup_location_name, coalesce(dropoff_location_name, pickup_location_name)))"
-    candidates = round(2 / FREQUENT_SHARE)
+    most_that_can_be_frequent = int(1 / FREQUENT_SHARE) + 1
+    sketch = f"approx_top_k({route}, {most_that_can_be_frequent}, {TRACKED_ROUTES})"
     return (
-        searches.selectExpr(
-            f"approx_top_k({route}, {candidates}, {TRACKED_ROUTES}) AS routes", "count(*) AS total_searches"
-        )
+        searches.selectExpr(f"{sketch} AS routes", "count(*) AS total_searches")
         .selectExpr("inline(routes) AS (route, searches_estimate)", "total_searches")
         .where(F.col("searches_estimate") >= FREQUENT_SHARE * F.col("total_searches"))
         .withColumn("places", F.from_json("route", "array<string>"))
@@ -69,3 +70,8 @@ def approx_frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
             "total_searches",
         )
     )
+
+
+def approx_frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The most searched routes with estimated counts, from one pass of a sketch of fixed size."""
+    return frequent_routes(open_models(spark, folder)["stg_searches"])

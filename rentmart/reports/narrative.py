@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import ratio, total
 from rentmart.functions.times import month_start
-from rentmart.models.catalog import open_models
+from rentmart.models.access import open_models
 from rentmart.reports.conversion import monthly_kpis
 from rentmart.sources.tables import store
 
@@ -63,7 +63,9 @@ def monthly_briefings(sessions: DataFrame, bookings: DataFrame) -> DataFrame:
         ),
         "cancellations": (
             _sentence("%s bookings worth BRL %s were cancelled.", whole("nr_cancelled"), whole("lost_brl")),
-            _sentence("That is %s of confirmed bookings, %s.", _percent("cancellation_rate"), _trend("cancellation_rate")),
+            _sentence(
+                "That is %s of confirmed bookings, %s.", _percent("cancellation_rate"), _trend("cancellation_rate")
+            ),
         ),
     }
     figures = monthly_kpis(sessions, bookings).join(money, "month_start", "left")
@@ -80,9 +82,10 @@ def executive_narrative(
     sees only monthly totals. None is bundled: without one, the narrative is the plain facts.
     """
     models = open_models(spark, folder)
-    briefings = monthly_briefings(models["fct_sessions"], models.booking_ledger())
+    briefings = monthly_briefings(models.session_fact(), models.booking_ledger())
     narrative, author = F.col("facts"), "template"
     if language_model:
         ask = F.udf(language_model, "string").asNondeterministic()
         narrative, author = ask(F.concat(F.lit(PROMPT), "facts")), "language_model"
-    return store(briefings.withColumns({"narrative": narrative, "written_by": F.lit(author)}), output, "executive_narrative")
+    written = briefings.withColumns({"narrative": narrative, "written_by": F.lit(author)})
+    return store(written, output, "executive_narrative")

@@ -1,16 +1,15 @@
 """How the rental companies compare."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.functions.numbers import MONEY_TOTAL, ratio
-from rentmart.functions.times import micros_between
-from rentmart.models.catalog import open_models
+from rentmart.functions.numbers import MONEY_TOTAL, outlier_flag, ratio
+from rentmart.functions.times import instant, midnight
+from rentmart.models.access import open_models
 from rentmart.models.rules import IS_GROSS_BOOKING
-from rentmart.operators.asof import carry_forward
-from rentmart.operators.frames import union_all
+from rentmart.operators.timeline import daily_levels
 from rentmart.sources.exports import export_csv
 from rentmart.sources.scratch import materialize
 
@@ -20,6 +19,15 @@ TICKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2_000
 
 
+def partner_revenue(bookings: DataFrame, since: datetime) -> DataFrame:
+    """Each partner's gross revenue and bookings from ``since`` on, leaving out the cancelled ones."""
+    return (
+        bookings.where((F.col("tsp_booked") >= instant(since)) & (F.col("is_cancelled_booking_flag") == 0))
+        .groupBy("partner_id", "partner_name")
+        .agg(F.sum("gross_revenue_amt").cast(MONEY_TOTAL).alias("total_revenue"), F.expr("count(*) AS total_bookings"))
+    )
+
+
 def top_partners_90d(
     spark: SparkSession,
     folder: str,
@@ -32,22 +40,14 @@ def top_partners_90d(
 
     Cancelled bookings are left out. Amounts are added in their own currencies, as they are.
     """
-    since = anchor - timedelta(days=days)
-    bookings = open_models(spark, folder).booking_ledger()
-    revenue = (
-        bookings.where(f"tsp_booked >= timestamp_ntz'{since}' AND is_cancelled_booking_flag = 0")
-        .groupBy("partner_id", "partner_name")
-        .agg(F.sum("gross_revenue_amt").cast(MONEY_TOTAL).alias("total_revenue"), F.expr("count(*) AS total_bookings"))
-    )
+    since = midnight(anchor) - timedelta(days=days)
+    bookings = open_models(spark, folder).since("raw_bookings", since).booking_ledger()
     order = (F.desc("total_revenue"), "partner_id")
-    return export_csv(revenue.orderBy(*order).limit(top), output, "top_partners", *order)
+    return export_csv(partner_revenue(bookings, since).orderBy(*order).limit(top), output, "top_partners", *order)
 
 
-def partner_cancellation_outliers(
-    spark: SparkSession, folder: str, output: str | None = None, deviations: float = 2.0
-) -> DataFrame:
-    """Each partner's cancellation rate as a z-score among all partners, with outliers flagged; exported as CSV."""
-    bookings = open_models(spark, folder).booking_ledger()
+def cancellation_scores(bookings: DataFrame, deviations: float) -> DataFrame:
+    """Each partner's cancellation rate and its z-score among all partners, each partner weighing the same."""
     rates = materialize(
         bookings.groupBy("partner_id", "partner_name")
         .agg(F.expr("count(*) AS total_bookings"), F.expr("sum(is_cancelled_booking_flag) AS total_cancellations"))
@@ -56,74 +56,26 @@ def partner_cancellation_outliers(
     rate = F.col("cancellation_rate")
     deviation = F.when(F.min(rate) < F.max(rate), F.stddev_pop(rate)).otherwise(0.0)
     overall = rates.agg(F.struct(F.avg(rate).alias("avg_rate"), deviation.alias("std_rate"))).scalar()
-    scored = (
+    return (
         rates.withColumn("overall", overall)
         .select(*rates.columns, "overall.*")
         .withColumn("z_score", ratio(rate - F.col("avg_rate"), "std_rate"))
-        .withColumn("is_outlier_flag", F.when(F.abs("z_score") > deviations, 1).otherwise(0))
-    )
-    return export_csv(scored, output, "partner_cancellation_outliers", F.desc(rate), "partner_id")
-
-
-def credit_clicks(clicks: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Clicks and bookings as one timeline, in which each booking names the click it is ``credited`` to.
-
-    That is the latest click of its session on its partner up to its own time; of ties, the smallest id.
-    """
-    timeline = union_all(
-        [
-            clicks.selectExpr(
-                "session_id",
-                "partner_id_clicked AS partner_id",
-                "tsp_searched AS happened_at",
-                "struct(search_id, tsp_searched) AS click",
-            ),
-            bookings.selectExpr("session_id", "partner_id", "tsp_booked AS happened_at"),
-        ],
-        fill_missing=True,
-    )
-    carried = carry_forward(
-        timeline, ("session_id", "partner_id"), "happened_at", [F.desc_nulls_last("click")], "click", "last_click"
+        .withColumn("is_outlier_flag", outlier_flag("z_score", deviations))
     )
-    return carried.selectExpr(
-        "partner_id", "happened_at", "click IS NULL AS is_booking", "if(click IS NULL, last_click, null) AS credited"
-    )
-
 
-def partner_click_to_booking(spark: SparkSession, folder: str) -> DataFrame:
-    """For every partner, how many search clicks lead to a booking in the same session, and how quickly."""
-    models = open_models(spark, folder)
-    clicks = models["int_valid_searches"].where("partner_id_clicked IS NOT NULL")
-    counts = {
-        "nr_clicks": "count_if(NOT is_booking)",
-        "nr_bookings": "count_if(is_booking)",
-        "nr_credited_bookings": "count(credited)",
-        "nr_converting_clicks": "count(DISTINCT credited.search_id)",
-    }
-    per_partner = (
-        credit_clicks(clicks, models["stg_bookings"])
-        .groupBy("partner_id")
-        .agg(
-            *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
-            (F.avg(micros_between("credited.tsp_searched", "happened_at")) / 1e6).alias("avg_seconds_to_book"),
-        )
-    )
-    return (
-        models["stg_partners"]
-        .join(per_partner, "partner_id", "left")
-        .fillna(0, list(counts))
-        .withColumn("click_conversion_rate", ratio("nr_converting_clicks", "nr_clicks"))
-        .select("partner_id", *counts, "click_conversion_rate", "avg_seconds_to_book")
-    )
 
+def partner_cancellation_outliers(
+    spark: SparkSession, folder: str, output: str | None = None, deviations: float = 2.0
+) -> DataFrame:
+    """Each partner's cancellation rate as a z-score among all partners, with outliers flagged; exported as CSV."""
+    scores = cancellation_scores(open_models(spark, folder).booking_ledger(), deviations)
+    return export_csv(scores, output, "partner_cancellation_outliers", F.desc("cancellation_rate"), "partner_id")
 
-def approx_ticket_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated median and upper percentiles of booking value in BRL, per partner and (null) overall.
 
-    Mergeable quantile sketches keep the cost of the largest partner the same as that of any other.
-    """
-    bookings = open_models(spark, folder)["int_valid_bookings"]
+def ticket_quantiles(bookings: DataFrame) -> DataFrame:
+    """Quantiles of the confirmed BRL amounts. Sketches merge, so the largest partner costs no more than any other."""
     amount = F.col("total_amount_brl_amt").cast("double")
+    estimates = (f"estimates[{position}] AS {name}" for position, name in enumerate(TICKET_QUANTILES))
     return (
         bookings.where(f"{IS_GROSS_BOOKING} AND total_amount_brl_amt IS NOT NULL")
         .rollup("partner_id")
@@ -131,5 +83,22 @@ def approx_ticket_percentiles(spark: SparkSession, folder: str) -> DataFrame:
             F.expr("count(*) AS nr_bookings"),
             F.percentile_approx(amount, list(TICKET_QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
         )
-        .selectExpr("partner_id", "nr_bookings", *(f"estimates[{i}] AS {name}" for i, name in enumerate(TICKET_QUANTILES)))
+        .selectExpr("partner_id", "nr_bookings", *estimates)
     )
+
+
+def approx_ticket_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and upper percentiles of booking value in BRL, per partner and (null) overall."""
+    return ticket_quantiles(open_models(spark, folder)["int_valid_bookings"])
+
+
+def cars_out(bookings: DataFrame) -> DataFrame:
+    """Per partner, car category and day with any: the confirmed rentals running, pickup and drop-off day included."""
+    rentals = bookings.where(IS_GROSS_BOOKING).selectExpr("*", "date_add(dt_dropoff, 1) AS dt_free")
+    fleets = ("partner_id", "car_category_name")
+    return daily_levels(rentals, "dt_pickup", "dt_free", {"nr_cars_out": F.lit(1)}, by=fleets).where("nr_cars_out > 0")
+
+
+def rentals_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """How many cars of each category each partner has out on every day, past and booked ahead, for fleet planning."""
+    return cars_out(open_models(spark, folder)["int_valid_bookings"])

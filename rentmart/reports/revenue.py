@@ -1,46 +1,45 @@
-"""Revenue over time, by currency, and lost to cancellations."""
+"""Revenue over time and by currency."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentmart.functions.numbers import MONEY_TOTAL, brl_commission, ratio, total
+from rentmart.functions.numbers import MONEY_TOTAL, ratio, total
 from rentmart.functions.text import normal_code
 from rentmart.functions.times import month_start
-from rentmart.models.catalog import open_models
-from rentmart.models.facts import last_cancellations
+from rentmart.models.access import open_models
 from rentmart.operators.timeline import fill_gaps
-from rentmart.sources.scratch import materialize
 
 
-def revenue_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue in BRL without gaps, with trailing seven-day and month-to-date totals."""
-    models = open_models(spark, folder)
-    days = (
-        models.booking_ledger()
-        .groupBy(F.expr("date(tsp_booked) AS dt_date"))
-        .agg(
-            F.expr("count(*) AS nr_bookings"),
-            F.expr("count_if(is_missing_fx_rate_flag) AS nr_missing_fx"),
-            total("gross_revenue_brl_amt").alias("gross_brl"),
-            total("commission_revenue_brl_amt").alias("commission_brl"),
-        )
+def daily_trend(bookings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The ledger per day of ``calendar`` from its first booking to its last, with running totals."""
+    days = bookings.groupBy(F.expr("date(tsp_booked) AS dt_date")).agg(
+        F.expr("count(*) AS nr_bookings"),
+        F.expr("count_if(is_missing_fx_rate_flag) AS nr_missing_fx"),
+        total("gross_revenue_brl_amt").alias("gross_brl"),
+        total("commission_revenue_brl_amt").alias("commission_brl"),
     )
     trend = fill_gaps(days, "dt_date").selectExpr(
         "*",
         "sum(gross_brl) OVER (ORDER BY dt_date ROWS 6 PRECEDING) AS gross_brl_7d",
         "sum(gross_brl) OVER (PARTITION BY trunc(dt_date, 'month') ORDER BY dt_date) AS gross_brl_mtd",
     )
-    return models["dim_dates"].select("dt_date", "fl_is_weekend").join(trend, "dt_date")
+    return calendar.select("dt_date", "fl_is_weekend").join(trend, "dt_date")
 
 
-def revenue_by_currency(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly gross revenue per currency, with the effective exchange rate and what could not be converted."""
-    bookings = open_models(spark, folder).booking_ledger().where("is_gross_booking_flag = 1")
+def revenue_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue in BRL without gaps, with trailing seven-day and month-to-date totals."""
+    models = open_models(spark, folder)
+    return daily_trend(models.booking_ledger(), models["dim_dates"])
+
+
+def currency_mix(bookings: DataFrame) -> DataFrame:
+    """The ledger's gross revenue per month and currency, with each currency's share of the month in BRL."""
     gross = F.sum("gross_revenue_amt")
     unconverted = F.expr("sum(if(is_missing_fx_rate_flag, gross_revenue_amt, 0))")
     gross_brl = total("gross_revenue_brl_amt")
     return (
-        bookings.groupBy(month_start("tsp_booked").alias("month_start"), normal_code("currency_code").alias("currency"))
+        bookings.where("is_gross_booking_flag = 1")
+        .groupBy(month_start("tsp_booked").alias("month_start"), normal_code("currency_code").alias("currency"))
         .agg(
             F.expr("count(*) AS nr_bookings"),
             gross.cast(MONEY_TOTAL).alias("gross_amt"),
@@ -53,26 +52,6 @@ def revenue_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cancellation_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """The booking value and commission lost to cancelled bookings, by reason and by who cancelled.
-
-    A cancelled booking without a cancellation record is shown under 'no_record'.
-    """
-    models = open_models(spark, folder)
-    cancelled = models.booking_ledger().where("is_cancelled_booking_flag = 1")
-    causes = ["cancellation_reason", "cancelled_by"]
-    losses = materialize(
-        cancelled.select("booking_id", "total_amount_brl_amt", "commission_rate_num")
-        .join(last_cancellations(models["int_cancellations"]), "booking_id", "left")
-        .fillna("no_record", causes)
-        .groupBy(*causes)
-        .agg(
-            F.expr("count(*) AS nr_bookings"),
-            total("total_amount_brl_amt").alias("lost_amount_brl"),
-            total(brl_commission("total_amount_brl_amt", "commission_rate_num")).alias("lost_commission_brl"),
-            F.expr("count_if(is_late_cancellation_flag) AS nr_late"),
-            F.expr("count_if(is_refund_anomaly_flag) AS nr_refund_anomalies"),
-        )
-    )
-    all_losses = losses.agg(F.sum("lost_amount_brl")).scalar()
-    return losses.withColumn("share_of_lost_amount", ratio("lost_amount_brl", all_losses))
+def revenue_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly gross revenue per currency, with the effective exchange rate and what could not be converted."""
+    return currency_mix(open_models(spark, folder).booking_ledger())

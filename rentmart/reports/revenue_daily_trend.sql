@@ -1,7 +1,8 @@
 -- Daily revenue without gaps, with trailing totals.
 WITH days AS (
     SELECT dt_date, fl_is_weekend, count(booking_id) AS nr_bookings,
-           count(*) FILTER (is_missing_fx_rate_flag) AS nr_missing_fx, ifnull(sum(gross_revenue_brl_amt), 0) AS gross_brl,
+           count(*) FILTER (is_missing_fx_rate_flag) AS nr_missing_fx,
+           ifnull(sum(gross_revenue_brl_amt), 0) AS gross_brl,
            ifnull(sum(commission_revenue_brl_amt), 0) AS commission_brl
     FROM dim_dates
     LEFT JOIN fct_bookings ON tsp_booked::DATE = dt_date

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 
+from rentmart.operators.frames import is_small
 from rentmart.sources.scratch import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -19,7 +20,8 @@ def export_csv(report: DataFrame, output: str | None, name: str, *order: Column
 
     A small report is one file. A large one is several, whose names continue the order.
     """
-    ordered = materialize(report).orderBy(*order)
+    rows = materialize(report)
+    ordered = (rows.coalesce(1) if is_small(rows) else rows).orderBy(*order)
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     folder = f"{output_folder(report.sparkSession, output)}/{name}/{stamp}"
     ordered.write.options(**CSV_FORMAT).csv(folder)

@@ -2,11 +2,22 @@
 
 import json
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Fingerprint(NamedTuple):
+    """Figures of a file or folder that change when its contents do."""
+
+    nr_files: int
+    nr_bytes: int
+    modified_at: int
+
+    def __str__(self) -> str:
+        return "-".join(map(str, self))
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -22,17 +33,17 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def children(self) -> list[str]:
-        """The URIs of the entries of this folder, sorted; none if it does not exist."""
+    def names(self) -> list[str]:
+        """The names of the entries of this folder, sorted; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().toString() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def fingerprint(self) -> list[int]:
-        """File count, bytes and modification time, which change when the contents do."""
+    def fingerprint(self) -> Fingerprint:
+        """A folder's modification time is left out, because object stores do not keep one."""
         contents = self._files.getContentSummary(self._path)
         status = self._files.getFileStatus(self._path)
         modified = status.getModificationTime() if status.isFile() else 0
-        return [contents.getFileCount(), contents.getLength(), modified]
+        return Fingerprint(contents.getFileCount(), contents.getLength(), modified)
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

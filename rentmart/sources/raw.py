@@ -1,19 +1,20 @@
 """Source tables under their declared schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from copy import copy
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmart.functions.times import instant
 from rentmart.operators.upsert import delete_insert
-from rentmart.sources.files import Location
-from rentmart.sources.schemas import DAILY_LOADS, SCHEMAS
+from rentmart.session import side_by_side
+from rentmart.sources.files import Fingerprint, Location
+from rentmart.sources.schemas import DAILY_LOADS, SCHEMAS, SchemaError
+from rentmart.sources.tables import Table
 
-CSV_FORMAT = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
-
-
-class SchemaError(ValueError):
-    """A table does not have the columns that are expected of it."""
+CSV_FORMAT = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
 
 
 def _strict_cast(table: str, column: str, declared: str) -> Column:
@@ -40,61 +41,75 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-def source_path(spark: SparkSession, folder: str, table: str) -> str:
-    """Where ``table`` lies in ``folder``: a file or a folder of files, in Parquet or CSV."""
-    for name in (f"{table}.parquet", table, f"{table}.csv"):
-        if Location(spark, f"{folder}/{name}").exists():
-            return f"{folder}/{name}"
-    raise FileNotFoundError(f"{folder} holds neither {table}.parquet, {table} nor {table}.csv")
-
-
-def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The columns that the files really have. CSV columns stay text: no type is ever guessed."""
-    return spark.read.options(**CSV_FORMAT).csv(path) if path.endswith(".csv") else spark.read.parquet(path)
-
-
-def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a source table under its declared schema.
-
-    The declared schema is checked against the files rather than handed to the reader, which would
-    silently fill a missing column with nulls.
-    """
-    return conform(read_as_stored(spark, source_path(spark, folder, table)), table)
-
-
 class Sources:
-    """The source tables of one folder, by name.
+    """The source tables by name, each from the first of ``folders`` that has it.
 
-    With ``with_load``, every event table is shown as it is after its daily load: the load's rows
-    supersede all earlier rows of the same id, whatever their timestamps say.
+    A table is a Parquet or CSV file, a folder of such files, or a stored :class:`Table`. Its declared schema
+    is checked against the files rather than handed to the reader, which would silently fill a missing
+    column with nulls.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, with_load: bool = False):
+    def __init__(self, spark: SparkSession, folders: str | Sequence[str]):
         self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.with_load = with_load
+        self.folders = [folder.rstrip("/") for folder in ([folders] if isinstance(folders, str) else folders)]
+        self.with_load = False
+        self._starts: dict[str, datetime] = {}
         self._opened: dict[str, DataFrame] = {}
 
-    def _read(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            self._opened[table] = read_source(self.spark, self.folder, table)
-        return self._opened[table]
-
     def __getitem__(self, table: str) -> DataFrame:
+        rows = conform(self.as_stored(table), table)
         if self.with_load and table in DAILY_LOADS:
-            return delete_insert(self._read(table), self._read(DAILY_LOADS[table]), SCHEMAS[table].id)
-        return self._read(table)
+            rows = delete_insert(rows, self[DAILY_LOADS[table]], SCHEMAS[table].id)
+        if table in self._starts:
+            rows = rows.where(F.col(SCHEMAS[table].time) >= instant(self._starts[table]))
+        return rows
 
     def after_load(self) -> "Sources":
-        """The same sources with the daily load applied."""
-        loaded = Sources(self.spark, self.folder, with_load=True)
-        loaded._opened = self._opened
+        """The sources after the daily load, whose rows supersede all earlier ones of the same id."""
+        loaded = copy(self)
+        loaded.with_load = True
         return loaded
 
-    def fingerprint(self, tables: Iterable[str]) -> dict[str, list[int]]:
-        """A value that changes when the files behind ``tables`` do."""
-        names = set(tables)
-        if self.with_load:
-            names |= {DAILY_LOADS[table] for table in names & DAILY_LOADS.keys()}
-        paths = {name: source_path(self.spark, self.folder, name) for name in sorted(names)}
-        return {name: Location(self.spark, path).fingerprint() for name, path in paths.items()}
+    def since(self, table: str, moment: datetime) -> "Sources":
+        """The sources with only those rows of ``table`` that are from ``moment`` on.
+
+        An id's latest version is that recent exactly if any version is. So staging gives the same rows as
+        filtering after it would, but the scan skips older data and nothing old is shuffled.
+        """
+        narrowed = copy(self)
+        narrowed._starts = {**self._starts, table: moment}
+        return narrowed
+
+    def path(self, table: str) -> str:
+        """Where ``table`` lies."""
+        for folder in self.folders:
+            for name in (f"{table}.parquet", table, f"{table}.csv"):
+                if Location(self.spark, f"{folder}/{name}").exists():
+                    return f"{folder}/{name}"
+        raise FileNotFoundError(f"found no {table}.parquet, {table} or {table}.csv in {', '.join(self.folders)}")
+
+    def as_stored(self, table: str) -> DataFrame:
+        """The columns that the files really have. CSV columns stay text: no type is ever guessed."""
+        if table not in self._opened:
+            self._opened[table] = self._read(self.path(table))
+        return self._opened[table]
+
+    def open(self, tables: Iterable[str]) -> None:
+        """List the files of ``tables`` side by side, and stop early if one lacks a column."""
+        unopened = [table for table in self._with_loads(tables) if table not in self._opened]
+        side_by_side(self.spark, lambda table: conform(self.as_stored(table), table), unopened)
+
+    def fingerprints(self, tables: Iterable[str]) -> dict[str, Fingerprint]:
+        """Values that change when the files behind ``tables`` do."""
+        return {table: Location(self.spark, self.path(table)).fingerprint() for table in self._with_loads(tables)}
+
+    def _with_loads(self, tables: Iterable[str]) -> list[str]:
+        names = sorted(tables)
+        return names + [DAILY_LOADS[name] for name in names if self.with_load and name in DAILY_LOADS]
+
+    def _read(self, path: str) -> DataFrame:
+        if path.endswith(".csv"):
+            return self.spark.read.options(**CSV_FORMAT).csv(path)
+        if not path.endswith(".parquet") and Table(self.spark, path).exists():
+            return Table(self.spark, path).read()
+        return self.spark.read.parquet(path)

@@ -2,6 +2,20 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql.types import StructType
+
+
+class SchemaError(ValueError):
+    """A table does not have the columns that are expected of it."""
+
+
+def require_same_schema(stored: StructType, incoming: StructType, table: str) -> None:
+    """Stop unless ``incoming`` has exactly the column names and types of ``stored``."""
+    old, new = ({(field.name, field.dataType.simpleString()) for field in schema} for schema in (stored, incoming))
+    different = sorted({name for name, _ in old ^ new})
+    if different:
+        raise SchemaError(f"the new rows differ from {table} in the columns {', '.join(different)}")
+
 
 @dataclass(frozen=True)
 class SourceSchema:

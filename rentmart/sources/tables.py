@@ -19,9 +19,14 @@ from rentmart.operators.frames import empty_frame
 from rentmart.operators.joins import having_key_in
 from rentmart.operators.upsert import delete_insert
 from rentmart.sources.files import Journal, Location
-from rentmart.sources.raw import SchemaError
+from rentmart.sources.schemas import require_same_schema
 from rentmart.sources.scratch import materialize, output_folder, temporary_scratch
 
+Audit = Callable[[DataFrame], None]
+
+# What Spark calls the partition of the rows without a date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class DatePartitions:
@@ -29,28 +34,33 @@ class DatePartitions:
 
     column: str
     expression: str | None = None
+    one_row_each: bool = False
 
     @property
     def value(self) -> Column:
         return F.expr(f"{self.expression or self.column} AS {self.column}")
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Share rows among the writing tasks: each date gets few files, yet a very large one many tasks."""
+        if self.expression:
+            rows = rows.select("*", self.value)
+        if self.one_row_each:
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.column)
+        return rows.hint("rebalance", self.column)
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its schema and the folders, relative to ``root``, that hold its rows."""
+    """One version of a table: its schema and the folders that hold its rows.
+
+    Folders are relative to the table's own ``data/``, or to ``root`` if the table mirrors another.
+    """
 
     number: int
     schema: dict[str, Any]
-    root: str
     folders: list[str]
     notes: dict[str, Any]
-
-
-def require_same_schema(stored: DataFrame, incoming: DataFrame, table: str) -> None:
-    """Stop unless ``incoming`` has exactly the column names and types of ``stored``."""
-    if dict(stored.dtypes) != dict(incoming.dtypes):
-        different = sorted({name for name, _ in set(stored.dtypes) ^ set(incoming.dtypes)})
-        raise SchemaError(f"the new rows differ from {table} in the columns {', '.join(different)}")
+    root: str | None = None
 
 
 def _day_of(folder: str) -> str:
@@ -70,16 +80,16 @@ class Table:
         path: str,
         partitions: DatePartitions | None = None,
         notes: Mapping[str, Any] | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
+        audit: Audit | None = None,
     ):
         self.spark = spark
         self.path = Location(spark, path).uri
         self.partitions = partitions
-        self.notes = dict(notes or {})
-        self.audit = audit
+        self._notes = dict(notes or {})
+        self._audit = audit
         self._root = f"{self.path}/data"
         self._commits = Journal(spark, f"{self.path}/_commits")
-        self._listed: dict[tuple[str, ...], DataFrame] = {}
+        self._last_read: dict[tuple[str, ...], DataFrame] = {}
 
     def current(self) -> Commit | None:
         """The version that readers see, or None if the table was never written."""
@@ -99,10 +109,11 @@ class Table:
             return empty_frame(self.spark, schema)
         root = commit.root or self._root
         paths = tuple(f"{root}/{folder}" for folder in commit.folders)
-        if paths not in self._listed:
-            rows = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
-            self._listed = {paths: rows.selectExpr(*schema.names)}
-        return self._listed[paths]
+        rows = self._last_read.get(paths)
+        if rows is None:
+            rows = self.spark.read.schema(schema).option("basePath", root).parquet(*paths).selectExpr(*schema.names)
+            self._last_read = {paths: rows}
+        return rows
 
     def replace(self, rows: DataFrame) -> "Table":
         """Replace all contents."""
@@ -111,9 +122,8 @@ class Table:
     def replace_from(self, first_day: date, rows: DataFrame) -> "Table":
         """Replace the partitions from ``first_day`` on by those of ``rows``; earlier ones stay as they are."""
         base = self._own_version(rows)
-        kept = [folder for folder in base.folders if _day_of(folder) < first_day.isoformat()]
-        recent = rows.where(self.partitions.value >= F.lit(first_day))
-        return self.commit(base, rows.schema, kept + self.write_folders(recent))
+        days = {day for day in map(_day_of, base.folders) if day != NO_DATE and day >= first_day.isoformat()}
+        return self._replace_days(base, days, rows.where(self.partitions.value >= F.lit(first_day)))
 
     @temporary_scratch()
     def upsert(self, batch: DataFrame, key: str) -> "Table":
@@ -123,20 +133,16 @@ class Table:
         """
         base = self._own_version(batch)
         batch = materialize(batch)
-        stored = self.read(base)
         day = self.partitions.value.cast("string")
-        changed_days = having_key_in(stored, batch, key).select(day).union(batch.select(day)).distinct()
-        days = {row[0] for row in changed_days.collect()}
-        kept = [folder for folder in base.folders if _day_of(folder) not in days]
+        changed_days = having_key_in(self.read(base), batch, key).select(day).union(batch.select(day)).distinct()
+        days = {row[0] or NO_DATE for row in changed_days.collect()}
         affected = replace(base, folders=[folder for folder in base.folders if _day_of(folder) in days])
-        rewritten = self.write_folders(delete_insert(self.read(affected), batch, key)) if days else []
-        return self.commit(base, stored.schema, kept + rewritten)
+        return self._replace_days(base, days, delete_insert(self.read(affected), batch, key))
 
     def mirror(self, other: "Table", commit: Commit) -> "Table":
         """Show a version of another table as this table's contents, without copying a file."""
-        return self.commit(
-            self.current(), StructType.fromJson(commit.schema), commit.folders, commit.root or other._root
-        )
+        schema = StructType.fromJson(commit.schema)
+        return self.commit(self.current(), schema, commit.folders, root=commit.root or other._root)
 
     def write_folders(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks, and return the folders to commit."""
@@ -146,22 +152,24 @@ class Table:
             rows.write.parquet(path)
             return [name]
         column = self.partitions.column
-        if self.partitions.expression:
-            rows = rows.select("*", self.partitions.value)
-        # Rebalancing gives each day few files, yet splits a very large day over many tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
-        entries = (uri.rpartition("/")[2] for uri in Location(self.spark, path).children())
-        return [f"{name}/{entry}" for entry in entries if entry.startswith(f"{column}=")]
-
-    def commit(self, base: Commit | None, schema: StructType, folders: list[str], root: str = "") -> "Table":
+        self.partitions.arrange(rows).write.partitionBy(column).parquet(path)
+        return [f"{name}/{entry}" for entry in Location(self.spark, path).names() if entry.startswith(f"{column}=")]
+
+    def commit(
+        self, base: Commit | None, schema: StructType, folders: list[str], root: str | None = None, **notes: Any
+    ) -> "Table":
         """Make ``folders`` the version after ``base``; fails if another writer got there first."""
-        commit = Commit(base.number + 1 if base else 1, schema.jsonValue(), root, folders, self.notes)
-        if self.audit:
+        commit = Commit(base.number + 1 if base else 1, schema.jsonValue(), folders, self._notes | notes, root)
+        if self._audit:
             audited = set(base.folders if base else ())
-            self.audit(self.read(replace(commit, folders=[folder for folder in folders if folder not in audited])))
+            self._audit(self.read(replace(commit, folders=[folder for folder in folders if folder not in audited])))
         self._commits.add(commit.number, asdict(commit))
         return self
 
+    def folder_bytes(self, folder: str) -> int:
+        """The size of a folder that :meth:`write_folders` returned."""
+        return Location(self.spark, f"{self._root}/{folder}").fingerprint().nr_bytes
+
     def live_folders(self) -> set[str]:
         """The URIs of the write folders that the current version reads from."""
         commit = self.current()
@@ -170,19 +178,22 @@ class Table:
 
     def written_folders(self) -> set[str]:
         """The URIs of all write folders: live, superseded, or left behind by a stopped job."""
-        return set(Location(self.spark, self._root).children())
+        return {f"{self._root}/{name}" for name in Location(self.spark, self._root).names()}
 
     def _own_version(self, incoming: DataFrame) -> Commit:
         """The current version, checked to be one that ``incoming`` can be merged into."""
         base = self.current()
         if base is None or base.root or self.partitions is None:
             raise ValueError(f"{self.path} must be a partitioned table with contents of its own")
-        require_same_schema(self.read(replace(base, folders=[])), incoming, self.path)
+        require_same_schema(StructType.fromJson(base.schema), incoming.schema, self.path)
         return base
 
+    def _replace_days(self, base: Commit, days: set[str], rows: DataFrame) -> "Table":
+        kept = [folder for folder in base.folders if _day_of(folder) not in days]
+        return self.commit(base, StructType.fromJson(base.schema), kept + self.write_folders(rows))
+
 
-def store(rows: DataFrame, output: str | None, name: str, partition_by: str | None = None) -> DataFrame:
+def store(rows: DataFrame, output: str | None, name: str) -> DataFrame:
     """Replace table ``name`` in the folder ``output`` by ``rows`` and read it back."""
     spark = rows.sparkSession
-    partitions = DatePartitions(partition_by) if partition_by else None
-    return Table(spark, f"{output_folder(spark, output)}/{name}", partitions).replace(rows).read()
+    return Table(spark, f"{output_folder(spark, output)}/{name}").replace(rows).read()

@@ -1,33 +1,23 @@
-"""Streaming jobs over bookings and cancellations."""
+"""The booking fact, kept from a stream of bookings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rentmart.functions.numbers import MONEY_TOTAL
-from rentmart.functions.text import normal_code
-from rentmart.functions.times import hour_start, instant, minutes_between
-from rentmart.models import facts, intermediate, rules, staging
-from rentmart.models.catalog import Models, open_models
-from rentmart.operators.frames import union_all
-from rentmart.operators.joins import having_key_in, lookup
+from rentmart.models import facts, intermediate, staging
+from rentmart.models.access import Models, open_models
+from rentmart.operators.joins import having_key_in
 from rentmart.session import side_by_side
-from rentmart.sources.raw import Sources
-from rentmart.sources.scratch import materialize, output_folder
+from rentmart.sources.scratch import materialize, output_folder, temporary_scratch
 from rentmart.streaming.changes import ChangeTable
-from rentmart.streaming.job import StreamJob, latest_versions, replay
+from rentmart.streaming.feeds import replay
+from rentmart.streaming.job import StreamJob
 
-LAST_UPSERT = slice(-1, None)
-EARLIER_UPSERTS = slice(None, -1)
-
-HOUR_AND_CURRENCY = ("hour_start", "currency")
-
-# What one counting booking adds to the totals of its hour and currency.
-HOURLY_MEASURES = {
-    "nr_bookings": "1L",
-    "nr_cancelled": "if(booking_status = 'cancelled', 1L, 0L)",
-    "nr_high_value": f"if(total_amount_amt > {rules.HIGH_VALUE_AMOUNT}, 1L, 0L)",
-    "gross_amt": f"cast(if({rules.IS_GROSS_BOOKING}, total_amount_amt, 0) AS {MONEY_TOTAL})",
-}
+# The models that bookings are enriched from, each with the columns needed if those are not all.
+STATIC_INPUTS = (
+    ("int_partners",),
+    ("dim_exchange_rates",),
+    ("stg_cancellations",),
+    ("int_valid_sessions", "session_id", "channel_name", "device_type", "country_code"),
+)
 
 
 def booking_fact_job(raw_bookings: DataFrame, static: Models, output: str) -> StreamJob:
@@ -36,149 +26,29 @@ def booking_fact_job(raw_bookings: DataFrame, static: Models, output: str) -> St
     Each batch runs through the batch models' own code. Partners, sessions, cancellations and rates come from
     ``static`` and are prepared once per start. A booking whose latest version is invalid is removed.
     """
-    spark, path = raw_bookings.sparkSession, f"{output}/live_bookings"
-    table = ChangeTable(spark, path, "booking_id")
-    lookups = (
-        ["int_partners"],
-        ["dim_exchange_rates"],
-        ["stg_cancellations"],
-        ["int_valid_sessions", "session_id", "channel_name", "device_type", "country_code"],
-    )
-    partners, rates, cancellations, sessions = side_by_side(spark, lambda model: static.reusable(*model), lookups)
+    spark = raw_bookings.sparkSession
+    table = ChangeTable(spark, f"{output}/live_bookings", "booking_id")
+    partners, rates, cancellations, sessions = side_by_side(spark, lambda model: static.reusable(*model), STATIC_INPUTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        versions = materialize(batch, spark)
         if table.has_batch(batch_id):
             return
-        staged = versions.where(staging.HAS_POSITIVE_AMOUNT)
+        latest = materialize(staging.latest_bookings(batch), spark)
+        staged = latest.where(staging.HAS_POSITIVE_AMOUNT)
         fact = facts.booking_fact(
             intermediate.valid_bookings(staged, partners, rates),
             partners,
             having_key_in(sessions, staged, "session_id"),
             intermediate.tie_cancellations(cancellations, staged),
         )
-        changes = versions.select("booking_id").join(fact, "booking_id", "left")
+        changes = latest.selectExpr("booking_id", "tsp_booked AS version").join(fact, "booking_id", "left")
         table.upsert_batch(changes.selectExpr("*", "tsp_booked IS NULL AS is_removed"), batch_id)
 
-    changes = staging.booking_columns(latest_versions(raw_bookings, "booking_id", "booked_at"))
-    return StreamJob(changes, apply, table.read, f"{path}/_checkpoint")
+    return StreamJob(raw_bookings, table, apply)
 
 
+@temporary_scratch()
 def stream_fct_bookings_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the raw bookings into the booking fact, with no limit on how old a change may be."""
     models, output = open_models(spark, folder), output_folder(spark, output)
     return booking_fact_job(replay(models.sources, "raw_bookings", output), models, output).drain()
-
-
-def _total_changes(shares: ChangeTable) -> DataFrame:
-    """What the last batch adds to the totals, and what it takes back of the bookings that it revises.
-
-    The search for a revised booking's earlier share skips all files that are older than its first version.
-    """
-    batch = shares.history(LAST_UPSERT)
-    added = batch.where("NOT is_removed").select(*HOUR_AND_CURRENCY, *HOURLY_MEASURES)
-    revised = batch.where("nr_versions > 1")
-    since = revised.agg(F.min("first_hour")).first()[0]
-    if since is None:
-        return added
-    earlier = shares.history(EARLIER_UPSERTS).where(F.col("hour_start") >= instant(since))
-    replaced = shares.resolve(having_key_in(earlier, revised, "booking_id"))
-    return added.union(replaced.selectExpr(*HOUR_AND_CURRENCY, *(f"-{name}" for name in HOURLY_MEASURES)))
-
-
-def hourly_revenue_job(raw_bookings: DataFrame, output: str) -> StreamJob:
-    """Keep bookings and revenue per hour and currency in ``output/hourly_revenue``, following revisions.
-
-    Each booking's share of the totals is stored beside them, so that it can be taken back later.
-    """
-    spark, path = raw_bookings.sparkSession, f"{output}/hourly_revenue"
-    totals = ChangeTable(spark, path, HOUR_AND_CURRENCY)
-    shares = ChangeTable(spark, f"{path}/shares", "booking_id")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        shares.upsert_batch(batch, batch_id)
-        if totals.has_batch(batch_id):
-            return
-        parts = [_total_changes(shares).withColumn("is_touched", F.lit(True))]
-        if totals.notes():
-            parts.append(totals.read().withColumn("is_touched", F.lit(False)))
-        sums = (F.sum(name).alias(name) for name in HOURLY_MEASURES)
-        updated = union_all(parts).groupBy(*HOUR_AND_CURRENCY).agg(*sums, F.max("is_touched").alias("is_touched"))
-        changes = updated.where("is_touched").selectExpr("* EXCEPT (is_touched)", "nr_bookings = 0 AS is_removed")
-        totals.upsert_batch(changes, batch_id)
-
-    share = F.struct(
-        hour_start("tsp_booked").alias("hour_start"),
-        normal_code("currency_code").alias("currency"),
-        *(F.expr(measure).alias(name) for name, measure in HOURLY_MEASURES.items()),
-        F.expr(f"NOT {staging.HAS_POSITIVE_AMOUNT}").alias("is_removed"),
-    )
-    latest_shares = (
-        staging.booking_columns(raw_bookings)
-        .groupBy("booking_id")
-        .agg(
-            F.max_by(share, "tsp_booked").alias("share"),
-            F.min(hour_start("tsp_booked")).alias("first_hour"),
-            F.count("*").alias("nr_versions"),
-        )
-        .select("booking_id", "share.*", "first_hour", "nr_versions")
-    )
-    return StreamJob(latest_shares, apply, totals.read, f"{path}/_checkpoint")
-
-
-def stream_hourly_revenue(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Stream the raw bookings into hourly totals per currency, correcting them when a booking is revised."""
-    output = output_folder(spark, output)
-    return hourly_revenue_job(replay(Sources(spark, folder), "raw_bookings", output), output).drain()
-
-
-def _affected_matches(sides: ChangeTable) -> DataFrame:
-    """The matches of all cancellations that the last batch touched, by themselves or through their booking."""
-    history, batch = sides.history(), sides.history(LAST_UPSERT)
-    all_cancellations, all_bookings = history.where("side = 'cancellation'"), history.where("side = 'booking'")
-    # Versions of a cancellation may name different bookings, so its id is resolved anew.
-    candidates = having_key_in(all_cancellations, batch, "booking_id")
-    cancellations = materialize(sides.resolve(having_key_in(all_cancellations, candidates, "id"))).selectExpr(
-        "id AS cancellation_id", "booking_id", "happened_at AS tsp_cancelled", "amount AS refund_amount_amt"
-    )
-    bookings = (
-        sides.resolve(having_key_in(all_bookings, cancellations, "booking_id"))
-        .where("amount > 0")
-        .selectExpr("booking_id", "happened_at AS tsp_booked", "amount AS total_amount_amt")
-    )
-    return lookup(cancellations, bookings, "booking_id", spread_by="cancellation_id").select(
-        *cancellations.columns,
-        F.expr("total_amount_amt IS NOT NULL AS is_matched"),
-        "total_amount_amt",
-        minutes_between("tsp_booked", "tsp_cancelled").alias("minutes_to_cancel"),
-        F.expr("coalesce(refund_amount_amt > total_amount_amt, false) AS is_refund_anomaly_flag"),
-    )
-
-
-def cancellation_match_job(raw_bookings: DataFrame, raw_cancellations: DataFrame, output: str) -> StreamJob:
-    """Keep every cancellation in ``output/cancellation_matches`` matched with its booking's latest version.
-
-    A stream-stream join could neither wait for ever nor take a match back when a booking is revised. So the
-    latest versions of both sides are stored, and each batch redoes the matches that it touches.
-    """
-    spark, path = raw_bookings.sparkSession, f"{output}/cancellation_matches"
-    matches = ChangeTable(spark, path, "cancellation_id")
-    sides = ChangeTable(spark, f"{path}/sides", ("side", "id"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        sides.upsert_batch(batch, batch_id)
-        if not matches.has_batch(batch_id):
-            matches.upsert_batch(_affected_matches(sides), batch_id)
-
-    both = raw_bookings.selectExpr("'booking'", "booking_id AS id", "booking_id", "booked_at", "total_amount").union(
-        raw_cancellations.selectExpr("'cancellation'", "cancellation_id", "booking_id", "cancelled_at", "refund_amount")
-    )
-    changes = latest_versions(both.toDF("side", "id", "booking_id", "happened_at", "amount"), sides.key, "happened_at")
-    return StreamJob(changes, apply, matches.read, f"{path}/_checkpoint")
-
-
-def stream_booking_cancellation_match(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Match the streams of cancellations and bookings, to catch excessive refunds and missing bookings."""
-    sources, output = Sources(spark, folder), output_folder(spark, output)
-    streams = side_by_side(spark, lambda table: replay(sources, table, output), ("raw_bookings", "raw_cancellations"))
-    return cancellation_match_job(*streams, output).drain()

@@ -6,26 +6,33 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.operators.dedup import latest_per_key
+from rentmart.operators.dedup import first_per_key
 from rentmart.operators.frames import Key
-from rentmart.operators.joins import having_key_in
-from rentmart.sources.tables import Commit, Table
+from rentmart.sources.tables import Table
 
-# This many folders of the same generation are merged into one of the next.
+# While a stream runs, folders of like size are merged once there are this many.
 MERGE_WIDTH = 16
 
+LAST_UPSERT = slice(-1, None)
+EARLIER_UPSERTS = slice(None, -1)
+
 
 class ChangeTable:
-    """Each upsert adds one folder of rows, and readers see the newest row of every key.
+    """Each upsert adds one folder of rows, and readers see the winning row of every key.
 
-    A row with ``is_removed`` set deletes its key. Folders are merged in generations, so they stay few and
-    a row is rewritten only a logarithmic number of times.
+    The row with the greatest ``version`` wins, and of equal ones the last written. If it has ``is_removed``
+    set, the key is absent; the row stays stored, so that an older version cannot bring the key back. Both
+    columns are optional, and readers see neither.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Key):
+        self.path = path
         self.key = key
         self._table = Table(spark, path)
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def notes(self) -> dict[str, Any]:
         """What the upserts so far have noted; empty if there was none."""
         commit = self._table.current()
@@ -37,14 +44,11 @@ class ChangeTable:
 
     def upsert(self, changes: DataFrame, **notes: Any) -> None:
         """Apply ``changes``, at most one per key, together with ``notes`` in one commit."""
-        base = self._merge_generations()
-        earlier = base.notes if base else {"generations": []}
-        if "is_removed" not in changes.columns:
-            changes = changes.withColumn("is_removed", F.lit(False))
-        changes = changes.withColumn("change_no", F.lit(base.number if base else 0))
-        folders = (base.folders if base else []) + self._table.write_folders(changes)
-        self._table.notes = {**earlier, **notes, "generations": [*earlier["generations"], 0]}
-        self._table.commit(base, changes.schema, folders)
+        self.compact(MERGE_WIDTH)
+        base = self._table.current()
+        defaults = {"version": 0, "is_removed": False, "change_no": base.number if base else 0}
+        changes = changes.withColumns({name: F.lit(defaults[name]) for name in defaults if name not in changes.columns})
+        self._write(changes, len(base.folders) if base else 0, notes)
 
     def upsert_batch(self, changes: DataFrame, batch_id: int, **notes: Any) -> None:
         """:meth:`upsert` for a micro-batch. A batch that is replayed after a restart changes nothing."""
@@ -56,27 +60,39 @@ class ChangeTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.resolve(self.history())
-
-    def read_keys_of(self, others: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``others``; the rest are dropped before any shuffle."""
-        return self.resolve(having_key_in(self.history(), others, self.key))
+        history = self.history()
+        return self.resolve(history) if len(self.notes()["sizes"]) > 1 else _present(history)
 
     def history(self, upserts: slice = slice(None)) -> DataFrame:
-        """Stored rows, superseded and removing ones included. ``slice(-1, None)`` gives the last upsert's."""
+        """The stored rows of some or all upserts, superseded and removing ones included."""
         commit = self._table.current()
         return self._table.read(commit and replace(commit, folders=commit.folders[upserts]))
 
     def resolve(self, history: DataFrame) -> DataFrame:
-        """The rows that hold at the end of ``history``, which must have all or none of a key's rows."""
-        return latest_per_key(history, self.key, "change_no").where("NOT is_removed").drop("is_removed", "change_no")
+        """The rows that hold at the end of ``history``."""
+        return _present(self._winners(history))
 
-    def _merge_generations(self) -> Commit | None:
-        commit = self._table.current()
-        while commit and commit.notes["generations"].count(commit.notes["generations"][-1]) >= MERGE_WIDTH:
-            generations = commit.notes["generations"]
-            merged = latest_per_key(self.history(slice(-MERGE_WIDTH, None)), self.key, "change_no")
-            folders = commit.folders[:-MERGE_WIDTH] + self._table.write_folders(merged)
-            self._table.notes = {**commit.notes, "generations": [*generations[:-MERGE_WIDTH], generations[-1] + 1]}
-            commit = self._table.commit(commit, merged.schema, folders).current()
-        return commit
+    def compact(self, min_folders: int = 2) -> None:
+        """Merge the newest folders, from the first that the later ones outweigh, if they are ``min_folders``.
+
+        A large folder is thus rewritten only when its size would double, and folders stay few.
+        """
+        sizes = self.notes().get("sizes", [])
+        first = next((position for position, size in enumerate(sizes) if size <= sum(sizes[position + 1 :])), None)
+        if first is not None and len(sizes) - first >= min_folders:
+            self._write(self._winners(self.history(slice(first, None))), first, {})
+
+    def _winners(self, history: DataFrame) -> DataFrame:
+        return first_per_key(history, self.key, F.desc("version"), F.desc("change_no"))
+
+    def _write(self, rows: DataFrame, nr_kept: int, notes: dict[str, Any]) -> None:
+        """Commit ``rows`` as the folder that follows the first ``nr_kept``."""
+        base = self._table.current()
+        folders, earlier = (base.folders, base.notes) if base else ([], {"sizes": []})
+        (folder,) = self._table.write_folders(rows)
+        sizes = [*earlier["sizes"][:nr_kept], self._table.folder_bytes(folder)]
+        self._table.commit(base, rows.schema, [*folders[:nr_kept], folder], **(earlier | notes | {"sizes": sizes}))
+
+
+def _present(winners: DataFrame) -> DataFrame:
+    return winners.where("NOT is_removed").drop("version", "is_removed", "change_no")

@@ -1,20 +1,15 @@
-"""What all streaming jobs share: their sources, their state and how they are started."""
+"""How streaming jobs are started, stopped and started again."""
 
-import math
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rentmart.operators.frames import Key, empty_frame, key_columns
-from rentmart.session import using_settings
-from rentmart.sources.files import Location
-from rentmart.sources.raw import Sources
-from rentmart.sources.schemas import SCHEMAS
+from rentmart.operators.frames import empty_frame
+from rentmart.session import using_defaults
 from rentmart.sources.scratch import temporary_scratch
+from rentmart.streaming.changes import ChangeTable
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,72 +19,34 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-MIN_BATCHES = 3
-MAX_FILE_BYTES = 128 << 20
-
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of ``changes``, how to ``apply`` each batch to stored tables, and how to read the ``result``.
+    """A ``stream``, and how to ``apply`` each of its batches to ``table``.
 
-    Progress and state are kept in ``checkpoint``, so a job that is started again goes on where it stopped.
+    Progress and state are kept beside the table, so a job that is started again goes on where it stopped.
     """
 
-    changes: DataFrame
+    stream: DataFrame
+    table: ChangeTable
     apply: Callable[[DataFrame, int], None]
-    result: Callable[[], DataFrame]
-    checkpoint: str
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take a batch ``every`` interval, such as '1 minute'; without one, stop when nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.changes.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        with using_settings(self.changes.sparkSession, STATE_SETTINGS):
-            return writer.foreachBatch(temporary_scratch()(self.apply)).trigger(**trigger).start()
+        writer = (
+            self.stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.table.path}/_checkpoint")
+            .foreachBatch(temporary_scratch()(self.apply))
+            .trigger(**trigger)
+        )
+        with using_defaults(self.stream.sparkSession, STATE_SETTINGS):
+            return writer.start()
 
     def drain(self) -> DataFrame:
-        """Process everything that has arrived and return the result, which is empty if nothing ever has."""
+        """Process everything that has arrived and return the table, which is empty if nothing ever has."""
         self.start().awaitTermination()
-        spark = self.changes.sparkSession
-        if not Location(spark, f"{self.checkpoint}/commits").children():
-            self.apply(empty_frame(spark, self.changes.schema), -1)
-        return self.result()
-
-
-def latest_versions(stream: DataFrame, key: Key, order: Column | str) -> DataFrame:
-    """The winning row so far, by ``order``, of every key that a batch touches.
-
-    An aggregation rather than a per-key function: versions and copies are reduced before the shuffle, and
-    the state holds one row per key.
-    """
-    keys = key_columns(key)
-    row = F.struct(*(column for column in stream.columns if column not in keys))
-    return stream.groupBy(*keys).agg(F.max_by(row, order).alias("row")).select(*keys, "row.*")
-
-
-def watch(spark: SparkSession, inbox: str, ddl: str) -> DataFrame:
-    """The Parquet files that arrive in ``inbox`` as a stream, at most one file per core in a batch."""
-    reader = spark.readStream.schema(ddl).option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism)
-    return reader.option("maxFileAge", "36500d").parquet(inbox)
-
-
-def deliver(sources: Sources, table: str, inbox: str, min_batches: int = MIN_BATCHES) -> None:
-    """Lay the rows of a stored table into ``inbox``, in enough files for at least ``min_batches`` batches.
-
-    The files appear all at once. An inbox that exists is left alone, so a restart gets no row twice.
-    """
-    spark = sources.spark
-    if Location(spark, inbox).exists():
-        return
-    _, nr_bytes, _ = sources.fingerprint([table])[table]
-    nr_files = max(min_batches * spark.sparkContext.defaultParallelism, math.ceil(nr_bytes / MAX_FILE_BYTES))
-    draft = f"{inbox.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    sources[table].repartition(nr_files).write.parquet(draft)
-    Location(spark, draft).move_to(Location(spark, inbox))
-
-
-def replay(sources: Sources, table: str, output: str) -> DataFrame:
-    """A stored source table as a stream of several batches, to backfill a streaming job with its history."""
-    inbox = f"{output}/inbox/{table}"
-    deliver(sources, table, inbox)
-    return watch(sources.spark, inbox, SCHEMAS[table].ddl)
+        if not self.table.exists():
+            self.apply(empty_frame(self.stream.sparkSession, self.stream.schema), -1)
+        self.table.compact()
+        return self.table.read()

@@ -7,19 +7,24 @@ from rentmart.models import rules, staging
 from rentmart.sources.raw import Sources
 from rentmart.sources.scratch import output_folder
 from rentmart.streaming.changes import ChangeTable
-from rentmart.streaming.job import StreamJob, latest_versions, replay
+from rentmart.streaming.feeds import replay
+from rentmart.streaming.job import StreamJob
 
 
 def clean_search_job(raw_searches: DataFrame, output: str) -> StreamJob:
     """Keep ``output/clean_searches`` equal to the staged searches of all rows seen so far.
 
-    The state also remembers invalid latest versions, so an older valid one cannot bring a search back.
+    A later version replaces the stored one, or removes the search if its rental dates are inverted.
     """
-    path = f"{output}/clean_searches"
-    table = ChangeTable(raw_searches.sparkSession, path, "search_id")
-    latest = staging.search_columns(latest_versions(raw_searches, "search_id", "searched_at"))
-    changes = latest.selectExpr("*", f"NOT {staging.HAS_ORDERED_DATES} AS is_removed")
-    return StreamJob(changes, table.upsert_batch, table.read, f"{path}/_checkpoint")
+    table = ChangeTable(raw_searches.sparkSession, f"{output}/clean_searches", "search_id")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changes = staging.latest_searches(batch).selectExpr(
+            "*", "tsp_searched AS version", f"NOT {staging.HAS_ORDERED_DATES} AS is_removed"
+        )
+        table.upsert_batch(changes, batch_id)
+
+    return StreamJob(raw_searches, table, apply)
 
 
 def stream_search_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -33,18 +38,18 @@ def burst_alert_job(raw_searches: DataFrame, output: str, limit: int = rules.BUR
 
     Windows start every minute. A late search raises the counts of an alert in place.
     """
-    path = f"{output}/burst_alerts"
-    table = ChangeTable(raw_searches.sparkSession, path, ("session_id", "window_start"))
+    table = ChangeTable(raw_searches.sparkSession, f"{output}/burst_alerts", ("session_id", "window_start"))
     window = F.window("searched_at", f"{rules.BURST_SPAN.seconds} seconds", "1 minute")
+    bounds = ("window.start AS window_start", "window.end AS window_end")
     alerts = (
         raw_searches.select("search_id", "searched_at", "session_id", "partner_id_clicked")
         .dropDuplicates(["search_id", "searched_at"])
         .groupBy("session_id", window)
         .agg(F.expr("count(*) AS nr_searches"), F.expr("count(partner_id_clicked) AS nr_clicks"))
         .where(F.col("nr_searches") > limit)
-        .selectExpr("session_id", "window.start AS window_start", "window.end AS window_end", "nr_searches", "nr_clicks")
+        .selectExpr("session_id", *bounds, "nr_searches", "nr_clicks")
     )
-    return StreamJob(alerts, table.upsert_batch, table.read, f"{path}/_checkpoint")
+    return StreamJob(alerts, table, table.upsert_batch)
 
 
 def stream_search_burst_alerts(

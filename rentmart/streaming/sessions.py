@@ -9,34 +9,35 @@ from pyspark.sql import functions as F
 from rentmart.functions.times import instant
 from rentmart.models import rules
 from rentmart.models.facts import final_end
+from rentmart.operators.dedup import latest_per_key
 from rentmart.operators.sessionize import activity_cells, stitch_visits
 from rentmart.sources.raw import Sources
 from rentmart.sources.schemas import SESSIONS
-from rentmart.sources.scratch import materialize, output_folder, temporary_scratch
+from rentmart.sources.scratch import output_folder
 from rentmart.streaming.changes import ChangeTable
-from rentmart.streaming.job import StreamJob, deliver, latest_versions, replay, watch
+from rentmart.streaming.feeds import deliver, replay, watch
+from rentmart.streaming.job import StreamJob
 
 
-def _with_state(sessions: DataFrame, now: datetime) -> DataFrame:
-    state = "CASE WHEN tsp_ended IS NOT NULL THEN 'ended' WHEN tsp_ended_final IS NOT NULL THEN 'forced' ELSE 'open' END"
-    return sessions.withColumn("tsp_ended_final", final_end(now)).withColumn("state", F.expr(state))
+def _latest_states(versions: DataFrame, now: datetime) -> DataFrame:
+    latest = latest_per_key(versions, "session_id", "version")
+    return latest.withColumn("tsp_ended_final", final_end(now)).withColumn("state", F.expr(rules.SESSION_STATE))
 
 
-@temporary_scratch()
 def close_idle_sessions(table: ChangeTable, now: datetime) -> datetime:
     """Force-close the stored sessions whose 24 hours ran out since the last call. Returns the table's clock.
 
     That clock never goes back, and every stored state is right as of it.
     """
-    if not table.notes():
+    if not table.exists():
         return now
     clock = datetime.fromisoformat(table.notes()["clock"])
     if now <= clock:
         return clock
     limit = timedelta(minutes=rules.MAX_SESSION_MINUTES)
     is_due = (F.col("tsp_started") >= instant(clock - limit)) & (F.col("tsp_started") < instant(now - limit))
-    due = materialize(table.history().where(is_due & (F.col("state") == "open")).select("session_id"))
-    table.upsert(_with_state(table.read_keys_of(due), now), clock=now.isoformat())
+    due = table.history().where(is_due & (F.col("state") == "open")).drop("change_no")
+    table.upsert(_latest_states(due, now), clock=now.isoformat())
     return now
 
 
@@ -44,59 +45,73 @@ def session_state_job(raw_sessions: DataFrame, output: str, clock: Callable[[],
     """Keep each session in ``output/session_states`` as 'open', 'ended' or, after 24 hours, 'forced'.
 
     Rows carry the ``load_no`` of their delivery. A later load supersedes earlier ones; within a load, the
-    latest human version wins. Idle sessions are closed by ``clock`` with every batch and on every drain.
+    latest human version wins. Every batch also closes the sessions that are overdue by ``clock``.
     """
-    path = f"{output}/session_states"
-    table = ChangeTable(raw_sessions.sparkSession, path, "session_id")
+    table = ChangeTable(raw_sessions.sparkSession, f"{output}/session_states", "session_id")
+    versions = raw_sessions.selectExpr(
+        "session_id",
+        "user_id",
+        "started_at AS tsp_started",
+        "ended_at AS tsp_ended",
+        "struct(load_no, NOT is_bot AS is_human, started_at) AS version",
+        "is_bot AS is_removed",
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         now = close_idle_sessions(table, clock())
-        table.upsert_batch(_with_state(batch, now), batch_id, clock=now.isoformat())
-
-    def result() -> DataFrame:
-        close_idle_sessions(table, clock())
-        return table.read()
+        table.upsert_batch(_latest_states(batch, now), batch_id, clock=now.isoformat())
 
-    versions = raw_sessions.select("session_id", "user_id", "started_at", "ended_at", "is_bot", "load_no")
-    changes = latest_versions(versions, "session_id", F.expr("struct(load_no, NOT is_bot, started_at)")).selectExpr(
-        "session_id", "user_id", "started_at AS tsp_started", "ended_at AS tsp_ended", "is_bot AS is_removed"
-    )
-    return StreamJob(changes, apply, result, f"{path}/_checkpoint")
+    return StreamJob(versions, table, apply)
 
 
 def stream_session_close(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime = rules.NEXT_RUN_TIME
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    first_run_time: datetime = rules.DEFAULT_RUN_TIME,
+    run_time: datetime = rules.NEXT_RUN_TIME,
+    load_no: int = 1,
 ) -> DataFrame:
-    """Stream the raw sessions and then their daily load, taking real ends and forcing overdue ones as of ``now``."""
+    """Stream the sessions' daily load, taking real ends as they arrive and forcing those overdue at ``run_time``.
+
+    If ``output`` has not seen the raw sessions yet, they are streamed first, as of ``first_run_time``.
+    Each day's load needs a greater ``load_no``.
+    """
     sources, output = Sources(spark, folder), output_folder(spark, output)
     inbox = f"{output}/inbox/session_loads"
+
+    def job_at(now: datetime) -> StreamJob:
+        return session_state_job(watch(spark, inbox, f"{SESSIONS.ddl}, load_no int"), output, lambda: now)
+
     deliver(sources, "raw_sessions", f"{inbox}/load_no=0", min_batches=2)
-    deliver(sources, "next_sessions", f"{inbox}/load_no=1", min_batches=1)
-    return session_state_job(watch(spark, inbox, f"{SESSIONS.ddl}, load_no int"), output, lambda: now).drain()
+    job_at(min(first_run_time, run_time)).start().awaitTermination()
+    deliver(sources, "next_sessions", f"{inbox}/load_no={load_no}", min_batches=1)
+    job = job_at(run_time)
+    close_idle_sessions(job.table, run_time)
+    return job.drain()
 
 
-def click_session_job(events: DataFrame, output: str, gap: timedelta = rules.VISIT_GAP) -> StreamJob:
-    """Form each user's sessions from a click stream, ending one after ``gap`` without an event.
+def click_activity_job(events: DataFrame, output: str, gap: timedelta = rules.VISIT_GAP) -> StreamJob:
+    """Keep each user's clicks and purchases per stretch of ``gap`` in ``output/click_activity``.
 
-    Spark's session windows need a watermark and would drop late events. So the stream keeps the activity
-    per user and half hour in ``output/click_activity``, and sessions are stitched from that on reading: a
-    late event changes one stored row, even when it joins two sessions into one.
+    Spark's session windows either drop late events or emit all sessions anew in every batch. Here a late
+    event changes one stored row, even when it joins two sessions into one.
     """
-    path = f"{output}/click_activity"
-    table = ChangeTable(events.sparkSession, path, ("user_id", "cell"))
-    distinct = events.where("user_id IS NOT NULL AND ts IS NOT NULL").dropDuplicates(
-        ["event_id", "user_id", "ts", "event_type"]
-    )
+    table = ChangeTable(events.sparkSession, f"{output}/click_activity", ("user_id", "cell"))
+    known = events.where("user_id IS NOT NULL AND ts IS NOT NULL")
+    distinct = known.dropDuplicates(["event_id", "user_id", "ts", "event_type"])
     counts = {"nr_events": F.count("*"), "nr_purchases": F.expr("count_if(event_type = 'purchase')")}
+    return StreamJob(activity_cells(distinct, "user_id", "ts", gap, counts), table, table.upsert_batch)
 
-    def result() -> DataFrame:
-        visits = stitch_visits(table.read(), "user_id", gap)
-        return visits.selectExpr("user_id", "first_at AS session_start", "last_at AS session_end", *counts)
 
-    return StreamJob(activity_cells(distinct, "user_id", "ts", gap, counts), table.upsert_batch, result, f"{path}/_checkpoint")
+def click_sessions(activity: DataFrame, gap: timedelta = rules.VISIT_GAP) -> DataFrame:
+    """The sessions in the table that :func:`click_activity_job` keeps."""
+    return stitch_visits(activity, "user_id", gap).selectExpr(
+        "user_id", "first_at AS session_start", "last_at AS session_end", "nr_events", "nr_purchases"
+    )
 
 
 def stream_sessionize_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the click events into sessions that end after 30 idle minutes, open ones included."""
     output = output_folder(spark, output)
-    return click_session_job(replay(Sources(spark, folder), "events", output), output).drain()
+    return click_sessions(click_activity_job(replay(Sources(spark, folder), "events", output), output).drain())
