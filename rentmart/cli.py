@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rentmart.jobs import AREAS, JOBS, Job
 from rentmart.models.catalog import select_models
 from rentmart.plans.incremental import Lookback
-from rentmart.plans.publish import check_models, publish, unused_folders
+from rentmart.plans.publish import check_models, publish
 from rentmart.plans.warehouse import RunFailed, Warehouse
 from rentmart.session import get_session
 from rentmart.sources.raw import Sources
+from rentmart.sources.retention import unused_folders
+from rentmart.sources.scratch import temporary_scratch
 from rentmart.sources.tables import store
 
 SELECT_HELP = "models, layers or patterns; a leading + adds their inputs, a trailing + what is built from them"
@@ -83,7 +85,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> bool:
     """List the data folders that no current table reads. Nothing is deleted."""
-    for folder in unused_folders(Warehouse(spark, options.warehouse)):
+    for folder in unused_folders(spark, options.folder):
         print(folder)
     return True
 
@@ -152,8 +154,9 @@ def build_parser() -> argparse.ArgumentParser:
     parsers = {name: commands.add_parser(name, help=_summary(action)) for name, action in actions.items()}
     for name, action in actions.items():
         parsers[name].set_defaults(action=action)
-    for name in ("test", "publish", "sql", "unused"):
+    for name in ("test", "publish", "sql"):
         parsers[name].add_argument("warehouse", help="the warehouse folder")
+    parsers["unused"].add_argument("folder", help="a whole warehouse, or the output folder of jobs")
     parsers["test"].add_argument("--select", nargs="+", default=(), help=SELECT_HELP)
     parsers["sql"].add_argument("query")
     parsers["sql"].add_argument("--show", type=int, default=SHOWN_ROWS, help="rows to show; default: %(default)s")
@@ -170,4 +173,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rentmart").setLevel(logging.INFO)
-    return 0 if options.action(spark or get_session(f"rentmart {options.command}"), options) else 1
+    with temporary_scratch():
+        return 0 if options.action(spark or get_session(f"rentmart {options.command}"), options) else 1

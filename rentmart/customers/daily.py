@@ -72,7 +72,7 @@ class DailyTable:
 
 ACTIVITY = DailyTable(
     "int_user_activity",
-    lambda models: daily_activity(models.session_fact()),
+    lambda models: daily_activity(models["fct_sessions"]),
     metrics=("nr_sessions", "nr_searches", "last_session_at"),
 )
 REVENUE = DailyTable(

@@ -11,7 +11,7 @@ from rentmart.learning import prices, reasons, risk, segments
 from rentmart.models import jobs as models
 from rentmart.models import keys
 from rentmart.plans import drift, incremental, loads, publish, restart, warehouse
-from rentmart.quality import audits, quarantine, suites
+from rentmart.quality import audits, freshness, profile, quarantine, suites
 from rentmart.reports import attribution, cancellations, clicks, conversion, demand, narrative, partners, revenue
 from rentmart.streaming import bookings, hourly, matches, searches, sessions
 
@@ -55,9 +55,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         suites.dq_core_tests,
         suites.dq_funnel_tests,
         audits.raw_defect_audit,
-        audits.raw_column_profile,
+        profile.raw_column_profile,
         audits.orphan_references,
-        audits.source_freshness,
+        freshness.source_freshness,
         quarantine.rejected_rows_quarantine,
         quarantine.high_value_load_gate,
     ),

@@ -53,7 +53,7 @@ def labelled_notes(raw_cancellations: DataFrame, notes: DataFrame, cutoff: date)
         "reason AS stated_reason",
         f"reason IS NOT NULL AND cancelled_at < timestamp_ntz'{cutoff}' AS is_training",
     )
-    texts = notes.where("trim(note) != ''").selectExpr("cancellation_id", "lower(note) AS note").distinct()
+    texts = notes.where("trim(note) != ''").selectExpr("cancellation_id", "lower(upper(note)) AS note").distinct()
     return lookup(texts, cancellations, "cancellation_id", "inner", spread_by="note")
 
 

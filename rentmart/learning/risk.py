@@ -31,10 +31,10 @@ CANCELLATION_FEATURES = {
 }
 
 BOT_FEATURES = {
-    "is_anonymous": "user_id IS NULL",
+    "is_anonymous": "is_anonymous",
     "channel": "lower(channel)",
     "device": "lower(device)",
-    "is_untagged": "utm_source IS NULL",
+    "is_untagged": "is_untagged",
     "time_of_day": "hour(started_at) div 3",
     "page_views": band("page_views", 2),
     "minutes": band("minutes"),
@@ -112,11 +112,18 @@ def session_behaviour(raw_sessions: DataFrame, raw_searches: DataFrame) -> DataF
         .groupBy("session_id")
         .agg(F.expr("count(*) AS nr_searches"), F.expr("count(partner_id_clicked) AS nr_clicks"))
     )
-    return (
-        latest_per_key(raw_sessions.drop("utm_campaign"), "session_id", "started_at")
-        .withColumn("minutes", minutes_between("started_at", "ended_at"))
-        .join(searching, "session_id", "left")
+    sessions = latest_per_key(raw_sessions, "session_id", "started_at").select(
+        "session_id",
+        "is_bot",
+        "started_at",
+        "channel",
+        "device",
+        "page_views",
+        F.isnull("user_id").alias("is_anonymous"),
+        F.isnull("utm_source").alias("is_untagged"),
+        minutes_between("started_at", "ended_at").alias("minutes"),
     )
+    return sessions.join(searching, "session_id", "left")
 
 
 @temporary_scratch()

@@ -28,6 +28,8 @@ class Models:
                 self._opened[name] = self.sources[name]
             elif self.is_stored(name):
                 self._opened[name] = MODELS[name].table(self.spark, self.warehouse).read()
+            elif name == "fct_sessions":
+                self._opened[name] = self._whole_session_fact()
             else:
                 self._opened[name] = self.derive(name)
         return self._opened[name]
@@ -62,15 +64,11 @@ class Models:
             return self["fct_bookings"]
         return facts.booking_ledger(self["int_valid_bookings"], self["int_partners"])
 
-    def session_fact(self) -> DataFrame:
-        """The rows of ``fct_sessions`` by the shortest way.
-
-        Searches without a session join no row of the fact, so on the fly they are not removed beforehand.
-        """
-        if self.warehouse:
-            return self["fct_sessions"]
+    def _whole_session_fact(self) -> DataFrame:
+        """``fct_sessions`` with one pass less over the sessions: searches without one join no row anyway."""
         self.sources.open(source_tables(["fct_sessions"]))
-        searches = intermediate.plausible_searches(self["stg_searches"], self["int_partners"])
+        measured = intermediate.with_search_intensity(self["stg_searches"])
+        searches = intermediate.plausible_searches(measured, self["int_partners"])
         return facts.session_fact(self["int_valid_sessions"], searches, self["int_valid_bookings"], self.run_time)
 
 

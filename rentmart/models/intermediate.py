@@ -9,7 +9,7 @@ from rentmart.functions.times import minutes_between
 from rentmart.models import rules
 from rentmart.operators.asof import last_known_quote
 from rentmart.operators.joins import lookup
-from rentmart.operators.rolling import trailing_count
+from rentmart.operators.rolling import trailing_count, trailing_count_among
 
 HAS_RENTAL_PERIOD = "coalesce(dt_dropoff >= dt_pickup, false)"
 
@@ -50,22 +50,19 @@ def with_search_intensity(searches: DataFrame) -> DataFrame:
 
 
 def plausible_searches(searches: DataFrame, partners: DataFrame) -> DataFrame:
-    """Searches at a human pace, with no click or a click on a known partner.
-
-    Intensity is measured first, so that dropped searches still count towards it.
-    """
-    unhurried = with_search_intensity(searches).where(f"nr_searches_5min < {rules.BURST_SEARCHES}")
+    """Of searches with their intensity: those at a human pace, with no click or a click on a known partner."""
+    unhurried = searches.where(f"nr_searches_5min < {rules.BURST_SEARCHES}")
     known = partners.selectExpr("partner_id AS partner_id_clicked", "partner_id AS valid_partner_id")
-    return lookup(unhurried, known, "partner_id_clicked", spread_by="search_id").where(
-        "partner_id_clicked <=> valid_partner_id"
-    )
+    checked = lookup(unhurried, known, "partner_id_clicked", spread_by="search_id")
+    return checked.where("partner_id_clicked <=> valid_partner_id").selectExpr(*searches.columns, "valid_partner_id")
 
 
 def valid_searches(searches: DataFrame, sessions: DataFrame, partners: DataFrame) -> DataFrame:
-    """The plausible searches of human sessions. Other sessions never affect an intensity, so they go first."""
-    in_session = lookup(searches, sessions.select("session_id"), "session_id", "left_semi", spread_by="search_id")
-    plausible = plausible_searches(in_session, partners)
-    return plausible.selectExpr(*searches.columns, "nr_searches_5min", "valid_partner_id")
+    """The plausible searches of human sessions. Intensity comes first, so dropped searches still count towards it."""
+    in_session = trailing_count_among(
+        searches, sessions.select("session_id"), "tsp_searched", rules.BURST_SPAN, "nr_searches_5min", "search_id"
+    )
+    return plausible_searches(in_session, partners)
 
 
 def with_fx_rate(bookings: DataFrame, rates: DataFrame) -> DataFrame:

@@ -11,21 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from rentmart.models.access import open_models
 from rentmart.models.catalog import MODELS
 from rentmart.models.dimensions import require_no_contact
-from rentmart.models.funnel import daily_funnel
 from rentmart.sources.scratch import output_folder
 
 
-def store_model(name: str, rows: DataFrame, output: str | None) -> DataFrame:
-    """Replace the table of the model ``name`` by ``rows`` and read it back."""
-    spark = rows.sparkSession
+def build_table(
+    spark: SparkSession, folder: str, name: str, output: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Compute the model ``name`` from its inputs, replace its table and read it back."""
+    models = open_models(spark, folder, run_time)
+    rows = models.derive(name) if models.is_stored(name) else models[name]
     return MODELS[name].table(spark, output_folder(spark, output)).replace(rows).read()
 
 
-def build_table(spark: SparkSession, folder: str, name: str, output: str | None = None) -> DataFrame:
-    """Compute the model ``name`` from its inputs and store it."""
-    return store_model(name, open_models(spark, folder).derive(name), output)
-
-
 def stg_partners(spark: SparkSession, folder: str) -> DataFrame:
     """The partner register: each partner's latest version, with normalised case."""
     return open_models(spark, folder)["stg_partners"]
@@ -100,11 +97,9 @@ def fct_sessions(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Each session with its searches, bookings and conversion; those abandoned by ``run_time`` are closed."""
-    models = open_models(spark, folder, run_time)
-    sessions = models.derive("fct_sessions") if models.warehouse else models.session_fact()
-    return store_model("fct_sessions", sessions, output)
+    return build_table(spark, folder, "fct_sessions", output, run_time)
 
 
 def mart_funnel(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The daily funnel by channel, device and country, with volumes, revenue and conversion rates."""
-    return store_model("mart_funnel", daily_funnel(open_models(spark, folder).session_fact()), output)
+    return build_table(spark, folder, "mart_funnel", output)

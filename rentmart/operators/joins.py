@@ -8,13 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.operators.frames import Key, is_small, key_columns
+from rentmart.operators.skew import SALT, find_hot_keys
 from rentmart.sources.scratch import materialize
 
-SAMPLE_SHARE = 0.01
-HOT_KEY_ROWS = 5_000
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 4_096
-
 
 def lookup(
     rows: DataFrame,
@@ -26,26 +22,20 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` where the columns ``on`` are equal and, if given, ``when`` holds.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A small table is broadcast. Otherwise hot
-    keys, null included, are found in a sample of ``rows``. Their rows are spread over many tasks and only
-    their table rows are copied. The sample decides where rows are joined, never which.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A small table is broadcast. Otherwise the
+    rows of hot keys are spread over many tasks, and only their table rows are copied.
 
     ``spread_by`` is the id of ``rows``. Without one, as where rows may be exact copies, hot rows are spread
-    by the task that holds them.
+    by the task that holds them, which stays the same when that task is retried.
     """
     keys = key_columns(on)
     if is_small(table):
         return _join(rows, F.broadcast(table), keys, how, when)
-    key_hash = _key_hash(rows, keys)
-    hot = _hot_hashes(_sample(rows, spread_by), key_hash)
+    hot = find_hot_keys(rows, keys, spread_by)
     if not hot:
         return _join(rows, table, keys, how, when)
-    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    is_hot = key_hash.isin(hot)
-    spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return _join(salted, copied, [*keys, "_salt"], how, when).drop("_salt")
+    spread = hot.spread(rows, F.col(spread_by) if spread_by else F.spark_partition_id())
+    return _join(spread, hot.replicate(table), [*keys, SALT], how, when).drop(SALT)
 
 
 def measured(table: DataFrame, copies: int = 1) -> DataFrame:
@@ -67,20 +57,3 @@ def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, when: Co
     renamed = {key: f"_table_{key}" for key in keys}
     equal_keys = [F.col(key) == F.col(name) for key, name in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), [*equal_keys, when], how).drop(*renamed.values())
-
-
-def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
-    """A hash of the key in the types that ``rows`` has, so that both sides of a join agree on it."""
-    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-
-
-def _sample(rows: DataFrame, id_column: str | None) -> DataFrame:
-    """Spark pushes a sample by id down to the scan, past the deduplication by that id; a random one it cannot."""
-    if id_column is None:
-        return rows.sample(SAMPLE_SHARE, seed=0)
-    return rows.where(F.xxhash64(id_column).between(0, int(SAMPLE_SHARE * 2**64)))
-
-
-def _hot_hashes(sample: DataFrame, key_hash: Column) -> list[int]:
-    frequent = sample.groupBy(key_hash.alias("hash")).count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE)
-    return [row.hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

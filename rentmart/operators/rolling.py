@@ -1,5 +1,10 @@
-"""Counts over a trailing span of time."""
+"""Counts over a trailing span of time.
 
+A key is cut into short time slices, so that a busy key is shared among many tasks. Rows near the end of a
+slice are echoed, without their other columns, into the next one, which can then be counted by itself.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -7,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import floor_div
 from rentmart.functions.times import epoch_micros, micros
+from rentmart.operators.frames import is_small
+from rentmart.operators.skew import SALT, find_hot_keys
 
 SPANS_PER_SLICE = 6
 
@@ -14,23 +21,41 @@ SPANS_PER_SLICE = 6
 def trailing_count(rows: DataFrame, key: str, time: str, span: timedelta, name: str) -> DataFrame:
     """Add column ``name``: the rows of the same key from ``span`` before this one up to its own time.
 
-    Both ends are included, and so are ties. ``time`` must not be null.
+    Both ends are included, and so are ties. ``time`` must not be null. The rows are shuffled once.
+    """
+    return _count(_in_slices(rows, key, time, span), [key], span, name).selectExpr(*rows.columns, name)
+
+
+def trailing_count_among(
+    rows: DataFrame, keys: DataFrame, time: str, span: timedelta, name: str, row_id: str
+) -> DataFrame:
+    """:func:`trailing_count` of just the rows whose key is in the one-column table ``keys``.
 
-    A key is cut into short time slices, so that a busy key is shared among many tasks. Rows near the end
-    of a slice are echoed, without their other columns, into the next one, which can then be counted by
-    itself after a single shuffle. The count is the difference of two running counts: a sliding frame
-    would be added up anew for every row, which is quadratic in a burst.
+    Hot keys are salted by slice, so the join leaves every slice in one task and the count needs no shuffle
+    of its own.
     """
-    reach = micros(span)
-    at = F.col("_at")
-    slices = F.sequence(floor_div(at, SPANS_PER_SLICE * reach), floor_div(at + reach, SPANS_PER_SLICE * reach))
+    (key,) = keys.columns
+    sliced, together = _in_slices(rows, key, time, span), [key]
+    hot = None if is_small(keys) else find_hot_keys(rows, key, row_id)
+    if hot:
+        sliced, keys, together = hot.spread(sliced, F.col("_slice")), hot.replicate(keys), [key, SALT]
+    return _count(sliced.join(keys, together, "left_semi"), together, span, name).selectExpr(*rows.columns, name)
+
+
+def _in_slices(rows: DataFrame, key: str, time: str, span: timedelta) -> DataFrame:
+    at, length = F.col("_at"), SPANS_PER_SLICE * micros(span)
+    slices = F.sequence(floor_div(at, length), floor_div(at + micros(span), length))
     payload = [f"if(_echo = 0, {column}, null) AS {column}" for column in rows.columns if column != key]
-    sliced = (
+    return (
         rows.withColumn("_at", epoch_micros(time))
         .select("*", F.posexplode(slices).alias("_echo", "_slice"))
         .selectExpr(key, "_slice", "_at", "_echo", *payload)
     )
-    in_slice = Window.partitionBy(key, "_slice").orderBy("_at")
+
+
+def _count(sliced: DataFrame, together: Sequence[str], span: timedelta, name: str) -> DataFrame:
+    """The difference of two running counts. A sliding frame is added up anew for every row: quadratic in a burst."""
+    in_slice = Window.partitionBy(*together, "_slice").orderBy("_at")
     until_now = F.count("*").over(in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    before_span = F.count("*").over(in_slice.rangeBetween(Window.unboundedPreceding, -reach - 1))
-    return sliced.withColumn(name, until_now - before_span).where("_echo = 0").selectExpr(*rows.columns, name)
+    before_span = F.count("*").over(in_slice.rangeBetween(Window.unboundedPreceding, -micros(span) - 1))
+    return sliced.withColumn(name, until_now - before_span).where("_echo = 0")

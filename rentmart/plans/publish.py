@@ -118,14 +118,3 @@ def warehouse_publish_gate(spark: SparkSession, folder: str, output: str | None
     Given source tables instead of a warehouse, it builds one in ``output`` first.
     """
     return publish(warehouse_of(spark, folder, output))
-
-
-def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The data folders that no stored, published or quarantined model reads any more.
-
-    They are listed for the operator's retention job, to be removed when no run or old reader is active.
-    """
-    stored = [warehouse.table(name) for name, model in MODELS.items() if not model.is_view]
-    shown = [area_table(warehouse, decision, name) for decision in AREAS for name in MARTS]
-    written = set().union(*(table.written_folders() for table in stored))
-    return sorted(written.difference(*(table.live_folders() for table in stored + shown)))

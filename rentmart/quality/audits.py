@@ -1,18 +1,16 @@
 """Audits of the raw tables, before any cleaning. Repeated rows count."""
 
-from datetime import date, datetime, time, timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmart.functions.numbers import floor_div, ratio
+from rentmart.functions.numbers import ratio
 from rentmart.functions.text import title_case
-from rentmart.functions.times import micros, micros_between, minutes_between
 from rentmart.models.access import open_models
 from rentmart.models.rules import HIGH_VALUE_AMOUNT
-from rentmart.operators.frames import literal_frame, union_all
+from rentmart.operators.frames import union_all
 from rentmart.operators.joins import lookup
-from rentmart.sources.schemas import EVENT_TABLES, RAW_TABLES, SCHEMAS
+from rentmart.session import side_by_side
+from rentmart.sources.schemas import RAW_TABLES, SCHEMAS
 
 # Child table, its column, and the parent table whose id that column holds.
 FOREIGN_KEYS = (
@@ -23,8 +21,6 @@ FOREIGN_KEYS = (
     ("raw_cancellations", "booking_id", "raw_bookings"),
 )
 
-FRESHNESS_DEADLINE = time(8)
-
 
 def known_defects() -> dict[str, dict[str, Column]]:
     """Per raw table, the condition that marks each kind of defective row."""
@@ -74,116 +70,25 @@ def raw_defect_audit(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(count_defects(table, raw[table], defects) for table, defects in known_defects().items())
 
 
-def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, exact distinct values and text lengths of every raw column, for the data dictionary.
-
-    ``distinct_normalised`` counts text values without regard to case or outer spaces. Each table is scanned
-    once, and values are counted before the shuffle, so columns with few values cost almost nothing.
-    """
-    raw = open_models(spark, folder)
-    columns = [(table, name, kind) for table in RAW_TABLES for name, kind in SCHEMAS[table].types.items()]
-    is_text = F.col("number").isin([number for number, (_, _, kind) in enumerate(columns) if kind == "string"])
-
-    def cells(source: str) -> DataFrame:
-        own = [f"{number}, string({name})" for number, (table, name, _) in enumerate(columns) if table == source]
-        return raw[source].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, value)")
-
-    values = union_all(map(cells, RAW_TABLES)).groupBy("number", "value").agg(F.expr("count(*) AS nr_rows"))
-    profiles = (
-        values.withColumn("text", F.when(is_text, F.col("value")))
-        .groupBy("number")
-        .agg(
-            F.expr("sum(nr_rows) AS row_count"),
-            F.expr("sum(if(value IS NULL, nr_rows, 0)) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("count(DISTINCT lower(trim(text))) AS distinct_normalised"),
-            F.expr("max(length(text)) AS max_length"),
-        )
-    )
-    described = literal_frame(
-        spark,
-        ({"number": i, "source_table": table, "column_name": name} for i, (table, name, _) in enumerate(columns)),
-        "number int, source_table string, column_name string",
-    )
-    return (
-        described.join(profiles, "number", "left")
-        .fillna(0, ["row_count", "null_count", "distinct_count", "distinct_normalised"])
-        .select(
-            "source_table",
-            "column_name",
-            "row_count",
-            "null_count",
-            ratio("null_count", "row_count").alias("null_share"),
-            "distinct_count",
-            F.when(is_text, F.col("distinct_normalised")).alias("distinct_normalised"),
-            "max_length",
-        )
-    )
+def dangling_rows(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """``child_id`` and ``missing_id`` of the child rows whose ``column`` names no parent. Ids are first columns."""
+    referring = child.where(f"{column} IS NOT NULL").select(child.columns[0], column).toDF("child_id", "missing_id")
+    return lookup(referring, parent.select(parent.columns[0]).distinct().toDF("missing_id"), "missing_id", "left_anti")
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that raw rows refer to but that their parent table lacks, with how many rows refer to each."""
     raw = open_models(spark, folder)
 
-    def orphans(child: str, column: str, parent: str) -> DataFrame:
-        referring = raw[child].selectExpr(f"{column} AS missing_id", f"{SCHEMAS[child].id} AS child_id")
-        known = raw[parent].selectExpr(f"{SCHEMAS[parent].id} AS missing_id").distinct()
-        return lookup(referring.where("missing_id IS NOT NULL"), known, "missing_id", "left_anti").selectExpr(
+    def orphans(foreign_key: tuple[str, str, str]) -> DataFrame:
+        child, column, parent = foreign_key
+        return dangling_rows(raw[child], column, raw[parent]).selectExpr(
             f"'{child}' AS child_table", f"'{column}' AS column_name", f"'{parent}' AS parent_table", "*"
         )
 
+    raw.sources.open(RAW_TABLES)
     return (
-        union_all(orphans(*foreign_key) for foreign_key in FOREIGN_KEYS)
+        union_all(side_by_side(spark, orphans, FOREIGN_KEYS))
         .groupBy("child_table", "column_name", "missing_id", "parent_table")
         .agg(F.expr("count(*) AS nr_rows"), F.expr("count(DISTINCT child_id) AS nr_child_ids"))
     )
-
-
-def source_freshness(
-    spark: SparkSession, folder: str, first_day: date = date(2024, 10, 2), last_day: date = date(2025, 4, 2)
-) -> DataFrame:
-    """For 08:00 on each day, whether every event source had data no older than 24 hours.
-
-    Each event is filed under the first check at or after it, and the checks then pass on what they saw.
-    An event at exactly 08:00 also lies in the 24 hours of the next check.
-    """
-    raw = open_models(spark, folder)
-    first_check = f"timestamp_ntz'{datetime.combine(first_day, FRESHNESS_DEADLINE)}'"
-    last_check, day = (last_day - first_day).days, micros(timedelta(days=1))
-    events = union_all(
-        raw[table].selectExpr(f"'{table}' AS source_table", f"{SCHEMAS[table].time} AS event_at")
-        for table in EVENT_TABLES
-    ).withColumn("age", micros_between(first_check, "event_at"))
-    # Check -1, on the eve of the first, stands for all earlier time.
-    seen = (
-        events.withColumn("check_no", F.greatest(-floor_div(-F.col("age"), day), F.lit(-1)))
-        .groupBy("source_table", "check_no")
-        .agg(
-            F.expr("max(event_at) AS newest"),
-            F.expr("count(*) AS nr_rows"),
-            F.expr(f"count_if(age = check_no * {day}) AS nr_on_the_dot"),
-        )
-    )
-    checks = spark.range(-1, last_check + 1, numPartitions=1).select(
-        F.explode(F.lit(list(EVENT_TABLES))).alias("source_table"), F.col("id").alias("check_no")
-    )
-    so_far = "OVER (PARTITION BY source_table ORDER BY check_no)"
-    return (
-        checks.join(seen, ["source_table", "check_no"], "left")
-        .selectExpr(
-            "source_table",
-            "check_no",
-            f"{first_check} + make_dt_interval(int(check_no)) AS checked_at",
-            f"max(newest) {so_far} AS latest_event_at",
-            f"coalesce(nr_rows, 0) + coalesce(lag(nr_on_the_dot) {so_far}, 0) AS rows_last_24h",
-        )
-        .where("check_no >= 0")
-        .select(
-            "source_table",
-            "checked_at",
-            "latest_event_at",
-            minutes_between("latest_event_at", "checked_at").alias("lag_minutes"),
-            "rows_last_24h",
-            F.expr("rows_last_24h > 0 AS is_fresh"),
-        )
-    )

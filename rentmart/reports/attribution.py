@@ -94,4 +94,4 @@ def channel_credits(sessions: DataFrame) -> DataFrame:
 
 def channel_removal_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Conversions credited to each channel by its removal effect, beside those credited by first touch."""
-    return channel_credits(open_models(spark, folder).session_fact())
+    return channel_credits(open_models(spark, folder)["fct_sessions"])

@@ -41,7 +41,7 @@ def conversion_rates(sessions: DataFrame, *by: str) -> DataFrame:
 
 def conversion_by_country_device(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Conversion from session to search to confirmed booking per country and device, exported as CSV."""
-    rates = conversion_rates(open_models(spark, folder).session_fact(), "country_code", "device_type")
+    rates = conversion_rates(open_models(spark, folder)["fct_sessions"], "country_code", "device_type")
     return export_csv(rates, output, "conversion_by_country_device", F.desc("sessions"), "country_code", "device_type")
 
 
@@ -79,7 +79,7 @@ def glossary_kpis_monthly(spark: SparkSession, folder: str) -> DataFrame:
     The glossary divides cancelled bookings by confirmed ones, so that rate can exceed 1.
     """
     models = open_models(spark, folder)
-    return monthly_kpis(models.session_fact(), models.booking_ledger())
+    return monthly_kpis(models["fct_sessions"], models.booking_ledger())
 
 
 def cube_of(sessions: DataFrame) -> DataFrame:
@@ -114,4 +114,4 @@ def funnel_cube(spark: SparkSession, folder: str) -> DataFrame:
 
     ``rolled_up`` tells a subtotal from a null channel.
     """
-    return cube_of(open_models(spark, folder).session_fact())
+    return cube_of(open_models(spark, folder)["fct_sessions"])

@@ -28,11 +28,14 @@ DEMAND_MEASURES = {
     "avg_rental_days": "avg(rental_days)",
 }
 
-# A frequent-items sketch that tracks this many routes miscounts by less than 0.03% of all searches. Cutting
+# Frequent-items sketches that track this many routes miscount by less than 0.05% of all searches. Cutting
 # at 0.15% therefore keeps every route with 0.2% of them, and none with less than 0.1%.
 TRACKED_ROUTES = 10_000
 FREQUENT_SHARE = 0.0015
 
+# The tasks' sketches are merged into this many, whose counts are then added: no task merges thousands.
+PARTIAL_SKETCHES = 64
+
 
 def leading_places(searches: DataFrame, top: int) -> DataFrame:
     """The ``top`` places of each month with their figures. ``searches`` has the demand columns and is read twice."""
@@ -56,11 +59,17 @@ def destination_demand(spark: SparkSession, folder: str, top: int = 10) -> DataF
 def frequent_routes(searches: DataFrame) -> DataFrame:
     """The frequent routes of staged searches. Without a drop-off place, the car returns where it was picked up."""
     route = "to_json(array(pickup_location_name, coalesce(dropoff_location_name, pickup_location_name)))"
-    most_that_can_be_frequent = int(1 / FREQUENT_SHARE) + 1
-    sketch = f"approx_top_k({route}, {most_that_can_be_frequent}, {TRACKED_ROUTES})"
+    sketch = f"approx_top_k({route}, {TRACKED_ROUTES}, {TRACKED_ROUTES})"
+    parts = (
+        searches.withColumn("part", F.spark_partition_id() % PARTIAL_SKETCHES)
+        .groupBy("part")
+        .agg(F.expr(f"{sketch} AS routes"), F.expr("count(*) AS nr_searches"))
+        .selectExpr("routes", "sum(nr_searches) OVER () AS total_searches")
+    )
     return (
-        searches.selectExpr(f"{sketch} AS routes", "count(*) AS total_searches")
-        .selectExpr("inline(routes) AS (route, searches_estimate)", "total_searches")
+        parts.selectExpr("inline(routes) AS (route, estimate)", "total_searches")
+        .groupBy("route", "total_searches")
+        .agg(F.expr("sum(estimate) AS searches_estimate"))
         .where(F.col("searches_estimate") >= FREQUENT_SHARE * F.col("total_searches"))
         .withColumn("places", F.from_json("route", "array<string>"))
         .selectExpr(

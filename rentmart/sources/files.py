@@ -33,10 +33,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
+    def names(self, folders_only: bool = False) -> list[str]:
         """The names of the entries of this folder, sorted; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
 
     def fingerprint(self) -> Fingerprint:
         """A folder's modification time is left out, because object stores do not keep one."""

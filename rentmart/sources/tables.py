@@ -6,7 +6,8 @@ No version is ever deleted: a reader keeps the version that it opened.
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from rentmart.operators.frames import empty_frame
 from rentmart.operators.joins import having_key_in
 from rentmart.operators.upsert import delete_insert
+from rentmart.session import using_defaults
 from rentmart.sources.files import Journal, Location
 from rentmart.sources.schemas import require_same_schema
 from rentmart.sources.scratch import materialize, output_folder, temporary_scratch
@@ -27,6 +29,8 @@ Audit = Callable[[DataFrame], None]
 # What Spark calls the partition of the rows without a date.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class DatePartitions:
@@ -111,7 +115,7 @@ class Table:
         paths = tuple(f"{root}/{folder}" for folder in commit.folders)
         rows = self._last_read.get(paths)
         if rows is None:
-            rows = self.spark.read.schema(schema).option("basePath", root).parquet(*paths).selectExpr(*schema.names)
+            rows = self._open(root, paths, schema)
             self._last_read = {paths: rows}
         return rows
 
@@ -180,6 +184,13 @@ class Table:
         """The URIs of all write folders: live, superseded, or left behind by a stopped job."""
         return {f"{self._root}/{name}" for name in Location(self.spark, self._root).names()}
 
+    def _open(self, root: str, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """Read folders, listing them with one task per core rather than Spark's one task per folder."""
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        listing = {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with using_defaults(self.spark, listing) if len(paths) > 1 else nullcontext():
+            return reader.parquet(*paths).selectExpr(*schema.names)
+
     def _own_version(self, incoming: DataFrame) -> Commit:
         """The current version, checked to be one that ``incoming`` can be merged into."""
         base = self.current()

@@ -10,29 +10,38 @@ from rentmart.sources.raw import Sources
 from rentmart.sources.schemas import SCHEMAS
 from rentmart.sources.tables import Table
 
+# Waiting files are taken in about this many batches, or in more if a batch would exceed the cluster.
 MIN_BATCHES = 3
-MAX_FILE_BYTES = 128 << 20
+MAX_FILES_PER_CORE = 4
+
+# A copied table is not cut into files smaller than this just to occupy more cores.
+MIN_FILE_BYTES = 512 << 10
 
 
 def watch(spark: SparkSession, inbox: str, ddl: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files in ``inbox``, however old, as a stream; by default one file per core in a batch."""
-    limits = {"maxFilesPerTrigger": files_per_batch or spark.sparkContext.defaultParallelism, "maxFileAge": "36500d"}
-    return spark.readStream.schema(ddl).options(**limits).parquet(inbox)
+    """The Parquet files in ``inbox``, however old, as a stream; by default a few files per core in a batch."""
+    limit = files_per_batch or MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(ddl).options(maxFilesPerTrigger=limit, maxFileAge="36500d").parquet(inbox)
+
+
+def batch_size(spark: SparkSession, nr_files: int) -> int:
+    """How many of ``nr_files`` waiting files one batch takes."""
+    return min(max(math.ceil(nr_files / MIN_BATCHES), 1), MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def deliver(sources: Sources, table: str, delivery: str, min_batches: int = MIN_BATCHES) -> None:
-    """Copy the rows of a source table to the folder ``delivery``, in enough files for ``min_batches`` batches.
+def deliver(sources: Sources, table: str, delivery: str) -> int:
+    """Copy a source table, in its order, to the folder ``delivery`` as several files; returns their number.
 
     The files appear all at once. A delivery that exists is left alone, so a restart gets no row twice.
     """
-    spark = sources.spark
-    if Location(spark, delivery).exists():
-        return
-    nr_bytes = sources.fingerprints([table])[table].nr_bytes
-    nr_files = max(min_batches * spark.sparkContext.defaultParallelism, math.ceil(nr_bytes / MAX_FILE_BYTES))
-    draft = f"{delivery.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    sources[table].repartition(nr_files).write.parquet(draft)
-    Location(spark, draft).move_to(Location(spark, delivery))
+    spark, folder = sources.spark, Location(sources.spark, delivery)
+    if not folder.exists():
+        rows, nr_bytes = sources[table], sources.fingerprints([table])[table].nr_bytes
+        per_batch = min(1 + nr_bytes // (MIN_BATCHES * MIN_FILE_BYTES), spark.sparkContext.defaultParallelism)
+        draft = f"{delivery.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (MIN_BATCHES * per_batch))).parquet(draft)
+        Location(spark, draft).move_to(folder)
+    return sum(name.endswith(".parquet") for name in folder.names())
 
 
 def _files_to_stream_in_place(sources: Sources, table: str) -> int:
@@ -53,8 +62,7 @@ def replay(sources: Sources, table: str, output: str) -> DataFrame:
     spark, schema = sources.spark, SCHEMAS[table]
     nr_files = _files_to_stream_in_place(sources, table)
     if nr_files >= MIN_BATCHES:
-        files_per_batch = min(nr_files // MIN_BATCHES, spark.sparkContext.defaultParallelism)
-        return watch(spark, sources.path(table), schema.ddl, files_per_batch).select(*schema.types)
+        return watch(spark, sources.path(table), schema.ddl, batch_size(spark, nr_files)).select(*schema.types)
     inbox = f"{output}/inbox/{table}"
-    deliver(sources, table, f"{inbox}/delivery-{sources.fingerprints([table])[table]}")
-    return watch(spark, f"{inbox}/delivery-*", schema.ddl)
+    nr_files = deliver(sources, table, f"{inbox}/delivery-{sources.fingerprints([table])[table]}")
+    return watch(spark, f"{inbox}/delivery-*", schema.ddl, batch_size(spark, nr_files))

@@ -9,6 +9,7 @@ from rentmart.sources.scratch import output_folder
 from rentmart.streaming.changes import ChangeTable
 from rentmart.streaming.feeds import replay
 from rentmart.streaming.job import StreamJob
+from rentmart.streaming.state import sliding_counts, without_copies
 
 
 def clean_search_job(raw_searches: DataFrame, output: str) -> StreamJob:
@@ -39,17 +40,12 @@ def burst_alert_job(raw_searches: DataFrame, output: str, limit: int = rules.BUR
     Windows start every minute. A late search raises the counts of an alert in place.
     """
     table = ChangeTable(raw_searches.sparkSession, f"{output}/burst_alerts", ("session_id", "window_start"))
-    window = F.window("searched_at", f"{rules.BURST_SPAN.seconds} seconds", "1 minute")
-    bounds = ("window.start AS window_start", "window.end AS window_end")
-    alerts = (
-        raw_searches.select("search_id", "searched_at", "session_id", "partner_id_clicked")
-        .dropDuplicates(["search_id", "searched_at"])
-        .groupBy("session_id", window)
-        .agg(F.expr("count(*) AS nr_searches"), F.expr("count(partner_id_clicked) AS nr_clicks"))
-        .where(F.col("nr_searches") > limit)
-        .selectExpr("session_id", *bounds, "nr_searches", "nr_clicks")
-    )
-    return StreamJob(alerts, table, table.upsert_batch)
+    is_click = F.isnotnull("partner_id_clicked").alias("is_click")
+    searches = raw_searches.select("search_id", "searched_at", "session_id", is_click)
+    counts = {"nr_searches": F.lit(True), "nr_clicks": F.col("is_click")}
+    distinct = without_copies(searches, ["search_id", "searched_at"])
+    windows = sliding_counts(distinct, "session_id", "searched_at", rules.BURST_SPAN, counts)
+    return StreamJob(windows.where(F.col("nr_searches") > limit), table, table.upsert_batch)
 
 
 def stream_search_burst_alerts(

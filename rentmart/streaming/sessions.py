@@ -15,8 +15,9 @@ from rentmart.sources.raw import Sources
 from rentmart.sources.schemas import SESSIONS
 from rentmart.sources.scratch import output_folder
 from rentmart.streaming.changes import ChangeTable
-from rentmart.streaming.feeds import deliver, replay, watch
+from rentmart.streaming.feeds import batch_size, deliver, replay, watch
 from rentmart.streaming.job import StreamJob
+from rentmart.streaming.state import without_copies
 
 
 def _latest_states(versions: DataFrame, now: datetime) -> DataFrame:
@@ -80,13 +81,13 @@ def stream_session_close(
     sources, output = Sources(spark, folder), output_folder(spark, output)
     inbox = f"{output}/inbox/session_loads"
 
-    def job_at(now: datetime) -> StreamJob:
-        return session_state_job(watch(spark, inbox, f"{SESSIONS.ddl}, load_no int"), output, lambda: now)
+    def job_for(table: str, number: int, now: datetime) -> StreamJob:
+        nr_files = deliver(sources, table, f"{inbox}/load_no={number}")
+        stream = watch(spark, inbox, f"{SESSIONS.ddl}, load_no int", batch_size(spark, nr_files))
+        return session_state_job(stream, output, lambda: now)
 
-    deliver(sources, "raw_sessions", f"{inbox}/load_no=0", min_batches=2)
-    job_at(min(first_run_time, run_time)).start().awaitTermination()
-    deliver(sources, "next_sessions", f"{inbox}/load_no={load_no}", min_batches=1)
-    job = job_at(run_time)
+    job_for("raw_sessions", 0, min(first_run_time, run_time)).start().awaitTermination()
+    job = job_for("next_sessions", load_no, run_time)
     close_idle_sessions(job.table, run_time)
     return job.drain()
 
@@ -99,7 +100,7 @@ def click_activity_job(events: DataFrame, output: str, gap: timedelta = rules.VI
     """
     table = ChangeTable(events.sparkSession, f"{output}/click_activity", ("user_id", "cell"))
     known = events.where("user_id IS NOT NULL AND ts IS NOT NULL")
-    distinct = known.dropDuplicates(["event_id", "user_id", "ts", "event_type"])
+    distinct = without_copies(known, ["event_id", "user_id", "ts", "event_type"])
     counts = {"nr_events": F.count("*"), "nr_purchases": F.expr("count_if(event_type = 'purchase')")}
     return StreamJob(activity_cells(distinct, "user_id", "ts", gap, counts), table, table.upsert_batch)
 

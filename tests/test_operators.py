@@ -15,7 +15,7 @@ from rentmart.operators.components import connected_components
 from rentmart.operators.dedup import latest_per_key
 from rentmart.operators.joins import lookup
 from rentmart.operators.ranks import exact_median, rank_table
-from rentmart.operators.rolling import trailing_count
+from rentmart.operators.rolling import trailing_count, trailing_count_among
 from rentmart.operators.sessionize import activity_cells, stitch_visits
 from rentmart.operators.timeline import daily_levels, fill_gaps
 from rentmart.operators.upsert import delete_insert
@@ -124,6 +124,18 @@ def test_a_lookup_spreads_hot_keys_and_only_those(skewed):
     assert {key for key, count in tasks.items() if count > 1} == {0, None}
 
 
+def test_counting_among_keys_shares_the_shuffle_of_the_salted_join(skewed, capsys):
+    rows, table = skewed
+    timed = rows.selectExpr("*", "timestamp_ntz'2025-01-01' + make_dt_interval(0, 0, 0, id) AS time")
+    span = timedelta(minutes=20)
+    counted = trailing_count_among(timed, table.select("key"), "time", span, "n", "id")
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert "_salt" in plan and plan.count("Exchange") == 2
+    expected = trailing_count(timed.where("key % 2 = 0"), "key", "time", span, "n")
+    assert by_key(counted, "id", "n") == by_key(expected, "id", "n")
+
+
 def test_ranks_and_medians_are_exact(spark):
     dice = random.Random(5)
     values = {

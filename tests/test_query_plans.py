@@ -33,7 +33,7 @@ def test_copies_are_dropped_before_the_shuffle(models, plan_of):
 
 
 def test_the_session_fact_reads_each_source_once_and_no_place_names(models, plan_of):
-    plan = plan_of(models.session_fact())
+    plan = plan_of(models["fct_sessions"])
     assert [plan.count(f"{table}.parquet") for table in ("raw_sessions", "raw_searches", "raw_bookings")] == [1, 1, 1]
     assert "pickup_location" not in plan
 

@@ -9,10 +9,11 @@ from rentmart.cli import build_parser, main
 from rentmart.jobs import JOBS
 from rentmart.models.rules import NEXT_RUN_TIME
 from rentmart.plans.drift import incremental_drift
-from rentmart.plans.publish import area_table, publish, unused_folders
+from rentmart.plans.publish import area_table, publish
 from rentmart.plans.restart import stopped_run
 from rentmart.plans.warehouse import RunFailed, Warehouse
 from rentmart.sources.raw import Sources
+from rentmart.sources.retention import unused_folders
 from rentmart.sources.tables import Table
 from tests.support.compare import by_key
 from tests.support.rows import NOON, booking, partner, search, session, write_tables
@@ -53,7 +54,7 @@ def test_a_restart_builds_only_what_is_unfinished(spark, warehouse, sources):
     first = statuses(stopped_run(warehouse, load, NEXT_RUN_TIME, "fct_sessions"))
     assert [first[name] for name in ("fct_bookings", "fct_sessions", "mart_funnel")] == ["updated", "error", "skipped"]
     assert warehouse.table("fct_sessions").read().count() == 3
-    assert any("fct_sessions" in folder for folder in unused_folders(warehouse))
+    assert any("fct_sessions" in folder for folder in unused_folders(spark, warehouse.root))
     with pytest.raises(RuntimeError, match="not finished"):
         publish(warehouse)
 
@@ -94,7 +95,7 @@ def test_consumers_keep_the_last_good_version(spark, warehouse, tmp_path):
     assert area_table(warehouse, "published", "dim_users").read().first().first_device == "mobile"
     assert area_table(warehouse, "published", "fct_bookings").read().first().total_amount_amt == 100
     assert area_table(warehouse, "quarantined", "fct_bookings").read().first().total_amount_amt == 20000
-    assert not any("marts_core" in folder for folder in unused_folders(warehouse))
+    assert not any("marts_core" in folder for folder in unused_folders(spark, warehouse.root))
 
     assert main(["test", warehouse.root, "--select", "dim_users"], spark) == 1
     assert main(["test", warehouse.root, "--select", "dim_partners"], spark) == 0
