@@ -116,6 +116,8 @@ def _job_options(job: Job) -> list[inspect.Parameter]:
 def _option_settings(parameter: inspect.Parameter) -> dict[str, Any]:
     """How to read a job's parameter from the command line, judging by its annotation."""
     kind, settings = parameter.annotation, {"default": parameter.default, "help": "default: %(default)s"}
+    if kind is bool:
+        return {"action": "store_true"}
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
     if get_origin(kind) is Sequence:

@@ -7,6 +7,7 @@ from rentmart.customers.events import monthly_totals, user_events
 from rentmart.functions.numbers import MONEY_TOTAL, brl_difference, ratio, rounded_ratio, total
 from rentmart.functions.times import month_start
 from rentmart.models.access import open_models
+from rentmart.models.facts import with_revenue_in_brl
 from rentmart.operators.timeline import fill_gaps
 from rentmart.sources.exports import export_csv
 
@@ -22,13 +23,15 @@ def cohort_values(users: DataFrame, bookings: DataFrame) -> DataFrame:
     )
 
 
-def cohort_ltv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def cohort_ltv(spark: SparkSession, folder: str, output: str | None = None, in_brl: bool = False) -> DataFrame:
     """Users and their total and average gross revenue by month of first session, exported as CSV.
 
-    Amounts are added in their own currencies, as they are.
+    Amounts are added in their own currencies, unless ``in_brl`` is set.
     """
     models = open_models(spark, folder)
-    return export_csv(cohort_values(models["dim_users"], models.booking_ledger()), output, "cohort_ltv", "cohort_month")
+    bookings = models.booking_ledger()
+    cohorts = cohort_values(models["dim_users"], with_revenue_in_brl(bookings) if in_brl else bookings)
+    return export_csv(cohorts, output, "cohort_ltv", "cohort_month")
 
 
 def lifetime_values(bookings: DataFrame, vip_from: int, top_tier_from: int) -> DataFrame:

@@ -60,6 +60,11 @@ def booking_ledger(bookings: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
+def with_revenue_in_brl(ledger: DataFrame) -> DataFrame:
+    """The ledger with ``gross_revenue_amt`` in BRL instead of each booking's currency; 0 without an exchange rate."""
+    return ledger.withColumn("gross_revenue_amt", F.expr("coalesce(gross_revenue_brl_amt, 0)"))
+
+
 def last_cancellations(cancellations: DataFrame) -> DataFrame:
     """The one cancellation that counts for each booking: its latest, then the one with the smallest id."""
     return first_per_key(cancellations, "booking_id", F.desc("tsp_cancelled"), "cancellation_id")

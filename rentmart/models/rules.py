@@ -5,7 +5,8 @@ from decimal import Decimal
 
 # Models never read the clock. This is the run time of a job that is not given one.
 DEFAULT_RUN_TIME = datetime(2025, 4, 1)
-NEXT_RUN_TIME = DEFAULT_RUN_TIME + timedelta(days=1)
+RUN_INTERVAL = timedelta(days=1)
+NEXT_RUN_TIME = DEFAULT_RUN_TIME + RUN_INTERVAL
 
 HOME_CURRENCY = "BRL"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import ratio
 from rentmart.models.access import Models, open_models
-from rentmart.models.rules import NEXT_RUN_TIME
+from rentmart.models.rules import NEXT_RUN_TIME, RUN_INTERVAL
 from rentmart.operators.frames import union_all
 from rentmart.plans.incremental import FACTS, Lookback
 from rentmart.session import side_by_side
@@ -45,7 +45,7 @@ def pending_changes(models: Models, run_time: datetime, lookback: Lookback = Loo
     def compare(name: str) -> DataFrame:
         if models.is_stored(name):
             return differences(name, models[name], models.derive(name), F.lit(False))
-        stored = materialize(models[name])
+        stored = materialize(Models(models.sources, run_time - RUN_INTERVAL)[name])
         refreshed = Models(models.sources.after_load(), run_time)[name]
         return differences(name, stored, refreshed, FACTS[name].batch(stored, run_time, lookback).condition)
 

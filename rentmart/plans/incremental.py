@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rentmart.functions.times import instant, midnight
 from rentmart.models.access import Models
 from rentmart.models.catalog import MODELS
-from rentmart.models.rules import DEFAULT_RUN_TIME, NEXT_RUN_TIME, SESSION_STATE
+from rentmart.models.rules import NEXT_RUN_TIME, RUN_INTERVAL, SESSION_STATE
 from rentmart.sources.raw import Sources
 from rentmart.sources.scratch import output_folder
 from rentmart.sources.tables import Table
@@ -103,12 +103,10 @@ def update_fact(name: str, table: Table, models: Models, lookback: Lookback) ->
     return table.upsert(batch_rows(name, table.read(), models, lookback), FACTS[name].key)
 
 
-def _apply_load(
-    name: str, sources: Sources, output: str | None, first_run_time: datetime, run_time: datetime, lookback: Lookback
-) -> DataFrame:
+def _apply_load(name: str, sources: Sources, output: str | None, run_time: datetime, lookback: Lookback) -> DataFrame:
     table = MODELS[name].table(sources.spark, output_folder(sources.spark, output))
     if not table.exists():
-        table.replace(Models(sources, first_run_time)[name])
+        table.replace(Models(sources, run_time - RUN_INTERVAL)[name])
     return update_fact(name, table, Models(sources.after_load(), run_time), lookback).read()
 
 
@@ -120,21 +118,20 @@ def fct_bookings_incremental(
     If ``output`` has no booking fact yet, it is first built from the sources as they were before the load.
     """
     lookback = Lookback(booking_days=lookback_days)
-    return _apply_load("fct_bookings", Sources(spark, folder), output, DEFAULT_RUN_TIME, NEXT_RUN_TIME, lookback)
+    return _apply_load("fct_bookings", Sources(spark, folder), output, NEXT_RUN_TIME, lookback)
 
 
 def fct_sessions_incremental(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    first_run_time: datetime = DEFAULT_RUN_TIME,
     run_time: datetime = NEXT_RUN_TIME,
     end_lookback_days: int = Lookback.session_end_days,
     start_lookback_days: int = Lookback.session_start_days,
 ) -> DataFrame:
     """Apply the daily load to the stored session fact, closing open sessions and adding late ones.
 
-    If ``output`` has no session fact yet, it is first built at ``first_run_time``, without the load.
+    If ``output`` has no session fact yet, it is first built as of the day before, without the load.
     """
     lookback = Lookback(session_end_days=end_lookback_days, session_start_days=start_lookback_days)
-    return _apply_load("fct_sessions", Sources(spark, folder), output, first_run_time, run_time, lookback)
+    return _apply_load("fct_sessions", Sources(spark, folder), output, run_time, lookback)

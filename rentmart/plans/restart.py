@@ -11,7 +11,7 @@ from rentmart.models.access import Models
 from rentmart.models.rules import NEXT_RUN_TIME
 from rentmart.operators.frames import union_all
 from rentmart.plans.incremental import FACTS
-from rentmart.plans.warehouse import ModelRun, RunFailed, Warehouse, existing_warehouse
+from rentmart.plans.warehouse import ModelRun, RunFailed, Warehouse, warehouse_before
 from rentmart.sources.raw import Sources
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def warehouse_restart_after_stop(
 ) -> DataFrame:
     """Stop the daily run while it writes ``stop_in``, start it again, and return the facts' daily totals."""
     sources = Sources(spark, folder)
-    warehouse = existing_warehouse(sources, output)
+    warehouse = warehouse_before(sources, output, run_time)
     stopped_run(warehouse, sources.after_load(), run_time, stop_in)
     log.info("restarting the run that was stopped in %s", stop_in)
     warehouse.run(sources.after_load(), run_time)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rentmart.functions.numbers import BRL_AMOUNT
 from rentmart.models.access import Models, open_models, run_journal
 from rentmart.models.catalog import MODELS, STAGES, select_models, source_tables
-from rentmart.models.rules import DEFAULT_RUN_TIME, NEXT_RUN_TIME
+from rentmart.models.rules import DEFAULT_RUN_TIME, NEXT_RUN_TIME, RUN_INTERVAL
 from rentmart.operators.frames import literal_frame, union_all
 from rentmart.plans.incremental import FACTS, Lookback, update_fact
 from rentmart.session import side_by_side
@@ -209,11 +209,11 @@ def warehouse_full_build(
     return control_totals(Models(sources, run_time, warehouse.root), select_models(select))
 
 
-def existing_warehouse(sources: Sources, output: str | None, first_run_time: datetime = DEFAULT_RUN_TIME) -> Warehouse:
-    """The warehouse in ``output``, built from ``sources`` first if there is none."""
+def warehouse_before(sources: Sources, output: str | None, run_time: datetime) -> Warehouse:
+    """The warehouse in ``output``. If there is none, it is built from ``sources`` as of the day before ``run_time``."""
     warehouse = Warehouse(sources.spark, output_folder(sources.spark, output))
     if not warehouse.exists():
-        warehouse.run(sources, first_run_time, full_refresh=True)
+        warehouse.run(sources, run_time - RUN_INTERVAL, full_refresh=True)
     return warehouse
 
 
@@ -235,6 +235,6 @@ def warehouse_incremental_run(
 ) -> DataFrame:
     """The daily run: take the load through both facts to the funnel mart, and return the stored mart."""
     sources = Sources(spark, folder)
-    warehouse = existing_warehouse(sources, output)
+    warehouse = warehouse_before(sources, output, run_time)
     warehouse.run(sources.after_load(), run_time, select)
     return warehouse.table("mart_funnel").read()

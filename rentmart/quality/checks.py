@@ -68,9 +68,9 @@ def between(
     return DataTest(model, column, "between", offence=f"({where}) AND {outside}")
 
 
-def greater(model: str, column: str, than: str) -> DataTest:
-    """The value strictly exceeds that of column ``than``."""
-    return DataTest(model, column, "greater", offence=f"{column} <= {than}")
+def greater(model: str, column: str, than: str, or_equal: bool = False) -> DataTest:
+    """The value exceeds that of column ``than``; strictly, unless ``or_equal`` is set."""
+    return DataTest(model, column, "greater", offence=f"{column} {'<' if or_equal else '<='} {than}")
 
 
 def no_future_dates(model: str, column: str) -> DataTest:

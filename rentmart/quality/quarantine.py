@@ -30,21 +30,20 @@ def rejected_sessions(models: Models) -> DataFrame:
 
 
 def rejected_searches(models: Models) -> DataFrame:
-    """Searches missing from ``int_valid_searches``. Those with inverted dates do not count towards intensity."""
-    latest = staging.latest_searches(models["raw_searches"])
-    inverted = _first_reason(latest, "search_id", inverted_dates=f"NOT {staging.HAS_ORDERED_DATES}")
+    """Searches missing from ``int_valid_searches``. Those with inverted dates count towards no session's intensity."""
     sessions = models["int_valid_sessions"].selectExpr("session_id", "true AS has_session")
     partners = models["int_partners"].selectExpr("partner_id AS partner_id_clicked", "true AS has_partner")
-    searches = with_search_intensity(models["stg_searches"])
-    searches = lookup(searches, partners, "partner_id_clicked", spread_by="search_id")
-    unwanted = _first_reason(
-        lookup(searches, sessions, "session_id", spread_by="search_id"),
+    searches = lookup(staging.latest_searches(models["raw_searches"]), sessions, "session_id", spread_by="search_id")
+    counted_in = F.expr(f"if({staging.HAS_ORDERED_DATES}, session_id, null)")
+    measured = with_search_intensity(searches.withColumn("session_id", counted_in))
+    return _first_reason(
+        lookup(measured, partners, "partner_id_clicked", spread_by="search_id"),
         "search_id",
+        inverted_dates=f"NOT {staging.HAS_ORDERED_DATES}",
         no_valid_session="has_session IS NULL",
         too_frequent=f"nr_searches_5min >= {rules.BURST_SEARCHES}",
         unknown_partner="partner_id_clicked IS NOT NULL AND has_partner IS NULL",
     )
-    return inverted.unionByName(unwanted)
 
 
 def rejected_bookings(models: Models) -> DataFrame:

@@ -1,6 +1,7 @@
 """The data tests declared for the warehouse models."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,9 +101,11 @@ def tests_of(models: Iterable[str]) -> list[DataTest]:
     return [test for test in ALL_TESTS if test.model in names]
 
 
-def dq_preparation_tests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def dq_preparation_tests(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
     """Test the staging and intermediate models, and keep the offending rows for review."""
-    return run_tests(open_models(spark, folder), PREPARATION_TESTS, output)
+    return run_tests(open_models(spark, folder, run_time), PREPARATION_TESTS, output)
 
 
 def dq_core_tests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentmart.functions.numbers import MONEY_TOTAL, outlier_flag, ratio
 from rentmart.functions.times import instant, midnight
 from rentmart.models.access import open_models
+from rentmart.models.facts import with_revenue_in_brl
 from rentmart.models.rules import IS_GROSS_BOOKING
 from rentmart.operators.timeline import daily_levels
 from rentmart.sources.exports import export_csv
@@ -35,15 +36,17 @@ def top_partners_90d(
     anchor: date = date(2025, 3, 31),
     days: int = 90,
     top: int = 10,
+    in_brl: bool = False,
 ) -> DataFrame:
     """The partners with the most gross revenue since ``days`` before ``anchor``, exported as CSV.
 
-    Cancelled bookings are left out. Amounts are added in their own currencies, as they are.
+    Cancelled bookings are left out. Amounts are added in their own currencies, unless ``in_brl`` is set.
     """
     since = midnight(anchor) - timedelta(days=days)
     bookings = open_models(spark, folder).since("raw_bookings", since).booking_ledger()
+    revenue = partner_revenue(with_revenue_in_brl(bookings) if in_brl else bookings, since)
     order = (F.desc("total_revenue"), "partner_id")
-    return export_csv(partner_revenue(bookings, since).orderBy(*order).limit(top), output, "top_partners", *order)
+    return export_csv(revenue.orderBy(*order).limit(top), output, "top_partners", *order)
 
 
 def cancellation_scores(bookings: DataFrame, deviations: float) -> DataFrame:

@@ -69,13 +69,12 @@ def stream_session_close(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    first_run_time: datetime = rules.DEFAULT_RUN_TIME,
     run_time: datetime = rules.NEXT_RUN_TIME,
     load_no: int = 1,
 ) -> DataFrame:
     """Stream the sessions' daily load, taking real ends as they arrive and forcing those overdue at ``run_time``.
 
-    If ``output`` has not seen the raw sessions yet, they are streamed first, as of ``first_run_time``.
+    If ``output`` has not seen the raw sessions yet, they are streamed first, as of the day before.
     Each day's load needs a greater ``load_no``.
     """
     sources, output = Sources(spark, folder), output_folder(spark, output)
@@ -86,7 +85,7 @@ def stream_session_close(
         stream = watch(spark, inbox, f"{SESSIONS.ddl}, load_no int", batch_size(spark, nr_files))
         return session_state_job(stream, output, lambda: now)
 
-    job_for("raw_sessions", 0, min(first_run_time, run_time)).start().awaitTermination()
+    job_for("raw_sessions", 0, run_time - rules.RUN_INTERVAL).start().awaitTermination()
     job = job_for("next_sessions", load_no, run_time)
     close_idle_sessions(job.table, run_time)
     return job.drain()

@@ -9,6 +9,8 @@ from rentmart.session import get_session
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
 
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms1500m -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "4",
@@ -19,7 +21,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
     # The rest only shortens the many tiny jobs of a test run.
     "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
     "spark.buffer.pageSize": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",

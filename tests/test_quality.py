@@ -19,6 +19,7 @@ OFFENDERS = {
     checks.between("child", "low", 1, 2): {3},
     checks.between("child", "low", 2, where="id > 1"): set(),
     checks.greater("child", "high", "low"): {1},
+    checks.greater("child", "low", "high", or_equal=True): {2},
     checks.no_future_dates("child", "seen_at"): {2},
     checks.relationship("child", "code", "parent"): {3},
 }
