@@ -105,26 +105,19 @@ def cohort_retention(user_months: DataFrame) -> DataFrame:
         .groupBy("cohort", "month_start")
         .agg(F.expr("count_if(sessions > 0) AS users"), F.expr("sum(revenue) AS revenue"))
     )
-    # One row per pair of months is left. Each also stands in for the empty months that follow it.
-    in_cohort = "OVER (PARTITION BY cohort ORDER BY month_start)"
-    months_covered = "sequence(month_start, least(empty_until, last_month), INTERVAL 1 MONTH)"
-    return (
-        cells.selectExpr(
-            "*",
-            "max(if(users > 0, month_start, null)) OVER () AS last_month",
-            f"first(users) {in_cohort} AS cohort_size",
-            f"add_months(lead(month_start) {in_cohort}, -1) AS empty_until",
-        )
-        .where("month_start <= last_month")
-        .selectExpr("*", f"posexplode({months_covered}) AS (gap, period)")
-        .selectExpr(
-            "cohort AS cohort_month",
-            "int(months_between(period, cohort)) AS period_index",
-            "cohort_size",
-            "if(gap = 0, users, 0) AS retained_users",
-            "if(gap = 0, users, 0) / cohort_size AS retention_rate",
-            "double(if(gap = 0, revenue, 0)) / cohort_size AS revenue_per_user",
-        )
+    # From here on there is one row per pair of months.
+    sized = cells.selectExpr(
+        "*",
+        "max(if(users > 0, month_start, null)) OVER () AS last_month",
+        "first(users) OVER (PARTITION BY cohort ORDER BY month_start) AS cohort_size",
+    ).where("month_start <= last_month")
+    return fill_gaps(sized, "month_start", "month", by=["cohort", "cohort_size"], through="last_month").selectExpr(
+        "cohort AS cohort_month",
+        "int(months_between(month_start, cohort)) AS period_index",
+        "cohort_size",
+        "users AS retained_users",
+        "users / cohort_size AS retention_rate",
+        "double(revenue) / cohort_size AS revenue_per_user",
     )
 
 

@@ -18,7 +18,8 @@ def user_visits(sessions: DataFrame, searches: DataFrame, bookings: DataFrame) -
 
     Searches are summed per half hour before they learn their user, so a scraper's session stays small.
     """
-    count = F.count("*")
+    # With the join's null check stated up front, both uses of the sessions share one deduplication.
+    sessions, count = sessions.where("session_id IS NOT NULL"), F.count("*")
     starting = activity_cells(sessions, "user_id", "tsp_started", VISIT_GAP, {"nr_session_starts": count})
     searching = activity_cells(searches, "session_id", "tsp_searched", VISIT_GAP, {"nr_searches": count})
     searching = searching.join(sessions.select("session_id", "user_id"), "session_id").drop("session_id")

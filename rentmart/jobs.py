@@ -11,7 +11,7 @@ from rentmart.learning import prices, reasons, risk, segments
 from rentmart.models import jobs as models
 from rentmart.models import keys
 from rentmart.plans import drift, incremental, loads, publish, restart, warehouse
-from rentmart.quality import audits, freshness, profile, quarantine, suites
+from rentmart.quality import anomalies, audits, freshness, profile, quarantine, suites
 from rentmart.reports import attribution, cancellations, clicks, conversion, demand, narrative, partners, revenue
 from rentmart.streaming import bookings, hourly, matches, searches, sessions
 
@@ -58,6 +58,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         profile.raw_column_profile,
         audits.orphan_references,
         freshness.source_freshness,
+        anomalies.funnel_anomalies,
         quarantine.rejected_rows_quarantine,
         quarantine.high_value_load_gate,
     ),
@@ -73,6 +74,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         revenue.revenue_daily_trend,
         revenue.revenue_by_currency,
         cancellations.cancellation_impact,
+        cancellations.rebooking_after_cancellation,
         cancellations.over_refunded_bookings,
         demand.destination_demand,
         demand.approx_frequent_routes,

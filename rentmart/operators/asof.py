@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rentmart.functions.times import time_slice
@@ -40,21 +40,34 @@ def last_known_quote(rows: DataFrame, key: Column, day: Column, quotes: DataFram
 
 
 def carry_forward(
-    rows: DataFrame, key: Key, time: str, tiebreak: Sequence[Column | str], value: str, name: str
+    rows: DataFrame,
+    key: Key,
+    time: str,
+    tiebreak: Sequence[Column | str],
+    value: str,
+    name: str,
+    backwards: bool = False,
 ) -> DataFrame:
-    """Add column ``name``: the last non-null ``value`` among the earlier rows of the same non-null key.
+    """Add column ``name``: the last non-null ``value`` among the preceding rows of the same non-null key.
 
-    Rows are ordered by ``time``, then ``tiebreak``. No task sorts a whole key: rows look back within
-    their own hour, and otherwise take what the key's earlier hours hand on, at one row per hour.
+    Rows are ordered by ``time``, the latest first if ``backwards``, and then by ``tiebreak``. No task sorts
+    a whole key: rows look back within their own hour, and otherwise take what the key's preceding hours
+    hand on, at one row per hour.
     """
-    keys = key_columns(key)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, *tiebreak)
-    earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumn("_slice", time_slice(time, SLICE)).withColumns(
-        {"_local": F.last(value, True).over(earlier_rows), "_is_last": F.lead("_slice").over(in_slice).isNull()}
+    keys, direction = key_columns(key), F.desc if backwards else F.asc
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(direction(time), *tiebreak)
+    across_slices = Window.partitionBy(*keys).orderBy(direction("_slice"))
+
+    def last_before(column: Column, order: WindowSpec) -> Column:
+        return F.last(column, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    # With the join's null checks stated up front, both its sides have the same plan and share one shuffle.
+    is_complete = " AND ".join(f"{column} IS NOT NULL" for column in (*keys, "_slice"))
+    sliced = rows.withColumn("_slice", time_slice(time, SLICE)).where(is_complete)
+    local = sliced.withColumns(
+        {"_local": last_before(F.col(value), in_slice), "_is_last": F.lead("_slice").over(in_slice).isNull()}
     )
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = F.last(F.coalesce(value, "_local"), True).over(earlier_slices)
+    handed_on = last_before(F.coalesce(value, "_local"), across_slices)
     inherited = local.where("_is_last").select(*keys, "_slice", handed_on.alias("_inherited"))
     joined = local.join(inherited, [*keys, "_slice"])
     return joined.selectExpr(*rows.columns, f"coalesce(_local, _inherited) AS {name}")

@@ -10,18 +10,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_gaps(series: DataFrame, period: str, step: str = "day", by: Sequence[str] = ()) -> DataFrame:
+def fill_gaps(
+    series: DataFrame, period: str, step: str = "day", by: Sequence[str] = (), through: str | None = None
+) -> DataFrame:
     """Add the days (or months) missing between the first and the last, with 0 in all other columns.
 
-    With ``by``, each value of those columns is a series of its own.
+    With ``by``, each value of those columns is a series of its own. With ``through``, a series goes on to
+    the period in that column, which is then dropped.
     """
     interval = f"INTERVAL 1 {step}"
-    measures = [f"if(_offset = 0, {name}, 0) AS {name}" for name in series.columns if name not in (*by, period)]
+    measures = [name for name in series.columns if name not in (*by, period, through)]
     return (
         series.withColumn("_next", F.lead(period).over(Window.partitionBy(*by).orderBy(period)))
-        .selectExpr("*", f"coalesce(date(_next - {interval}), {period}) AS _until")
+        .selectExpr("*", f"coalesce(date(_next - {interval}), {through or period}) AS _until")
         .selectExpr("*", f"posexplode(sequence({period}, _until, {interval})) AS (_offset, _period)")
-        .selectExpr(*by, f"_period AS {period}", *measures)
+        .selectExpr(*by, f"_period AS {period}", *(f"if(_offset = 0, {name}, 0) AS {name}" for name in measures))
     )
 
 

@@ -1,25 +1,16 @@
-"""Running data tests.
-
-However many tests there are, they are counted by one Spark job: a model's row tests share one scan, and all
-uniqueness and relationship tests share one shuffle of keys that are counted before they are sent. Whole rows
-are read only for the tests that fail.
-"""
+"""Running data tests: on the models, with a record for review, and on new rows before they are committed."""
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rentmart.functions.times import instant
 from rentmart.models.access import Models
 from rentmart.models.catalog import MODELS
 from rentmart.models.dimensions import CONTACT_COLUMNS
-from rentmart.models.rules import DEFAULT_RUN_TIME
 from rentmart.operators.frames import literal_frame, union_all
-from rentmart.operators.joins import lookup, measured
 from rentmart.quality.checks import DataTest
+from rentmart.quality.findings import Findings
 from rentmart.session import side_by_side
 from rentmart.sources.scratch import output_folder, temporary_scratch
 from rentmart.sources.tables import DatePartitions, Table, store
@@ -33,72 +24,8 @@ class DataTestError(ValueError):
     """Rows failed a test of severity 'error'."""
 
 
-def _with_key(test: DataTest, rows: DataFrame, column: str) -> DataFrame:
-    """Add ``_key``, the tested value as text; rows whose null is exempt from the test are left out."""
-    if test.kind == "unique_combination":
-        values = ", ".join(f"string({name})" for name in test.key)
-        return rows.selectExpr("*", f"to_json(array({values})) AS _key")
-    return rows.where(f"{column} IS NOT NULL").selectExpr("*", f"string({column}) AS _key")
-
-
-def _row_failures(rows: DataFrame, tests: Mapping[int, DataTest], run_time: datetime) -> DataFrame:
-    offended = ", ".join(f"if({test.offence}, {number}, null)" for number, test in tests.items())
-    return (
-        rows.withColumn("run_time", instant(run_time))
-        .where(" OR ".join(f"({test.offence})" for test in tests.values()))
-        .selectExpr(f"explode(array({offended})) AS number", "1L AS failures")
-        .where("number IS NOT NULL")
-    )
-
-
-def _key_failures(frames: Mapping[str, DataFrame], tests: Mapping[int, DataTest]) -> DataFrame:
-    keys = []
-    for number, test in tests.items():
-        sides = {1: (test.model, test.column)} | ({0: test.parent} if test.parent else {})
-        for is_tested, (model, column) in sides.items():
-            keys.append(
-                _with_key(test, frames[model], column).selectExpr(
-                    f"{number} AS number", f"{bool(test.parent)} AS needs_parent", "_key", f"{is_tested} AS is_tested"
-                )
-            )
-    return (
-        union_all(keys)
-        .groupBy("number", "needs_parent", "_key")
-        .agg(F.expr("sum(is_tested) AS failures"), F.expr("min(is_tested) = 0 AS has_parent"))
-        .where("if(needs_parent, NOT has_parent, failures > 1)")
-        .select("number", "failures")
-    )
-
-
-def count_failures(
-    frames: Mapping[str, DataFrame], tests: Sequence[DataTest], run_time: datetime = DEFAULT_RUN_TIME
-) -> dict[DataTest, int]:
-    """The number of offending rows of each test; ``frames`` holds the models by name."""
-    row_tests: dict[str, dict[int, DataTest]] = {}
-    key_tests = {}
-    for number, test in enumerate(tests):
-        (row_tests.setdefault(test.model, {}) if test.offence else key_tests)[number] = test
-    parts = [_row_failures(frames[model], numbered, run_time) for model, numbered in row_tests.items()]
-    if key_tests:
-        parts.append(_key_failures(frames, key_tests))
-    counts = dict(union_all(parts).groupBy("number").sum("failures").collect())
-    return {test: counts.get(number, 0) for number, test in enumerate(tests)}
-
-
-def offending_rows(
-    frames: Mapping[str, DataFrame], test: DataTest, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """The rows of the tested model that offend ``test``."""
-    rows = frames[test.model]
-    if test.offence:
-        offending = rows.withColumn("run_time", instant(run_time)).where(test.offence)
-    elif test.parent:
-        known = _with_key(test, frames[test.parent[0]], test.parent[1]).select("_key")
-        offending = lookup(_with_key(test, rows, test.column), known, "_key", "left_anti")
-    else:
-        keyed = _with_key(test, rows, test.column)
-        offending = lookup(keyed, measured(keyed.groupBy("_key").count().where("count > 1")), "_key", "left_semi")
-    return offending.selectExpr(*rows.columns)
+def _describe(test: DataTest) -> dict[str, str]:
+    return {"model": test.model, "column_name": test.column, "test": test.kind, "severity": test.severity}
 
 
 def _log_failures(failures: Mapping[DataTest, int]) -> list[DataTest]:
@@ -108,6 +35,22 @@ def _log_failures(failures: Mapping[DataTest, int]) -> list[DataTest]:
     return failing
 
 
+def _tested_models(models: Models, tests: Sequence[DataTest]) -> dict[str, DataFrame]:
+    """The models that ``tests`` read. Those that a warehouse would store are computed only once."""
+    names = sorted({test.model for test in tests} | {test.parent[0] for test in tests if test.parent})
+
+    def open_model(name: str) -> DataFrame:
+        return models[name] if MODELS[name].is_view else models.reusable(name)
+
+    return dict(zip(names, side_by_side(models.spark, open_model, names)))
+
+
+def _evidence(findings: Findings, test: DataTest) -> DataFrame:
+    labels = (f"'{value}' AS {name}" for name, value in _describe(test).items())
+    rows = findings.offending_rows(test).drop(*CONTACT_COLUMNS)
+    return rows.selectExpr(*labels, "to_json(struct(*), map('ignoreNullFields', 'false')) AS row")
+
+
 @temporary_scratch()
 def run_tests(models: Models, tests: Sequence[DataTest], output: str | None = None) -> DataFrame:
     """Run all ``tests``, whether or not some fail, and return one row per test.
@@ -115,28 +58,17 @@ def run_tests(models: Models, tests: Sequence[DataTest], output: str | None = No
     Replaces two tables in ``output``: ``test_results``, and ``offending_rows`` with every row as JSON.
     """
     spark, output = models.spark, output_folder(models.spark, output)
-    names = list({test.model for test in tests} | {test.parent[0] for test in tests if test.parent})
-    opened = side_by_side(spark, lambda name: models[name] if MODELS[name].is_view else models.reusable(name), names)
-    frames = dict(zip(names, opened))
-    failures = count_failures(frames, tests, models.run_time)
-
-    def describe(test: DataTest) -> dict[str, str]:
-        return {"model": test.model, "column_name": test.column, "test": test.kind, "severity": test.severity}
-
-    def evidence(test: DataTest) -> DataFrame:
-        labels = (f"'{value}' AS {name}" for name, value in describe(test).items())
-        rows = offending_rows(frames, test, models.run_time).drop(*CONTACT_COLUMNS)
-        return rows.selectExpr(*labels, "to_json(struct(*), map('ignoreNullFields', 'false')) AS row")
-
-    nothing = literal_frame(spark, [], f"{TEST_COLUMNS}, row string")
-    store(union_all([nothing, *map(evidence, _log_failures(failures))]), output, "offending_rows")
-    results = ({**describe(test), "failures": count} for test, count in failures.items())
+    findings = Findings(_tested_models(models, tests), tests, models.run_time, keep_keys=True)
+    failures = findings.count()
+    evidence = [_evidence(findings, test) for test in _log_failures(failures)]
+    store(union_all([literal_frame(spark, [], f"{TEST_COLUMNS}, row string"), *evidence]), output, "offending_rows")
+    results = ({**_describe(test), "failures": count} for test, count in failures.items())
     return store(literal_frame(spark, results, f"{TEST_COLUMNS}, failures bigint"), output, "test_results")
 
 
 def validate(rows: DataFrame, tests: Sequence[DataTest]) -> None:
     """Log every test that ``rows`` fail, and raise :class:`DataTestError` if one has severity 'error'."""
-    failing = _log_failures(count_failures({test.model: rows for test in tests}, tests))
+    failing = _log_failures(Findings({test.model: rows for test in tests}, tests).count())
     errors = [str(test) for test in failing if test.severity == "error"]
     if errors:
         raise DataTestError(f"failed: {', '.join(errors)}")

@@ -1,12 +1,16 @@
-"""What cancellations cost, in lost bookings and in refunds."""
+"""What cancellations cost, in lost bookings and in refunds, and how many customers book again."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import MONEY_TOTAL, brl_commission, ratio, total
 from rentmart.functions.text import normal_code
+from rentmart.functions.times import micros, micros_between
 from rentmart.models.access import open_models
 from rentmart.models.facts import last_cancellations
+from rentmart.operators.asof import carry_forward
 from rentmart.sources.scratch import materialize
 
 CAUSE = ["cancellation_reason", "cancelled_by"]
@@ -41,6 +45,45 @@ def cancellation_impact(spark: SparkSession, folder: str) -> DataFrame:
     return losses_by_cause(models.booking_ledger(), models["int_cancellations"])
 
 
+def with_next_booking(bookings: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Each recorded cancellation of a known user, with their first confirmed booking from then on as ``again``."""
+    known = bookings.where("user_id IS NOT NULL")
+    cancelled = (
+        known.where("is_cancelled_booking_flag = 1")
+        .select("booking_id", "user_id", "partner_id")
+        .join(last_cancellations(cancellations), "booking_id")
+        .selectExpr("user_id", "tsp_cancelled AS happened_at", "partner_id", "cancellation_reason")
+    )
+    confirmed = known.where("is_gross_booking_flag = 1").selectExpr(
+        "user_id", "tsp_booked AS happened_at", "struct(tsp_booked, booking_id, partner_id) AS booking"
+    )
+    timeline = cancelled.unionByName(confirmed, allowMissingColumns=True)
+    bookings_first = [F.desc_nulls_last("booking")]
+    carried = carry_forward(timeline, "user_id", "happened_at", bookings_first, "booking", "again", backwards=True)
+    return carried.where("booking IS NULL")
+
+
+def rebooking_after_cancellation(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Per cancellation reason, how many customers book again within ``days``, with whom, and how soon.
+
+    It tells the reasons that lose a customer from those that only move a booking.
+    """
+    models = open_models(spark, folder)
+    wait = micros_between("happened_at", "again.tsp_booked")
+    in_time = wait <= micros(timedelta(days=days))
+    return (
+        with_next_booking(models.booking_ledger(), models["int_cancellations"])
+        .groupBy("cancellation_reason")
+        .agg(
+            F.count("*").alias("nr_cancelled"),
+            F.count_if(in_time).alias("nr_rebooked"),
+            F.count_if(in_time & F.expr("again.partner_id = partner_id")).alias("nr_with_same_partner"),
+            ratio(F.count_if(in_time), F.count("*")).alias("rebooking_rate"),
+            (F.avg(F.when(in_time, wait)) / micros(timedelta(hours=1))).alias("avg_hours_to_rebook"),
+        )
+    )
+
+
 def excess_refunds(bookings: DataFrame, cancellations: DataFrame) -> DataFrame:
     """The staged bookings whose refunds, other than denied ones, add up to more than their amount."""
     refunds = (

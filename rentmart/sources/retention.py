@@ -26,5 +26,9 @@ def unused_folders(spark: SparkSession, root: str) -> list[str]:
     The folders are safe to remove while no job writes there and no reader has an old version open.
     """
     tables = list(tables_under(spark, root.rstrip("/")))
+    live = {folder for table in tables for folder in table.live_folders()}
+    partly_live = {folder.rpartition("/")[0] for folder in live}
     written = {folder for table in tables for folder in table.written_folders()}
-    return sorted(written.difference(*(table.live_folders() for table in tables)))
+    for folder in written & partly_live:
+        written.update(f"{folder}/{partition}" for partition in Location(spark, folder).names(folders_only=True))
+    return sorted(written - live - partly_live)

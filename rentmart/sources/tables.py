@@ -175,10 +175,9 @@ class Table:
         return Location(self.spark, f"{self._root}/{folder}").fingerprint().nr_bytes
 
     def live_folders(self) -> set[str]:
-        """The URIs of the write folders that the current version reads from."""
+        """The URIs of the write folders, or of the partitions in them, that the current version reads."""
         commit = self.current()
-        folders = commit.folders if commit else []
-        return {f"{commit.root or self._root}/{folder.partition('/')[0]}" for folder in folders}
+        return {f"{commit.root or self._root}/{folder}" for folder in commit.folders} if commit else set()
 
     def written_folders(self) -> set[str]:
         """The URIs of all write folders: live, superseded, or left behind by a stopped job."""

@@ -58,14 +58,15 @@ def test_trailing_count(spark, events):
     }
 
 
-def test_carry_forward(spark, events):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_carry_forward(spark, events, backwards):
     rows = [(number, key, time, number if number % 23 == 0 else None) for number, key, time in events]
     expected, last = {}, {}
-    for number, key, _, value in sorted(rows, key=lambda row: (row[2], row[0])):
+    for number, key, _, value in sorted(rows, key=lambda row: row[2], reverse=backwards):
         expected[number] = last.get(key)
         last[key] = last.get(key) if value is None else value
-    carried = carry_forward(frame(spark, "id key time value", rows), "key", "time", ["id"], "value", "earlier")
-    assert by_key(carried, "id", "earlier") == expected
+    carried = carry_forward(frame(spark, "id key time value", rows), "key", "time", ["id"], "value", "last", backwards)
+    assert by_key(carried, "id", "last") == expected
 
 
 def test_visits_end_after_the_gap(spark, events):

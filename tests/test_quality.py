@@ -6,7 +6,8 @@ import pytest
 
 from rentmart.models.catalog import MODELS
 from rentmart.quality import checks, suites
-from rentmart.quality.runner import DataTestError, count_failures, offending_rows, validate
+from rentmart.quality.findings import Findings
+from rentmart.quality.runner import DataTestError, validate
 
 RUN_TIME = datetime(2025, 1, 2)
 
@@ -42,12 +43,13 @@ def frames(spark):
 
 
 def test_all_tests_are_counted_together(frames):
-    assert count_failures(frames, list(OFFENDERS), RUN_TIME) == {test: len(ids) for test, ids in OFFENDERS.items()}
+    assert Findings(frames, list(OFFENDERS), RUN_TIME).count() == {test: len(ids) for test, ids in OFFENDERS.items()}
 
 
 @pytest.mark.parametrize("test", OFFENDERS, ids=str)
 def test_offending_rows(frames, test):
-    assert sorted(row.id for row in offending_rows(frames, test, RUN_TIME).collect()) == sorted(OFFENDERS[test])
+    offending = Findings(frames, list(OFFENDERS), RUN_TIME, keep_keys=True).offending_rows(test)
+    assert sorted(row.id for row in offending.collect()) == sorted(OFFENDERS[test])
 
 
 def test_validation_logs_warnings_and_raises_errors(frames, caplog):

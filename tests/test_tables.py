@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rentmart.sources.files import Journal
+from rentmart.sources.retention import unused_folders
 from rentmart.sources.schemas import SchemaError
 from rentmart.sources.tables import DatePartitions, Table
 from tests.support.compare import by_key
@@ -79,7 +80,13 @@ def test_rows_that_fail_their_audit_never_show(spark, table):
     with pytest.raises(ValueError, match="1 rows refused"):
         Table(spark, table.path, table.partitions, audit=refuse).upsert(rows(spark, ("a", 1, 10)), "id")
     assert contents(table)["a"] == 1
-    assert len(table.written_folders() - table.live_folders()) == 1
+    assert len(unused_folders(spark, table.path)) == 1
+
+
+def test_only_superseded_partitions_are_unused(spark, table):
+    first_day, *_ = sorted(table.live_folders())
+    table.upsert(rows(spark, ("a", 1, 10)), "id")
+    assert unused_folders(spark, table.path) == [first_day]
 
 
 def test_the_second_of_two_writers_fails(spark, table):
