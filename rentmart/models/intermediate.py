@@ -9,7 +9,7 @@ from rentmart.functions.times import minutes_between
 from rentmart.models import rules
 from rentmart.operators.asof import last_known_quote
 from rentmart.operators.joins import lookup
-from rentmart.operators.rolling import trailing_count, trailing_count_among
+from rentmart.operators.rolling import trailing_count
 
 HAS_RENTAL_PERIOD = "coalesce(dt_dropoff >= dt_pickup, false)"
 
@@ -44,9 +44,14 @@ def measure_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def with_search_intensity(searches: DataFrame) -> DataFrame:
-    """Add ``nr_searches_5min``: the session's searches in the five minutes up to and including this one."""
-    return trailing_count(searches, "session_id", "tsp_searched", rules.BURST_SPAN, "nr_searches_5min")
+def with_search_intensity(searches: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+    """Add ``nr_searches_5min``: the session's searches in the five minutes up to and including this one.
+
+    Given ``sessions``, the searches of other sessions are dropped.
+    """
+    return trailing_count(
+        searches, "session_id", "tsp_searched", rules.BURST_SPAN, "nr_searches_5min", "search_id", among=sessions
+    )
 
 
 def plausible_searches(searches: DataFrame, partners: DataFrame) -> DataFrame:
@@ -59,10 +64,7 @@ def plausible_searches(searches: DataFrame, partners: DataFrame) -> DataFrame:
 
 def valid_searches(searches: DataFrame, sessions: DataFrame, partners: DataFrame) -> DataFrame:
     """The plausible searches of human sessions. Intensity comes first, so dropped searches still count towards it."""
-    in_session = trailing_count_among(
-        searches, sessions.select("session_id"), "tsp_searched", rules.BURST_SPAN, "nr_searches_5min", "search_id"
-    )
-    return plausible_searches(in_session, partners)
+    return plausible_searches(with_search_intensity(searches, sessions), partners)
 
 
 def with_fx_rate(bookings: DataFrame, rates: DataFrame) -> DataFrame:

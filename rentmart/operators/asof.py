@@ -1,17 +1,15 @@
 """The last known value at a point in time."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rentmart.functions.times import time_slice
 from rentmart.operators.frames import Key, key_columns
 from rentmart.operators.joins import lookup, measured
+from rentmart.sources.scratch import materialize
 
 DAY_BUCKETS = 64
-SLICE = timedelta(hours=1)
 
 
 def last_known_quote(rows: DataFrame, key: Column, day: Column, quotes: DataFrame, spread_by: str) -> DataFrame:
@@ -39,35 +37,27 @@ def last_known_quote(rows: DataFrame, key: Column, day: Column, quotes: DataFram
     return quoted.selectExpr(*rows.columns, name)
 
 
-def carry_forward(
-    rows: DataFrame,
-    key: Key,
-    time: str,
-    tiebreak: Sequence[Column | str],
-    value: str,
-    name: str,
-    backwards: bool = False,
-) -> DataFrame:
-    """Add column ``name``: the last non-null ``value`` among the preceding rows of the same non-null key.
+def carry_forward(rows: DataFrame, key: Key, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Add column ``name``: the last non-null ``value`` among the rows of the same key that precede in ``order``.
 
-    Rows are ordered by ``time``, the latest first if ``backwards``, and then by ``tiebreak``. No task sorts
-    a whole key: rows look back within their own hour, and otherwise take what the key's preceding hours
-    hand on, at one row per hour.
+    No task sorts a whole key. All rows are cut into ranges of about equal size, through the middle of a key
+    if need be; ``order`` should tell all rows apart for that. A row looks back within its range, and otherwise
+    takes what the earlier ranges hand on, which is one value per range.
     """
-    keys, direction = key_columns(key), F.desc if backwards else F.asc
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(direction(time), *tiebreak)
-    across_slices = Window.partitionBy(*keys).orderBy(direction("_slice"))
-
-    def last_before(column: Column, order: WindowSpec) -> Column:
-        return F.last(column, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-
-    # With the join's null checks stated up front, both its sides have the same plan and share one shuffle.
-    is_complete = " AND ".join(f"{column} IS NOT NULL" for column in (*keys, "_slice"))
-    sliced = rows.withColumn("_slice", time_slice(time, SLICE)).where(is_complete)
-    local = sliced.withColumns(
-        {"_local": last_before(F.col(value), in_slice), "_is_last": F.lead("_slice").over(in_slice).isNull()}
+    keys = key_columns(key)
+    places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    # Written out, because the ranges would be drawn anew for every reading.
+    ranged = materialize(rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order).withColumns(places))
+
+    def preceding(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    offered = F.when(F.isnotnull(value), F.struct("_position", F.struct(*keys).alias("_key"), value))
+    handed_on = F.max("_last").over(preceding(Window.orderBy("_range"))).alias("_handed_on")
+    per_range = ranged.groupBy("_range").agg(F.max(offered).alias("_last")).select("_range", handed_on)
+    in_range = preceding(Window.partitionBy(*keys, "_range").orderBy("_position"))
+    local = ranged.withColumn("_local", F.last(value, ignorenulls=True).over(in_range))
+    inherited = F.when(F.col("_handed_on._key") == F.struct(*keys), F.col(f"_handed_on.{value}"))
+    return lookup(local, measured(per_range), "_range", spread_by="_position").select(
+        *rows.columns, F.coalesce("_local", inherited).alias(name)
     )
-    handed_on = last_before(F.coalesce(value, "_local"), across_slices)
-    inherited = local.where("_is_last").select(*keys, "_slice", handed_on.alias("_inherited"))
-    joined = local.join(inherited, [*keys, "_slice"])
-    return joined.selectExpr(*rows.columns, f"coalesce(_local, _inherited) AS {name}")

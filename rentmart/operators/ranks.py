@@ -1,6 +1,6 @@
-"""Exact ranks and medians without sorting a whole group in one task."""
+"""Running sums, exact ranks and medians without sorting a whole group in one task."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentmart.operators.frames import Key, key_columns
@@ -8,34 +8,40 @@ from rentmart.operators.frames import Key, key_columns
 BANDS_PER_E_FOLD = 1024
 
 
-def rank_table(rows: DataFrame, key: Key, value: str) -> DataFrame:
-    """Per non-null key and distinct numeric ``value``: ``nr_equal``, ``nr_below`` and the key's ``nr_total``.
+def running_sum(rows: DataFrame, key: Key, order: str, band: Column, value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` within each non-null key up to this ``order``, and the key's ``_total``.
 
-    Equal values are counted before the shuffle. The distinct ones are ranked inside bands that are a
-    thousandth of their magnitude wide, and each band learns how many rows lie in the bands below it.
+    ``band`` must never fall as ``order`` rises. Rows are summed inside their band, and each band learns the
+    sum of the bands below it.
     """
     keys = key_columns(key)
-    band = F.expr(f"floor(signum({value}) * log1p(abs(double({value}))) * {BANDS_PER_E_FOLD})")
-    counts = (
-        rows.where(f"{value} IS NOT NULL")
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("nr_equal"))
-        .withColumn("_band", band)
-    )
-    whole_key = Window.partitionBy(*keys)
+    banded, whole_key = rows.withColumn("_band", band), Window.partitionBy(*keys)
     bands = (
-        counts.groupBy(*keys, "_band")
-        .agg(F.sum("nr_equal").alias("_size"))
+        banded.groupBy(*keys, "_band")
+        .agg(F.sum(value).alias("_sum"))
         .select(
             *keys,
             "_band",
-            (F.sum("_size").over(whole_key.orderBy("_band")) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(whole_key).alias("nr_total"),
+            (F.sum("_sum").over(whole_key.orderBy("_band")) - F.col("_sum")).alias("_below"),
+            F.sum("_sum").over(whole_key).alias("_total"),
         )
     )
-    in_band = F.sum("nr_equal").over(Window.partitionBy(*keys, "_band").orderBy(value))
-    nr_below = F.col("_offset") + in_band - F.col("nr_equal")
-    return counts.join(bands, [*keys, "_band"]).select(*keys, value, "nr_equal", nr_below.alias("nr_below"), "nr_total")
+    so_far = F.col("_below") + F.sum(value).over(Window.partitionBy(*keys, "_band").orderBy(order))
+    return banded.join(bands, [*keys, "_band"]).select(*rows.columns, so_far.alias(name), "_total")
+
+
+def rank_table(rows: DataFrame, key: Key, value: str) -> DataFrame:
+    """Per non-null key and distinct numeric ``value``: ``nr_equal``, ``nr_below`` and the key's ``nr_total``.
+
+    Equal values are counted before the shuffle. The distinct ones are ranked inside bands that are a
+    thousandth of their magnitude wide.
+    """
+    keys = key_columns(key)
+    band = F.expr(f"floor(signum({value}) * log1p(abs(double({value}))) * {BANDS_PER_E_FOLD})")
+    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.count("*").alias("nr_equal"))
+    return running_sum(counts, keys, value, band, "nr_equal", "nr_through").selectExpr(
+        *keys, value, "nr_equal", "nr_through - nr_equal AS nr_below", "_total AS nr_total"
+    )
 
 
 def exact_median(rows: DataFrame, key: Key, value: str, name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Counts over a trailing span of time.
 
 A key is cut into short time slices, so that a busy key is shared among many tasks. Rows near the end of a
-slice are echoed, without their other columns, into the next one, which can then be counted by itself.
+slice are echoed, without their other columns, into the next one, which can then be counted by itself. A slice
+that is still too much for one task is counted in cells of a tenth of a second.
 """
 
 from collections.abc import Sequence
@@ -13,49 +14,56 @@ from pyspark.sql import functions as F
 from rentmart.functions.numbers import floor_div
 from rentmart.functions.times import epoch_micros, micros
 from rentmart.operators.frames import is_small
+from rentmart.operators.joins import lookup
+from rentmart.operators.ranks import running_sum
 from rentmart.operators.skew import SALT, find_hot_keys
 
 SPANS_PER_SLICE = 6
+CELL = timedelta(milliseconds=100)
 
 
-def trailing_count(rows: DataFrame, key: str, time: str, span: timedelta, name: str) -> DataFrame:
-    """Add column ``name``: the rows of the same key from ``span`` before this one up to its own time.
-
-    Both ends are included, and so are ties. ``time`` must not be null. The rows are shuffled once.
-    """
-    return _count(_in_slices(rows, key, time, span), [key], span, name).selectExpr(*rows.columns, name)
-
-
-def trailing_count_among(
-    rows: DataFrame, keys: DataFrame, time: str, span: timedelta, name: str, row_id: str
+def trailing_count(
+    rows: DataFrame, key: str, time: str, span: timedelta, name: str, row_id: str, among: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`trailing_count` of just the rows whose key is in the one-column table ``keys``.
+    """Add column ``name``: the rows of the same key from ``span`` before this one up to its own time.
 
-    Hot keys are salted by slice, so the join leaves every slice in one task and the count needs no shuffle
-    of its own.
+    Both ends are included, and so are ties. Neither ``key`` nor ``time`` may be null. With ``among``, only
+    the rows whose key occurs there are kept. Either way the rows are shuffled once.
     """
-    (key,) = keys.columns
-    sliced, together = _in_slices(rows, key, time, span), [key]
-    hot = None if is_small(keys) else find_hot_keys(rows, key, row_id)
-    if hot:
-        sliced, keys, together = hot.spread(sliced, F.col("_slice")), hot.replicate(keys), [key, SALT]
-    return _count(sliced.join(keys, together, "left_semi"), together, span, name).selectExpr(*rows.columns, name)
-
-
-def _in_slices(rows: DataFrame, key: str, time: str, span: timedelta) -> DataFrame:
     at, length = F.col("_at"), SPANS_PER_SLICE * micros(span)
     slices = F.sequence(floor_div(at, length), floor_div(at + micros(span), length))
+    echoed = rows.withColumn("_at", epoch_micros(time)).select("*", F.posexplode(slices).alias("_echo", "_slice"))
     payload = [f"if(_echo = 0, {column}, null) AS {column}" for column in rows.columns if column != key]
-    return (
-        rows.withColumn("_at", epoch_micros(time))
-        .select("*", F.posexplode(slices).alias("_echo", "_slice"))
-        .selectExpr(key, "_slice", "_at", "_echo", *payload)
-    )
+    sliced, together = echoed.selectExpr(key, "_slice", "_at", "_echo", *payload), [key]
+
+    if among is not None:
+        # Hot keys are salted by slice, so the join leaves every slice in one task, ready to be counted.
+        keys = among.select(key)
+        if not is_small(keys) and (hot := find_hot_keys(rows, key, row_id)):
+            sliced, keys, together = hot.spread(sliced, F.col("_slice")), hot.replicate(keys), [key, SALT]
+        sliced = sliced.join(keys, together, "left_semi")
 
+    columns = [*rows.columns, name]
+    if is_small(rows) or not (crowded := find_hot_keys(echoed, [key, "_slice"], row_id)):
+        return _count_in_slices(sliced, together, span, name).selectExpr(*columns)
+    usual = _count_in_slices(sliced.where(~crowded.is_hot), together, span, name)
+    bursts = _count_in_cells(sliced.where(crowded.is_hot), key, span, name, row_id)
+    return usual.selectExpr(*columns).union(bursts.selectExpr(*columns))
 
-def _count(sliced: DataFrame, together: Sequence[str], span: timedelta, name: str) -> DataFrame:
+
+def _count_in_slices(sliced: DataFrame, together: Sequence[str], span: timedelta, name: str) -> DataFrame:
     """The difference of two running counts. A sliding frame is added up anew for every row: quadratic in a burst."""
     in_slice = Window.partitionBy(*together, "_slice").orderBy("_at")
     until_now = F.count("*").over(in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     before_span = F.count("*").over(in_slice.rangeBetween(Window.unboundedPreceding, -micros(span) - 1))
     return sliced.withColumn(name, until_now - before_span).where("_echo = 0")
+
+
+def _count_in_cells(sliced: DataFrame, key: str, span: timedelta, name: str, row_id: str) -> DataFrame:
+    """The rows of one instant raise the count together, and lower it again just after ``span``."""
+    instant = [key, "_slice", "_at"]
+    rise_and_fall = f"stack(2, _at, count, _at + {micros(span) + 1}, -count) AS (_at, _step)"
+    steps = sliced.groupBy(*instant).count().selectExpr(key, "_slice", rise_and_fall)
+    levels = running_sum(steps, [key, "_slice"], "_at", floor_div(F.col("_at"), micros(CELL)), "_step", name)
+    counts = levels.where("_step > 0").select(*instant, name)
+    return lookup(sliced.where("_echo = 0"), counts, instant, "inner", spread_by=row_id)

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from rentmart.operators.frames import Key, key_columns
 
 SAMPLE_SHARE = 0.01
+
+# A key is hot if it has this many rows, and this share of what one task gets on average.
 HOT_KEY_ROWS = 5_000
+HOT_TASK_SHARE = 0.25
+
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
@@ -44,7 +48,9 @@ def find_hot_keys(rows: DataFrame, key: Key, row_id: str | None = None) -> HotKe
         sample = rows.sample(SAMPLE_SHARE, seed=0)
     # Hashed in the types that the rows have, so that both sides of a join agree.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key_columns(key)))
-    frequent = sample.groupBy(key_hash.alias("hash")).count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE)
-    hashes = [row.hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    nr_salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    return HotKeys(key_hash.isin(hashes), nr_salts) if hashes else None
+    counts_and_total = sample.select(key_hash.alias("hash")).rollup("hash").count()
+    sampled = dict(counts_and_total.orderBy(F.desc("count")).take(1 + MAX_HOT_KEYS))
+    nr_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = max(HOT_KEY_ROWS * SAMPLE_SHARE, HOT_TASK_SHARE * sampled.pop(None, 0) / nr_tasks)
+    hashes = [value for value, count in sampled.items() if count >= least]
+    return HotKeys(key_hash.isin(hashes), min(4 * nr_tasks, MAX_SALTS)) if hashes else None

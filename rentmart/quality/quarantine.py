@@ -30,11 +30,11 @@ def rejected_sessions(models: Models) -> DataFrame:
 
 
 def rejected_searches(models: Models) -> DataFrame:
-    """Searches missing from ``int_valid_searches``. Those with inverted dates count towards no session's intensity."""
+    """Searches missing from ``int_valid_searches``. Those with inverted dates are counted apart from their session."""
     sessions = models["int_valid_sessions"].selectExpr("session_id", "true AS has_session")
     partners = models["int_partners"].selectExpr("partner_id AS partner_id_clicked", "true AS has_partner")
     searches = lookup(staging.latest_searches(models["raw_searches"]), sessions, "session_id", spread_by="search_id")
-    counted_in = F.expr(f"if({staging.HAS_ORDERED_DATES}, session_id, null)")
+    counted_in = F.expr(f"concat(session_id, if({staging.HAS_ORDERED_DATES}, '+', '-'))")
     measured = with_search_intensity(searches.withColumn("session_id", counted_in))
     return _first_reason(
         lookup(measured, partners, "partner_id_clicked", spread_by="search_id"),

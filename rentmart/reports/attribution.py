@@ -31,7 +31,7 @@ def journey_steps(sessions: DataFrame) -> DataFrame:
         "session_id",
         "struct(coalesce(channel_name, 'unknown') AS channel, has_valid_booking_flag = 1 AS converts) AS touch",
     )
-    steps = carry_forward(touches, "user_id", "tsp_started", ["session_id"], "touch", "previous").selectExpr(
+    steps = carry_forward(touches, "user_id", ["tsp_started", "session_id"], "touch", "previous").selectExpr(
         "user_id",
         "if(previous.converts, null, previous.channel) AS origin",
         "touch.*",

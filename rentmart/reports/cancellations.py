@@ -52,15 +52,14 @@ def with_next_booking(bookings: DataFrame, cancellations: DataFrame) -> DataFram
         known.where("is_cancelled_booking_flag = 1")
         .select("booking_id", "user_id", "partner_id")
         .join(last_cancellations(cancellations), "booking_id")
-        .selectExpr("user_id", "tsp_cancelled AS happened_at", "partner_id", "cancellation_reason")
+        .selectExpr("user_id", "tsp_cancelled AS happened_at", "booking_id", "partner_id", "cancellation_reason")
     )
     confirmed = known.where("is_gross_booking_flag = 1").selectExpr(
         "user_id", "tsp_booked AS happened_at", "struct(tsp_booked, booking_id, partner_id) AS booking"
     )
     timeline = cancelled.unionByName(confirmed, allowMissingColumns=True)
-    bookings_first = [F.desc_nulls_last("booking")]
-    carried = carry_forward(timeline, "user_id", "happened_at", bookings_first, "booking", "again", backwards=True)
-    return carried.where("booking IS NULL")
+    backwards = [F.desc("happened_at"), F.desc_nulls_last("booking"), "booking_id"]
+    return carry_forward(timeline, "user_id", backwards, "booking", "again").where("booking IS NULL")
 
 
 def rebooking_after_cancellation(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:

@@ -28,11 +28,10 @@ def credit_clicks(searches: DataFrame, bookings: DataFrame) -> DataFrame:
         "tsp_searched AS happened_at",
         "struct(search_id, tsp_searched) AS click",
     )
-    booked = bookings.selectExpr("session_id", "partner_id", "tsp_booked AS happened_at")
+    booked = bookings.selectExpr("session_id", "partner_id", "tsp_booked AS happened_at", "booking_id")
     timeline = clicks.unionByName(booked, allowMissingColumns=True)
-    carried = carry_forward(
-        timeline, ("session_id", "partner_id"), "happened_at", [F.desc_nulls_last("click")], "click", "last_click"
-    )
+    clicks_first = ["happened_at", F.desc_nulls_last("click"), "booking_id"]
+    carried = carry_forward(timeline, ("session_id", "partner_id"), clicks_first, "click", "last_click")
     return carried.selectExpr(
         "partner_id", "happened_at", "click IS NULL AS is_booking", "if(click IS NULL, last_click, null) AS credited"
     )

@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rentmart.operators import skew
 from rentmart.operators.asof import carry_forward, last_known_quote
 from rentmart.operators.components import connected_components
 from rentmart.operators.dedup import latest_per_key
 from rentmart.operators.joins import lookup
 from rentmart.operators.ranks import exact_median, rank_table
-from rentmart.operators.rolling import trailing_count, trailing_count_among
+from rentmart.operators.rolling import trailing_count
 from rentmart.operators.sessionize import activity_cells, stitch_visits
 from rentmart.operators.timeline import daily_levels, fill_gaps
 from rentmart.operators.upsert import delete_insert
@@ -49,23 +50,34 @@ def test_delete_insert_keeps_repeats_on_both_sides(spark):
     assert sorted(delete_insert(stored, batch, "key").collect()) == [("a", 1), ("a", 1), ("b", 4), ("b", 4), ("c", 5)]
 
 
-def test_trailing_count(spark, events):
-    span = timedelta(minutes=5)
-    counted = trailing_count(frame(spark, "id key time", events), "key", "time", span, "n")
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+def test_trailing_count(request, session, events, monkeypatch, capsys):
+    """A third of the rows are one burst at the end of a slice, which large data would count in cells."""
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 0.4)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    span, offsets = timedelta(minutes=5), (0, 0, 0, 1, 99_999, 100_000, 7_000_000, 120_000_000)
+    events += [(500 + n, "a", START + timedelta(minutes=27, microseconds=offsets[n % 8])) for n in range(250)]
+    rows = frame(request.getfixturevalue(session), "id key time", events)
+    counted = trailing_count(rows, "key", "time", span, "n", "id")
     assert by_key(counted, "id", "n") == {
         number: sum(key == other_key and time - span <= other <= time for _, other_key, other in events)
         for number, key, time in events
     }
+    counted.explain()
+    assert ("_step" in capsys.readouterr().out) == (session == "spark_without_broadcasts")
 
 
-@pytest.mark.parametrize("backwards", [False, True])
-def test_carry_forward(spark, events, backwards):
+def test_carry_forward_across_many_ranges(spark, events):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
     rows = [(number, key, time, number if number % 23 == 0 else None) for number, key, time in events]
     expected, last = {}, {}
-    for number, key, _, value in sorted(rows, key=lambda row: row[2], reverse=backwards):
+    for number, key, _, value in sorted(rows, key=lambda row: row[2], reverse=True):
         expected[number] = last.get(key)
         last[key] = last.get(key) if value is None else value
-    carried = carry_forward(frame(spark, "id key time value", rows), "key", "time", ["id"], "value", "last", backwards)
+    carried = carry_forward(frame(spark, "id key time value", rows), "key", [F.desc("time"), "id"], "value", "last")
+    assert len(carried.inputFiles()) == 30
     assert by_key(carried, "id", "last") == expected
 
 
@@ -129,11 +141,11 @@ def test_counting_among_keys_shares_the_shuffle_of_the_salted_join(skewed, capsy
     rows, table = skewed
     timed = rows.selectExpr("*", "timestamp_ntz'2025-01-01' + make_dt_interval(0, 0, 0, id) AS time")
     span = timedelta(minutes=20)
-    counted = trailing_count_among(timed, table.select("key"), "time", span, "n", "id")
+    counted = trailing_count(timed, "key", "time", span, "n", "id", among=table)
     counted.explain()
     plan = capsys.readouterr().out
     assert "_salt" in plan and plan.count("Exchange") == 2
-    expected = trailing_count(timed.where("key % 2 = 0"), "key", "time", span, "n")
+    expected = trailing_count(timed.where("key % 2 = 0"), "key", "time", span, "n", "id")
     assert by_key(counted, "id", "n") == by_key(expected, "id", "n")
 
 
