@@ -1,8 +1,8 @@
 """Counts over a trailing span of time.
 
 A key is cut into short time slices, so that a busy key is shared among many tasks. Rows near the end of a
-slice are echoed, without their other columns, into the next one, which can then be counted by itself. A slice
-that is still too much for one task is counted in cells of a tenth of a second.
+slice are echoed, without their other columns, into the next one, which can then be counted by itself. A crowded
+slice, one that is still too much for one task, is counted in cells of a tenth of a second.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import floor_div
 from rentmart.functions.times import epoch_micros, micros
-from rentmart.operators.frames import is_small
+from rentmart.operators.frames import is_small, union_all
 from rentmart.operators.joins import lookup
 from rentmart.operators.ranks import running_sum
 from rentmart.operators.skew import SALT, find_hot_keys
@@ -28,27 +28,28 @@ def trailing_count(
     """Add column ``name``: the rows of the same key from ``span`` before this one up to its own time.
 
     Both ends are included, and so are ties. Neither ``key`` nor ``time`` may be null. With ``among``, only
-    the rows whose key occurs there are kept. Either way the rows are shuffled once.
+    the rows whose key occurs there are kept. Either way, rows outside crowded slices are shuffled once.
     """
     at, length = F.col("_at"), SPANS_PER_SLICE * micros(span)
     slices = F.sequence(floor_div(at, length), floor_div(at + micros(span), length))
     echoed = rows.withColumn("_at", epoch_micros(time)).select("*", F.posexplode(slices).alias("_echo", "_slice"))
-    payload = [f"if(_echo = 0, {column}, null) AS {column}" for column in rows.columns if column != key]
-    sliced, together = echoed.selectExpr(key, "_slice", "_at", "_echo", *payload), [key]
+    crowded = None if is_small(rows) else find_hot_keys(echoed, [key, "_slice"], row_id)
+    is_crowded = crowded.is_hot if crowded else F.lit(False)
 
-    if among is not None:
-        # Hot keys are salted by slice, so the join leaves every slice in one task, ready to be counted.
-        keys = among.select(key)
-        if not is_small(keys) and (hot := find_hot_keys(rows, key, row_id)):
-            sliced, keys, together = hot.spread(sliced, F.col("_slice")), hot.replicate(keys), [key, SALT]
+    together, keys = [key], None if among is None else among.select(key)
+    if keys is not None and not is_small(keys) and (hot := find_hot_keys(rows, key, row_id)):
+        # Salting by slice leaves a slice in one task after the join, ready to be counted.
+        echoed = hot.spread(echoed, F.when(is_crowded, F.xxhash64(row_id)).otherwise(F.col("_slice")))
+        together, keys = [key, SALT], hot.replicate(keys)
+    payload = [f"if(_echo = 0, {column}, null) AS {column}" for column in rows.columns if column != key]
+    sliced = echoed.selectExpr(*together, "_slice", "_at", "_echo", *payload)
+    if keys is not None:
         sliced = sliced.join(keys, together, "left_semi")
 
-    columns = [*rows.columns, name]
-    if is_small(rows) or not (crowded := find_hot_keys(echoed, [key, "_slice"], row_id)):
-        return _count_in_slices(sliced, together, span, name).selectExpr(*columns)
-    usual = _count_in_slices(sliced.where(~crowded.is_hot), together, span, name)
-    bursts = _count_in_cells(sliced.where(crowded.is_hot), key, span, name, row_id)
-    return usual.selectExpr(*columns).union(bursts.selectExpr(*columns))
+    parts = [_count_in_slices(sliced.where(~is_crowded), together, span, name)]
+    if crowded:
+        parts.append(_count_in_cells(sliced.where(is_crowded), key, span, name, row_id))
+    return union_all(part.selectExpr(*rows.columns, name) for part in parts)
 
 
 def _count_in_slices(sliced: DataFrame, together: Sequence[str], span: timedelta, name: str) -> DataFrame:

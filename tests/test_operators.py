@@ -58,10 +58,11 @@ def test_trailing_count(request, session, events, monkeypatch, capsys):
     span, offsets = timedelta(minutes=5), (0, 0, 0, 1, 99_999, 100_000, 7_000_000, 120_000_000)
     events += [(500 + n, "a", START + timedelta(minutes=27, microseconds=offsets[n % 8])) for n in range(250)]
     rows = frame(request.getfixturevalue(session), "id key time", events)
-    counted = trailing_count(rows, "key", "time", span, "n", "id")
+    counted = trailing_count(rows, "key", "time", span, "n", "id", among=frame(rows.sparkSession, "key", "abc"))
     assert by_key(counted, "id", "n") == {
         number: sum(key == other_key and time - span <= other <= time for _, other_key, other in events)
         for number, key, time in events
+        if key != "d"
     }
     counted.explain()
     assert ("_step" in capsys.readouterr().out) == (session == "spark_without_broadcasts")
