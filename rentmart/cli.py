@@ -12,18 +12,25 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmart.jobs import AREAS, JOBS, Job
-from rentmart.models.catalog import select_models
+from rentmart.models.catalog import MODELS
 from rentmart.plans.incremental import Lookback
-from rentmart.plans.publish import check_models, publish
+from rentmart.plans.publish import check_models, publish, register_published
 from rentmart.plans.warehouse import RunFailed, Warehouse
+from rentmart.quality.suites import tests_of
 from rentmart.session import get_session
+from rentmart.sources.exports import write_csv
 from rentmart.sources.raw import Sources
 from rentmart.sources.retention import unused_folders
 from rentmart.sources.scratch import temporary_scratch
 from rentmart.sources.tables import store
 
-SELECT_HELP = "models, layers or patterns; a leading + adds their inputs, a trailing + what is built from them"
 SHOWN_ROWS = 20
+SHOW_OPTION = {"type": int, "default": SHOWN_ROWS, "help": "rows to show; default: %(default)s"}
+SELECT_OPTION = {
+    "nargs": "+",
+    "default": (),
+    "help": "models, layers or patterns; a leading + adds their inputs, a trailing + what is built from them",
+}
 
 # How an option's text becomes a value, where calling its type does not do that.
 PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Callable: pkgutil.resolve_name}
@@ -76,10 +83,18 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Run a Spark SQL query over the models of a warehouse."""
-    mentioned = [name for name in select_models() if name in options.query.lower()]
-    Warehouse(spark, options.warehouse).register_views(mentioned)
-    _show(spark.sql(options.query), options.show)
+    """Run a Spark SQL query over the models of a warehouse, and show or export the result."""
+    warehouse = Warehouse(spark, options.warehouse)
+    mentioned = [name for name in MODELS if name in options.query.lower()]
+    if options.published:
+        register_published(warehouse, mentioned)
+    else:
+        warehouse.register_views(mentioned)
+    rows = spark.sql(options.query)
+    if options.output:
+        print(write_csv(rows, options.output, "query"))
+    else:
+        _show(rows, options.show)
     return True
 
 
@@ -108,6 +123,12 @@ def _list_jobs() -> None:
         print(area, *(f"  {job.__name__:<36}{_summary(job)}" for job in jobs), sep="\n")
 
 
+def _list_models() -> None:
+    for name, model in MODELS.items():
+        print(f"{name} ({model.layer}, {model.materialized}, {len(tests_of([name]))} tests)")
+        print(f"  {_summary(model.build)}", f"  Built from: {', '.join(model.inputs) or 'nothing'}", sep="\n")
+
+
 def _job_options(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters
     return [parameters[name] for name in parameters if name not in ("spark", "folder", "output")]
@@ -129,7 +150,7 @@ def _add_build_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input", required=True, nargs="+", help="folders of source tables; the first match wins")
     parser.add_argument("--output", required=True, help="the warehouse folder")
     parser.add_argument("--run-time", type=datetime.fromisoformat, help="default: now, in UTC")
-    parser.add_argument("--select", nargs="+", default=(), help=SELECT_HELP)
+    parser.add_argument("--select", **SELECT_OPTION)
     parser.add_argument("--full-refresh", action="store_true", help="rebuild the facts instead of updating them")
     parser.add_argument("--with-load", action="store_true", help="read the sources with their daily load applied")
     for name, days in vars(Lookback()).items():
@@ -142,36 +163,46 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         options = jobs.add_parser(name, description=inspect.getdoc(job).replace("``", ""))
         options.add_argument("--input", required=True, help="a folder of source tables, or a built warehouse")
         options.add_argument("--output", help="the folder for the job's tables and exports")
-        options.add_argument("--show", type=int, default=SHOWN_ROWS, help="rows to show; default: %(default)s")
+        options.add_argument("--show", **SHOW_OPTION)
         for parameter in _job_options(job):
             options.add_argument(_flag(parameter.name), **_option_settings(parameter))
 
 
+def _add_sql_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("query")
+    parser.add_argument("--published", action="store_true", help="see only what consumers see")
+    parser.add_argument("--output", help="export the result as CSV to this folder")
+    parser.add_argument("--show", **SHOW_OPTION)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="rentmart", description="A Spark warehouse for a vehicle-rental marketplace.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="List the jobs that 'run' knows.")
-    actions = {"build": _build, "test": _test, "publish": _publish, "sql": _sql, "unused": _unused, "run": _run}
-    parsers = {name: commands.add_parser(name, help=_summary(action)) for name, action in actions.items()}
-    for name, action in actions.items():
-        parsers[name].set_defaults(action=action)
-    for name in ("test", "publish", "sql"):
-        parsers[name].add_argument("warehouse", help="the warehouse folder")
-    parsers["unused"].add_argument("folder", help="a whole warehouse, or the output folder of jobs")
-    parsers["test"].add_argument("--select", nargs="+", default=(), help=SELECT_HELP)
-    parsers["sql"].add_argument("query")
-    parsers["sql"].add_argument("--show", type=int, default=SHOWN_ROWS, help="rows to show; default: %(default)s")
-    _add_build_options(parsers["build"])
-    _add_jobs(parsers["run"])
+
+    def command(name: str, action: Callable, on_warehouse: bool = False) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=_summary(action), description=_summary(action))
+        options.set_defaults(action=action)
+        if on_warehouse:
+            options.add_argument("warehouse", help="the warehouse folder")
+        return options
+
+    _add_build_options(command("build", _build))
+    command("test", _test, on_warehouse=True).add_argument("--select", **SELECT_OPTION)
+    command("publish", _publish, on_warehouse=True)
+    _add_sql_options(command("sql", _sql, on_warehouse=True))
+    _add_jobs(command("run", _run))
+    command("unused", _unused).add_argument("folder", help="a whole warehouse, or the output folder of jobs")
+    commands.add_parser("jobs", help="List the jobs that 'run' knows.").set_defaults(listing=_list_jobs)
+    commands.add_parser("models", help="List the models and their inputs.").set_defaults(listing=_list_models)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Carry out one command and return the exit code."""
     options = build_parser().parse_args(arguments)
-    if options.command == "jobs":
-        _list_jobs()
+    if "listing" in options:
+        options.listing()
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rentmart").setLevel(logging.INFO)

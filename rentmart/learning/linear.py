@@ -2,6 +2,7 @@
 
 Numbers are cut into bands and every value is hashed. So there is no dictionary to collect, null and unseen
 values need no special care, and equal training rows collapse into one weighted row before the solver starts.
+Those rows are sorted, so that the order of the source rows does not show in the weights.
 """
 
 from collections.abc import Mapping
@@ -59,6 +60,7 @@ def predict_probability(
         _with_terms(training, features)
         .groupBy("terms", F.expr(f"double({label}) AS label"))
         .agg(F.expr("count(*) AS weight"))
+        .sortWithinPartitions("terms", "label")
     )
     nr_rows, nr_ones = examples.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)").first()
     if not 0 < nr_ones < nr_rows:
@@ -77,6 +79,7 @@ def predict_value(
         _with_terms(training, features)
         .groupBy("terms")
         .agg(F.expr(f"avg({target}) AS label"), F.expr("count(*) AS weight"))
+        .sortWithinPartitions("terms")
     )
     nr_rows, lowest, highest = examples.selectExpr("sum(weight)", "min(label)", "max(label)").first()
     if lowest == highest:

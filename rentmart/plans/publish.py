@@ -34,6 +34,14 @@ def area_table(warehouse: Warehouse, decision: str, name: str) -> Table:
     return Table(warehouse.spark, f"{warehouse.root}/{AREAS[decision]}/{name}")
 
 
+def register_published(warehouse: Warehouse, select: Sequence[str] = ()) -> None:
+    """Make the published versions of the selected marts, and nothing else, available to ``spark.sql``."""
+    for name in select_models(select):
+        table = area_table(warehouse, "published", name)
+        if table.exists():
+            table.read().createOrReplaceTempView(name)
+
+
 def outcome_per_model(results: DataFrame) -> DataFrame:
     """Summarise one row per test as one row per model."""
     counts = results.groupBy("model").agg(

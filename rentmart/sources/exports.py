@@ -15,15 +15,21 @@ log = logging.getLogger(__name__)
 CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def write_csv(rows: DataFrame, output: str | None, name: str) -> str:
+    """Write rows, in the order that they have, to a new, dated folder under ``output/name``; returns the folder."""
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    folder = f"{output_folder(rows.sparkSession, output)}/{name}/{stamp}"
+    rows.write.options(**CSV_FORMAT).csv(folder)
+    log.info("exported %s to %s", name, folder)
+    return folder
+
+
 def export_csv(report: DataFrame, output: str | None, name: str, *order: Column | str) -> DataFrame:
-    """Write a report in ``order`` to a new, dated folder under ``output/name`` and return the same rows.
+    """Export a report in ``order`` and return the same rows, computing them only once.
 
     A small report is one file. A large one is several, whose names continue the order.
     """
     rows = materialize(report)
     ordered = (rows.coalesce(1) if is_small(rows) else rows).orderBy(*order)
-    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    folder = f"{output_folder(report.sparkSession, output)}/{name}/{stamp}"
-    ordered.write.options(**CSV_FORMAT).csv(folder)
-    log.info("exported %s to %s", name, folder)
+    write_csv(ordered, output, name)
     return ordered

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from copy import copy
 from datetime import datetime
+from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ class Sources:
 
     def __init__(self, spark: SparkSession, folders: str | Sequence[str]):
         self.spark = spark
-        self.folders = [folder.rstrip("/") for folder in ([folders] if isinstance(folders, str) else folders)]
+        listed = [folders] if isinstance(folders, str | PathLike) else folders
+        self.folders = [str(folder).rstrip("/") for folder in listed]
         self.with_load = False
         self._starts: dict[str, datetime] = {}
         self._opened: dict[str, DataFrame] = {}

@@ -14,7 +14,7 @@ from rentmart.learning.risk import bot_session_model, cancellation_risk_model, c
 from rentmart.learning.segments import customer_segments
 from rentmart.sources.tables import Table
 from tests.support.awkward import awkward_tables
-from tests.support.compare import by_key, records
+from tests.support.compare import by_key, records, sql_records
 from tests.support.rows import booking, cancellation, session, write_tables
 
 
@@ -63,6 +63,34 @@ def test_later_outcomes_never_affect_a_score(spark, awkward_folder, tmp_path, jo
     assert {key: after[key] for key in before} == pytest.approx(before, rel=1e-6)
 
 
+def test_churn_is_scored_for_the_recently_active_and_judged_on_the_next_30_days(spark, awkward_folder):
+    def users_between(start, end):
+        sessions = sql_records("stg_sessions", awkward_folder)
+        return {row["user_id"] for row in sessions if start <= row["tsp_started"] < end} - {None}
+
+    active = users_between(datetime(2025, 1, 31), datetime(2025, 3, 2))
+    stayed = users_between(datetime(2025, 3, 2), datetime(2025, 4, 1))
+    churned = by_key(churn_risk_model(spark, awkward_folder), "user_id", "churned")
+    assert churned == {user: int(user not in stayed) for user in active}
+
+
+def test_the_latest_version_decides_whether_a_row_is_scored(spark, awkward_folder):
+    def later(rows, time, cutoff):
+        return [row for row in rows if row[time] >= cutoff]
+
+    bookings = later(sql_records("stg_bookings", awkward_folder), "tsp_booked", datetime(2025, 2, 1))
+    outcomes = by_key(cancellation_risk_model(spark, awkward_folder), "booking_id", "was_cancelled")
+    assert outcomes == {row["booking_id"]: int(row["booking_status"] == "cancelled") for row in bookings}
+
+    searches = later(sql_records("stg_searches", awkward_folder), "tsp_searched", datetime(2025, 3, 1))
+    prices = by_key(search_price_anomalies(spark, awkward_folder), "search_id", "price_shown_amt")
+    assert prices == {row["search_id"]: row["price_shown_amt"] for row in searches if (row["price_shown_amt"] or 0) > 0}
+
+    versions = sorted(awkward_tables()["raw_sessions"], key=lambda row: row["started_at"])
+    flags = by_key(bot_session_model(spark, awkward_folder), "session_id", "is_bot")
+    assert flags == {row["session_id"]: row["is_bot"] for row in later(versions, "started_at", datetime(2025, 3, 1))}
+
+
 def test_a_classifier_without_training_rows_is_undecided(spark, tmp_path):
     folder = write_tables(tmp_path, raw_bookings=[booking()])
     assert cancellation_risk_model(spark, folder).collect() == [("B1", 0, 0.5)]
@@ -108,6 +136,13 @@ def test_segments_are_compact(spark, sample, output):
     assert np.array([centres[segment] for segment in range(5)]) == pytest.approx(means)
 
 
+def test_customer_traits(spark, tmp_path):
+    sessions = [session("S1", "2025-03-01"), session("S2", "2025-03-30 23:59:59"), session("S3", user_id=None)]
+    bookings = [booking("B1"), booking("B2", status="pending"), booking("B3", user_id="without a session")]
+    folder = write_tables(tmp_path, raw_sessions=sessions, raw_bookings=bookings)
+    assert customer_segments(spark, folder).collect() == [("U1", 2, 2, 1, 0)]
+
+
 def test_equal_customers_share_a_segment(spark, tmp_path):
     sessions = [session("S1", user_id="a"), session("S2", user_id="b"), session("S3", "2025-01-01", user_id="c")]
     segments = by_key(customer_segments(spark, write_tables(tmp_path, raw_sessions=sessions)), "user_id", "segment")

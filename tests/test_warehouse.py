@@ -92,7 +92,9 @@ def test_consumers_keep_the_last_good_version(spark, warehouse, tmp_path):
         "dim_users": "blocked",
         "fct_bookings": "quarantined",
     }
-    assert area_table(warehouse, "published", "dim_users").read().first().first_device == "mobile"
+    query = ["sql", warehouse.root, "SELECT first_device FROM dim_users", "--published", "--output", str(tmp_path)]
+    assert main(query, spark.newSession()) == 0
+    assert [export.read_text() for export in tmp_path.glob("query/*/*.csv")] == ["first_device\nmobile\n"]
     assert area_table(warehouse, "published", "fct_bookings").read().first().total_amount_amt == 100
     assert area_table(warehouse, "quarantined", "fct_bookings").read().first().total_amount_amt == 20000
     assert not any("marts_core" in folder for folder in unused_folders(spark, warehouse.root))
@@ -121,6 +123,12 @@ def test_jobs_run_with_their_own_options(spark, built, output):
     assert export.read_text().splitlines()[1:] == ["P1,test cars,0.00,1"]
 
 
+def test_models_are_listed_with_their_inputs(capsys):
+    assert main(["models"]) == 0
+    name, _, inputs = capsys.readouterr().out.splitlines()[-3:]
+    assert (name, inputs) == ("mart_funnel (marts_analytics, table, 17 tests)", "  Built from: fct_sessions")
+
+
 def test_every_job_is_listed_and_takes_its_defaults(capsys):
     assert main(["jobs"]) == 0
     listed, parser = capsys.readouterr().out.split(), build_parser()
