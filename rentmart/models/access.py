@@ -42,7 +42,7 @@ class Models:
         model = MODELS[name]
         if self.warehouse is None:
             self.sources.open(source_tables([name]))
-        inputs = [self[source] for source in model.inputs]
+        inputs = [self.sources.versions(source) if model.is_view else self[source] for source in model.inputs]
         rows = model.build(*inputs, *(getattr(self, setting) for setting in model.settings))
         return dimensions.require_no_contact(rows, name) if model.is_mart else rows
 

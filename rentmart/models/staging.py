@@ -3,17 +3,33 @@
 The source may deliver an id many times; rows with the same id and time are exact copies. Bots are removed
 before the latest version is chosen, so a session survives if any version is human. Searches and bookings
 are judged after it, so an earlier valid version never stands in for an invalid latest one.
+
+Rows may carry the ``load_no`` of their delivery. Then only the rows of an id's last load count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rentmart.functions.text import title_case
-from rentmart.operators.dedup import latest_per_key
+from rentmart.operators.dedup import first_per_key, latest_per_key
 
 HAS_ORDERED_DATES = "(dt_dropoff IS NULL OR dt_dropoff >= dt_pickup)"
 HAS_POSITIVE_AMOUNT = "coalesce(total_amount_amt > 0, false)"
 
 
+def _latest(raw: DataFrame, key: str, *order: Column | str) -> DataFrame:
+    """Of each id's rows in its last load, the first in ``order``."""
+    last_load = [F.desc("load_no")] if "load_no" in raw.columns else []
+    return first_per_key(raw, key, *last_load, *order)
+
+
+def _latest_human(raw_sessions: DataFrame) -> DataFrame:
+    if "load_no" in raw_sessions.columns:
+        # Bot rows must take part, because those of a later load supersede the human rows of earlier ones.
+        return _latest(raw_sessions, "session_id", "is_bot", F.desc("started_at")).where("NOT is_bot")
+    return _latest(raw_sessions.where("NOT is_bot"), "session_id", F.desc("started_at"))
+
+
 def partner_columns(raw_partners: DataFrame) -> DataFrame:
     """Every partner version under its warehouse names."""
     return raw_partners.selectExpr(
@@ -36,7 +52,7 @@ def clean_partners(raw_partners: DataFrame) -> DataFrame:
 
 def clean_sessions(raw_sessions: DataFrame) -> DataFrame:
     """Each session's latest version that is not marked as a bot."""
-    return latest_per_key(raw_sessions.where("NOT is_bot"), "session_id", "started_at").selectExpr(
+    return _latest_human(raw_sessions).selectExpr(
         "session_id",
         "user_id",
         "lower(channel) AS channel_name",
@@ -71,7 +87,7 @@ def search_columns(raw_searches: DataFrame) -> DataFrame:
 
 def latest_searches(raw_searches: DataFrame) -> DataFrame:
     """Each search's latest version, valid or not."""
-    return search_columns(latest_per_key(raw_searches, "search_id", "searched_at"))
+    return search_columns(_latest(raw_searches, "search_id", F.desc("searched_at")))
 
 
 def clean_searches(raw_searches: DataFrame) -> DataFrame:
@@ -101,7 +117,7 @@ def booking_columns(raw_bookings: DataFrame) -> DataFrame:
 
 def latest_bookings(raw_bookings: DataFrame) -> DataFrame:
     """Each booking's latest version, valid or not."""
-    return booking_columns(latest_per_key(raw_bookings, "booking_id", "booked_at"))
+    return booking_columns(_latest(raw_bookings, "booking_id", F.desc("booked_at")))
 
 
 def clean_bookings(raw_bookings: DataFrame) -> DataFrame:
@@ -111,7 +127,7 @@ def clean_bookings(raw_bookings: DataFrame) -> DataFrame:
 
 def clean_cancellations(raw_cancellations: DataFrame) -> DataFrame:
     """Each cancellation's latest version, with 'unknown' for a missing reason, author or refund state."""
-    return latest_per_key(raw_cancellations, "cancellation_id", "cancelled_at").selectExpr(
+    return _latest(raw_cancellations, "cancellation_id", F.desc("cancelled_at")).selectExpr(
         "cancellation_id",
         "booking_id",
         "cancelled_at AS tsp_cancelled",

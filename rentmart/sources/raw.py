@@ -59,12 +59,19 @@ class Sources:
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        rows = conform(self.as_stored(table), table)
-        if self.with_load and table in DAILY_LOADS:
-            rows = delete_insert(rows, self[DAILY_LOADS[table]], SCHEMAS[table].id)
-        if table in self._starts:
-            rows = rows.where(F.col(SCHEMAS[table].time) >= instant(self._starts[table]))
-        return rows
+        """The rows that the table holds."""
+        rows, load = self._rows_and_load(table)
+        return rows if load is None else delete_insert(rows, load, SCHEMAS[table].id)
+
+    def versions(self, table: str) -> DataFrame:
+        """The rows of a table for staging. Those of a load are simply added, with a greater ``load_no``.
+
+        Staging shuffles by id anyway, so letting it prefer the load spares a join of the whole table.
+        """
+        rows, load = self._rows_and_load(table)
+        if load is None:
+            return rows
+        return rows.selectExpr("*", "0 AS load_no").union(load.selectExpr("*", "1 AS load_no"))
 
     def after_load(self) -> "Sources":
         """The sources after the daily load, whose rows supersede all earlier ones of the same id."""
@@ -73,10 +80,10 @@ class Sources:
         return loaded
 
     def since(self, table: str, moment: datetime) -> "Sources":
-        """The sources with only those rows of ``table`` that are from ``moment`` on.
+        """The sources without the rows of ``table`` from before ``moment``, except those of a load.
 
-        An id's latest version is that recent exactly if any version is. So staging gives the same rows as
-        filtering after it would, but the scan skips older data and nothing old is shuffled.
+        An id's latest version is that recent exactly if any version is. So staging gives the same recent
+        rows as ever, but the scan skips older data and nothing old is shuffled.
         """
         narrowed = copy(self)
         narrowed._starts = {**self._starts, table: moment}
@@ -105,6 +112,12 @@ class Sources:
         """Values that change when the files behind ``tables`` do."""
         return {table: Location(self.spark, self.path(table)).fingerprint() for table in self._with_loads(tables)}
 
+    def _rows_and_load(self, table: str) -> tuple[DataFrame, DataFrame | None]:
+        rows = conform(self.as_stored(table), table)
+        if table in self._starts:
+            rows = rows.where(F.col(SCHEMAS[table].time) >= instant(self._starts[table]))
+        return rows, self[DAILY_LOADS[table]] if self.with_load and table in DAILY_LOADS else None
+
     def _with_loads(self, tables: Iterable[str]) -> list[str]:
         names = sorted(tables)
         return names + [DAILY_LOADS[name] for name in names if self.with_load and name in DAILY_LOADS]

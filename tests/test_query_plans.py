@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from rentmart.models.access import open_models
+from rentmart.models.access import Models, open_models
 from rentmart.plans.incremental import Lookback, batch_rows
 
 
@@ -38,6 +38,11 @@ def test_the_session_fact_reads_each_source_once_and_no_place_names(models, plan
     assert "pickup_location" not in plan
 
 
+def test_applying_the_load_costs_no_join_and_no_further_shuffle(models, plan_of):
+    plan = plan_of(Models(models.sources.after_load())["stg_sessions"])
+    assert "Join" not in plan and plan.count("hashpartitioning") == 1
+
+
 def test_the_lookback_reaches_the_scan(spark, models, plan_of):
     stored = spark.sql(f"SELECT timestamp_ntz'{datetime(2025, 3, 31)}' AS tsp_booked")
     plan = plan_of(batch_rows("fct_bookings", stored, models, Lookback()))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rentmart.models.access import Models
 from rentmart.plans.loads import checked_load, merge_load
 from rentmart.session import using_defaults
 from rentmart.sources.exports import export_csv
@@ -51,8 +52,9 @@ def test_the_load_supersedes_raw_rows_whatever_their_time(spark, tmp_path):
     )
     loaded = Sources(spark, folder).after_load()
     assert by_key(loaded["raw_bookings"], "booking_id", "booked_at")["B1"] == datetime(2024, 1, 1)
-    recent = loaded.since("raw_bookings", datetime(2025, 1, 1))["raw_bookings"]
-    assert [row.booking_id for row in recent.collect()] == ["B2"]
+    for sources in (loaded, loaded.since("raw_bookings", datetime(2025, 1, 1))):
+        recent = Models(sources)["stg_bookings"].where("tsp_booked >= '2025-01-01'")
+        assert [row.booking_id for row in recent.collect()] == ["B2"]
 
 
 def test_merged_loads_pile_up_and_can_be_read_as_sources(spark, tmp_path, output):
