@@ -35,6 +35,7 @@ class Models:
         return self._opened[name]
 
     def is_stored(self, name: str) -> bool:
+        """Whether the model is read from a table rather than computed."""
         return self.warehouse is not None and not MODELS[name].is_view
 
     def derive(self, name: str) -> DataFrame:

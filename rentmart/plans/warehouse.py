@@ -83,6 +83,7 @@ class Warehouse:
         return self.exists() and self._runs.last()["state"] == "finished"
 
     def table(self, name: str, **notes: str) -> Table:
+        """The table of a model. ``notes`` are recorded with its changes."""
         return MODELS[name].table(self.spark, self.root, self._audits.get(name), **notes)
 
     def models(self) -> Models:

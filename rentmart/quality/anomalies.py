@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from rentmart.functions.numbers import outlier_flag, ratio
 from rentmart.models.access import open_models
 from rentmart.operators.timeline import fill_gaps
+from rentmart.sources.scratch import materialize
 
 WATCHED = ("nr_sessions", "nr_total_searches", "nr_sessions_with_valid_booking")
 
 
 def channel_series(funnel: DataFrame) -> DataFrame:
     """The watched figures of each channel for every day from its first to the mart's last, 0 where it is silent."""
-    days = funnel.groupBy("channel_name", "dt_date").agg(*(F.sum(name).alias(name) for name in WATCHED))
-    until_the_end = days.selectExpr("*", "max(dt_date) OVER () AS last_day")
+    days = materialize(funnel.groupBy("channel_name", "dt_date").agg(*(F.sum(name).alias(name) for name in WATCHED)))
+    until_the_end = days.withColumn("last_day", days.agg(F.max("dt_date")).scalar())
     return fill_gaps(until_the_end, "dt_date", by=["channel_name"], through="last_day")
 
 

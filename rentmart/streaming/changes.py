@@ -39,6 +39,7 @@ class ChangeTable:
         return commit.notes if commit else {}
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether this micro-batch has been applied already."""
         last = self.notes().get("batch_id")
         return last is not None and last >= batch_id
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rentmart.operators.frames import empty_frame
@@ -20,6 +20,14 @@ STATE_SETTINGS = {
 }
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition has a state store to commit in each batch, so one machine keeps one per core."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return STATE_SETTINGS
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A ``stream``, and how to ``apply`` each of its batches to ``table``.
@@ -40,7 +48,8 @@ class StreamJob:
             .foreachBatch(temporary_scratch()(self.apply))
             .trigger(**trigger)
         )
-        with using_defaults(self.stream.sparkSession, STATE_SETTINGS):
+        spark = self.stream.sparkSession
+        with using_defaults(spark, _stream_defaults(spark)):
             return writer.start()
 
     def drain(self) -> DataFrame:

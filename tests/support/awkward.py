@@ -8,6 +8,8 @@ import random
 from datetime import date, datetime, timedelta
 
 from rentmart.sources.schemas import SCHEMAS
+from tests.support.limits import rows_on_the_limits
+from tests.support.rows import arrow_table
 
 TICK = timedelta(microseconds=1)
 DAY = timedelta(days=1)
@@ -192,6 +194,8 @@ def awkward_tables(seed=1):
         tables[f"next_{kind}"] = maker.versions(f"next_{kind}", make, count // 4)
     for number, (count, seconds) in enumerate([(49, 0), (50, 0), (51, 6), (70, 5), (45, 1), (60, 0), (80, 2)] * 2):
         tables["raw_searches"] += maker.burst(f"S{number * 13}", count, timedelta(seconds=seconds))
+    for table, rows in rows_on_the_limits().items():
+        tables[table] += arrow_table(table, rows).to_pylist()
     notes = ("too EXPENSIVE", "found a better price\n🙁", "  ", "", None)
     return tables | {
         "exchange_rates": [dict(zip(SCHEMAS["exchange_rates"].types, row)) for row in RATES],

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from rentmart.customers.value import cohort_ltv
 from rentmart.finance.rates import exchange_rate_seed_load
 from rentmart.quality.quarantine import high_value_load_gate, rejected_rows_quarantine
@@ -37,6 +39,15 @@ def test_partners_with_equal_cancellation_rates_have_no_score(spark, tmp_path):
     assert scores == dict.fromkeys(names, (None, 0))
 
 
+def test_one_partner_in_five_lies_exactly_two_deviations_off_and_is_no_outlier(spark, tmp_path):
+    names = ("P1", "P2", "P3", "P4", "P5")
+    bookings = [booking(f"{name}-{n}", partner_id=name) for name in names for n in range(6)]
+    bookings.append(booking("the only cancelled", status="cancelled"))
+    folder = write_tables(tmp_path, raw_partners=list(map(partner, names)), raw_bookings=bookings)
+    worst = partner_cancellation_outliers(spark, folder).first()
+    assert (worst.partner_id, worst.z_score, worst.is_outlier_flag) == ("P1", pytest.approx(2), 0)
+
+
 def test_a_load_is_held_or_released_as_a_whole(spark, tmp_path, output):
     sizes = {"2025-03-01": 50, "2025-03-02": 51}
     bookings = [

@@ -9,7 +9,7 @@ from rentmart.cli import build_parser, main
 from rentmart.jobs import JOBS
 from rentmart.models.rules import NEXT_RUN_TIME
 from rentmart.plans.drift import incremental_drift
-from rentmart.plans.publish import area_table, publish
+from rentmart.plans.publish import area_table, decide, publish
 from rentmart.plans.restart import stopped_run
 from rentmart.plans.warehouse import RunFailed, Warehouse
 from rentmart.sources.raw import Sources
@@ -81,6 +81,10 @@ def test_a_stopped_run_starts_over_when_its_sources_have_changed(spark, tmp_path
     assert [(entry.status, entry.rows) for entry in report] == [("view", None), ("built", 2), ("built", 2)]
 
 
+def test_two_percent_of_high_values_quarantine_even_a_failing_mart():
+    assert [decide(50, 1, 1), decide(51, 1, 1), decide(51, 1, 0)] == ["quarantined", "blocked", "published"]
+
+
 def test_consumers_keep_the_last_good_version(spark, warehouse, tmp_path):
     assert main(["publish", warehouse.root], spark) == 0
 
