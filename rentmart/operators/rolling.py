@@ -21,6 +21,9 @@ from rentmart.operators.skew import SALT, find_hot_keys
 SPANS_PER_SLICE = 6
 CELL = timedelta(milliseconds=100)
 
+# Counting in cells takes further passes, which pay only for a slice with the rows of this many tasks.
+CROWDED_TASK_SHARE = 2.0
+
 
 def trailing_count(
     rows: DataFrame, key: str, time: str, span: timedelta, name: str, row_id: str, among: DataFrame | None = None
@@ -30,20 +33,17 @@ def trailing_count(
     Both ends are included, and so are ties. Neither ``key`` nor ``time`` may be null. With ``among``, only
     the rows whose key occurs there are kept. Either way, rows outside crowded slices are shuffled once.
     """
-    at, length = F.col("_at"), SPANS_PER_SLICE * micros(span)
-    slices = F.sequence(floor_div(at, length), floor_div(at + micros(span), length))
-    echoed = rows.withColumn("_at", epoch_micros(time)).select("*", F.posexplode(slices).alias("_echo", "_slice"))
-    crowded = None if is_small(rows) else find_hot_keys(echoed, [key, "_slice"], row_id)
+    sliced, together = _in_slices(rows, time, span, echoed=(key, row_id)), [key]
+    crowded = None if is_small(rows) else find_hot_keys(sliced, [key, "_slice"], row_id, CROWDED_TASK_SHARE)
     is_crowded = crowded.is_hot if crowded else F.lit(False)
 
-    together, keys = [key], None if among is None else among.select(key)
-    if keys is not None and not is_small(keys) and (hot := find_hot_keys(rows, key, row_id)):
-        # Salting by slice leaves a slice in one task after the join, ready to be counted.
-        echoed = hot.spread(echoed, F.when(is_crowded, F.xxhash64(row_id)).otherwise(F.col("_slice")))
-        together, keys = [key, SALT], hot.replicate(keys)
-    payload = [f"if(_echo = 0, {column}, null) AS {column}" for column in rows.columns if column != key]
-    sliced = echoed.selectExpr(*together, "_slice", "_at", "_echo", *payload)
-    if keys is not None:
+    if among is not None:
+        keys = among.select(key)
+        hot = None if is_small(keys) else find_hot_keys(rows, key, row_id)
+        if hot:
+            # Salting by slice leaves a slice in one task after the join, ready to be counted.
+            sliced = hot.spread(sliced, F.when(is_crowded, F.xxhash64(row_id)).otherwise(F.col("_slice")))
+            keys, together = hot.replicate(keys), [key, SALT]
         sliced = sliced.join(keys, together, "left_semi")
 
     parts = [_count_in_slices(sliced.where(~is_crowded), together, span, name)]
@@ -52,6 +52,18 @@ def trailing_count(
     return union_all(part.selectExpr(*rows.columns, name) for part in parts)
 
 
+def _in_slices(rows: DataFrame, time: str, span: timedelta, echoed: Sequence[str]) -> DataFrame:
+    """Each row in its ``_slice`` and, if its span reaches the next, there too as an ``_echo`` of a few columns."""
+    at, length = F.col("_at"), SPANS_PER_SLICE * micros(span)
+    slices = F.sequence(floor_div(at, length), floor_div(at + micros(span), length))
+    others = [f"if(_echo = 0, {column}, null) AS {column}" for column in rows.columns if column not in echoed]
+    return (
+        rows.withColumn("_at", epoch_micros(time))
+        .select("*", F.posexplode(slices).alias("_echo", "_slice"))
+        .selectExpr(*echoed, "_slice", "_at", "_echo", *others)
+    )
+
+
 def _count_in_slices(sliced: DataFrame, together: Sequence[str], span: timedelta, name: str) -> DataFrame:
     """The difference of two running counts. A sliding frame is added up anew for every row: quadratic in a burst."""
     in_slice = Window.partitionBy(*together, "_slice").orderBy("_at")

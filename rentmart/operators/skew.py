@@ -36,7 +36,9 @@ class HotKeys:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def find_hot_keys(rows: DataFrame, key: Key, row_id: str | None = None) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, key: Key, row_id: str | None = None, task_share: float = HOT_TASK_SHARE
+) -> HotKeys | None:
     """The hottest keys, null included, in a sample of ``rows``; None if no key is hot.
 
     The sample decides where rows are joined, never which. Given a ``row_id``, rows are sampled by its hash:
@@ -51,6 +53,6 @@ def find_hot_keys(rows: DataFrame, key: Key, row_id: str | None = None) -> HotKe
     counts_and_total = sample.select(key_hash.alias("hash")).rollup("hash").count()
     sampled = dict(counts_and_total.orderBy(F.desc("count")).take(1 + MAX_HOT_KEYS))
     nr_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    least = max(HOT_KEY_ROWS * SAMPLE_SHARE, HOT_TASK_SHARE * sampled.pop(None, 0) / nr_tasks)
+    least = max(HOT_KEY_ROWS * SAMPLE_SHARE, task_share * sampled.pop(None, 0) / nr_tasks)
     hashes = [value for value, count in sampled.items() if count >= least]
     return HotKeys(key_hash.isin(hashes), min(4 * nr_tasks, MAX_SALTS)) if hashes else None

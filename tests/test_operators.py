@@ -50,22 +50,26 @@ def test_delete_insert_keeps_repeats_on_both_sides(spark):
     assert sorted(delete_insert(stored, batch, "key").collect()) == [("a", 1), ("a", 1), ("b", 4), ("b", 4), ("c", 5)]
 
 
-@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
-def test_trailing_count(request, session, events, monkeypatch, capsys):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_trailing_count(spark, is_large, events, monkeypatch, capsys):
     """A third of the rows are one burst at the end of a slice, which large data would count in cells."""
+    if is_large:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.shuffle.partitions", "16")
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 0.4)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
     span, offsets = timedelta(minutes=5), (0, 0, 0, 1, 99_999, 100_000, 7_000_000, 120_000_000)
     events += [(500 + n, "a", START + timedelta(minutes=27, microseconds=offsets[n % 8])) for n in range(250)]
-    rows = frame(request.getfixturevalue(session), "id key time", events)
-    counted = trailing_count(rows, "key", "time", span, "n", "id", among=frame(rows.sparkSession, "key", "abc"))
+    rows = frame(spark, "id key time", events)
+    counted = trailing_count(rows, "key", "time", span, "n", "id", among=frame(spark, "key", "abc"))
     assert by_key(counted, "id", "n") == {
         number: sum(key == other_key and time - span <= other <= time for _, other_key, other in events)
         for number, key, time in events
         if key != "d"
     }
     counted.explain()
-    assert ("_step" in capsys.readouterr().out) == (session == "spark_without_broadcasts")
+    assert ("_step" in capsys.readouterr().out) == is_large
 
 
 def test_carry_forward_across_many_ranges(spark, events):
