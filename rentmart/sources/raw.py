@@ -15,7 +15,15 @@ from rentmart.sources.files import Fingerprint, Location
 from rentmart.sources.schemas import DAILY_LOADS, SCHEMAS, SchemaError
 from rentmart.sources.tables import Table
 
-CSV_FORMAT = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
+CSV_FORMAT = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    # An empty field is null either way. A marker that no text holds keeps a quoted "" from being null too.
+    "nullValue": "\0",
+}
 
 
 def _strict_cast(table: str, column: str, declared: str) -> Column:

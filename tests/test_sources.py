@@ -35,6 +35,10 @@ def test_csv_gets_the_declared_types(spark, tmp_path):
     assert by_key(rates, "from_currency_code", "exchange_rate") == {"USD": Decimal("5.1")}
 
 
+def test_csv_tells_empty_text_from_null(spark, tmp_path):
+    assert rates_from_csv(spark, tmp_path, RATE_HEADER, ',"",,').collect() == [(None, "", None, None)]
+
+
 def test_a_missing_column_stops_the_read(spark, tmp_path):
     with pytest.raises(SchemaError, match="exchange_rate$"):
         rates_from_csv(spark, tmp_path, RATE_HEADER.rpartition(",")[0], "2024-01-02,USD,BRL")
