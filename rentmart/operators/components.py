@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.operators.joins import lookup
-from rentmart.sources.scratch import materialize
+from rentmart.sources.scratch import Iteration
 
 
 def _smallest_neighbours(edges: DataFrame, of: str) -> DataFrame:
@@ -38,10 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns. Direction and repeats do not matter.
     """
     ends = links.toDF("a", "b").where("a != b")
-    edges = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    edges = Iteration(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     steps, quiet_steps = cycle((_large_star, _small_star)), 0
     while quiet_steps < 2:
-        edges = materialize(next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved")))
-        quiet_steps = quiet_steps + 1 if edges.where("moved").isEmpty() else 0
-    roots = edges.selectExpr("low AS node", "low AS component").distinct()
-    return edges.selectExpr("high AS node", "low AS component").unionByName(roots)
+        edges.advance(next(steps)(edges.rows).groupBy("high", "low").agg(F.max("moved").alias("moved")))
+        quiet_steps = quiet_steps + 1 if edges.rows.where("moved").isEmpty() else 0
+    roots = edges.rows.selectExpr("low AS node", "low AS component").distinct()
+    return edges.rows.selectExpr("high AS node", "low AS component").unionByName(roots)

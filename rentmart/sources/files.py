@@ -53,11 +53,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create this file in one step: readers see all of the text or no file."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
+        """Create this file in one step: readers see all of the content or no file."""
         draft = Location(self._spark, f"{self._path.getParent().toString()}/.draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -1,10 +1,11 @@
 """Working folders on storage that every executor shares, so that jobs survive losing executors."""
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +15,18 @@ _written_in_block: ContextVar[list[Location] | None] = ContextVar("written_in_bl
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in a single process may leave it unset. It then works where it keeps its shuffle files.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rentmart-"))
-    return context.getCheckpointDir()
+    local_folders = spark.conf.get("spark.local.dir", None) or spark._jvm.System.getProperty("java.io.tmpdir")
+    return f"file:{Path(local_folders.split(',')[0]).absolute()}/rentmart-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,7 +45,26 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Besides cutting the lineage, this gives Spark the true size of the rows and lets it prune columns.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "scratch")
+    return _write_and_read(rows, spark, new_folder(spark, "scratch"))
+
+
+class Iteration:
+    """The state of a loop, of which only the newest copy is kept in the shared folder."""
+
+    def __init__(self, first: DataFrame):
+        self._spark = first.sparkSession
+        self._folder = new_folder(self._spark, "scratch")
+        self.rows = _write_and_read(first, self._spark, self._folder)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the state. The state before, which they may be derived from, can no longer be read."""
+        earlier, self._folder = self._folder, new_folder(self._spark, "scratch")
+        self.rows = _write_and_read(rows, self._spark, self._folder)
+        Location(self._spark, earlier).remove()
+        return self.rows
+
+
+def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     written = _written_in_block.get()
     if written is not None:
