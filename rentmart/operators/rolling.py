@@ -17,6 +17,7 @@ from rentmart.operators.frames import is_small, union_all
 from rentmart.operators.joins import lookup
 from rentmart.operators.ranks import running_sum
 from rentmart.operators.skew import SALT, find_hot_keys
+from rentmart.sources.scratch import materialize
 
 SPANS_PER_SLICE = 6
 CELL = timedelta(milliseconds=100)
@@ -31,24 +32,28 @@ def trailing_count(
     """Add column ``name``: the rows of the same key from ``span`` before this one up to its own time.
 
     Both ends are included, and so are ties. Neither ``key`` nor ``time`` may be null. With ``among``, only
-    the rows whose key occurs there are kept. Either way, rows outside crowded slices are shuffled once.
+    the rows whose key occurs there are kept. Either way, ``rows`` are computed once, and those outside crowded
+    slices are shuffled once.
     """
+    may_be_skewed = not is_small(rows)
+    if may_be_skewed:
+        rows = materialize(rows)
     sliced, together = _in_slices(rows, time, span, echoed=(key, row_id)), [key]
-    crowded = None if is_small(rows) else find_hot_keys(sliced, [key, "_slice"], row_id, CROWDED_TASK_SHARE)
-    is_crowded = crowded.is_hot if crowded else F.lit(False)
+    crowded = may_be_skewed and find_hot_keys(sliced, [key, "_slice"], task_share=CROWDED_TASK_SHARE)
+    sliced = crowded.mark(sliced, "_crowded") if crowded else sliced.withColumn("_crowded", F.lit(False))
 
     if among is not None:
         keys = among.select(key)
-        hot = None if is_small(keys) else find_hot_keys(rows, key, row_id)
+        hot = may_be_skewed and not is_small(keys) and find_hot_keys(rows, key)
         if hot:
             # Salting by slice leaves a slice in one task after the join, ready to be counted.
-            sliced = hot.spread(sliced, F.when(is_crowded, F.xxhash64(row_id)).otherwise(F.col("_slice")))
+            sliced = hot.spread(sliced, F.when(F.col("_crowded"), F.xxhash64(row_id)).otherwise(F.col("_slice")))
             keys, together = hot.replicate(keys), [key, SALT]
         sliced = sliced.join(keys, together, "left_semi")
 
-    parts = [_count_in_slices(sliced.where(~is_crowded), together, span, name)]
+    parts = [_count_in_slices(sliced.where("NOT _crowded"), together, span, name)]
     if crowded:
-        parts.append(_count_in_cells(sliced.where(is_crowded), key, span, name, row_id))
+        parts.append(_count_in_cells(sliced.where("_crowded"), key, span, name, row_id))
     return union_all(part.selectExpr(*rows.columns, name) for part in parts)
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentmart.operators.frames import Key, key_columns
+from rentmart.operators.frames import Key, key_columns, literal_frame
 
 SAMPLE_SHARE = 0.01
 
@@ -13,33 +13,53 @@ SAMPLE_SHARE = 0.01
 HOT_KEY_ROWS = 5_000
 HOT_TASK_SHARE = 0.25
 
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 4_096
+SALTS_PER_TASK = 8
 
 SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Adds the column :data:`SALT` to both sides of a join. It is 0 unless the key ``is_hot``."""
+    """Adds the column :data:`SALT` to both sides of a join. It is 0 unless the key is hot.
 
-    is_hot: Column
-    nr_salts: int
+    ``keys`` holds the ``_hot_hash`` of every hot key and its ``_nr_salts``, which grows with the key's rows.
+    """
+
+    key_hash: Column
+    keys: DataFrame
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add column ``name``: whether the row's key is hot."""
+        return self._with_column(rows, name, F.col("_nr_salts").isNotNull())
 
     def spread(self, rows: DataFrame, by: Column) -> DataFrame:
         """Give each row of a hot key one salt, chosen by the value of ``by``."""
-        return rows.withColumn(SALT, F.when(self.is_hot, F.pmod(F.hash(by), F.lit(self.nr_salts))).otherwise(0))
+        return self._with_column(rows, SALT, F.coalesce(F.pmod(F.hash(by), "_nr_salts"), F.lit(0)))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row of a hot key for every salt."""
-        last_salt = F.when(self.is_hot, self.nr_salts - 1).otherwise(0)
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return self._with_column(table, SALT, F.expr("explode(sequence(0, coalesce(_nr_salts, 1) - 1))"))
+
+    def _with_column(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        joined = rows.join(F.broadcast(self.keys), self.key_hash == F.col("_hot_hash"), "left")
+        return joined.withColumn(name, value).drop(*self.keys.columns)
+
+
+def nr_tasks(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of ``rows`` has."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def find_hot_keys(
-    rows: DataFrame, key: Key, row_id: str | None = None, task_share: float = HOT_TASK_SHARE
+    rows: DataFrame,
+    key: Key,
+    row_id: str | None = None,
+    task_share: float = HOT_TASK_SHARE,
+    min_rows: int | None = None,
 ) -> HotKeys | None:
-    """The hottest keys, null included, in a sample of ``rows``; None if no key is hot.
+    """Every key, null included, that is hot in a sample of ``rows``; None if there is none.
+
+    At most ``1 / task_share`` keys per task can be hot, whatever the size of the data, so they can be broadcast.
 
     The sample decides where rows are joined, never which. Given a ``row_id``, rows are sampled by its hash:
     Spark pushes that down to the scan, past a deduplication by that id, so only the sample is shuffled.
@@ -50,9 +70,15 @@ def find_hot_keys(
         sample = rows.sample(SAMPLE_SHARE, seed=0)
     # Hashed in the types that the rows have, so that both sides of a join agree.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key_columns(key)))
-    counts_and_total = sample.select(key_hash.alias("hash")).rollup("hash").count()
-    sampled = dict(counts_and_total.orderBy(F.desc("count")).take(1 + MAX_HOT_KEYS))
-    nr_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    least = max(HOT_KEY_ROWS * SAMPLE_SHARE, task_share * sampled.pop(None, 0) / nr_tasks)
-    hashes = [value for value, count in sampled.items() if count >= least]
-    return HotKeys(key_hash.isin(hashes), min(4 * nr_tasks, MAX_SALTS)) if hashes else None
+    counts = sample.groupBy(key_hash.alias("_hot_hash")).count()
+    tasks_filled = F.col("count") * nr_tasks(rows) / counts.agg(F.sum("count")).scalar()
+    hot = (
+        counts.where(F.col("count") >= (min_rows or HOT_KEY_ROWS) * SAMPLE_SHARE)
+        .where(tasks_filled >= task_share)
+        .select("_hot_hash", F.ceil(tasks_filled * SALTS_PER_TASK).alias("_nr_salts"))
+        .collect()
+    )
+    if not hot:
+        return None
+    keys = literal_frame(rows.sparkSession, (row.asDict() for row in hot), "_hot_hash long, _nr_salts int")
+    return HotKeys(key_hash, keys)

@@ -149,7 +149,7 @@ def test_counting_among_keys_shares_the_shuffle_of_the_salted_join(skewed, capsy
     counted = trailing_count(timed, "key", "time", span, "n", "id", among=table)
     counted.explain()
     plan = capsys.readouterr().out
-    assert "_salt" in plan and plan.count("Exchange") == 2
+    assert "_salt" in plan and plan.count("Exchange") - plan.count("BroadcastExchange") == 2
     expected = trailing_count(timed.where("key % 2 = 0"), "key", "time", span, "n", "id")
     assert by_key(counted, "id", "n") == by_key(expected, "id", "n")
 
