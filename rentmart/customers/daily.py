@@ -11,6 +11,7 @@ from rentmart.functions.numbers import total
 from rentmart.functions.times import midnight
 from rentmart.models.access import Models, open_models
 from rentmart.models.rules import NEXT_RUN_TIME
+from rentmart.operators.joins import having_key_in
 from rentmart.quality.checks import DataTest, between, not_null, unique_combination, warn
 from rentmart.quality.runner import validated_table
 from rentmart.session import side_by_side
@@ -20,8 +21,11 @@ from rentmart.sources.tables import DatePartitions, Table
 GRAIN = ("user_id", "dt_date")
 
 
-def daily_activity(sessions: DataFrame) -> DataFrame:
-    """The session fact per known user and day, with the days since that user's previous active day."""
+def daily_activity(sessions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The session fact per known user and day, with the days since that user's previous active day.
+
+    If ``sessions`` are only the recent ones, ``earlier`` gives the stored rows of the days before them.
+    """
     days = (
         sessions.where("user_id IS NOT NULL")
         .groupBy("user_id", F.col("dt_session").alias("dt_date"))
@@ -31,8 +35,12 @@ def daily_activity(sessions: DataFrame) -> DataFrame:
             F.expr("max(tsp_started) AS last_session_at"),
         )
     )
+    if earlier is not None:
+        last_days = having_key_in(earlier.select(*GRAIN), sessions, "user_id").groupBy("user_id")
+        days = days.unionByName(last_days.agg(F.max("dt_date").alias("dt_date")), allowMissingColumns=True)
     previous_day = "lag(dt_date) OVER (PARTITION BY user_id ORDER BY dt_date)"
-    return days.selectExpr("*", f"datediff(dt_date, {previous_day}) AS days_since_last_activity")
+    gaps = days.selectExpr("*", f"datediff(dt_date, {previous_day}) AS days_since_last_activity")
+    return gaps.where("nr_sessions IS NOT NULL")
 
 
 def daily_revenue(bookings: DataFrame) -> DataFrame:
@@ -51,10 +59,14 @@ def daily_revenue(bookings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A table with one row per user and day. ``metrics`` are never null; negative ``amounts`` are reported."""
+    """A table with one row per user and day. ``metrics`` are never null; negative ``amounts`` are reported.
+
+    ``build`` takes the models and, if those hold only the recent rows of the source ``dated_by``, the earlier days.
+    """
 
     name: str
-    build: Callable[[Models], DataFrame]
+    build: Callable[..., DataFrame]
+    dated_by: str
     metrics: tuple[str, ...]
     amounts: tuple[str, ...] = ()
 
@@ -72,12 +84,14 @@ class DailyTable:
 
 ACTIVITY = DailyTable(
     "int_user_activity",
-    lambda models: daily_activity(models["fct_sessions"]),
+    lambda models, earlier=None: daily_activity(models["fct_sessions"], earlier),
+    dated_by="raw_sessions",
     metrics=("nr_sessions", "nr_searches", "last_session_at"),
 )
 REVENUE = DailyTable(
     "int_user_revenue",
-    lambda models: daily_revenue(models.booking_ledger()),
+    lambda models, earlier=None: daily_revenue(models.booking_ledger()),
+    dated_by="raw_bookings",
     metrics=("nr_bookings", "nr_completed_bookings"),
     amounts=("gross_revenue", "net_revenue"),
 )
@@ -103,19 +117,20 @@ def customer_success_incremental_run(
     """Replace the last days of the stored activity and revenue tables, to take in late corrections.
 
     The days come from a warehouse as it stands, or from source tables after their daily load. A table
-    that ``output`` lacks is first built in full. Returns both tables side by side.
+    that ``output`` lacks is first built in full. Of the facts, only the last days are read; a user's active day
+    before those comes from the stored table. Returns both tables side by side.
     """
     output, first_day = output_folder(spark, output), run_date - timedelta(days=lookback_days)
     before = open_models(spark, folder)
     current = before if before.warehouse else Models(before.sources.after_load())
-    # Old bookings cannot matter. Old sessions do, as a user's previous active day.
-    recent = current.since("raw_bookings", midnight(first_day))
 
     def refresh(daily: DailyTable) -> DataFrame:
         table = daily.table(spark, output)
         if not table.exists():
             table.replace(daily.build(before))
-        return table.replace_from(first_day, daily.build(recent)).read()
+        recent = current.since(daily.dated_by, midnight(first_day))
+        earlier = table.read().where(F.col("dt_date") < first_day)
+        return table.replace_from(first_day, daily.build(recent, earlier)).read()
 
     activity, revenue = side_by_side(spark, refresh, (ACTIVITY, REVENUE))
     columns = (*ACTIVITY.metrics, *REVENUE.metrics, *REVENUE.amounts)

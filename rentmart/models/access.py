@@ -27,7 +27,7 @@ class Models:
             if name not in MODELS:
                 self._opened[name] = self.sources[name]
             elif self.is_stored(name):
-                self._opened[name] = MODELS[name].table(self.spark, self.warehouse).read()
+                self._opened[name] = self._read(name)
             elif name == "fct_sessions":
                 self._opened[name] = self._whole_session_fact()
             else:
@@ -43,16 +43,22 @@ class Models:
         model = MODELS[name]
         if self.warehouse is None:
             self.sources.open(source_tables([name]))
-        inputs = [self.sources.versions(source) if model.is_view else self[source] for source in model.inputs]
+        inputs = [self[source] if source in MODELS else self.sources.versions(source) for source in model.inputs]
         rows = model.build(*inputs, *(getattr(self, setting) for setting in model.settings))
         return dimensions.require_no_contact(rows, name) if model.is_mart else rows
 
     def since(self, table: str, moment: datetime) -> "Models":
         """Models for a caller who will discard whatever stems from rows of ``table`` before ``moment``.
 
-        Stored models need no help: the caller's filter reaches their files by itself.
+        Of the stored models that ``table`` dates, only the partitions from then on are read.
         """
-        return self if self.warehouse else Models(self.sources.since(table, moment), self.run_time)
+        return Models(self.sources.since(table, moment), self.run_time, self.warehouse)
+
+    def replacing(self, **models: DataFrame) -> "Models":
+        """Models in which these rows stand for those of their names, also as inputs to what is derived."""
+        changed = Models(self.sources, self.run_time, self.warehouse)
+        changed._opened = models
+        return changed
 
     def reusable(self, name: str, *columns: str) -> DataFrame:
         """A model, or some of its columns, in a form that is cheap to read several times."""
@@ -65,6 +71,10 @@ class Models:
             return self["fct_bookings"]
         return facts.booking_ledger(self["int_valid_bookings"], self["int_partners"])
 
+    def _read(self, name: str) -> DataFrame:
+        table, start = MODELS[name].table(self.spark, self.warehouse), self.sources.starts.get(MODELS[name].dated_by)
+        return table.read_from(start.date()) if start else table.read()
+
     def _whole_session_fact(self) -> DataFrame:
         """``fct_sessions`` with one pass less over the sessions: searches without one join no row anyway."""
         self.sources.open(source_tables(["fct_sessions"]))

@@ -21,13 +21,19 @@ LAYERS = {
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` is called with the rows of each of ``inputs``, then with the run's ``settings``."""
+    """``build`` is called with the rows of each of ``inputs``, then with the run's ``settings``.
+
+    ``dated_by`` names the source whose time the ``partitions`` follow, and ``high_water`` the column from whose
+    greatest value an incremental run looks back.
+    """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     settings: tuple[str, ...] = ()
     partitions: DatePartitions | None = None
+    dated_by: str | None = None
+    high_water: str | None = None
 
     @property
     def layer(self) -> str:
@@ -45,9 +51,12 @@ class Model:
     def is_mart(self) -> bool:
         return self.layer.startswith("marts")
 
+    def path(self, warehouse: str) -> str:
+        return f"{warehouse}/{self.layer}/{self.name}"
+
     def table(self, spark: SparkSession, warehouse: str, audit: Audit | None = None, **notes: str) -> Table:
         """This model's table in the warehouse folder."""
-        return Table(spark, f"{warehouse}/{self.layer}/{self.name}", self.partitions, notes, audit)
+        return Table(spark, self.path(warehouse), self.partitions, notes, audit, self.high_water)
 
 
 # A stage is built from earlier stages only, so its models can be built side by side.
@@ -61,10 +70,16 @@ STAGES = (
     ),
     (
         Model("int_partners", intermediate.classify_partners, ("stg_partners",)),
-        Model("int_valid_sessions", intermediate.measure_sessions, ("stg_sessions",)),
+        Model(
+            "int_valid_sessions",
+            intermediate.measure_sessions,
+            ("stg_sessions",),
+            partitions=DatePartitions.weekly("week_started", "tsp_started"),
+            dated_by="raw_sessions",
+        ),
         Model("int_cancellations", intermediate.tie_cancellations, ("stg_cancellations", "stg_bookings")),
         Model("dim_exchange_rates", dimensions.typed_rates, ("exchange_rates",)),
-        Model("dim_dates", dimensions.calendar, (), settings=("spark",)),
+        Model("dim_dates", dimensions.covering_calendar, ("raw_sessions", "raw_bookings"), settings=("run_time",)),
     ),
     (
         Model(
@@ -76,6 +91,8 @@ STAGES = (
             "int_valid_bookings",
             intermediate.valid_bookings,
             ("stg_bookings", "int_partners", "dim_exchange_rates"),
+            partitions=DatePartitions.weekly("week_booked", "tsp_booked"),
+            dated_by="raw_bookings",
         ),
         Model("dim_users", dimensions.first_touch_users, ("int_valid_sessions",)),
         Model("dim_partners", dimensions.partners_without_contact, ("int_partners",)),
@@ -85,7 +102,9 @@ STAGES = (
             "fct_bookings",
             facts.booking_fact,
             ("int_valid_bookings", "int_partners", "int_valid_sessions", "int_cancellations"),
-            partitions=DatePartitions("week_booked", "trunc(date(tsp_booked), 'week')"),
+            partitions=DatePartitions.weekly("week_booked", "tsp_booked"),
+            dated_by="raw_bookings",
+            high_water="tsp_booked",
         ),
         Model(
             "fct_sessions",
@@ -93,6 +112,8 @@ STAGES = (
             ("int_valid_sessions", "int_valid_searches", "int_valid_bookings"),
             settings=("run_time",),
             partitions=DatePartitions("dt_session"),
+            dated_by="raw_sessions",
+            high_water="tsp_ended_final",
         ),
     ),
     (Model("mart_funnel", funnel.daily_funnel, ("fct_sessions",)),),

@@ -1,14 +1,15 @@
 """The conformed dimensions."""
 
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rentmart.operators.dedup import first_per_key
+from rentmart.operators.timeline import each_day
 
-# The calendar runs from the first date up to, but not including, the second.
+# The first and the last day that the calendar has at least.
 CALENDAR_START = date(2024, 1, 1)
-CALENDAR_END = date(2026, 12, 31)
+CALENDAR_END = date(2026, 12, 30)
 
 # Columns that the privacy policy bars from every mart.
 CONTACT_COLUMNS = ("email", "contact_email")
@@ -24,10 +25,17 @@ def typed_rates(exchange_rates: DataFrame) -> DataFrame:
     )
 
 
-def calendar(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
-    """One row per day from ``start`` until before ``end``. Sunday is weekday 0; names are nine wide."""
-    days = spark.range((end - start).days, numPartitions=1)
-    return days.selectExpr(f"date_add(date'{start}', int(id)) AS dt_date").selectExpr(
+def covering_calendar(raw_sessions: DataFrame, raw_bookings: DataFrame, run_time: datetime) -> DataFrame:
+    """One row per day of 2024 to 2026, and on as far as any session, any booking or the run time reaches.
+
+    Sunday is weekday 0, and names are nine wide.
+    """
+    days = raw_sessions.selectExpr("date(started_at) AS day").union(raw_bookings.selectExpr("date(booked_at)"))
+    span = days.selectExpr(
+        f"least(min(day), date'{min(CALENDAR_START, run_time.date())}') AS first_day",
+        f"greatest(max(day), date'{max(CALENDAR_END, run_time.date())}') AS last_day",
+    )
+    return each_day(span, "first_day", "last_day").selectExpr(
         "dt_date",
         "year(dt_date) AS nr_year",
         "month(dt_date) AS nr_month",

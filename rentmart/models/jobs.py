@@ -12,15 +12,16 @@ from rentmart.models.access import open_models
 from rentmart.models.catalog import MODELS
 from rentmart.models.dimensions import require_no_contact
 from rentmart.sources.scratch import output_folder
+from rentmart.sources.tables import Table
 
 
 def build_table(
     spark: SparkSession, folder: str, name: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Compute the model ``name`` from its inputs, replace its table and read it back."""
-    models = open_models(spark, folder, run_time)
+    model, models = MODELS[name], open_models(spark, folder, run_time)
     rows = models.derive(name) if models.is_stored(name) else models[name]
-    return MODELS[name].table(spark, output_folder(spark, output)).replace(rows).read()
+    return Table(spark, model.path(output_folder(spark, output)), model.partitions).replace(rows).read()
 
 
 def stg_partners(spark: SparkSession, folder: str) -> DataFrame:

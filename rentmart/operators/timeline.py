@@ -9,6 +9,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentmart.operators.skew import nr_tasks
+
+# A span is cut into chunks of this many days, which different tasks turn into rows.
+CHUNK_DAYS = 2048
+
+
+def each_day(spans: DataFrame, first: str, last: str) -> DataFrame:
+    """Repeat each row for every ``dt_date`` from its ``first`` day to its ``last``, which are then dropped."""
+    chunks = spans.withColumn(first, F.expr(f"explode(sequence({first}, {last}, INTERVAL {CHUNK_DAYS} DAYS))"))
+    days = F.expr(f"explode(sequence({first}, least({last}, {first} + {CHUNK_DAYS - 1})))")
+    return chunks.repartition(nr_tasks(spans), first, last).withColumn("dt_date", days).drop(first, last)
+
 
 def fill_gaps(
     series: DataFrame, period: str, step: str = "day", by: Sequence[str] = (), through: str | None = None
@@ -41,7 +53,8 @@ def daily_levels(
     """For each ``dt_date`` (and value of ``by``), the sums of ``levels`` over the spans that hold on that day.
 
     A span holds from ``start`` until the day before ``end``, or for ever if ``end`` is null. It costs two
-    rows, one that raises the level and one that lowers it, however long it is.
+    rows, one that raises the level and one that lowers it, however long it is. The days between
+    changes are filled in last, by many tasks.
     """
     raised = F.struct(F.col(start).alias("dt_date"), *(level.alias(name) for name, level in levels.items()))
     lowered = F.struct(F.col(end).alias("dt_date"), *((-level).alias(name) for name, level in levels.items()))
@@ -52,4 +65,10 @@ def daily_levels(
         .agg(*(F.sum(name).alias(name) for name in levels))
     )
     so_far = Window.partitionBy(*by).orderBy("dt_date")
-    return fill_gaps(changes, "dt_date", by=by).withColumns({name: F.sum(name).over(so_far) for name in levels})
+    steady = changes.select(
+        *by,
+        F.col("dt_date").alias("_first"),
+        F.coalesce(F.date_sub(F.lead("dt_date").over(so_far), 1), "dt_date").alias("_last"),
+        *(F.sum(name).over(so_far).alias(name) for name in levels),
+    )
+    return each_day(steady, "_first", "_last").select(*by, "dt_date", *levels)

@@ -1,60 +1,64 @@
 """What incremental runs pick up and what they miss, by comparing the stored facts with a full refresh.
 
-Given a built warehouse, these jobs compare its facts with what a refresh would make of them now. Given
-source tables, they preview the run that would apply the daily load at ``run_time``.
+Given a built warehouse, these jobs read each fact as it was stored before and after its last change, and compare
+both with what a refresh would make of it now. Given source tables, they first store the facts in a folder of their
+own and apply the daily load at ``run_time``.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import ratio
 from rentmart.models.access import Models, open_models
-from rentmart.models.rules import NEXT_RUN_TIME, RUN_INTERVAL
+from rentmart.models.catalog import MODELS
+from rentmart.models.rules import NEXT_RUN_TIME
 from rentmart.operators.frames import union_all
-from rentmart.plans.incremental import FACTS, Lookback
+from rentmart.plans.incremental import FACTS, Lookback, apply_load
 from rentmart.session import side_by_side
-from rentmart.sources.scratch import materialize
+from rentmart.sources.tables import Table
 
 
-def differences(name: str, stored: DataFrame, refreshed: DataFrame, in_batch: Column) -> DataFrame:
-    """The rows of a fact that differ in any column between ``stored`` and ``refreshed``, or that one lacks.
+def differences(name: str, table: Table, refreshed: DataFrame) -> DataFrame:
+    """The rows of a fact that are not the same ``before`` the last change of its table, ``stored`` and ``refreshed``.
 
-    Each side is given as a struct of ``day``, ``amount`` and ``state``, null where the row is absent.
-    ``is_picked_up`` says whether the refreshed row meets ``in_batch``.
+    Each of the three is given as a struct of ``day``, ``amount`` and ``state``, null where the row is absent.
+    ``is_picked_up`` says whether the stored row equals the refreshed one in every column.
     """
     fact = FACTS[name]
 
-    def side(rows: DataFrame, label: str, *more: Column) -> DataFrame:
+    def side(rows: DataFrame, label: str) -> DataFrame:
         summary = F.expr(f"struct({fact.day} AS day, {fact.amount} AS amount, {fact.state} AS state) AS {label}")
-        whole_row = F.struct(*(column for column in stored.columns if column != fact.key)).alias(f"{label}_row")
-        return rows.select(F.col(fact.key).alias("row_id"), summary, whole_row, *more)
+        whole_row = F.struct(*(column for column in refreshed.columns if column != fact.key)).alias(f"{label}_row")
+        return rows.select(F.col(fact.key).alias("row_id"), summary, whole_row)
 
+    sides = [side(table.read_previous(), "before"), side(table.read(), "stored"), side(refreshed, "refreshed")]
+    stacked = union_all(sides, fill_missing=True)
     return (
-        side(stored, "stored")
-        .join(side(refreshed, "refreshed", in_batch.alias("in_batch")), "row_id", "full")
-        .where("NOT stored_row <=> refreshed_row")
-        .selectExpr(f"'{name}' AS fact", "row_id", "stored", "refreshed", "in_batch IS TRUE AS is_picked_up")
+        stacked.groupBy("row_id")
+        .agg(*(F.max(column).alias(column) for column in stacked.columns[1:]), F.count("stored").alias("nr_stored"))
+        .withColumn("is_picked_up", F.expr("stored_row <=> refreshed_row AND nr_stored <= 1"))
+        .where("NOT (is_picked_up AND before_row <=> refreshed_row)")
+        .selectExpr(f"'{name}' AS fact", "row_id", "before", "stored", "refreshed", "is_picked_up")
     )
 
 
-def pending_changes(models: Models, run_time: datetime, lookback: Lookback = Lookback()) -> DataFrame:
+def fact_changes(models: Models, run_time: datetime, lookback: Lookback = Lookback()) -> DataFrame:
     """The :func:`differences` of both facts."""
 
     def compare(name: str) -> DataFrame:
         if models.is_stored(name):
-            return differences(name, models[name], models.derive(name), F.lit(False))
-        stored = materialize(Models(models.sources, run_time - RUN_INTERVAL)[name])
-        refreshed = Models(models.sources.after_load(), run_time)[name]
-        return differences(name, stored, refreshed, FACTS[name].batch(stored, run_time, lookback).condition)
+            return differences(name, MODELS[name].table(models.spark, models.warehouse), models.derive(name))
+        table = apply_load(name, models.sources, None, run_time, lookback)
+        return differences(name, table, Models(models.sources.after_load(), run_time)[name])
 
     return union_all(side_by_side(models.spark, compare, FACTS))
 
 
 def incremental_drift(spark: SparkSession, folder: str, run_time: datetime = NEXT_RUN_TIME) -> DataFrame:
     """The fact rows that incremental runs leave 'missing', 'obsolete' or 'outdated' against a full refresh."""
-    missed = pending_changes(open_models(spark, folder), run_time).where("NOT is_picked_up")
+    missed = fact_changes(open_models(spark, folder), run_time).where("NOT is_picked_up")
     return missed.selectExpr(
         "fact",
         "row_id",
@@ -65,14 +69,14 @@ def incremental_drift(spark: SparkSession, folder: str, run_time: datetime = NEX
 
 
 def incremental_state_changes(spark: SparkSession, folder: str, run_time: datetime = NEXT_RUN_TIME) -> DataFrame:
-    """How many bookings and sessions pass from each state to each other, and how many of those a run picks up.
+    """How many bookings and sessions pass from each state to each other, and how many of those the run stored.
 
     This is the acceptance check of the daily run: pending bookings must turn confirmed, and open sessions
     ended. A null state means that the row is absent; equal states mean that another column changed.
     """
     return (
-        pending_changes(open_models(spark, folder), run_time)
-        .groupBy("fact", F.col("stored.state").alias("state_before"), F.col("refreshed.state").alias("state_after"))
+        fact_changes(open_models(spark, folder), run_time)
+        .groupBy("fact", F.col("before.state").alias("state_before"), F.col("refreshed.state").alias("state_after"))
         .agg(F.expr("count(*) AS nr_rows"), F.expr("count_if(is_picked_up) AS nr_picked_up"))
     )
 
@@ -84,10 +88,10 @@ def lookback_coverage(spark: SparkSession, folder: str, run_time: datetime = NEX
     """
     age = F.greatest(F.datediff(F.lit(run_time.date()), "refreshed.day"), F.lit(0))
     ages = (
-        pending_changes(open_models(spark, folder), run_time)
+        fact_changes(open_models(spark, folder), run_time)
         .where("refreshed IS NOT NULL")
         .groupBy("fact", age.alias("age_days"))
-        .agg(F.expr("count_if(stored IS NULL) AS nr_new"), F.expr("count(stored) AS nr_changed"))
+        .agg(F.expr("count_if(before IS NULL) AS nr_new"), F.expr("count(before) AS nr_changed"))
     )
     nr_rows, of_fact = F.expr("sum(nr_new + nr_changed)"), Window.partitionBy("fact")
     return ages.withColumn("covered_share", ratio(nr_rows.over(of_fact.orderBy("age_days")), nr_rows.over(of_fact)))

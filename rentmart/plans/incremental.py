@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from rentmart.functions.times import instant, midnight
 from rentmart.models.access import Models
 from rentmart.models.catalog import MODELS
+from rentmart.models.facts import final_end
 from rentmart.models.rules import NEXT_RUN_TIME, RUN_INTERVAL, SESSION_STATE
+from rentmart.operators.joins import having_key_in
 from rentmart.sources.raw import Sources
-from rentmart.sources.scratch import output_folder
+from rentmart.sources.scratch import materialize, output_folder, temporary_scratch
 from rentmart.sources.tables import Table
 
 
@@ -31,39 +33,38 @@ class Lookback:
 
 @dataclass(frozen=True)
 class Batch:
-    """The fact rows that a run takes: those that meet ``condition``. None is older than ``since``, if given."""
+    """The bookings or sessions that a run takes: those that meet ``condition``. None is older than ``since``."""
 
     condition: Column
-    since: datetime | None = None
+    since: datetime
 
 
-def booking_batch(stored: DataFrame, run_time: datetime, lookback: Lookback) -> Batch:
-    """The bookings made no more than the lookback before the newest ``stored`` one; all if none is stored."""
-    newest = stored.agg(F.max("tsp_booked")).first()[0]
-    if newest is None:
-        return Batch(F.lit(True))
+def booking_batch(newest: datetime, run_time: datetime, lookback: Lookback) -> Batch:
+    """The bookings made no more than the lookback before the ``newest`` stored one."""
     since = newest - timedelta(days=lookback.booking_days)
     return Batch(F.col("tsp_booked") >= instant(since), since)
 
 
-def session_batch(stored: DataFrame, run_time: datetime, lookback: Lookback) -> Batch:
-    """The sessions that started lately, and are open or ended near the newest ``stored`` end; all if none is stored."""
-    nr_stored, newest_end = stored.selectExpr("count(*)", "max(tsp_ended_final)").first()
-    if nr_stored == 0:
-        return Batch(F.lit(True))
-    unsettled = F.col("tsp_ended_final").isNull()
+def session_batch(newest_end: datetime | None, run_time: datetime, lookback: Lookback) -> Batch:
+    """The sessions that started lately, and are open or ended near the ``newest_end`` that is stored."""
+    unsettled = final_end(run_time).isNull()
     if newest_end is not None:
-        unsettled |= F.col("tsp_ended_final") > instant(newest_end - timedelta(days=lookback.session_end_days))
+        unsettled |= final_end(run_time) > instant(newest_end - timedelta(days=lookback.session_end_days))
     since = midnight(run_time) - timedelta(days=lookback.session_start_days)
     return Batch(unsettled & (F.col("tsp_started") >= instant(since)), since)
 
 
 @dataclass(frozen=True)
 class Fact:
-    """An incremental model: the source that dates its rows, how a run chooses its batch, and its main columns."""
+    """An incremental model and its main columns.
 
-    source: str
-    batch: Callable[[DataFrame, datetime, Lookback], Batch]
+    It has a row for each of ``base``, of which ``batch`` chooses some. ``related`` names the other large models
+    that it is built from, each with the column by which they are joined.
+    """
+
+    base: str
+    batch: Callable[[datetime | None, datetime, Lookback], Batch]
+    related: dict[str, str]
     key: str
     day: str
     amount: str
@@ -72,16 +73,18 @@ class Fact:
 
 FACTS = {
     "fct_bookings": Fact(
-        source="raw_bookings",
+        base="int_valid_bookings",
         batch=booking_batch,
+        related={"int_valid_sessions": "session_id", "int_cancellations": "booking_id"},
         key="booking_id",
         day="date(tsp_booked)",
         amount="total_amount_brl_amt",
         state="booking_status",
     ),
     "fct_sessions": Fact(
-        source="raw_sessions",
+        base="int_valid_sessions",
         batch=session_batch,
+        related={"int_valid_searches": "session_id", "int_valid_bookings": "session_id"},
         key="session_id",
         day="dt_session",
         amount="total_revenue_amt",
@@ -90,24 +93,35 @@ FACTS = {
 }
 
 
-def batch_rows(name: str, stored: DataFrame, models: Models, lookback: Lookback) -> DataFrame:
-    """The fresh rows of a fact that a run merges into its ``stored`` ones. Older rows are not even computed."""
+def batch_rows(name: str, table: Table, models: Models, lookback: Lookback) -> DataFrame:
+    """The fresh rows of a fact that a run merges into its ``table``; all rows if that is empty.
+
+    Only recent partitions of the base model are read. Rows of the related models may be of any age, so those are
+    scanned, but only the ones that belong to the batch are grouped and joined.
+    """
+    if not table.current().folders:
+        return models.derive(name)
     fact = FACTS[name]
-    batch = fact.batch(stored, models.run_time, lookback)
-    recent = models.since(fact.source, batch.since) if batch.since else models
-    return recent.derive(name).where(batch.condition)
+    batch = fact.batch(table.high_water_mark(), models.run_time, lookback)
+    recent = models.since(MODELS[name].dated_by, batch.since)
+    chosen = materialize(recent[fact.base].where(batch.condition))
+    recent = recent.replacing(**{fact.base: chosen})
+    related = {other: having_key_in(recent[other], chosen, key) for other, key in fact.related.items()}
+    return recent.replacing(**{fact.base: chosen}, **related).derive(name)
 
 
+@temporary_scratch()
 def update_fact(name: str, table: Table, models: Models, lookback: Lookback) -> Table:
     """Replace and add the recent rows of a stored fact, as one change."""
-    return table.upsert(batch_rows(name, table.read(), models, lookback), FACTS[name].key)
+    return table.upsert(batch_rows(name, table, models, lookback), FACTS[name].key)
 
 
-def _apply_load(name: str, sources: Sources, output: str | None, run_time: datetime, lookback: Lookback) -> DataFrame:
+def apply_load(name: str, sources: Sources, output: str | None, run_time: datetime, lookback: Lookback) -> Table:
+    """Update a fact in ``output`` with the daily load. If it is not there, it is first built as of the day before."""
     table = MODELS[name].table(sources.spark, output_folder(sources.spark, output))
     if not table.exists():
         table.replace(Models(sources, run_time - RUN_INTERVAL)[name])
-    return update_fact(name, table, Models(sources.after_load(), run_time), lookback).read()
+    return update_fact(name, table, Models(sources.after_load(), run_time), lookback)
 
 
 def fct_bookings_incremental(
@@ -118,7 +132,7 @@ def fct_bookings_incremental(
     If ``output`` has no booking fact yet, it is first built from the sources as they were before the load.
     """
     lookback = Lookback(booking_days=lookback_days)
-    return _apply_load("fct_bookings", Sources(spark, folder), output, NEXT_RUN_TIME, lookback)
+    return apply_load("fct_bookings", Sources(spark, folder), output, NEXT_RUN_TIME, lookback).read()
 
 
 def fct_sessions_incremental(
@@ -134,4 +148,4 @@ def fct_sessions_incremental(
     If ``output`` has no session fact yet, it is first built as of the day before, without the load.
     """
     lookback = Lookback(session_end_days=end_lookback_days, session_start_days=start_lookback_days)
-    return _apply_load("fct_sessions", Sources(spark, folder), output, run_time, lookback)
+    return apply_load("fct_sessions", Sources(spark, folder), output, run_time, lookback).read()

@@ -7,16 +7,19 @@ from rentmart.functions.numbers import total
 from rentmart.operators.frames import union_all
 from rentmart.operators.upsert import delete_insert
 from rentmart.session import side_by_side
-from rentmart.sources.raw import Sources
+from rentmart.sources.raw import Sources, source_partitions
 from rentmart.sources.schemas import DAILY_LOADS, SCHEMAS, SchemaError
 from rentmart.sources.scratch import output_folder
-from rentmart.sources.tables import DatePartitions, Table
+from rentmart.sources.tables import Table
 
 
 def checked_load(sources: Sources, name: str) -> DataFrame:
     """The daily load of table ``name``. Stops if it lacks a column, or has one that the table would lose."""
     load = DAILY_LOADS[name]
-    unknown = [column for column in sources.as_stored(load).columns if column not in SCHEMAS[name].types]
+    files = sources.as_stored(load)
+    if sources.is_parquet_folder(load):
+        files = sources.spark.read.option("mergeSchema", True).parquet(sources.path(load))
+    unknown = [column for column in files.columns if column not in SCHEMAS[name].types]
     if unknown:
         raise SchemaError(f"{load} has columns that {name} lacks: {', '.join(unknown)}")
     return sources[load]
@@ -42,7 +45,7 @@ def merge_counts(name: str, before: DataFrame, load: DataFrame, after: DataFrame
 def merge_load(sources: Sources, name: str, output: str) -> DataFrame:
     """Upsert one table's load into its stored copy, which starts from the raw table, and reconcile the merge."""
     schema, load = SCHEMAS[name], checked_load(sources, name)
-    table = Table(sources.spark, f"{output}/{name}", DatePartitions("week", f"trunc(date({schema.time}), 'week')"))
+    table = Table(sources.spark, f"{output}/{name}", source_partitions(name))
     if table.exists():
         before = table.read()
         table.upsert(load, schema.id)

@@ -2,22 +2,11 @@
 
 import json
 import uuid
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class Fingerprint(NamedTuple):
-    """Figures of a file or folder that change when its contents do."""
-
-    nr_files: int
-    nr_bytes: int
-    modified_at: int
-
-    def __str__(self) -> str:
-        return "-".join(map(str, self))
-
-
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -33,17 +22,25 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
     def names(self, folders_only: bool = False) -> list[str]:
         """The names of the entries of this folder, sorted; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
 
-    def fingerprint(self) -> Fingerprint:
-        """A folder's modification time is left out, because object stores do not keep one."""
-        contents = self._files.getContentSummary(self._path)
+    def nr_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
+    def fingerprint(self) -> str:
+        """A text that changes when a data file is added, removed or written again, even at the same size."""
         status = self._files.getFileStatus(self._path)
-        modified = status.getModificationTime() if status.isFile() else 0
-        return Fingerprint(contents.getFileCount(), contents.getLength(), modified)
+        if status.isFile():
+            return f"{status.getLen()}-{status.getModificationTime()}"
+        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.uri)
+        nr_files, digest = files.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+        return f"{nr_files}-{digest}"
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -97,10 +94,13 @@ class Journal:
                 stride //= 2
         return self._known
 
+    def get(self, number: int) -> dict[str, Any] | None:
+        """Record ``number``, or None for a number before the first."""
+        return json.loads(self._record(number).read_text()) if number > 0 else None
+
     def last(self) -> dict[str, Any] | None:
         """The newest record, or None if there is none."""
-        number = len(self)
-        return json.loads(self._record(number).read_text()) if number else None
+        return self.get(len(self))
 
     def add(self, number: int, record: dict[str, Any]) -> None:
         """Add record ``number``; raises ``FileExistsError`` if another writer added it first."""

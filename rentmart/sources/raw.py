@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from rentmart.functions.times import instant
 from rentmart.operators.upsert import delete_insert
 from rentmart.session import side_by_side
-from rentmart.sources.files import Fingerprint, Location
+from rentmart.sources.columns import read_requiring, require_unmarked
+from rentmart.sources.files import Location
 from rentmart.sources.schemas import DAILY_LOADS, SCHEMAS, SchemaError
-from rentmart.sources.tables import Table
+from rentmart.sources.tables import DatePartitions, Table
 
 CSV_FORMAT = {
     "header": True,
@@ -25,6 +26,20 @@ CSV_FORMAT = {
     "nullValue": "\0",
 }
 
+# How dates and times must be written. A cast alone would take "2025" for a date, and ignore what follows one.
+TIME_FORMATS = {
+    "date": r"\d{4}-\d\d-\d\d( 00:00:00)?",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6}0*)?)?)?",
+}
+
+# A source folder may be partitioned by this column, the date of each row's own time.
+EVENT_DATE = "event_date"
+
+
+def source_partitions(table: str) -> DatePartitions:
+    """How the stored copy of an event table is partitioned."""
+    return DatePartitions.weekly("week", SCHEMAS[table].time)
+
 
 def _strict_cast(table: str, column: str, declared: str) -> Column:
     """Convert a column, stopping the job at the first value that the type cannot hold exactly."""
@@ -32,6 +47,8 @@ def _strict_cast(table: str, column: str, declared: str) -> Column:
     fits = f"{converted} IS NOT NULL"
     if declared.startswith(("int", "bigint", "decimal")):
         fits = f"double({converted}) = try_cast({column} AS double)"
+    elif declared in TIME_FORMATS:
+        fits += rf" AND string({column}) RLIKE r'\A{TIME_FORMATS[declared]}\z'"
     complaint = f"concat('{table}.{column}: ', string({column}), ' does not fit {declared}')"
     return F.expr(f"if({column} IS NULL OR {fits}, {converted}, raise_error({complaint})) AS {column}")
 
@@ -54,8 +71,7 @@ class Sources:
     """The source tables by name, each from the first of ``folders`` that has it.
 
     A table is a Parquet or CSV file, a folder of such files, or a stored :class:`Table`. Its declared schema
-    is checked against the files rather than handed to the reader, which would silently fill a missing
-    column with nulls.
+    is checked against the first file when the table is opened, and against every other when that is read.
     """
 
     def __init__(self, spark: SparkSession, folders: str | Sequence[str]):
@@ -63,7 +79,7 @@ class Sources:
         listed = [folders] if isinstance(folders, str | PathLike) else folders
         self.folders = [str(folder).rstrip("/") for folder in listed]
         self.with_load = False
-        self._starts: dict[str, datetime] = {}
+        self.starts: dict[str, datetime] = {}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -91,10 +107,11 @@ class Sources:
         """The sources without the rows of ``table`` from before ``moment``, except those of a load.
 
         An id's latest version is that recent exactly if any version is. So staging gives the same recent
-        rows as ever, but the scan skips older data and nothing old is shuffled.
+        rows as ever, and nothing old is shuffled. Old files are skipped only in a stored table or a folder that is
+        partitioned by ``event_date``: Spark's Parquet reader skips nothing by a ``timestamp_ntz``.
         """
         narrowed = copy(self)
-        narrowed._starts = {**self._starts, table: moment}
+        narrowed.starts = {**self.starts, table: moment}
         return narrowed
 
     def path(self, table: str) -> str:
@@ -105,10 +122,15 @@ class Sources:
                     return f"{folder}/{name}"
         raise FileNotFoundError(f"found no {table}.parquet, {table} or {table}.csv in {', '.join(self.folders)}")
 
+    def is_parquet_folder(self, table: str) -> bool:
+        """Whether ``table`` is a plain folder of Parquet files, however many it holds."""
+        path = self.path(table)
+        return not (path.endswith(".csv") or Location(self.spark, path).is_file() or self._stored_table(table))
+
     def as_stored(self, table: str) -> DataFrame:
         """The columns that the files really have. CSV columns stay text: no type is ever guessed."""
         if table not in self._opened:
-            self._opened[table] = self._read(self.path(table))
+            self._opened[table] = self._read(table)
         return self._opened[table]
 
     def open(self, tables: Iterable[str]) -> None:
@@ -116,23 +138,40 @@ class Sources:
         unopened = [table for table in self._with_loads(tables) if table not in self._opened]
         side_by_side(self.spark, lambda table: conform(self.as_stored(table), table), unopened)
 
-    def fingerprints(self, tables: Iterable[str]) -> dict[str, Fingerprint]:
+    def fingerprints(self, tables: Iterable[str]) -> dict[str, str]:
         """Values that change when the files behind ``tables`` do."""
         return {table: Location(self.spark, self.path(table)).fingerprint() for table in self._with_loads(tables)}
 
     def _rows_and_load(self, table: str) -> tuple[DataFrame, DataFrame | None]:
-        rows = conform(self.as_stored(table), table)
-        if table in self._starts:
-            rows = rows.where(F.col(SCHEMAS[table].time) >= instant(self._starts[table]))
+        rows, start = self.as_stored(table), self.starts.get(table)
+        if start and (stored := self._stored_table(table)):
+            rows = stored.read_from(start.date())
+        elif start and EVENT_DATE in rows.columns:
+            rows = rows.where(F.col(EVENT_DATE) >= start.date())
+        rows = conform(rows, table)
+        if start:
+            rows = rows.where(F.col(SCHEMAS[table].time) >= instant(start))
         return rows, self[DAILY_LOADS[table]] if self.with_load and table in DAILY_LOADS else None
 
     def _with_loads(self, tables: Iterable[str]) -> list[str]:
         names = sorted(tables)
         return names + [DAILY_LOADS[name] for name in names if self.with_load and name in DAILY_LOADS]
 
-    def _read(self, path: str) -> DataFrame:
+    def _stored_table(self, table: str) -> Table | None:
+        path = self.path(table)
+        if path.endswith((".parquet", ".csv")):
+            return None
+        stored = Table(self.spark, path, source_partitions(table))
+        return stored if stored.exists() else None
+
+    def _read(self, table: str) -> DataFrame:
+        path = self.path(table)
         if path.endswith(".csv"):
             return self.spark.read.options(**CSV_FORMAT).csv(path)
-        if not path.endswith(".parquet") and Table(self.spark, path).exists():
-            return Table(self.spark, path).read()
-        return self.spark.read.parquet(path)
+        if stored := self._stored_table(table):
+            return stored.read()
+        rows = self.spark.read.parquet(path)
+        if Location(self.spark, path).is_file():
+            return rows
+        require_unmarked(rows, SCHEMAS[table].types)
+        return read_requiring(self.spark.read, path, rows.schema, SCHEMAS[table].types)

@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 from rentmart.sources.files import Location
 from rentmart.sources.tables import Table
 
+# Where marts are delivered by default, and the folder there for drafts and replaced versions.
+DEFAULT_DESTINATION = "consumers"
+SET_ASIDE = "_set_aside"
+
 
 def tables_under(spark: SparkSession, folder: str) -> Iterator[Table]:
     """Every stored table in ``folder``, at any depth."""
@@ -22,7 +26,7 @@ def tables_under(spark: SparkSession, folder: str) -> Iterator[Table]:
 def unused_folders(spark: SparkSession, root: str) -> list[str]:
     """The data folders under ``root`` that are superseded or were left behind by a stopped job.
 
-    Give the whole warehouse or output folder, because a published mart reads the files of the built one.
+    Give a whole warehouse, output or destination folder, because a published mart reads the files of the built one.
     The folders are safe to remove while no job writes there and no reader has an old version open.
     """
     tables = list(tables_under(spark, root.rstrip("/")))
@@ -31,4 +35,6 @@ def unused_folders(spark: SparkSession, root: str) -> list[str]:
     written = {folder for table in tables for folder in table.written_folders()}
     for folder in written & partly_live:
         written.update(f"{folder}/{partition}" for partition in Location(spark, folder).names(folders_only=True))
+    for aside in (f"{root.rstrip('/')}/{SET_ASIDE}", f"{root.rstrip('/')}/{DEFAULT_DESTINATION}/{SET_ASIDE}"):
+        written.update(f"{Location(spark, aside).uri}/{name}" for name in Location(spark, aside).names())
     return sorted(written - live - partly_live)

@@ -8,8 +8,8 @@ No version is ever deleted: a reader keeps the version that it opened.
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import asdict, dataclass, replace
-from datetime import date
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +39,12 @@ class DatePartitions:
     column: str
     expression: str | None = None
     one_row_each: bool = False
+    days: int = 1
+
+    @classmethod
+    def weekly(cls, column: str, time: str) -> "DatePartitions":
+        """Partitioning by the Monday before ``time``."""
+        return cls(column, f"trunc(date({time}), 'week')", days=7)
 
     @property
     def value(self) -> Column:
@@ -58,6 +64,7 @@ class Commit:
     """One version of a table: its schema and the folders that hold its rows.
 
     Folders are relative to the table's own ``data/``, or to ``root`` if the table mirrors another.
+    ``newest`` holds, by folder, the greatest time in the table's high-water column.
     """
 
     number: int
@@ -65,6 +72,7 @@ class Commit:
     folders: list[str]
     notes: dict[str, Any]
     root: str | None = None
+    newest: dict[str, str | None] = field(default_factory=dict)
 
 
 def _day_of(folder: str) -> str:
@@ -75,7 +83,7 @@ class Table:
     """A stored table with one writer at a time.
 
     ``notes`` are recorded with every change. ``audit`` sees newly written rows before any reader does, and
-    calls the change off by raising.
+    calls the change off by raising. Each change also records the greatest times of the column ``high_water``.
     """
 
     def __init__(
@@ -85,15 +93,18 @@ class Table:
         partitions: DatePartitions | None = None,
         notes: Mapping[str, Any] | None = None,
         audit: Audit | None = None,
+        high_water: str | None = None,
     ):
         self.spark = spark
         self.path = Location(spark, path).uri
         self.partitions = partitions
         self._notes = dict(notes or {})
         self._audit = audit
+        self._high_water = high_water
         self._root = f"{self.path}/data"
         self._commits = Journal(spark, f"{self.path}/_commits")
         self._last_read: dict[tuple[str, ...], DataFrame] = {}
+        self._last_written: dict[tuple[str, ...], tuple[str]] = {}
 
     def current(self) -> Commit | None:
         """The version that readers see, or None if the table was never written."""
@@ -115,10 +126,25 @@ class Table:
         paths = tuple(f"{root}/{folder}" for folder in commit.folders)
         rows = self._last_read.get(paths)
         if rows is None:
-            rows = self._open(root, paths, schema)
+            rows = self._open(root, self._last_written.get(paths, paths), schema)
             self._last_read = {paths: rows}
         return rows
 
+    def read_from(self, first_day: date) -> DataFrame:
+        """The rows of the partitions that reach ``first_day`` or later. Earlier ones are not even listed."""
+        commit, start = self.current(), (first_day - timedelta(days=self.partitions.days - 1)).isoformat()
+        return self.read(commit and replace(commit, folders=[own for own in commit.folders if _day_of(own) >= start]))
+
+    def read_previous(self) -> DataFrame:
+        """The rows before the last change; none if that was the first."""
+        record = self._commits.get(len(self._commits) - 1)
+        return self.read(Commit(**record)) if record else self.read().limit(0)
+
+    def high_water_mark(self) -> datetime | None:
+        """The greatest time in the high-water column. No row is read for it, unless it was written without one."""
+        times = self._newest_per_folder(self.current()).values()
+        return max((datetime.fromisoformat(time) for time in times if time), default=None)
+
     def replace(self, rows: DataFrame) -> "Table":
         """Replace all contents."""
         return self.commit(self.current(), rows.schema, self.write_folders(rows))
@@ -137,9 +163,12 @@ class Table:
         """
         base = self._own_version(batch)
         batch = materialize(batch)
-        day = self.partitions.value.cast("string")
-        changed_days = having_key_in(self.read(base), batch, key).select(day).union(batch.select(day)).distinct()
-        days = {row[0] or NO_DATE for row in changed_days.collect()}
+        changed_days = batch.select(self.partitions.value.cast("string"))
+        if base.folders:
+            # A stored row's day is taken from its folder's name, so that no other column has to be read.
+            replaced = having_key_in(self.read(base).select(key, "_metadata.file_path"), batch, key)
+            changed_days = changed_days.union(replaced.select(F.regexp_extract("file_path", r"=([^/=]*)/[^/]*$", 1)))
+        days = {row[0] or NO_DATE for row in changed_days.distinct().collect()}
         affected = replace(base, folders=[folder for folder in base.folders if _day_of(folder) in days])
         return self._replace_days(base, days, delete_insert(self.read(affected), batch, key))
 
@@ -148,16 +177,19 @@ class Table:
         schema = StructType.fromJson(commit.schema)
         return self.commit(self.current(), schema, commit.folders, root=commit.root or other._root)
 
-    def write_folders(self, rows: DataFrame) -> list[str]:
-        """Write rows where no reader looks, and return the folders to commit."""
+    def write_folders(self, rows: DataFrame, **options: Any) -> list[str]:
+        """Write rows, with the writer's ``options``, where no reader looks, and return the folders to commit."""
         name = f"write=w{uuid.uuid4().hex}"
         path = f"{self._root}/{name}"
         if self.partitions is None:
-            rows.write.parquet(path)
+            rows.write.options(**options).parquet(path)
             return [name]
         column = self.partitions.column
-        self.partitions.arrange(rows).write.partitionBy(column).parquet(path)
-        return [f"{name}/{entry}" for entry in Location(self.spark, path).names() if entry.startswith(f"{column}=")]
+        self.partitions.arrange(rows).write.options(**options).partitionBy(column).parquet(path)
+        entries = [entry for entry in Location(self.spark, path).names() if entry.startswith(f"{column}=")]
+        # Spark opens one folder far more quickly than each of its partitions by name.
+        self._last_written = {tuple(f"{path}/{entry}" for entry in entries): (path,)}
+        return [f"{name}/{entry}" for entry in entries]
 
     def commit(
         self, base: Commit | None, schema: StructType, folders: list[str], root: str | None = None, **notes: Any
@@ -167,12 +199,14 @@ class Table:
         if self._audit:
             audited = set(base.folders if base else ())
             self._audit(self.read(replace(commit, folders=[folder for folder in folders if folder not in audited])))
+        if self._high_water:
+            commit = replace(commit, newest=self._newest_per_folder(replace(commit, newest=(base or commit).newest)))
         self._commits.add(commit.number, asdict(commit))
         return self
 
     def folder_bytes(self, folder: str) -> int:
         """The size of a folder that :meth:`write_folders` returned."""
-        return Location(self.spark, f"{self._root}/{folder}").fingerprint().nr_bytes
+        return Location(self.spark, f"{self._root}/{folder}").nr_bytes()
 
     def live_folders(self) -> set[str]:
         """The URIs of the write folders, or of the partitions in them, that the current version reads."""
@@ -187,9 +221,17 @@ class Table:
         """Read folders, listing them with one task per core rather than Spark's one task per folder."""
         reader = self.spark.read.schema(schema).option("basePath", root)
         listing = {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
-        with using_defaults(self.spark, listing) if len(paths) > 1 else nullcontext():
+        with using_defaults(self.spark, listing) if len(paths) > 1 or self.partitions else nullcontext():
             return reader.parquet(*paths).selectExpr(*schema.names)
 
+    def _newest_per_folder(self, commit: Commit) -> dict[str, str | None]:
+        newest = dict(commit.newest)
+        if unknown := [folder for folder in commit.folders if folder not in newest]:
+            days = self.read(replace(commit, folders=unknown)).groupBy(self.partitions.value.cast("string"))
+            found = {day or NO_DATE: time for day, time in days.agg(F.max(self._high_water).cast("string")).collect()}
+            newest |= {folder: found.get(_day_of(folder)) for folder in unknown}
+        return {folder: newest[folder] for folder in commit.folders}
+
     def _own_version(self, incoming: DataFrame) -> Commit:
         """The current version, checked to be one that ``incoming`` can be merged into."""
         base = self.current()

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
 No job has a watermark: a row counts however late it is. Jobs that keep each id's latest version need no
-streaming state at all, because their table orders the versions. Jobs that count keep their state in RocksDB.
+streaming state at all, because their table orders the versions. Jobs that count or look up by key keep their
+state in RocksDB.
 """

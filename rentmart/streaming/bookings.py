@@ -1,50 +1,98 @@
 """The booking fact, kept from a stream of bookings."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentmart.models import facts, intermediate, staging
-from rentmart.models.access import Models, open_models
-from rentmart.operators.joins import having_key_in
+from rentmart.models.access import Models, open_models, run_journal
+from rentmart.operators.frames import union_all
 from rentmart.session import side_by_side
+from rentmart.sources.files import Location
 from rentmart.sources.scratch import materialize, output_folder, temporary_scratch
 from rentmart.streaming.changes import ChangeTable
-from rentmart.streaming.feeds import replay
+from rentmart.streaming.feeds import drop_off, replay, watch
 from rentmart.streaming.job import StreamJob
 
-# The models that bookings are enriched from, each with the columns needed if those are not all.
-STATIC_INPUTS = (
-    ("int_partners",),
-    ("dim_exchange_rates",),
-    ("stg_cancellations",),
-    ("int_valid_sessions", "session_id", "channel_name", "device_type", "country_code"),
-)
+ALL_FILES = 2**31 - 1
+
+
+def _edition(static: Models) -> str:
+    """A name that changes when the static sessions or cancellations may have."""
+    files = static.sources.fingerprints(["raw_sessions", "raw_cancellations"])
+    last_run = static.warehouse and run_journal(static.spark, static.warehouse).last()
+    return hashlib.sha256(str((files, last_run)).encode()).hexdigest()[:16]
+
+
+def _lookup_feed(static: Models, inbox: str) -> DataFrame:
+    """Each ``session`` and each booking's ``cancellation`` by ``key``, as a stream that brings them in one batch.
+
+    They are sent again only after they have changed. A new edition has a higher ``rank``, and blanks the keys of the
+    edition before with a rank in between, so that what it lacks is forgotten.
+    """
+    spark = static.spark
+    session = "struct(session_id, channel_name, device_type, country_code) AS session"
+    cancellations = facts.last_cancellations(static["stg_cancellations"])
+    editions = [name for name in Location(spark, inbox).names() if name.startswith("edition-")]
+    rank, edition = 2 * len(editions) + 1, _edition(static)
+    parts = [
+        static["int_valid_sessions"].selectExpr("session_id AS key", f"{rank} AS rank", session),
+        cancellations.selectExpr("booking_id AS key", f"{rank} AS rank", "struct(*) AS cancellation"),
+    ]
+    if editions:
+        before = spark.read.parquet(f"{inbox}/{editions[-1]}").where(f"rank = {rank - 2}")
+        parts.append(before.selectExpr("key", f"{rank - 1} AS rank"))
+    rows = union_all(parts, fill_missing=True)
+    if not editions or not editions[-1].endswith(edition):
+        drop_off(rows, f"{inbox}/edition-{len(editions):06d}-{edition}")
+    return watch(spark, f"{inbox}/edition-*", rows.schema.toNullable(), ALL_FILES)
+
+
+def _with_lookups(raw_bookings: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each ``booking`` of a batch and, as rows of their own from keyed state, the ``lookups`` that they ask for."""
+    asked = raw_bookings.selectExpr("explode(array(session_id, booking_id)) AS key", "0 AS rank")
+    answers = (
+        lookups.unionByName(asked, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(
+            F.expr("min(rank) = 0 AS is_asked"),
+            *(F.max(F.struct("rank", name))[name].alias(name) for name in ("session", "cancellation")),
+        )
+        .where("is_asked")
+        .select("session", "cancellation")
+    )
+    return raw_bookings.selectExpr("struct(*) AS booking").unionByName(answers, allowMissingColumns=True)
 
 
 def booking_fact_job(raw_bookings: DataFrame, static: Models, output: str) -> StreamJob:
     """Keep ``output/live_bookings`` equal to the booking fact of all rows seen so far.
 
     Each batch runs through the batch models' own code. Partners, sessions, cancellations and rates come from
-    ``static`` and are prepared once per start. A booking whose latest version is invalid is removed.
+    ``static`` as it is at the start. Sessions and cancellations are held in keyed state, so a batch fetches its own
+    and scans none. A booking whose latest version is invalid is removed.
     """
     spark = raw_bookings.sparkSession
     table = ChangeTable(spark, f"{output}/live_bookings", "booking_id")
-    partners, rates, cancellations, sessions = side_by_side(spark, lambda model: static.reusable(*model), STATIC_INPUTS)
+    partners, rates = side_by_side(spark, static.reusable, ("int_partners", "dim_exchange_rates"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch, spark)
         if table.has_batch(batch_id):
             return
-        latest = materialize(staging.latest_bookings(batch), spark)
+        bookings, sessions, cancellations = (batch.where(F.isnotnull(own)).select(f"{own}.*") for own in batch.columns)
+        latest = materialize(staging.latest_bookings(bookings))
         staged = latest.where(staging.HAS_POSITIVE_AMOUNT)
         fact = facts.booking_fact(
             intermediate.valid_bookings(staged, partners, rates),
             partners,
-            having_key_in(sessions, staged, "session_id"),
+            sessions,
             intermediate.tie_cancellations(cancellations, staged),
         )
         changes = latest.selectExpr("booking_id", "tsp_booked AS version").join(fact, "booking_id", "left")
         table.upsert_batch(changes.selectExpr("*", "tsp_booked IS NULL AS is_removed"), batch_id)
 
-    return StreamJob(raw_bookings, table, apply)
+    return StreamJob(_with_lookups(raw_bookings, _lookup_feed(static, f"{output}/inbox/booking_lookups")), table, apply)
 
 
 @temporary_scratch()

@@ -1,18 +1,23 @@
 """A keyed table for streams, where a batch costs what it changes and not what the table holds."""
 
+from collections.abc import Iterable
 from dataclasses import replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.operators.dedup import first_per_key
-from rentmart.operators.frames import Key
+from rentmart.operators.frames import Key, key_columns
 from rentmart.sources.tables import Table
 
 # While a stream runs, folders of like size are merged once there are this many.
 MERGE_WIDTH = 16
 
+# A dated table's files are sorted by day, in pages this short, so that a reader can skip nearly all other days.
+ROWS_PER_PAGE = 1_000
+
 LAST_UPSERT = slice(-1, None)
 EARLIER_UPSERTS = slice(None, -1)
 
@@ -23,11 +28,15 @@ class ChangeTable:
     The row with the greatest ``version`` wins, and of equal ones the last written. If it has ``is_removed``
     set, the key is absent; the row stays stored, so that an older version cannot bring the key back. Both
     columns are optional, and readers see neither.
+
+    ``dated_by`` names a time column. Its date is then stored too, as Parquet can skip by a date but not by a
+    ``timestamp_ntz``, and :meth:`on_days` costs what those days hold.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Key):
+    def __init__(self, spark: SparkSession, path: str, key: Key, dated_by: str | None = None):
         self.path = path
         self.key = key
+        self._dated_by = dated_by
         self._table = Table(spark, path)
 
     def exists(self) -> bool:
@@ -69,6 +78,16 @@ class ChangeTable:
         commit = self._table.current()
         return self._table.read(commit and replace(commit, folders=commit.folders[upserts]))
 
+    def on_days(self, days: DataFrame, upserts: slice = slice(None)) -> DataFrame:
+        """The :meth:`history` of at least ``days``, one column of dates. The scan gets a range for each week."""
+        weeks = days.toDF("day").groupBy(F.trunc("day", "week")).agg(F.min("day"), F.max("day")).collect()
+        return self.between([week[1:] for week in weeks], upserts)
+
+    def between(self, ranges: Iterable[tuple[date, date]], upserts: slice = slice(None)) -> DataFrame:
+        """The :meth:`history` from the first to the last day of any of ``ranges``."""
+        inside = " OR ".join(f"stored_day BETWEEN date'{first}' AND date'{last}'" for first, last in ranges)
+        return self.history(upserts).where(inside or "false")
+
     def resolve(self, history: DataFrame) -> DataFrame:
         """The rows that hold at the end of ``history``."""
         return _present(self._winners(history))
@@ -81,7 +100,10 @@ class ChangeTable:
         sizes = self.notes().get("sizes", [])
         first = next((position for position, size in enumerate(sizes) if size <= sum(sizes[position + 1 :])), None)
         if first is not None and len(sizes) - first >= min_folders:
-            self._write(self._winners(self.history(slice(first, None))), first, {})
+            merged = self._winners(self.history(slice(first, None)))
+            if self._dated_by:
+                merged = merged.repartitionByRange("stored_day", *key_columns(self.key))
+            self._write(merged, first, {})
 
     def _winners(self, history: DataFrame) -> DataFrame:
         return first_per_key(history, self.key, F.desc("version"), F.desc("change_no"))
@@ -90,10 +112,14 @@ class ChangeTable:
         """Commit ``rows`` as the folder that follows the first ``nr_kept``."""
         base = self._table.current()
         folders, earlier = (base.folders, base.notes) if base else ([], {"sizes": []})
-        (folder,) = self._table.write_folders(rows)
+        options = {}
+        if self._dated_by:
+            rows = rows.withColumn("stored_day", F.col(self._dated_by).cast("date")).sortWithinPartitions("stored_day")
+            options["parquet.page.row.count.limit"] = ROWS_PER_PAGE
+        (folder,) = self._table.write_folders(rows, **options)
         sizes = [*earlier["sizes"][:nr_kept], self._table.folder_bytes(folder)]
         self._table.commit(base, rows.schema, [*folders[:nr_kept], folder], **(earlier | notes | {"sizes": sizes}))
 
 
 def _present(winners: DataFrame) -> DataFrame:
-    return winners.where("NOT is_removed").drop("version", "is_removed", "change_no")
+    return winners.where("NOT is_removed").drop("version", "is_removed", "change_no", "stored_day")

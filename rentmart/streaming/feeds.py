@@ -4,11 +4,13 @@ import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rentmart.sources.columns import read_requiring
 from rentmart.sources.files import Location
-from rentmart.sources.raw import Sources
+from rentmart.sources.raw import Sources, conform
 from rentmart.sources.schemas import SCHEMAS
-from rentmart.sources.tables import Table
 
 # Waiting files are taken in about this many batches, or in more if a batch would exceed the cluster.
 MIN_BATCHES = 3
@@ -18,10 +20,15 @@ MAX_FILES_PER_CORE = 4
 MIN_FILE_BYTES = 512 << 10
 
 
-def watch(spark: SparkSession, inbox: str, ddl: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files in ``inbox``, however old, as a stream; by default a few files per core in a batch."""
+def watch(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files in ``inbox``, however old, as a stream; by default a few files per core in a batch.
+
+    A file that lacks a column stops the stream.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     limit = files_per_batch or MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(ddl).options(maxFilesPerTrigger=limit, maxFileAge="36500d").parquet(inbox)
+    reader = spark.readStream.options(maxFilesPerTrigger=limit, maxFileAge="36500d")
+    return read_requiring(reader, inbox, schema, schema.names)
 
 
 def batch_size(spark: SparkSession, nr_files: int) -> int:
@@ -29,40 +36,38 @@ def batch_size(spark: SparkSession, nr_files: int) -> int:
     return min(max(math.ceil(nr_files / MIN_BATCHES), 1), MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def deliver(sources: Sources, table: str, delivery: str) -> int:
+def drop_off(rows: DataFrame, delivery: str, rows_per_file: int = 0) -> None:
+    """Write ``rows`` to the new folder ``delivery``, so that a stream sees all of its files or none."""
+    draft = f"{delivery.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+    Location(rows.sparkSession, draft).move_to(Location(rows.sparkSession, delivery))
+
+
+def deliver(sources: Sources, table: str, delivery: str, **constants: int) -> int:
     """Copy a source table, in its order, to the folder ``delivery`` as several files; returns their number.
 
-    The files appear all at once. A delivery that exists is left alone, so a restart gets no row twice.
+    ``constants`` are added as columns. A delivery that exists is left alone, so a restart gets no row twice.
     """
     spark, folder = sources.spark, Location(sources.spark, delivery)
     if not folder.exists():
-        rows, nr_bytes = sources[table], sources.fingerprints([table])[table].nr_bytes
+        rows = sources[table].withColumns({name: F.lit(value) for name, value in constants.items()})
+        nr_bytes = Location(spark, sources.path(table)).nr_bytes()
         per_batch = min(1 + nr_bytes // (MIN_BATCHES * MIN_FILE_BYTES), spark.sparkContext.defaultParallelism)
-        draft = f"{delivery.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (MIN_BATCHES * per_batch))).parquet(draft)
-        Location(spark, draft).move_to(folder)
+        drop_off(rows, delivery, math.ceil(rows.count() / (MIN_BATCHES * per_batch)))
     return sum(name.endswith(".parquet") for name in folder.names())
 
 
-def _files_to_stream_in_place(sources: Sources, table: str) -> int:
-    """The number of files of ``table`` if a stream of them gives exactly its rows, else 0."""
-    stored = sources.as_stored(table)
-    has_declared_types = SCHEMAS[table].types.items() <= set(stored.dtypes)
-    is_plain = not sources.with_load and not Table(sources.spark, sources.path(table)).exists()
-    return len(stored.inputFiles()) if has_declared_types and is_plain else 0
-
-
 def replay(sources: Sources, table: str, output: str) -> DataFrame:
-    """A source table as a stream of several batches.
+    """A source table as a stream. How it is read depends on its kind alone, so a restart reads it the same way.
 
-    A folder of Parquet files in the declared types is streamed where it lies, and files added to it follow.
-    A batch is never less than a file, so any other table is first split into ``output/inbox``, and again
-    whenever it has changed.
+    A folder of Parquet files is streamed where it lies, and files added to it follow. A batch is never less than a
+    file, so any other table is first split into ``output/inbox``, and again whenever it has changed.
     """
     spark, schema = sources.spark, SCHEMAS[table]
-    nr_files = _files_to_stream_in_place(sources, table)
-    if nr_files >= MIN_BATCHES:
-        return watch(spark, sources.path(table), schema.ddl, batch_size(spark, nr_files)).select(*schema.types)
+    if sources.is_parquet_folder(table) and not sources.with_load:
+        stored = sources.as_stored(table)
+        used = StructType([field for field in stored.schema if field.name in schema.types])
+        return conform(watch(spark, sources.path(table), used, batch_size(spark, len(stored.inputFiles()))), table)
     inbox = f"{output}/inbox/{table}"
-    nr_files = deliver(sources, table, f"{inbox}/delivery-{sources.fingerprints([table])[table]}")
+    nr_files = deliver(sources, table, f"{inbox}/delivery-{'-'.join(sources.fingerprints([table]).values())}")
     return watch(spark, f"{inbox}/delivery-*", schema.ddl, batch_size(spark, nr_files))

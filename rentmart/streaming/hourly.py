@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import MONEY_TOTAL
 from rentmart.functions.text import normal_code
-from rentmart.functions.times import hour_start, instant
+from rentmart.functions.times import hour_start
 from rentmart.models import rules, staging
 from rentmart.operators.joins import having_key_in
 from rentmart.sources.raw import Sources
@@ -26,7 +26,7 @@ MEASURES = {
 
 
 def latest_shares(raw_bookings: DataFrame) -> DataFrame:
-    """For each booking that a batch touches: its latest version's share of the totals, and what came before."""
+    """For each booking that a batch touches: its latest version's share of the totals, and its versions' days."""
     share = F.struct(
         hour_start("tsp_booked").alias("hour_start"),
         normal_code("currency_code").alias("currency"),
@@ -38,34 +38,32 @@ def latest_shares(raw_bookings: DataFrame) -> DataFrame:
         .groupBy("booking_id")
         .agg(
             F.max_by(share, "tsp_booked").alias("share"),
-            F.min(hour_start("tsp_booked")).alias("first_hour"),
+            F.expr("collect_set(date(tsp_booked)) AS days"),
             F.count("*").alias("nr_versions"),
         )
-        .select("booking_id", "share.*", "first_hour", "nr_versions")
+        .select("booking_id", "share.*", "days", "nr_versions")
     )
 
 
 def _corrections(shares: ChangeTable) -> DataFrame:
     """What the last batch adds to the totals, and what it takes back of the bookings that it revises.
 
-    The search for a revised booking's earlier share skips all files that are older than its first version.
+    A revised booking's earlier share is looked for only on the days of its versions.
     """
     batch = shares.history(LAST_UPSERT)
     added = batch.where("NOT is_removed").select(*GRAIN, *MEASURES)
     revised = batch.where("nr_versions > 1")
-    since = revised.agg(F.min("first_hour")).first()[0]
-    if since is None:
-        return added
-    earlier = shares.history(EARLIER_UPSERTS).where(F.col("hour_start") >= instant(since))
+    earlier = shares.on_days(revised.select(F.explode("days")), EARLIER_UPSERTS)
     replaced = shares.resolve(having_key_in(earlier, revised, "booking_id"))
     return added.union(replaced.selectExpr(*GRAIN, *(f"-{name}" for name in MEASURES)))
 
 
-def _corrected_totals(totals: ChangeTable, corrections: DataFrame) -> DataFrame:
-    """The new totals of the hours that ``corrections`` touch. An hour that is left without bookings is removed."""
-    parts = corrections.withColumn("is_touched", F.lit(True))
+def _corrected_totals(totals: ChangeTable, shares: ChangeTable) -> DataFrame:
+    """The new totals of the hours that the last batch touches. An hour that is left without bookings is removed."""
+    parts = _corrections(shares).withColumn("is_touched", F.lit(True))
     if totals.exists():
-        parts = parts.unionByName(totals.read().withColumn("is_touched", F.lit(False)))
+        stored = totals.resolve(totals.on_days(shares.history(LAST_UPSERT).select(F.explode("days"))))
+        parts = parts.unionByName(stored.withColumn("is_touched", F.lit(False)))
     return (
         parts.groupBy(*GRAIN)
         .agg(*(F.sum(name).alias(name) for name in MEASURES), F.max("is_touched").alias("is_touched"))
@@ -79,13 +77,13 @@ def hourly_revenue_job(raw_bookings: DataFrame, output: str) -> StreamJob:
 
     Each booking's share of the totals is stored beside them, so that it can be taken back later.
     """
-    totals = ChangeTable(raw_bookings.sparkSession, f"{output}/hourly_revenue", GRAIN)
-    shares = ChangeTable(raw_bookings.sparkSession, f"{totals.path}/shares", "booking_id")
+    totals = ChangeTable(raw_bookings.sparkSession, f"{output}/hourly_revenue", GRAIN, dated_by="hour_start")
+    shares = ChangeTable(raw_bookings.sparkSession, f"{totals.path}/shares", "booking_id", dated_by="hour_start")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         shares.upsert_batch(batch, batch_id)
         if not totals.has_batch(batch_id):
-            totals.upsert_batch(_corrected_totals(totals, _corrections(shares)), batch_id)
+            totals.upsert_batch(_corrected_totals(totals, shares), batch_id)
 
     return StreamJob(latest_shares(raw_bookings), totals, apply)
 

@@ -9,42 +9,37 @@ from rentmart.operators.joins import having_key_in, lookup
 from rentmart.session import side_by_side
 from rentmart.sources.raw import Sources
 from rentmart.sources.scratch import materialize, output_folder
-from rentmart.streaming.changes import LAST_UPSERT, ChangeTable
+from rentmart.streaming.changes import ChangeTable
 from rentmart.streaming.feeds import replay
 from rentmart.streaming.job import StreamJob
 
 
-def _both_sides(raw_bookings: DataFrame, raw_cancellations: DataFrame) -> DataFrame:
-    bookings = raw_bookings.selectExpr(
-        "'booking' AS side", "booking_id AS id", "booking_id", "booked_at AS happened_at", "total_amount AS amount"
+def _touched_bookings(raw_bookings: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """From keyed state, each cancelled booking that a batch touches: its latest version and its cancellations' days."""
+    versions = raw_bookings.selectExpr("booking_id", "struct(booked_at, total_amount) AS booking")
+    days = cancellations.selectExpr("booking_id", "date(tsp_cancelled) AS day")
+    return (
+        versions.unionByName(days, allowMissingColumns=True)
+        .groupBy("booking_id")
+        .agg(F.max("booking").alias("booking"), F.collect_set("day").alias("days"))
+        .where("size(days) > 0")
     )
-    cancellations = raw_cancellations.selectExpr(
-        "'cancellation'", "cancellation_id", "booking_id", "cancelled_at", "refund_amount"
-    )
-    return bookings.union(cancellations).withColumn("version", F.col("happened_at"))
 
 
-def _affected_matches(sides: ChangeTable) -> DataFrame:
-    """The matches of all cancellations that the last batch touched, by themselves or through their booking.
+def _matches(stored: ChangeTable, touched: DataFrame) -> DataFrame:
+    """The matches of all cancellations of the ``touched`` bookings.
 
     A superseded version of a cancellation may be matched too, but loses to the later one in the table.
     """
-    history = sides.history()
-    touched = having_key_in(history.where("side = 'cancellation'"), sides.history(LAST_UPSERT), "booking_id")
-    cancellations = materialize(sides.resolve(touched)).selectExpr(
-        "id AS cancellation_id", "booking_id", "happened_at AS tsp_cancelled", "amount AS refund_amount_amt"
-    )
-    bookings = (
-        sides.resolve(having_key_in(history.where("side = 'booking'"), cancellations, "booking_id"))
-        .where("amount > 0")
-        .selectExpr("booking_id", "happened_at AS tsp_booked", "amount AS total_amount_amt")
-    )
+    candidates = stored.on_days(touched.select(F.explode("days")))
+    cancellations = stored.resolve(having_key_in(candidates, touched, "booking_id"))
+    bookings = touched.where("booking.total_amount > 0").select("booking_id", "booking.*")
     return lookup(cancellations, bookings, "booking_id", spread_by="cancellation_id").select(
         *cancellations.columns,
-        F.expr("total_amount_amt IS NOT NULL AS is_matched"),
-        "total_amount_amt",
-        minutes_between("tsp_booked", "tsp_cancelled").alias("minutes_to_cancel"),
-        F.expr("coalesce(refund_amount_amt > total_amount_amt, false) AS is_refund_anomaly_flag"),
+        F.expr("total_amount IS NOT NULL AS is_matched"),
+        F.col("total_amount").alias("total_amount_amt"),
+        minutes_between("booked_at", "tsp_cancelled").alias("minutes_to_cancel"),
+        F.expr("coalesce(refund_amount_amt > total_amount, false) AS is_refund_anomaly_flag"),
         F.col("tsp_cancelled").alias("version"),
     )
 
@@ -52,18 +47,26 @@ def _affected_matches(sides: ChangeTable) -> DataFrame:
 def cancellation_match_job(raw_bookings: DataFrame, raw_cancellations: DataFrame, output: str) -> StreamJob:
     """Keep every cancellation in ``output/cancellation_matches`` matched with its booking's latest version.
 
-    A stream-stream join could neither wait for ever nor take a match back when a booking is revised. So both
-    sides are stored, and each batch redoes the matches that it touches.
+    A stream-stream join could neither wait for ever nor take a match back when a booking is revised. So bookings
+    are kept in keyed state, and cancellations, of which one booking may have very many, in a table. Each batch
+    redoes the matches that it touches, and reads only the days on which those were cancelled.
     """
-    matches = ChangeTable(raw_bookings.sparkSession, f"{output}/cancellation_matches", "cancellation_id")
-    sides = ChangeTable(raw_bookings.sparkSession, f"{matches.path}/sides", ("id", "side"))
+    spark = raw_bookings.sparkSession
+    matches = ChangeTable(spark, f"{output}/cancellation_matches", "cancellation_id")
+    stored = ChangeTable(spark, f"{matches.path}/cancellations", "cancellation_id", dated_by="tsp_cancelled")
+    cancellations = raw_cancellations.selectExpr(
+        "cancellation_id", "booking_id", "cancelled_at AS tsp_cancelled", "refund_amount AS refund_amount_amt"
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch, spark)
         if not matches.has_batch(batch_id):
-            sides.upsert_batch(latest_per_key(batch, sides.key, "version"), batch_id)
-            matches.upsert_batch(_affected_matches(sides), batch_id)
+            new = batch.where("days IS NULL").selectExpr(*cancellations.columns, "tsp_cancelled AS version")
+            stored.upsert_batch(latest_per_key(new, stored.key, "version"), batch_id)
+            matches.upsert_batch(_matches(stored, batch.where("days IS NOT NULL")), batch_id)
 
-    return StreamJob(_both_sides(raw_bookings, raw_cancellations), matches, apply)
+    both = cancellations.unionByName(_touched_bookings(raw_bookings, cancellations), allowMissingColumns=True)
+    return StreamJob(both, matches, apply)
 
 
 def stream_booking_cancellation_match(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

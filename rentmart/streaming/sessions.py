@@ -11,6 +11,7 @@ from rentmart.models import rules
 from rentmart.models.facts import final_end
 from rentmart.operators.dedup import latest_per_key
 from rentmart.operators.sessionize import activity_cells, stitch_visits
+from rentmart.sources.files import Location
 from rentmart.sources.raw import Sources
 from rentmart.sources.schemas import SESSIONS
 from rentmart.sources.scratch import output_folder
@@ -37,7 +38,8 @@ def close_idle_sessions(table: ChangeTable, now: datetime) -> datetime:
         return clock
     limit = timedelta(minutes=rules.MAX_SESSION_MINUTES)
     is_due = (F.col("tsp_started") >= instant(clock - limit)) & (F.col("tsp_started") < instant(now - limit))
-    due = table.history().where(is_due & (F.col("state") == "open")).drop("change_no")
+    started_then = table.between([((clock - limit).date(), (now - limit).date())])
+    due = started_then.where(is_due & (F.col("state") == "open")).drop("change_no")
     table.upsert(_latest_states(due, now), clock=now.isoformat())
     return now
 
@@ -48,7 +50,7 @@ def session_state_job(raw_sessions: DataFrame, output: str, clock: Callable[[],
     Rows carry the ``load_no`` of their delivery. A later load supersedes earlier ones; within a load, the
     latest human version wins. Every batch also closes the sessions that are overdue by ``clock``.
     """
-    table = ChangeTable(raw_sessions.sparkSession, f"{output}/session_states", "session_id")
+    table = ChangeTable(raw_sessions.sparkSession, f"{output}/session_states", "session_id", dated_by="tsp_started")
     versions = raw_sessions.selectExpr(
         "session_id",
         "user_id",
@@ -65,6 +67,18 @@ def session_state_job(raw_sessions: DataFrame, output: str, clock: Callable[[],
     return StreamJob(versions, table, apply)
 
 
+def _deliver_load(sources: Sources, inbox: str, load_no: int) -> int:
+    """Copy the daily load into ``inbox``, where a later one cannot overwrite it; returns the number of its files."""
+    spark, prefix = sources.spark, f"load-{load_no}-"
+    name = prefix + sources.fingerprints(["next_sessions"])["next_sessions"]
+    known = [other for other in Location(spark, inbox).names() if other.startswith(prefix)]
+    if known and name not in known:
+        delivered = spark.read.parquet(*(f"{inbox}/{other}" for other in known)).drop("load_no").distinct()
+        if not delivered.exceptAll(sources["next_sessions"]).isEmpty():
+            raise ValueError(f"load {load_no} came before with other rows; give this one a greater load_no")
+    return deliver(sources, "next_sessions", f"{inbox}/{name}", load_no=load_no)
+
+
 def stream_session_close(
     spark: SparkSession,
     folder: str,
@@ -74,19 +88,19 @@ def stream_session_close(
 ) -> DataFrame:
     """Stream the sessions' daily load, taking real ends as they arrive and forcing those overdue at ``run_time``.
 
-    If ``output`` has not seen the raw sessions yet, they are streamed first, as of the day before.
-    Each day's load needs a greater ``load_no``.
+    Raw sessions that ``output`` has not seen yet are streamed first, as of the day before. A load may grow between
+    runs, but each day's load needs a greater ``load_no``: a number that comes again with other rows stops the job.
     """
     sources, output = Sources(spark, folder), output_folder(spark, output)
     inbox = f"{output}/inbox/session_loads"
+    raw = replay(sources, "raw_sessions", output).withColumn("load_no", F.lit(0))
 
-    def job_for(table: str, number: int, now: datetime) -> StreamJob:
-        nr_files = deliver(sources, table, f"{inbox}/load_no={number}")
-        stream = watch(spark, inbox, f"{SESSIONS.ddl}, load_no int", batch_size(spark, nr_files))
-        return session_state_job(stream, output, lambda: now)
+    def job_at(now: datetime, nr_files: int = 0) -> StreamJob:
+        loads = watch(spark, f"{inbox}/load-*", f"{SESSIONS.ddl}, load_no int", batch_size(spark, nr_files))
+        return session_state_job(raw.unionByName(loads), output, lambda: now)
 
-    job_for("raw_sessions", 0, run_time - rules.RUN_INTERVAL).start().awaitTermination()
-    job = job_for("next_sessions", load_no, run_time)
+    job_at(run_time - rules.RUN_INTERVAL).start().awaitTermination()
+    job = job_at(run_time, _deliver_load(sources, inbox, load_no))
     close_idle_sessions(job.table, run_time)
     return job.drain()
 

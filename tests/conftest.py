@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving time, on which no result may depend.
     "spark.sql.session.timeZone": "America/New_York",
+    # Whole paths in plans, by which tests tell scans apart.
+    "spark.sql.maxMetadataStringLength": "1000",
     # The rest only shortens the many tiny jobs of a test run.
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": JVM_OPTIONS,
@@ -45,6 +47,8 @@ def spark_without_broadcasts(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

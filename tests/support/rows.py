@@ -76,10 +76,13 @@ def write_file(path, table, rows):
     pq.write_table(arrow_table(table, rows), path)
 
 
-def write_tables(folder, **tables):
-    """Write every source table to ``folder``. Those not given are empty, except that there is one partner."""
+def write_tables(folder, folders=(), **tables):
+    """Write every source table to ``folder``. Those not given are empty, except that there is one partner.
+
+    The tables named in ``folders`` are left for the test to write, file by file.
+    """
     tables.setdefault("raw_partners", [partner()])
     assert tables.keys() <= SCHEMAS.keys()
-    for table in SCHEMAS:
+    for table in SCHEMAS.keys() - set(folders):
         write_file(Path(folder) / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)

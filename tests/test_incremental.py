@@ -2,9 +2,15 @@
 
 from datetime import datetime
 
+import pytest
+
+from rentmart.plans.drift import incremental_state_changes, lookback_coverage
 from rentmart.plans.incremental import fct_bookings_incremental, fct_sessions_incremental
+from rentmart.plans.warehouse import warehouse_incremental_run
+from rentmart.sources.tables import Table
 from tests.support.compare import by_key
 from tests.support.rows import booking, search, session, write_tables
+from tests.support.stories import listed
 
 
 def test_bookings_within_the_lookback_are_revised_and_a_backfill_reaches_further(spark, tmp_path, output):
@@ -56,3 +62,34 @@ def test_open_sessions_are_closed_and_a_second_run_changes_nothing(spark, tmp_pa
             "now a bot": (datetime(2025, 3, 30, 1), 0),
             "new": (None, 0),
         }
+
+
+@pytest.fixture
+def changing_states(tmp_path):
+    return write_tables(
+        tmp_path,
+        raw_sessions=[session("S0"), session("S1", "2025-03-31 10:00:00")],
+        next_sessions=[session("S1", "2025-03-31 10:00:00", ended_at="2025-03-31 11:00:00")],
+        raw_bookings=[booking("recent", status="pending"), booking("old", "2025-03-03", status="pending")],
+        next_bookings=[booking("recent"), booking("old", "2025-03-03"), booking("new", "2025-04-01")],
+    )
+
+
+def test_state_changes_count_what_the_daily_run_stored(spark, changing_states, output):
+    warehouse_incremental_run(spark, changing_states, output)
+    assert listed(incremental_state_changes(spark, output)) == [
+        ("fct_bookings", None, "confirmed", 1, 1),
+        ("fct_bookings", "pending", "confirmed", 2, 1),
+        ("fct_sessions", "open", "ended", 1, 1),
+    ]
+    assert listed(lookback_coverage(spark, output)) == [
+        ("fct_bookings", 1, 1, 0, 0.333333),
+        ("fct_bookings", 3, 0, 1, 0.666667),
+        ("fct_bookings", 30, 0, 1, 1),
+        ("fct_sessions", 2, 0, 1, 1),
+    ]
+
+
+def test_state_changes_show_a_skipped_upsert(spark, changing_states, monkeypatch):
+    monkeypatch.setattr(Table, "upsert", lambda table, batch, key: table)
+    assert listed(incremental_state_changes(spark, changing_states).groupBy().sum()) == [(4, 0)]

@@ -190,3 +190,19 @@ def test_daily_levels_sum_the_spans_that_hold(spark):
     spans = frame(spark, "a b n", [(first, first + 3 * DAY, 1), (first + DAY, None, 10), (first, first, 100)])
     levels = by_key(daily_levels(spans, "a", "b", {"level": F.col("n")}), "dt_date", "level")
     assert levels == {first + days * DAY: level for days, level in enumerate([1, 11, 11, 10])}
+
+
+def test_every_hot_key_is_split_in_proportion_to_its_rows(spark, monkeypatch):
+    """With 40,000 tasks, each of 1,500 keys is hot, and one more holds a third of all rows."""
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "nr_tasks", lambda rows: 40_000)
+    rows = spark.range(45_000).selectExpr("if(id < 30000, id % 1500, -1) AS key")
+    salts = sorted(row._nr_salts for row in skew.find_hot_keys(rows, "key", min_rows=20).keys.collect())
+    assert len(salts) == 1501 and salts[0] > 1 and salts[-1] > 40_000 / 3
+
+
+def test_the_days_of_a_very_long_span_are_made_by_many_tasks(spark):
+    spans = frame(spark, "since until", [(date(2025, 1, 1), date(2400, 1, 1))])
+    days = daily_levels(spans, "since", "until", {"level": F.lit(1)}).where("level > 0")
+    per_task = [row["count"] for row in days.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == (date(2400, 1, 1) - date(2025, 1, 1)).days and max(per_task) < sum(per_task) / 2

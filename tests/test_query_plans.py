@@ -1,11 +1,12 @@
 """Properties of the physical plans that decide how the models scale."""
 
 import re
-from datetime import datetime
+from itertools import pairwise
 
 import pytest
 
 from rentmart.models.access import Models, open_models
+from rentmart.models.catalog import MODELS
 from rentmart.plans.incremental import Lookback, batch_rows
 
 
@@ -43,10 +44,12 @@ def test_applying_the_load_costs_no_join_and_no_further_shuffle(models, plan_of)
     assert "Join" not in plan and plan.count("hashpartitioning") == 1
 
 
-def test_the_lookback_reaches_the_scan(spark, models, plan_of):
-    stored = spark.sql(f"SELECT timestamp_ntz'{datetime(2025, 3, 31)}' AS tsp_booked")
-    plan = plan_of(batch_rows("fct_bookings", stored, models, Lookback()))
-    assert plan.count("GreaterThanOrEqual(booked_at,2025-03-24") == plan.count("raw_bookings.parquet") > 0
+def test_a_session_batch_groups_only_its_own_searches_and_bookings(spark, models, output):
+    table = MODELS["fct_sessions"].table(spark, output).replace(models["fct_sessions"].limit(1))
+    batch = batch_rows("fct_sessions", table, models, Lookback())
+    plan = batch._jdf.queryExecution().analyzed().toString()
+    steps = re.findall(r"Aggregate \[session_id#\d+], \S+ count|Join \w+", plan)
+    assert [below for step, below in pairwise(steps) if step.startswith("Aggregate")] == ["Join LeftSemi"] * 2
 
 
 def test_nothing_is_broadcast_that_is_not_known_to_be_small(spark_without_broadcasts, awkward_folder, plan_of):

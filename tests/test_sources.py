@@ -1,25 +1,32 @@
 """Reading sources under their declared schemas, scratch folders and exports."""
 
 import csv
+import os
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rentmart.models.access import Models
+from rentmart.models.rules import DEFAULT_RUN_TIME
 from rentmart.plans.loads import checked_load, merge_load
+from rentmart.plans.warehouse import Warehouse, warehouse_full_build, warehouse_incremental_run
 from rentmart.session import using_defaults
 from rentmart.sources.exports import export_csv
+from rentmart.sources.files import Location
 from rentmart.sources.raw import Sources
 from rentmart.sources.schemas import CANCELLATIONS, SchemaError
-from rentmart.sources.scratch import materialize, shared_folder, temporary_scratch
+from rentmart.sources.scratch import Iteration, materialize, shared_folder, temporary_scratch
+from rentmart.streaming.searches import stream_search_dedup
 from tests.support.compare import by_key
-from tests.support.rows import booking, write_file, write_tables
+from tests.support.rows import arrow_table, booking, cancellation, search, session, write_file, write_tables
 
 RATE_HEADER = "date_day,from_currency_code,to_currency_code,exchange_rate"
 
@@ -44,10 +51,75 @@ def test_a_missing_column_stops_the_read(spark, tmp_path):
         rates_from_csv(spark, tmp_path, RATE_HEADER.rpartition(",")[0], "2024-01-02,USD,BRL")
 
 
-@pytest.mark.parametrize("line", ["2024-02-30,USD,BRL,5", "2024-01-02,USD,BRL,five", "2024-01-02,USD,BRL,0.0000001"])
-def test_a_value_that_does_not_fit_stops_the_job(spark, tmp_path, line):
+@pytest.mark.parametrize(
+    "day, value",
+    [("2024-02-30", 5), ("2025", 5), ("2025-03-04 junk", 5), ("2024-01-02", "five"), ("2024-01-02", "0.0000001")],
+)
+def test_a_value_that_does_not_fit_stops_the_job(spark, tmp_path, day, value):
     with pytest.raises(PySparkException, match="does not fit"):
-        rates_from_csv(spark, tmp_path, RATE_HEADER, line).collect()
+        rates_from_csv(spark, tmp_path, RATE_HEADER, f"{day},USD,BRL,{value}").collect()
+
+
+def test_a_time_must_be_whole_and_have_no_zone(spark, tmp_path):
+    def read(time):
+        (tmp_path / "events.csv").write_text(f"event_id,ts,user_id,event_type\n1,{time},1,click")
+        return Sources(spark, str(tmp_path))["events"].first().ts
+
+    assert read("2025-03-04T10:11:12.5") == datetime(2025, 3, 4, 10, 11, 12, 500_000)
+    for time in ("2025-03", "2025-03-04 10:11:12+02:00", "2025-03-04 10:11:12.1234567"):
+        with pytest.raises(PySparkException, match="does not fit"):
+            read(time)
+
+
+def three_files(folder, table, row, lacking, position):
+    """Source tables of which ``table`` is three files, and the one at ``position`` lacks a column."""
+    write_tables(folder, folders=[table])
+    (folder / table).mkdir()
+    for number in range(3):
+        rows = arrow_table(table, [row(f"id{number}")])
+        pq.write_table(rows.drop_columns([lacking] * (number == position)), folder / table / f"a+ {number}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("position", range(3))
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (partial(warehouse_full_build, select=["int_cancellations"]), "raw_bookings"),
+        (partial(warehouse_incremental_run, select=["int_cancellations"]), "next_bookings"),
+        (lambda spark, folder, output: merge_load(Sources(spark, folder), "raw_bookings", output), "next_bookings"),
+    ],
+    ids=["full build", "daily run", "load merge"],
+)
+def test_a_column_missing_from_any_file_stops_the_job(spark, tmp_path, output, job, table, position):
+    folder = three_files(tmp_path / "sources", table, booking, "total_amount", position)
+    write_file(f"{folder}/raw_cancellations.parquet", "raw_cancellations", [cancellation()])
+    Warehouse(spark, output).run(Sources(spark, folder), DEFAULT_RUN_TIME, ["stg_partners"])
+    with pytest.raises(Exception, match="lacks the columns? total_amount"):
+        job(spark, folder, output)
+
+
+@pytest.mark.parametrize("column", ["user_id", "ended_at", "page_views", "is_bot"])
+def test_a_missing_column_is_told_from_one_that_is_all_null(spark, tmp_path, column):
+    row = partial(session, **{column: None})
+    whole = three_files(tmp_path / "whole", "raw_sessions", row, column, None)
+    assert [own[column] for own in Sources(spark, whole)["raw_sessions"].collect()] == [None] * 3
+    with pytest.raises(Exception, match=f"1.parquet lacks the column {column}"):
+        Sources(spark, three_files(tmp_path / "holed", "raw_sessions", row, column, 1))["raw_sessions"].collect()
+
+
+def test_a_file_that_lacks_a_column_stops_a_stream(spark, tmp_path):
+    with pytest.raises(Exception, match="lacks the column dropoff_date"):
+        stream_search_dedup(spark, three_files(tmp_path, "raw_searches", search, "dropoff_date", 2))
+
+
+def test_a_folder_that_is_rewritten_at_the_same_size_has_changed(spark, tmp_path):
+    marks = []
+    for text, time in (("a", 1000), ("a", 1000), ("b", 2000)):
+        (tmp_path / "rows.csv").write_text(text)
+        os.utime(tmp_path / "rows.csv", (time, time))
+        marks.append(Location(spark, str(tmp_path)).fingerprint())
+    assert marks[0] == marks[1] != marks[2]
 
 
 def test_the_load_supersedes_raw_rows_whatever_their_time(spark, tmp_path):
@@ -88,10 +160,27 @@ def test_only_scratch_of_the_block_is_removed(spark):
     assert kept.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_loop_keeps_only_its_newest_state(spark):
+    state = Iteration(spark.range(3))
+    files = [Path(urlparse(uri).path) for uri in state.rows.inputFiles()]
+    assert state.advance(state.rows.where("id > 0")).count() == 2
+    assert not any(file.exists() for file in files)
+
+
+def session_on(master, **settings):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, applicationId="app")
+    return SimpleNamespace(conf={f"spark.{name}.dir": value for name, value in settings.items()}, sparkContext=context)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    assert shared_folder(session_on(master, checkpoint="hdfs:///scratch/")) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_on(master, local="/disk"))
+
+
+def test_a_single_process_works_beside_its_shuffle_files():
+    assert shared_folder(session_on("local[2]", local="/first,/second")) == "file:/first/rentmart-app"
 
 
 def test_defaults_yield_to_the_session_and_do_not_last(spark):

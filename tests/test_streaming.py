@@ -1,24 +1,36 @@
 """Streams whose rows arrive in the worst order, with a restart between any two deliveries."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
 
+from rentmart.jobs import JOBS
 from rentmart.models.access import open_models
 from rentmart.sources.raw import Sources
 from rentmart.sources.schemas import SCHEMAS
-from rentmart.streaming.bookings import booking_fact_job
+from rentmart.streaming.bookings import booking_fact_job, stream_fct_bookings_upsert
 from rentmart.streaming.changes import MERGE_WIDTH, ChangeTable
 from rentmart.streaming.feeds import MIN_BATCHES, replay, watch
 from rentmart.streaming.hourly import hourly_revenue_job
 from rentmart.streaming.matches import cancellation_match_job
 from rentmart.streaming.searches import burst_alert_job, clean_search_job
-from rentmart.streaming.sessions import click_activity_job, click_sessions, close_idle_sessions, session_state_job
-from tests.support.compare import by_key
+from rentmart.streaming.sessions import (
+    click_activity_job,
+    click_sessions,
+    close_idle_sessions,
+    session_state_job,
+    stream_session_close,
+)
+from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_same_records, by_key, records, sql_records
 from tests.support.rows import booking, cancellation, search, session, write_file, write_tables
 
+STREAMS = [name for name in JOBS if name.startswith("stream_")]
+
 
 class Inbox:
     """A folder in which files of one table arrive."""
@@ -130,15 +142,67 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path, output):
     assert by_key(click_sessions(job.drain()), "session_start", "session_end", "nr_events") == {at(1): (at(2), 3)}
 
 
-@pytest.mark.parametrize("nr_files", [1, 6])
-def test_a_replay_takes_several_batches_and_copies_only_when_it_must(spark, tmp_path, output, nr_files):
+@pytest.mark.parametrize("nr_files", [None, 1, 6])
+def test_a_folder_is_streamed_in_place_and_only_a_lone_file_is_split(spark, tmp_path, output, nr_files):
     searches = [search(f"Q{number}") for number in range(60)]
-    for part in range(nr_files):
-        write_file(tmp_path / f"raw_searches/{part}.parquet", "raw_searches", searches[part::nr_files])
+    names = [f"raw_searches/{part}.parquet" for part in range(nr_files)] if nr_files else ["raw_searches.parquet"]
+    for part, name in enumerate(names):
+        write_file(tmp_path / name, "raw_searches", searches[part :: len(names)])
     job = clean_search_job(replay(Sources(spark, str(tmp_path)), "raw_searches", output), output)
     assert job.drain().count() == 60
-    assert job.table.has_batch(MIN_BATCHES - 1)
-    assert (Path(output) / "inbox").exists() == (nr_files == 1)
+    assert job.table.has_batch(MIN_BATCHES - 1) == (nr_files != 1)
+    assert (Path(output) / "inbox").exists() == (nr_files is None)
+
+
+@pytest.fixture(scope="module")
+def after_growing(spark, tmp_path_factory):
+    """The rows of every stream job, run again each time that its sources grow: to one file, to two and to four."""
+    root, tables = tmp_path_factory.mktemp("growing"), awkward_tables()
+    growing = ["raw_sessions", "next_sessions", "raw_searches", "raw_bookings", "raw_cancellations", "events"]
+
+    def run(name):
+        # The live booking fact takes all other tables as static.
+        streamed = ["raw_bookings"] if name == "stream_fct_bookings_upsert" else growing
+        folder = write_tables(root / name / "sources", folders=streamed, **tables)
+        for parts in ([0], [1], [2, 3]):
+            for table, part in product(streamed, parts):
+                write_file(f"{folder}/{table}/{part}.parquet", table, tables[table][part::4])
+            rows = JOBS[name](spark, folder, str(root / name / "output"))
+        return records(rows)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in STREAMS}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_that_is_rerun_on_growing_folders_equals_the_batch_result(after_growing, awkward_folder, name):
+    assert_same_records(after_growing[name].result(), sql_records(name, awkward_folder))
+
+
+def test_a_load_number_may_bring_more_rows_but_not_other_ones(spark, tmp_path, output):
+    def run(load, **options):
+        write_file(tmp_path / "next_sessions.parquet", "next_sessions", load)
+        return by_key(stream_session_close(spark, folder, output, **options), "session_id", "state")
+
+    folder = write_tables(tmp_path)
+    run([session("S1")])
+    write_file(tmp_path / "raw_sessions.parquet", "raw_sessions", [session("S0")])
+    assert run([session("S1"), session("S2")]) == dict.fromkeys(["S0", "S1", "S2"], "forced")
+    with pytest.raises(ValueError, match="greater load_no"):
+        run([session("S1", at(1), ended_at=at(2))])
+    assert run([session("S1", at(1), ended_at=at(2))], load_no=2)["S1"] == "ended"
+
+
+def test_the_live_booking_fact_takes_changed_lookups_when_it_restarts(spark, tmp_path, output):
+    def run(number, **static):
+        folder = write_tables(tmp_path / "sources", folders=["raw_bookings"], **static)
+        bookings = [booking(f"B{own}", at(number), session_id=f"S{own}") for own in (1, 2)]
+        write_file(f"{folder}/raw_bookings/{number}.parquet", "raw_bookings", bookings)
+        return by_key(stream_fct_bookings_upsert(spark, folder, output), "booking_id", "channel_name", "cancellation_id")
+
+    first = run(1, raw_sessions=[session("S1"), session("S2")], raw_cancellations=[cancellation()])
+    assert first == {"B1": ("direct", "C1"), "B2": ("direct", None)}
+    assert run(2, raw_sessions=[session("S1", channel="affiliate")]) == {"B1": ("affiliate", None), "B2": (None, None)}
 
 
 def test_merging_folders_keeps_them_few_and_the_rows_right(spark, output):

@@ -1,6 +1,6 @@
 """Stored tables change all at once or not at all."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -101,3 +101,15 @@ def test_a_newly_opened_journal_finds_its_last_record(spark, output):
     for number in range(1, 12):
         Journal(spark, output).add(number, {"number": number})
         assert Journal(spark, output).last() == {"number": number}
+
+
+def test_the_high_water_mark_follows_upserts_both_ways(spark, output):
+    def timed(*values):
+        return rows(spark, *values).selectExpr("*", "make_timestamp_ntz(2025, 2, value, 0, 0, 0) AS time")
+
+    Table(spark, output, DatePartitions("day")).replace(timed(("a", 1, 9), ("b", 2, 5)))
+    table = Table(spark, output, DatePartitions("day"), high_water="time")
+    assert table.high_water_mark() == datetime(2025, 2, 9)
+    assert table.upsert(timed(("a", 3, 1)), "id").high_water_mark() == datetime(2025, 2, 5)
+    assert sorted(table.current().newest.values()) == ["2025-02-01 00:00:00", "2025-02-05 00:00:00"]
+    assert by_key(table.read_previous(), "id", "value") == {"a": 9, "b": 5}
