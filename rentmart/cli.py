@@ -11,8 +11,10 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentmart.customers.release import CUSTOMER_TABLES, customer_table
 from rentmart.jobs import AREAS, JOBS, Job
 from rentmart.models.catalog import MODELS
+from rentmart.plans.delivery import deliver
 from rentmart.plans.incremental import Lookback
 from rentmart.plans.publish import check_models, publish, register_published
 from rentmart.plans.warehouse import RunFailed, Warehouse
@@ -82,14 +84,24 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> bool:
     return decisions.where("decision != 'published'").isEmpty()
 
 
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Copy the published marts to plain Parquet folders that any tool can read."""
+    found = deliver(Warehouse(spark, options.warehouse), options.destination, options.select, not options.as_built)
+    _show(found.orderBy("model"))
+    return True
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Run a Spark SQL query over the models of a warehouse, and show or export the result."""
+    """Run a Spark SQL query over the models and customer tables of a warehouse, and show or export the result."""
     warehouse = Warehouse(spark, options.warehouse)
     mentioned = [name for name in MODELS if name in options.query.lower()]
-    if options.published:
+    if mentioned and options.published:
         register_published(warehouse, mentioned)
-    else:
+    elif mentioned:
         warehouse.register_views(mentioned)
+    for name in CUSTOMER_TABLES:
+        if name in options.query.lower():
+            customer_table(spark, warehouse.root, name, options.published).read().createOrReplaceTempView(name)
     rows = spark.sql(options.query)
     if options.output:
         print(write_csv(rows, options.output, "query"))
@@ -175,6 +187,12 @@ def _add_sql_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--show", **SHOW_OPTION)
 
 
+def _add_delivery_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("destination", help="the folder that gets one folder per mart")
+    parser.add_argument("--select", **SELECT_OPTION)
+    parser.add_argument("--as-built", action="store_true", help="deliver the marts whether or not they are published")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="rentmart", description="A Spark warehouse for a vehicle-rental marketplace.")
@@ -190,9 +208,10 @@ def build_parser() -> argparse.ArgumentParser:
     _add_build_options(command("build", _build))
     command("test", _test, on_warehouse=True).add_argument("--select", **SELECT_OPTION)
     command("publish", _publish, on_warehouse=True)
+    _add_delivery_options(command("deliver", _deliver, on_warehouse=True))
     _add_sql_options(command("sql", _sql, on_warehouse=True))
     _add_jobs(command("run", _run))
-    command("unused", _unused).add_argument("folder", help="a whole warehouse, or the output folder of jobs")
+    command("unused", _unused).add_argument("folder", help="a whole warehouse, output or destination folder")
     commands.add_parser("jobs", help="List the jobs that 'run' knows.").set_defaults(listing=_list_jobs)
     commands.add_parser("models", help="List the models and their inputs.").set_defaults(listing=_list_models)
     return parser

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentmart.customers.events import ACTIVE_DAYS, user_sessions
 from rentmart.models.access import open_models
-from rentmart.operators.timeline import fill_gaps, trim
+from rentmart.operators.timeline import each_day, fill_gaps, trim
 from rentmart.sources.scratch import materialize
 
 ACTIVITY_SPANS = (1, 7, ACTIVE_DAYS)
@@ -49,17 +49,18 @@ def active_users_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estimated_active_users(sessions: DataFrame) -> DataFrame:
-    """Rolling distinct users of the users' ``sessions``; no row where nobody was active.
+    """Rolling distinct users of the users' ``sessions``. Where nobody was active there is only the overall row.
 
     Users are never shuffled: each day and country becomes one HyperLogLog sketch, and sketches are merged.
     """
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION)
     sketches = materialize(sessions.groupBy("dt_date", "country_code").agg(sketch.alias("users")))
-    last_day = sketches.agg(F.max("dt_date")).scalar()
+    span = sketches.agg(F.min("dt_date").alias("first_day"), F.max("dt_date").alias("last_day"))
     return (
         sketches.withColumn("dt_date", F.expr(f"explode(sequence(dt_date, dt_date + {ACTIVE_DAYS - 1}))"))
-        .where(F.col("dt_date") <= last_day)
+        .where(F.col("dt_date") <= span.select("last_day").scalar())
         .withColumn("country_code", F.expr("explode(array(country_code, null))"))
+        .unionByName(each_day(span, "first_day", "last_day"), allowMissingColumns=True)
         .groupBy("dt_date", "country_code")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("active_users_estimate"))
     )

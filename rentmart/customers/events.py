@@ -39,6 +39,15 @@ def user_events(models: Models) -> DataFrame:
     return sessions.unionByName(bookings.where("user_id IS NOT NULL"), allowMissingColumns=True)
 
 
+def stored_user_events(activity: DataFrame, revenue: DataFrame) -> DataFrame:
+    """:func:`user_events` from the two daily tables, in which each row stands for a user's whole day."""
+    sessions = activity.selectExpr("user_id", "dt_date", "nr_sessions AS sessions")
+    bookings = revenue.selectExpr(
+        "user_id", "dt_date", "nr_bookings AS bookings", "gross_revenue AS revenue", "net_revenue AS commission"
+    )
+    return sessions.unionByName(bookings, allowMissingColumns=True)
+
+
 def daily_totals(events: DataFrame) -> DataFrame:
     """The measures per user and ``dt_date``, 0 where nothing contributes.
 

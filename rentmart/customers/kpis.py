@@ -7,7 +7,7 @@ from rentmart.customers.events import ACTIVE_DAYS, daily_totals, user_events
 from rentmart.functions.numbers import brl_difference, ratio
 from rentmart.models.access import open_models
 from rentmart.operators.timeline import daily_levels, trim
-from rentmart.quality.checks import between, primary_key
+from rentmart.quality.checks import between, not_null, primary_key
 from rentmart.quality.runner import validated_table
 from rentmart.sources.tables import DatePartitions
 
@@ -76,6 +76,11 @@ def mart_cs_kpis(spark: SparkSession, folder: str, output: str | None = None) ->
     """
     name = "mart_cs_kpis"
     kpis = daily_kpis(daily_totals(user_events(open_models(spark, folder))))
-    tests = [*primary_key(name, "dt_date"), between(name, "churn_rate", 0, 1)]
+    tests = [
+        *primary_key(name, "dt_date"),
+        *not_null(name, "active_users"),
+        between(name, "active_users", 0),
+        between(name, "churn_rate", 0, 1),
+    ]
     table = validated_table(spark, output, name, DatePartitions("dt_date", one_row_each=True), tests)
     return table.replace(kpis).read()

@@ -1,6 +1,6 @@
 """What customers are worth."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.customers.events import monthly_totals, user_events
@@ -11,6 +11,18 @@ from rentmart.models.facts import with_revenue_in_brl
 from rentmart.operators.timeline import fill_gaps
 from rentmart.sources.exports import export_csv
 
+# Each kind of lifetime value, and the column of the ledger that it sums.
+VALUES = {
+    "ltv_gross": f"cast(gross_revenue_amt AS {MONEY_TOTAL})",
+    "ltv_net": "commission_revenue_amt",
+    "ltv_gross_brl": "gross_revenue_brl_amt",
+    "ltv_net_brl": "commission_revenue_brl_amt",
+}
+
+
+def _bookings_and_values() -> list[Column]:
+    return [F.expr("count(*) AS nr_bookings"), *(total(F.expr(value)).alias(name) for name, value in VALUES.items())]
+
 
 def cohort_values(users: DataFrame, bookings: DataFrame) -> DataFrame:
     """The user dimension per month of first session, with the gross revenue of those users' bookings."""
@@ -38,18 +50,8 @@ def lifetime_values(bookings: DataFrame, vip_from: int, top_tier_from: int) -> D
     """The ledger per known user, with a segment by gross value in BRL."""
     gross_brl = F.col("ltv_gross_brl")
     segment = F.when(gross_brl >= vip_from, "vip").when(gross_brl >= top_tier_from, "top_tier").otherwise("standard")
-    return (
-        bookings.where("user_id IS NOT NULL")
-        .groupBy("user_id")
-        .agg(
-            F.expr("count(*) AS nr_bookings"),
-            total("gross_revenue_amt").cast(MONEY_TOTAL).alias("ltv_gross"),
-            total("commission_revenue_amt").alias("ltv_net"),
-            total("gross_revenue_brl_amt").alias("ltv_gross_brl"),
-            total("commission_revenue_brl_amt").alias("ltv_net_brl"),
-        )
-        .withColumn("segment", segment)
-    )
+    users = bookings.where("user_id IS NOT NULL").groupBy("user_id").agg(*_bookings_and_values())
+    return users.withColumn("segment", segment)
 
 
 def user_lifetime_value(
@@ -59,6 +61,31 @@ def user_lifetime_value(
     return lifetime_values(open_models(spark, folder).booking_ledger(), vip_from, top_tier_from)
 
 
+def values_by_first_partner(bookings: DataFrame) -> DataFrame:
+    """The ledger's known customers and their values, per partner of their first confirmed booking."""
+    with_each_partner = (
+        bookings.where("user_id IS NOT NULL AND is_gross_booking_flag = 1")
+        .groupBy("user_id", "partner_id", "partner_name")
+        .agg(F.expr("min(struct(tsp_booked, booking_id)) AS first_booking"), *_bookings_and_values())
+    )
+    customers = with_each_partner.groupBy("user_id").agg(
+        F.expr("min_by(struct(partner_id, partner_name, ltv_net_brl), first_booking) AS winner"),
+        *(F.sum(name).alias(name) for name in ("nr_bookings", *VALUES)),
+    )
+    return customers.groupBy("winner.partner_id", "winner.partner_name").agg(
+        F.expr("count(*) AS customers"),
+        F.expr("count_if(nr_bookings > 1) AS repeat_customers"),
+        *(F.sum(name).alias(name) for name in VALUES),
+        F.expr("sum(winner.ltv_net_brl) AS own_net_brl"),
+        *(ratio(F.sum(name), F.count("*")).alias(f"avg_{name}") for name in ("ltv_gross_brl", "ltv_net_brl")),
+    )
+
+
+def partner_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers' lifetime value by the partner that won their first booking, and how much stays with that partner."""
+    return values_by_first_partner(open_models(spark, folder).booking_ledger())
+
+
 def monthly_expansion(user_months: DataFrame) -> DataFrame:
     """Per month of the users' monthly totals: revenue per active user, and the growth of last month's payers."""
     by_user = "OVER (PARTITION BY user_id ORDER BY month_start)"

@@ -4,15 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rentmart.customers import activity, daily, health, kpis, retention, value, visits
-from rentmart.finance import commissions, rates
+from rentmart.customers import activity, daily, health, kpis, leaving, release, retention, value, visits
+from rentmart.finance import commissions, rates, reconciliation
 from rentmart.fraud import accounts, amounts, bots
 from rentmart.learning import prices, reasons, risk, segments
 from rentmart.models import jobs as models
 from rentmart.models import keys
-from rentmart.plans import drift, incremental, loads, publish, restart, warehouse
+from rentmart.plans import delivery, drift, incremental, loads, preview, publish, restart, warehouse
 from rentmart.quality import anomalies, audits, freshness, profile, quarantine, suites
-from rentmart.reports import attribution, cancellations, clicks, conversion, demand, narrative, partners, revenue
+from rentmart.reports import attribution, briefing, cancellations, clicks, conversion, demand, partners, revenue
 from rentmart.streaming import bookings, hourly, matches, searches, sessions
 
 Job = Callable[..., DataFrame]
@@ -24,6 +24,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         restart.warehouse_restart_after_stop,
         publish.warehouse_test_run,
         publish.warehouse_publish_gate,
+        delivery.consumer_mart_delivery,
+        preview.warehouse_change_preview,
         loads.source_load_merge,
         incremental.fct_bookings_incremental,
         incremental.fct_sessions_incremental,
@@ -79,12 +81,13 @@ AREAS: dict[str, tuple[Job, ...]] = {
         demand.destination_demand,
         demand.approx_frequent_routes,
         attribution.channel_removal_attribution,
-        narrative.executive_narrative,
+        briefing.monthly_briefing,
     ),
     "Customer success": (
         daily.int_user_activity,
         daily.int_user_revenue,
         daily.customer_success_incremental_run,
+        release.customer_success_release,
         health.fct_customer_health,
         health.customer_health_percentiles,
         kpis.mart_cs_kpis,
@@ -92,9 +95,11 @@ AREAS: dict[str, tuple[Job, ...]] = {
         activity.approx_active_users,
         retention.churn_retention_monthly,
         retention.churn_by_definition,
+        leaving.cancellation_churn_monthly,
         retention.mart_cs_cohorts,
         value.cohort_ltv,
         value.user_lifetime_value,
+        value.partner_lifetime_value,
         value.arpu_expansion_monthly,
         visits.sessionize_user_activity,
     ),
@@ -103,6 +108,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         rates.fx_restatement,
         commissions.partner_history_scd2,
         commissions.commission_at_booking_time,
+        reconciliation.revenue_reconciliation,
     ),
     "Fraud": (
         bots.suspect_sessions,

@@ -40,7 +40,12 @@ def predict_reasons(training: DataFrame, notes: DataFrame) -> DataFrame:
         only_reason = F.lit(reasons.labels[0] if reasons.labels else None).cast("string")
         return notes.select(*cancellations, only_reason.alias("predicted_reason")).distinct()
     model = NaiveBayes(smoothing=0.5).fit(_with_features(reasons.transform(training)))
-    likelihoods = vector_to_array(Summarizer.sum(F.col("rawPrediction")))
+    # Every note's score holds the prior of the reason, which must count only once for the cancellation.
+    likelihoods = F.zip_with(
+        vector_to_array(Summarizer.sum(F.col("rawPrediction"))),
+        F.array(*((F.count("*") - 1) * prior for prior in model.pi.toArray().tolist())),
+        lambda score, surplus: score - surplus,
+    )
     scored = model.transform(_with_features(notes)).groupBy(*cancellations).agg(likelihoods.alias("likelihoods"))
     best = F.expr("int(array_position(likelihoods, array_max(likelihoods)))")
     return scored.select(*cancellations, F.element_at(F.lit(reasons.labels), best).alias("predicted_reason"))

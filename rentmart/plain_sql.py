@@ -8,7 +8,9 @@ import re
 from functools import cache
 from pathlib import Path
 
-AFTER_LOAD = "_after_load"
+# A model's name plus one of these is that model over the sources after the daily load, or after a proposed change.
+VARIANTS = ("_after_load", "_after_change")
+
 _TABLE_READ = re.compile(r"\b(FROM|JOIN) (\w+)")
 
 
@@ -22,13 +24,13 @@ def has_statement(name: str) -> bool:
 
 
 def _text(name: str) -> str | None:
-    """The text of ``name``. A model's name plus ``_after_load`` is that model over the loaded sources."""
-    files = _files()
-    if name in files or name.removesuffix(AFTER_LOAD) not in files:
+    """The text of the file ``name``, or of the file of which it is one of the :data:`VARIANTS`."""
+    files, variant = _files(), next((ending for ending in VARIANTS if name.endswith(ending)), "")
+    if name in files or name.removesuffix(variant) not in files:
         return files.get(name)
     return _TABLE_READ.sub(
-        lambda read: read[0] + AFTER_LOAD if read[2] in files or read[2] + AFTER_LOAD in files else read[0],
-        files[name.removesuffix(AFTER_LOAD)],
+        lambda read: read[0] + variant if read[2] in files or read[2] + variant in files else read[0],
+        files[name.removesuffix(variant)],
     )
 
 

@@ -1,23 +1,21 @@
 """Crediting conversions to acquisition channels by their removal effect in a Markov chain.
 
 A journey is a user's sessions up to and including one with a confirmed booking, or up to their last one.
-Spark reduces all journeys to counts of steps between channels. Only that channel-by-channel table is solved
-locally.
+All journeys are reduced to counts of steps between channels. That sparse matrix stays a DataFrame, and the chain
+is solved by joins, so there is no limit on the channels.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmart.functions.numbers import ratio
 from rentmart.models.access import open_models
 from rentmart.operators.asof import carry_forward
-from rentmart.operators.frames import literal_frame
+from rentmart.operators.joins import lookup
+from rentmart.sources.scratch import Iteration, materialize
 
-# Channels are a short code list. More kinds of step than this means that the column holds something else.
-MAX_STEP_KINDS = 250_000
-MAX_CHANNELS = 5_000
+# The chain counts as solved once no journey of the steps summed so far is still this likely to be under way.
+NEGLIGIBLE = 1e-14
 
 
 def journey_steps(sessions: DataFrame) -> DataFrame:
@@ -52,43 +50,51 @@ def journey_steps(sessions: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(steps: Sequence[Row], channels: Sequence[str]) -> np.ndarray:
-    """For each channel, the share of the chance of converting that is lost without it.
+def later_visits(moves: DataFrame) -> DataFrame:
+    """Per ``origin`` and ``channel``: the ``visits`` that a journey at the first can still expect to the second.
 
-    That loss is the chance of reaching the channel times the chance of converting from it. Both follow
-    from the chain's fundamental matrix, so one inversion serves all channels.
+    That is ``Q + Q^2 + ...`` for the matrix ``Q`` of each move's ``chance``. Every pass squares the highest power and so
+    doubles the terms summed. The powers vanish, because every journey ends.
     """
-    index = {channel: position for position, channel in enumerate(channels)}
-    moves = np.zeros((len(channels), len(channels)))
-    starts, conversions = np.zeros(len(channels)), np.zeros(len(channels))
-    for step in steps:
-        conversions[index[step.channel]] += step.nr_converting
-        (starts if step.origin is None else moves[index[step.origin]])[index[step.channel]] = step.nr_steps
-    visits = starts + moves.sum(axis=0)
-    expected_visits = np.linalg.inv(np.eye(len(channels)) - moves / visits[:, None])
-    converting_from = expected_visits @ (conversions / visits)
-    reaching = starts @ expected_visits / np.diag(expected_visits)
-    return reaching * converting_from / (starts @ converting_from)
+    chain = Iteration(moves.selectExpr("origin", "channel", "chance", "chance AS visits"))
+    while not chain.rows.groupBy("origin").agg(F.sum("chance").alias("left")).where(f"left > {NEGLIGIBLE}").isEmpty():
+        first_legs = chain.rows.where("chance > 0").selectExpr("origin", "channel AS via", "chance AS weight")
+        products = first_legs.join(chain.rows.withColumnRenamed("origin", "via"), "via").selectExpr(
+            "origin", "channel", "weight * chance AS chance", "weight * visits AS visits"
+        )
+        terms = products.unionByName(chain.rows.withColumn("chance", F.lit(0.0))).groupBy("origin", "channel")
+        chain.advance(terms.agg(F.sum("chance").alias("chance"), F.sum("visits").alias("visits")))
+    return chain.rows.drop("chance")
 
 
 def channel_credits(sessions: DataFrame) -> DataFrame:
-    """Per channel of the session fact: its removal effect and conversions; null if no journey converts."""
-    steps = journey_steps(sessions).take(MAX_STEP_KINDS + 1)
-    channels = sorted({step.channel for step in steps})
-    if len(steps) > MAX_STEP_KINDS or len(channels) > MAX_CHANNELS:
-        raise ValueError("channel_name has too many values to be a list of acquisition channels")
-    rows = {channel: {"channel_name": channel, "first_touch_conversions": 0} for channel in channels}
-    for step in steps:
-        rows[step.channel]["first_touch_conversions"] += step.nr_first_touch
-    nr_converted = sum(step.nr_converting for step in steps)
-    if nr_converted:
-        effects = removal_effects(steps, channels)
-        for channel, effect, share in zip(channels, effects, effects / effects.sum()):
-            rows[channel] |= {"removal_effect": effect, "attributed_conversions": nr_converted * share}
-    return literal_frame(
-        sessions.sparkSession,
-        rows.values(),
-        "channel_name string, removal_effect double, attributed_conversions double, first_touch_conversions bigint",
+    """Per channel of the session fact: its removal effect and conversions; null if no journey converts.
+
+    Removing a channel loses the journeys that reach it, times the chance of converting from it. Those journeys are
+    its visits divided by the visits that one of them pays it, so one solution of the chain serves all channels.
+    """
+    steps = materialize(journey_steps(sessions))
+    counts = ("nr_steps", "nr_converting", "nr_first_touch")
+    channels = materialize(steps.groupBy("channel").agg(*(F.sum(name).alias(name) for name in counts)))
+    leaving = lookup(steps, channels.selectExpr("channel AS origin", "nr_steps AS nr_leaving"), "origin", "inner")
+    visits = later_visits(leaving.withColumn("chance", ratio("nr_steps", "nr_leaving"))).unionByName(
+        channels.selectExpr("channel AS origin", "channel", "1D AS visits")
+    )
+    nr_reaching = "max(if(channel = origin, nr_steps, 0)) / sum(if(channel = origin, visits, 0))"
+    losses = materialize(
+        lookup(visits, channels, "channel", "inner")
+        .groupBy("origin")
+        .agg(
+            F.expr(f"{nr_reaching} * sum(visits * nr_converting / nr_steps) AS nr_lost"),
+            F.expr("max(if(channel = origin, nr_first_touch, 0)) AS first_touch_conversions"),
+        )
+    )
+    overall = F.expr("struct(sum(first_touch_conversions) AS nr_converted, sum(nr_lost) AS nr_lost)")
+    return losses.withColumn("overall", losses.agg(overall).scalar()).select(
+        F.col("origin").alias("channel_name"),
+        ratio("nr_lost", "overall.nr_converted").alias("removal_effect"),
+        (F.col("overall.nr_converted") * ratio("nr_lost", "overall.nr_lost")).alias("attributed_conversions"),
+        "first_touch_conversions",
     )
 
 

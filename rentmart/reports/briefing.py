@@ -1,7 +1,5 @@
 """Monthly briefings in words, for executive reports."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +9,6 @@ from rentmart.models.access import open_models
 from rentmart.reports.conversion import monthly_kpis
 from rentmart.sources.tables import store
 
-PROMPT = (
-    "You write for the executives of a vehicle-rental marketplace. Turn the following facts into a short "
-    "insight. Keep every figure as it is, and add no figure or cause that is not given.\n\n"
-)
-
 
 def _percent(value: Column | str) -> Column:
     return F.concat(F.format_number(F.try_multiply(value, F.lit(100)), 1), F.lit("%"))
@@ -40,7 +33,7 @@ def _sentence(template: str, *figures: Column) -> Column:
     return F.when(F.concat(*figures).isNotNull(), F.format_string(template, *figures))
 
 
-def monthly_briefings(sessions: DataFrame, bookings: DataFrame) -> DataFrame:
+def briefing_sentences(sessions: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per month and ``topic`` (funnel, revenue, cancellations): its ``facts`` as plain sentences."""
     money = bookings.groupBy(month_start("tsp_booked").alias("month_start")).agg(
         total("gross_revenue_brl_amt").cast("double").alias("gross_brl"),
@@ -73,19 +66,7 @@ def monthly_briefings(sessions: DataFrame, bookings: DataFrame) -> DataFrame:
     return texts.unpivot("month_start", None, "topic", "facts")
 
 
-def executive_narrative(
-    spark: SparkSession, folder: str, output: str | None = None, language_model: Callable[[str], str] | None = None
-) -> DataFrame:
-    """A short narrative per month on the funnel, revenue and cancellations.
-
-    ``language_model`` takes a prompt and returns text; it is called in tasks, for each month and topic, and
-    sees only monthly totals. None is bundled: without one, the narrative is the plain facts.
-    """
+def monthly_briefing(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store each month's funnel, revenue and cancellation figures as sentences, filled into fixed templates."""
     models = open_models(spark, folder)
-    briefings = monthly_briefings(models["fct_sessions"], models.booking_ledger())
-    narrative, author = F.col("facts"), "template"
-    if language_model:
-        ask = F.udf(language_model, "string").asNondeterministic()
-        narrative, author = ask(F.concat(F.lit(PROMPT), "facts")), "language_model"
-    written = briefings.withColumns({"narrative": narrative, "written_by": F.lit(author)})
-    return store(written, output, "executive_narrative")
+    return store(briefing_sentences(models["fct_sessions"], models.booking_ledger()), output, "monthly_briefing")

@@ -12,9 +12,9 @@ import pytest
 
 from rentmart.customers.activity import approx_active_users
 from rentmart.fraud.amounts import booking_amount_sigma_clipping
-from rentmart.reports.attribution import channel_removal_attribution
+from rentmart.reports.attribution import channel_credits, channel_removal_attribution
+from rentmart.reports.briefing import monthly_briefing
 from rentmart.reports.demand import TRACKED_ROUTES, approx_frequent_routes, frequent_routes
-from rentmart.reports.narrative import PROMPT, executive_narrative
 from rentmart.reports.partners import TICKET_QUANTILES, approx_ticket_percentiles
 from tests.support.compare import assert_same_records, by_key, records, sql_records
 from tests.support.rows import booking, session, write_tables
@@ -33,12 +33,21 @@ def test_active_user_estimates_are_close(spark, folder):
         for age in range(min(30, (last_day - first_day).days + 1)):
             for country in (row["country_code"], None):
                 users[first_day + timedelta(days=age), country].add(row["user_id"])
+    for age in range((last_day - min(day for day, _ in users)).days):
+        users.setdefault((last_day - timedelta(days=age), None), set())
     estimates = approx_active_users(spark, folder).collect()
     assert Counter(row[:2] for row in estimates) == Counter(users.keys())
     for day, country, estimate in estimates:
         assert estimate == pytest.approx(len(users[day, country]), rel=0.05, abs=2)
 
 
+def test_a_day_without_active_users_has_an_overall_row_of_zero(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_sessions=[session("S1", "2025-01-01"), session("S2", "2025-02-01")])
+    estimates = approx_active_users(spark, folder).collect()
+    assert len(estimates) == 2 * 31 + 1
+    assert [row[1:] for row in estimates if str(row.dt_date) == "2025-01-31"] == [(None, 0)]
+
+
 def test_ticket_percentiles_lie_within_a_hundredth_of_their_rank(spark, folder):
     amounts = defaultdict(list)
     for row in sql_records("int_valid_bookings", folder):
@@ -162,13 +171,23 @@ def test_nothing_is_attributed_without_a_conversion(spark, tmp_path):
     assert channel_removal_attribution(spark, folder).collect() == [("direct", None, None, 0)]
 
 
-def test_the_narrative_states_the_figures_and_hands_them_to_the_language_model(spark, tmp_path):
+def test_attribution_has_no_limit_on_the_channels(spark):
+    """Each of 4,000 users passes through two channels of their own, and every second user converts."""
+    sessions = spark.range(8000).selectExpr(
+        "string(id DIV 2) AS user_id",
+        "id AS tsp_started",
+        "id AS session_id",
+        "string(id) AS channel_name",
+        "int(id % 4 = 1) AS has_valid_booking_flag",
+    )
+    credits = by_key(channel_credits(sessions), "channel_name", "removal_effect", "attributed_conversions")
+    assert credits == {str(number): (1 / 2000, 0.5) if number % 4 < 2 else (0, 0) for number in range(8000)}
+
+
+def test_the_briefing_states_the_figures(spark, tmp_path):
     bookings = [booking("B0", "2025-02-01"), booking("B1", total_amount="1500"), booking("B2", status="cancelled")]
     folder = write_tables(tmp_path, raw_sessions=[session("S1"), session("S2")], raw_bookings=bookings)
-    plain = by_key(executive_narrative(spark, folder).where("month_start = '2025-03-01'"), "topic", "narrative")
+    plain = by_key(monthly_briefing(spark, folder).where("month_start = '2025-03-01'"), "topic", "facts")
     assert "The conversion rate was 50.0%" in plain["funnel"]
     assert "Gross revenue was BRL 1,500, up 1,400.0% on the month before" in plain["revenue"]
     assert "worth BRL 100 were cancelled" in plain["cancellations"]
-    # Upper-casing stands in for a language model.
-    for row in executive_narrative(spark, folder, language_model=lambda prompt: prompt.upper()).collect():
-        assert (row.narrative, row.written_by) == ((PROMPT + row.facts).upper(), "language_model")

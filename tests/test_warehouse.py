@@ -8,15 +8,19 @@ import pytest
 from rentmart.cli import build_parser, main
 from rentmart.jobs import JOBS
 from rentmart.models.rules import NEXT_RUN_TIME
+from rentmart.plans.delivery import deliver, deliver_table
 from rentmart.plans.drift import incremental_drift
+from rentmart.plans.preview import compare_rows, warehouse_change_preview
 from rentmart.plans.publish import area_table, decide, publish
 from rentmart.plans.restart import stopped_run
 from rentmart.plans.warehouse import RunFailed, Warehouse
+from rentmart.sources.files import Location
 from rentmart.sources.raw import Sources
 from rentmart.sources.retention import unused_folders
 from rentmart.sources.tables import Table
 from tests.support.compare import by_key
-from tests.support.rows import NOON, booking, partner, search, session, write_tables
+from tests.support.rows import NOON, booking, cancellation, partner, search, session, write_file, write_tables
+from tests.support.stories import listed
 
 # Sources that pass every data test.
 CLEAN = {
@@ -107,6 +111,67 @@ def test_consumers_keep_the_last_good_version(spark, warehouse, tmp_path):
     assert main(["test", warehouse.root, "--select", "dim_partners"], spark) == 0
 
 
+def test_plain_readers_see_exactly_the_current_rows_after_two_runs(spark, warehouse, sources, tmp_path):
+    destination, names = tmp_path / "consumers", ["fct_sessions", "mart_funnel"]
+    deliver(warehouse, str(destination), names)
+    warehouse.run(sources.after_load(), NEXT_RUN_TIME)
+    assert main(["deliver", warehouse.root, str(destination), "--as-built", "--select", *names], spark) == 0
+    for name in names:
+        stored, plain = warehouse.table(name).read(), spark.read.parquet(str(destination / name))
+        assert sorted(plain.dtypes) == sorted(stored.dtypes) and listed(plain.select(stored.columns)) == listed(stored)
+    assert (destination / "fct_sessions/dt_session=2025-04-01").is_dir()
+
+    files = sorted(destination.rglob("*"))
+    assert listed(deliver(warehouse, str(destination), names)) == [("fct_sessions", 4, 4, 100), ("mart_funnel", 2, 2, 100)]
+    assert sorted(destination.rglob("*")) == files and len(unused_folders(spark, str(destination))) == 2
+    with pytest.raises(FileNotFoundError, match="none of the selected marts"):
+        deliver(warehouse, str(destination), names, published=True)
+
+
+def test_a_delivery_that_fails_leaves_the_earlier_one(spark, warehouse, tmp_path, monkeypatch):
+    def refuse_the_draft(source, target, move=Location.move_to):
+        if target.uri.endswith("/fct_sessions") and not source.uri.endswith("replaced"):
+            raise OSError("made to fail for the test")
+        move(source, target)
+
+    table, rows = warehouse.table("fct_sessions"), warehouse.table("fct_sessions").read()
+    deliver_table(table, "fct_sessions", str(tmp_path))
+    with pytest.raises(ValueError, match="contact addresses"):
+        deliver_table(table.replace(rows.selectExpr("*", "user_id AS email")), "fct_sessions", str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", refuse_the_draft)
+        deliver_table(table.replace(rows.limit(0)), "fct_sessions", str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/fct_sessions").count() == 3
+
+    deliver_table(table, "fct_sessions", str(tmp_path))
+    emptied = spark.read.parquet(f"{tmp_path}/fct_sessions")
+    assert emptied.isEmpty() and emptied.dtypes == rows.dtypes
+
+
+def test_a_delivery_never_replaces_a_folder_of_someone_elses(warehouse, tmp_path):
+    (tmp_path / "dim_users").mkdir()
+    with pytest.raises(FileExistsError, match="other than an earlier delivery"):
+        deliver(warehouse, str(tmp_path), ["dim_users"])
+
+
+def test_a_preview_rebuilds_only_what_a_change_affects_and_leaves_production_alone(spark, built, tmp_path, output):
+    write_file(tmp_path / "raw_cancellations.parquet", "raw_cancellations", [cancellation()])
+    files = sorted(Path(built).rglob("*"))
+    assert listed(warehouse_change_preview(spark, built, output, "raw_cancellations", str(tmp_path))) == [
+        ("fct_bookings", 1, 1, 1, 1, 100, 100, 0, 0),
+        ("int_cancellations", 0, 1, 0, 1, None, None, 0, 0),
+        ("stg_cancellations", 0, 1, 0, 1, None, None, 0, 0),
+    ]
+    assert sorted(Path(built).rglob("*")) == files
+    assert [table.name for table in Path(output).glob("provisional/marts*/*")] == ["fct_bookings"]
+
+
+def test_a_comparison_counts_repeats_and_ignores_doubles(spark):
+    before = spark.sql("SELECT * FROM VALUES ('a', 1D), ('a', 1D), (null, 1D), ('b', 1D) AS rows(name, share)")
+    after = spark.sql("SELECT * FROM VALUES ('a', 2D), (null, 2D), ('B', 1D) AS rows(name, share)")
+    assert listed(compare_rows("dim_users", before, after)) == [("dim_users", 4, 3, 2, 1, None, None)]
+
+
 def test_a_build_fails_when_an_input_was_never_built(spark, sources, output, capsys):
     assert main(["build", "--input", *sources.folders, "--output", output, "--select", "mart_funnel"], spark) == 1
     assert "no table has been written" in capsys.readouterr().out
@@ -135,8 +200,8 @@ def test_models_are_listed_with_their_inputs(capsys):
 
 def test_every_job_is_listed_and_takes_its_defaults(capsys):
     assert main(["jobs"]) == 0
-    listed, parser = capsys.readouterr().out.split(), build_parser()
+    shown, parser = capsys.readouterr().out.split(), build_parser()
     for name in JOBS:
-        assert name in listed
+        assert name in shown
         assert parser.parse_args(["run", name, "--input", "somewhere"]).job == name
     assert parser.parse_args(["run", "churn_by_definition", "--input", "x", "--windows", "7", "14"]).windows == [7, 14]
