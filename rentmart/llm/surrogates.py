@@ -2,7 +2,7 @@
 
 The same entity gets the same surrogate in all documents, and different entities get different ones, so a text still
 reads as it did and a model learns no placeholder. Surrogates depend on a secret key. Everything runs in Spark's
-own functions; :mod:`rentmart.llm.entities` lists what is found.
+own functions, and only texts with an entity are shuffled. :mod:`rentmart.llm.entities` lists what is found.
 """
 
 import hashlib
@@ -43,7 +43,9 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
     whole. Null and empty texts, and all that have no entity, come back unchanged. Repeated rows and rows without an id
     are rewritten like any other.
     """
-    mentions = materialize(find_mentions(docs))
+    found = F.regexp_extract_all(whole_text(), mention_pattern(name_parts(whole_text())), 0)
+    scanned = materialize(docs.select(document_key(), F.col("text").cast("string"), found.alias("mentions")))
+    mentions = materialize(_describe_mentions(scanned))
     surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), key)
     replaced = F.concat("label", by_kind(lambda kind: kind.write(F.col("written"), F.col("surrogate"))))
     edit = F.struct("place", "kind", F.when(F.isnull("kind"), F.col("mention")).otherwise(replaced).alias("written"))
@@ -54,25 +56,23 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("edit")).alias("edits"), F.collect_set("name").alias("names"))
     )
-    rewritten = interleave(F.split("text", mention_pattern(F.col("names"))), F.col("edits.written"))
-    kinds = F.coalesce(F.array_compact("edits.kind"), F.array().cast("array<string>"))
-    return lookup(docs.select(document_key(), F.col("text").cast("string")), materialize(edits), "document").select(
+    affected = scanned.where("size(mentions) > 0").drop("mentions")
+    rewritten = affected.join(materialize(edits), "document").select(
         "document.doc_id",
-        F.when(F.col("edits").isNull(), F.col("text")).otherwise(rewritten).alias("text"),
-        F.size(kinds).alias("n_entities"),
-        kinds.alias("kinds"),
+        interleave(F.split("text", mention_pattern(F.col("names"))), F.col("edits.written")).alias("text"),
+        F.array_compact("edits.kind").alias("kinds"),
     )
+    untouched = scanned.where("size(mentions) = 0").select("document.doc_id", "text", F.array().alias("kinds"))
+    return rewritten.unionByName(untouched).selectExpr("doc_id", "text", "size(kinds) AS n_entities", "kinds")
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
-    """Per ``mention``: its ``document``, its ``place`` there, and its ``kind``, ``label``, ``written`` and ``identity``.
+def _describe_mentions(scanned: DataFrame) -> DataFrame:
+    """Per ``mention``: its ``document``, its ``place`` there, ``kind``, ``label``, ``written`` and ``identity``.
 
     The last four are null for what only looks like an entity, such as a card number with a wrong check digit.
     """
-    found = F.regexp_extract_all("text", mention_pattern(name_parts(F.col("text"))), 0)
     return (
-        docs.select(document_key(), whole_text())
-        .select("document", F.posexplode(found).alias("place", "mention"))
+        scanned.select("document", F.posexplode("mentions").alias("place", "mention"))
         .withColumn("kind", kind_of(F.col("mention")))
         .withColumn("label", by_kind(lambda kind: F.regexp_extract("mention", f"^{kind.label}", 0)))
         .withColumn("written", F.substr("mention", F.length("label") + 1))
