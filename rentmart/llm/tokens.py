@@ -1,6 +1,7 @@
 """Token ids of texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 import struct
 from collections.abc import Callable
 from functools import lru_cache
@@ -15,7 +16,12 @@ ID_BYTES = 4
 REMEMBERED_WORDS = 690_000
 MAX_REMEMBERED_BYTES = 32
 
-SPACING_PROBE = b" One  two,\tit's\n\n3.5\r\n(four)\x0bfive\x0c- six "
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+MARKS = ".,;:!?"
+PLAIN_WORD = re.compile(f"([{LETTERS}{LETTERS.upper()}]+)([{MARKS}]*)")
+
+# A shortcut is taken only for a tokenizer to which it makes no difference on this text.
+PROBE = f" A  b,\tit's\n\n3.5\r\n(c)\x0bd\x0c- {LETTERS}{MARKS} {LETTERS.upper()} {'. '.join(LETTERS)} ".encode()
 
 
 def default_tokenizer_file() -> str:
@@ -45,12 +51,31 @@ class _WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+class _PlainWordIds(_WordIds):
+    """Takes case and closing punctuation off a plain word itself, and hands the letters straight to the model."""
+
+    def __init__(self, encode: Callable[[bytes], bytes], tokenizer: Tokenizer):
+        super().__init__(self._encode_word)
+        self._encode_fully, self._model = encode, tokenizer.model
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._symbols = {ord(letter): "".join(symbols for symbols, _ in split(letter)) for letter in LETTERS}
+
+    def _encode_word(self, word: bytes) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            return self._encode_fully(word)
+        letters = plain[1].lower()
+        if letters != plain[0]:
+            return self[letters.encode()] + self[plain[2].encode()]
+        return as_bytes([token.id for token in self._model.tokenize(letters.translate(self._symbols))])
+
+
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to its ids, without added special tokens, for the contents of a tokenizer file.
 
     A tokenizer that ends words at white space and then drops it gives a text the ids of its words in a row. Those
-    are remembered, which is several times quicker. Any other tokenizer gets whole texts.
+    are remembered, which is several times quicker, and more so if it also ignores case. Any other gets whole texts.
     """
     # Spark has given this task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -61,5 +86,5 @@ def encoder(definition: str) -> Callable[[bytes], bytes]:
     def encode(text: bytes) -> bytes:
         return as_bytes(tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids)
 
-    by_word = _WordIds(encode).of_text
-    return by_word if by_word(SPACING_PROBE) == encode(SPACING_PROBE) else encode
+    shortcuts = [_PlainWordIds(encode, tokenizer), _WordIds(encode)] if tokenizer.pre_tokenizer else []
+    return next((words.of_text for words in shortcuts if words.of_text(PROBE) == encode(PROBE)), encode)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rentmart.llm.packing import best_fit, pack_documents, sequences
-from rentmart.llm.tokens import as_bytes, default_tokenizer_file, encoder
+from rentmart.llm.tokens import LETTERS, MARKS, as_bytes, default_tokenizer_file, encoder
 from tests.llm.support import ODD_ROWS, documents, sample_rows
 
 
@@ -67,3 +68,11 @@ def test_underfull_bins_are_merged_up_the_tree(spark_without_broadcasts):
 
 def test_an_empty_table(spark):
     assert sequences(pack_documents(documents(spark, []))).collect() == []
+
+
+def test_encoding_gives_the_tokenizers_ids_on_random_words():
+    file, dice = Path(default_tokenizer_file()), random.Random(0)
+    tokenizer, encode = Tokenizer.from_file(str(file)), encoder(file.read_text(encoding="utf-8"))
+    alphabet = LETTERS + LETTERS.upper() + MARKS * 3 + " " * 40 + "'1-ÿŸẞµ\u0301\n"
+    for text in ("".join(dice.choices(alphabet, k=200)) for _ in range(500)):
+        assert encode(text.encode()) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
