@@ -2,7 +2,7 @@
 
 Every passage of every document is compared with the benchmark's passages in a latent semantic space. The few pairs
 with a high cosine are then checked word by word, by their longest common subsequence and by looking for the item's
-answer nearby. The benchmark is searched in blocks of a fixed size, so the documents are never shuffled.
+answer nearby. The benchmark is searched in blocks of a fixed size, so the search shuffles no document.
 """
 
 import math
@@ -18,11 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.llm.corpus import document_key, keyed, whole_text
-from rentmart.llm.latent import FIT_PASSAGES, PASSAGE_TERMS, RANK, STRIDE, LatentSpace, Passages, fit_latent_space
+from rentmart.llm.latent import (
+    FIT_PASSAGES,
+    PADDING,
+    PASSAGE_TERMS,
+    RANK,
+    STRIDE,
+    LatentSpace,
+    Passages,
+    fit_latent_space,
+)
 from rentmart.llm.tasks import Batches, in_slices, map_batches
 from rentmart.llm.words import Terms
 from rentmart.operators.frames import union_all
-from rentmart.operators.joins import lookup
 from rentmart.sources.scratch import materialize
 
 # Fewer terms than this occur in a row by chance, and so prove nothing.
@@ -32,6 +40,7 @@ MIN_TERMS = 6
 CLOSING_TERMS = 4
 
 BLOCK_PASSAGES = 8_192
+CANDIDATES_PER_STEP = 4_096
 
 MATCH_FIELDS = {"lcs_share": "double", "has_answer": "boolean", "cosine": "double", "start": "long", "end": "long"}
 
@@ -87,7 +96,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings
     """Per row of ``docs``: ``doc_id``, whether it is ``contaminated``, its ``n_items`` and their top ``lcs_share``."""
     leaks = find_leaks(docs, benchmark, settings).groupBy("document")
     per_document = materialize(leaks.agg(F.count("*").alias("n_items"), F.max("lcs_share").alias("lcs_share")))
-    return lookup(docs.select(document_key()), per_document, "document").selectExpr(
+    flagged = docs.select(document_key()).join(per_document, "document", "left")
+    return flagged.selectExpr(
         "document.doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
@@ -98,7 +108,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_leaks` finds nothing, unchanged."""
     leaking = materialize(find_leaks(docs, benchmark, settings).select("document").distinct())
-    return lookup(keyed(docs), leaking, "document", "left_anti").select("row.*")
+    return keyed(docs).join(leaking, "document", "left_anti").select("row.*")
 
 
 def benchmark_passages(benchmark: DataFrame) -> DataFrame:
@@ -145,18 +155,29 @@ class _Searcher:
         self._sought, self._answers = passages.terms, Terms(block["answer"].combine_chunks())
         self._item_terms = block["item_terms"].to_numpy()
         self._queries = space.queries(passages).T
-        share_filled = np.diff(self._sought.bounds) / PASSAGE_TERMS
-        self._min_cosines = (settings.min_cosine * np.sqrt(share_filled)).astype(np.float32)
+        nr_terms = np.diff(self._sought.bounds)
+        self._min_cosines = (settings.min_cosine * np.sqrt(nr_terms / PASSAGE_TERMS)).astype(np.float32)
+        self._min_common = np.maximum(min(settings.reworded_share, settings.copied_share) * nr_terms, MIN_TERMS)
+        self._features = passages.features(slice(None))
 
     def matches(self, texts: pa.Array) -> Iterator[tuple]:
         """The numbers of a text and of a benchmark passage, and the :data:`MATCH_FIELDS`."""
         passages = Passages(texts)
         for first, vectors in self._space.embed(passages):
             cosines = vectors @ self._queries
-            for cell in np.flatnonzero(cosines >= self._min_cosines).tolist():
-                row, sought = divmod(cell, cosines.shape[1])
-                if match := self._check(passages, first + row, sought, min(float(cosines[row, sought]), 1.0)):
-                    yield match
+            candidates = np.flatnonzero(cosines >= self._min_cosines)
+            for start in range(0, len(candidates), CANDIDATES_PER_STEP):
+                rows, sought = np.divmod(candidates[start : start + CANDIDATES_PER_STEP], cosines.shape[1])
+                may_match = self._share_enough_terms(passages, first + rows, sought)
+                for row, own in zip(rows[may_match], sought[may_match]):
+                    if match := self._check(passages, first + row, own, min(float(cosines[row, own]), 1.0)):
+                        yield match
+
+    def _share_enough_terms(self, passages: Passages, candidates: np.ndarray, sought: np.ndarray) -> np.ndarray:
+        """No common subsequence is longer than the number of shared terms, which is far quicker to count."""
+        wanted, nearby = self._features[sought], passages.features(candidates, margin=1)
+        is_shared = (wanted[:, None, :] == nearby[:, :, None]).any(axis=1) & (wanted != PADDING)
+        return is_shared.sum(axis=1) >= self._min_common[sought]
 
     def _check(self, passages: Passages, passage: int, sought: int, cosine: float) -> tuple | None:
         terms, text, first = passages.terms, passages.text_numbers[passage], passages.first_terms[passage]
@@ -168,7 +189,7 @@ class _Searcher:
         wanted, stretch = _hashes_of(self._sought, sought), around(STRIDE)
         common = lcs_length(wanted.tolist(), terms.hashes[stretch].tolist())
         share = common / len(wanted)
-        if common < MIN_TERMS or share < min(self._settings.reworded_share, self._settings.copied_share):
+        if common < self._min_common[sought]:
             return None
         answer = _hashes_of(self._answers, sought).tobytes()
         has_answer = bool(answer) and answer in terms.hashes[around(self._item_terms[sought] + STRIDE)].tobytes()
