@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentmart.llm.corpus import document_key, keyed, texts_of, whole_text
-from rentmart.operators.joins import lookup
 from rentmart.operators.skew import find_hot_keys
 from rentmart.sources.scratch import materialize
 
 MIN_KEY_LENGTH = 10
-HOT_LINE_ROWS = 500
 WORD_BITS = 64
 
 LINE_HASH = ["hash", "second_hash"]
@@ -90,7 +88,7 @@ def _hashed_lines(docs: DataFrame, min_key_length: int) -> DataFrame:
 
 def _in_runs(lines: DataFrame) -> DataFrame:
     """Add ``run``, which cuts a line too common for one task by document, and the ``hot_owner`` of such a line."""
-    hot = find_hot_keys(lines, "hash", min_rows=HOT_LINE_ROWS)
+    hot = find_hot_keys(lines, "hash")
     if hot:
         common = hot.mark(lines, "is_hot").where("is_hot")
         owners = common.groupBy(*LINE_HASH).agg(F.min("document.doc_id").alias("hot_owner"))
@@ -101,7 +99,9 @@ def _in_runs(lines: DataFrame) -> DataFrame:
 
 
 def _with_bitmaps(docs: DataFrame, min_key_length: int) -> DataFrame:
-    return lookup(keyed(docs), materialize(keep_bitmaps(docs, min_key_length)), "document")
+    # Bitmaps grow with the corpus, so they are never broadcast. Written out, they let Spark split a skewed join.
+    bitmaps = materialize(keep_bitmaps(docs, min_key_length)).hint("merge")
+    return keyed(docs).join(bitmaps, "document", "left")
 
 
 def _kept_text(text: Column, keep: Column) -> Column:
