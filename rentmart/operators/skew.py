@@ -10,7 +10,7 @@ from rentmart.operators.frames import Key, key_columns, literal_frame
 SAMPLE_SHARE = 0.01
 
 # A key is hot if it has this many rows, and this share of what one task gets on average.
-HOT_KEY_ROWS = 5_000
+HOT_KEY_ROWS = 500
 HOT_TASK_SHARE = 0.25
 
 SALTS_PER_TASK = 8
@@ -51,11 +51,7 @@ def nr_tasks(rows: DataFrame) -> int:
 
 
 def find_hot_keys(
-    rows: DataFrame,
-    key: Key,
-    row_id: str | None = None,
-    task_share: float = HOT_TASK_SHARE,
-    min_rows: int | None = None,
+    rows: DataFrame, key: Key, row_id: str | None = None, task_share: float = HOT_TASK_SHARE
 ) -> HotKeys | None:
     """Every key, null included, that is hot in a sample of ``rows``; None if there is none.
 
@@ -73,7 +69,7 @@ def find_hot_keys(
     counts = sample.groupBy(key_hash.alias("_hot_hash")).count()
     tasks_filled = F.col("count") * nr_tasks(rows) / counts.agg(F.sum("count")).scalar()
     hot = (
-        counts.where(F.col("count") >= (min_rows or HOT_KEY_ROWS) * SAMPLE_SHARE)
+        counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE)
         .where(tasks_filled >= task_share)
         .select("_hot_hash", F.ceil(tasks_filled * SALTS_PER_TASK).alias("_nr_salts"))
         .collect()

@@ -195,9 +195,10 @@ def test_daily_levels_sum_the_spans_that_hold(spark):
 def test_every_hot_key_is_split_in_proportion_to_its_rows(spark, monkeypatch):
     """With 40,000 tasks, each of 1,500 keys is hot, and one more holds a third of all rows."""
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(skew, "nr_tasks", lambda rows: 40_000)
     rows = spark.range(45_000).selectExpr("if(id < 30000, id % 1500, -1) AS key")
-    salts = sorted(row._nr_salts for row in skew.find_hot_keys(rows, "key", min_rows=20).keys.collect())
+    salts = sorted(row._nr_salts for row in skew.find_hot_keys(rows, "key").keys.collect())
     assert len(salts) == 1501 and salts[0] > 1 and salts[-1] > 40_000 / 3
 
 
