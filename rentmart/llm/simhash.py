@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, by SimHash fingerprints joined on Golay-code keys.
 
-No link is missed: see :mod:`rentmart.llm.golay`. Texts are read once and never shuffled, equal fingerprints are
-joined once however many documents have them, and a crowded bucket is cut into blocks that different tasks verify.
+No link is missed: see :mod:`rentmart.llm.golay`. Grouping shuffles no text, equal fingerprints are joined once
+however many documents have them, and a crowded bucket is cut into blocks that different tasks verify.
 """
 
 from collections.abc import Callable
@@ -58,7 +58,7 @@ def drop_near_duplicates(
     """One row of ``docs`` per group of :func:`near_duplicate_groups`: that with the smallest id, null last."""
     _, leaders = _groups(docs, shingle_words, max_distance)
     survivors = leaders.where("fingerprint = component").select(F.col("leader").alias("document"))
-    rows = lookup(keyed(docs), survivors, "document", "left_semi")
+    rows = keyed(docs).join(survivors, "document", "left_semi")
     return first_per_key(rows, "document", "document").select("row.*")
 
 
