@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.llm.corpus import whole_text
-from rentmart.llm.tasks import ship_library
+from rentmart.llm.tasks import prepare_executors
 from rentmart.operators.joins import lookup
 from rentmart.operators.ranks import running_sum
 from rentmart.operators.skew import nr_tasks
@@ -116,7 +116,7 @@ def _place_groups(groups: DataFrame, nr_shards: int, groups_per_batch: int) -> D
     def place_batch(batch: pa.Table) -> pa.Table:
         return placed(batch, shares * sizes_of(batch).sum(axis=0) / capacity)
 
-    ship_library(spark)
+    prepare_executors(spark)
     nr_batches = max(1, math.ceil(nr_groups / max(groups_per_batch, MIN_GROUPS_PER_SHARD_AND_BATCH * nr_shards)))
     batches = groups.where(~is_heavy).withColumn("batch", F.pmod("hash", F.lit(nr_batches))).groupBy("batch")
     schema = "hash long, second_hash long, shard int"

@@ -21,6 +21,8 @@ from rentmart.llm.corpus import whole_text
 from rentmart.sources.files import Location
 from rentmart.sources.scratch import new_folder
 
+# A batch is held several times over, by the JVM and by Python, and Spark's default allows one of 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 SLICE_BYTES = 1 << 19
 SUM_BLOCKS = 128
 
@@ -29,8 +31,10 @@ Batches = Iterator[pa.RecordBatch]
 _contexts_with_library: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that it need not be installed on them."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Send this library to the executors, once, and give them small Arrow batches unless the session sets a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _contexts_with_library:
         return
     package, content = Path(rentmart.__file__).parent, io.BytesIO()
@@ -61,7 +65,7 @@ def per_text(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """The value that ``function`` gives for the column ``text``. It gets a slice of texts at a time, none null."""
-    ship_library(spark)
+    prepare_executors(spark)
 
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, slice_bytes)])
@@ -71,7 +75,7 @@ def per_text(
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
