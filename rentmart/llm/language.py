@@ -41,9 +41,10 @@ NR_SCRIPTS = 2 + len(SCRIPT_RANGES)
 # A language is written in the scripts that hold this share of its letters.
 MIN_SCRIPT_SHARE = 0.02
 
+# Features are hashed to this many bits, or to fewer where all languages together would exceed the model's size.
 FEATURE_BITS = 16
+MODEL_BITS = 24
 SMOOTHING = 0.1
-MAX_LANGUAGES = 256
 
 # A letter takes part in three trigrams, so their evidence counts by a third. No word weighs more than the limit.
 EVIDENCE_WEIGHT = 1 / 3
@@ -69,14 +70,13 @@ class LanguageModel:
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Count the features and scripts of every text that has a ``lang``. Repeated rows count each time.
 
-    The model has 256 KB per language, whatever the corpus. More than 256 values of ``lang`` are an error.
+    The model has 256 KB per language and never over 64 MB, whatever the corpus.
     """
     examples = docs.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
     by_size = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in by_size.take(MAX_LANGUAGES + 1)]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the column lang has over {MAX_LANGUAGES} values; does it hold languages?")
-    shape = (len(languages), NR_SCRIPTS + (1 << FEATURE_BITS))
+    languages = {row.lang: number for number, row in enumerate(by_size.collect())}
+    feature_bits = min(FEATURE_BITS, MODEL_BITS - len(languages).bit_length())
+    shape = (len(languages), NR_SCRIPTS + (1 << feature_bits))
     counts = sum_over_texts(examples, partial(_add_counts, languages), shape, np.int64)
     has_letters = counts.any(axis=1)
     scripts, features = counts[has_letters, :NR_SCRIPTS], counts[has_letters, NR_SCRIPTS:] + SMOOTHING
@@ -139,30 +139,30 @@ def _scripts_by_code_point() -> np.ndarray:
     return scripts
 
 
-def _letters(terms: Terms) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+def _letters(terms: Terms, nr_features: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Per letter: its place, its script, and two hashed features, itself and the trigram around it."""
     codes, mixer = terms.codes, np.uint32(0x9E3779B1)
     scripts = _scripts_by_code_point().take(codes)
     places = np.flatnonzero(scripts != NO_LETTER)
     alone = codes[places] * mixer
     trigram = ((alone + codes[places - 1]) * mixer + codes[places + 1]) * mixer
-    return places, scripts[places], [(hashed >> (32 - FEATURE_BITS)).astype(np.intp) for hashed in (alone, trigram)]
+    return places, scripts[places], [(hashed // (2**32 // nr_features)).astype(np.intp) for hashed in (alone, trigram)]
 
 
-def _add_counts(languages: list[str], counts: np.ndarray, batch: pa.RecordBatch) -> None:
+def _add_counts(languages: dict[str, int], counts: np.ndarray, batch: pa.RecordBatch) -> None:
     own = batch["lang"].dictionary_encode()
     for number, language in enumerate(own.dictionary.to_pylist()):
-        _, scripts, features = _letters(Terms(batch["text"].filter(own.indices.to_numpy() == number)))
-        row = counts[languages.index(language)]
-        row[:NR_SCRIPTS] += np.bincount(scripts, minlength=NR_SCRIPTS)
+        by_script, by_feature = np.split(counts[languages[language]], [NR_SCRIPTS])
+        _, scripts, features = _letters(Terms(batch["text"].filter(own.indices.to_numpy() == number)), len(by_feature))
+        by_script += np.bincount(scripts, minlength=NR_SCRIPTS)
         for feature in features:
-            row[NR_SCRIPTS:] += np.bincount(feature, minlength=1 << FEATURE_BITS)
+            by_feature += np.bincount(feature, minlength=len(by_feature))
 
 
 def _score_words(model: LanguageModel, texts: pa.Array, rows: slice) -> tuple[np.ndarray, np.ndarray]:
     """Per word with a letter: its text, start, end and number of letters; and its score in each language."""
     terms = Terms(texts[rows])
-    places, scripts, (alone, trigrams) = _letters(terms)
+    places, scripts, (alone, trigrams) = _letters(terms, model.weights.shape[1])
     first_letters = np.searchsorted(places, terms.starts)
     nr_letters = np.diff(first_letters, append=len(places))
     origins = terms.origins[terms.text_numbers]
