@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentmart.functions.numbers import floor_div
 from rentmart.operators.joins import lookup
 from rentmart.sources.scratch import materialize
 
@@ -31,6 +30,7 @@ TURN_PATTERN = f"(?s)<turn ([^>]*)>(.*?){TURN_END}"
 
 TRAINED_ROLE = "assistant"
 MAX_TURNS = 512
+TURN_ORDER = ("turn", "role", "parts")
 
 
 def escape(text: Column) -> Column:
@@ -111,8 +111,8 @@ def format_conversations(
     ``loss_spans`` cover the assistant's texts and nothing else, from ``start`` up to ``end`` in code points from 0.
     ``attachments`` has the ``type``, ``uri``, expanded ``n_tokens``, ``start`` and ``end`` of each placeholder.
 
-    ``segment`` is null, unless a conversation has more than ``max_turns`` rows. It then comes as one row per range of
-    ``max_turns`` turn numbers, each complete in itself, so that no task has to hold all of it.
+    ``segment`` is null, unless a conversation has more than ``max_turns`` rows. It then comes as several rows of at
+    most that many turns, each complete in itself and in the order of ``segment``, so that no task holds all of it.
 
     Every row is a turn, a repeated one too. Turns without a number come last, and ties are ordered by role and
     content. A null role or text is empty, and the rows without a ``conv_id`` are one conversation.
@@ -125,13 +125,8 @@ def format_conversations(
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         parts.alias("parts"),
     )
-    long = materialize(rows.groupBy("conv_hash").count().where(F.col("count") > max_turns))
-    segment = F.when(F.col("count").isNotNull(), floor_div(F.col("turn"), max_turns))
-    gathered = (
-        lookup(rows, long, "conv_hash")
-        .groupBy("conv_id", segment.alias("segment"))
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "parts"))).alias("turns"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns")
+    gathered = _in_segments(rows, max_turns).groupBy("conv_id", "segment").agg(in_order)
     pieces = F.col("pieces")
     attachments = F.transform(
         F.filter(pieces, lambda own: own["attached"].isNotNull()),
@@ -202,6 +197,22 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     )
 
 
+def _in_segments(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Add ``segment``. Long conversations are sorted across tasks and cut by position, however their turns tie."""
+    long = materialize(rows.groupBy("conv_hash").count().where(F.col("count") > max_turns))
+    whole = lookup(rows, long, "conv_hash", "left_anti").withColumn("segment", F.lit(None).cast("long"))
+    if long.isEmpty():
+        return whole
+    ordered = (
+        lookup(rows, long, "conv_hash", "left_semi")
+        .withColumn("source_task", F.spark_partition_id())
+        .repartitionByRange("conv_id", *TURN_ORDER, "source_task")
+        .sortWithinPartitions("conv_id", *TURN_ORDER)
+    )
+    cut = ordered.selectExpr(*rows.columns, f"monotonically_increasing_id() DIV {max_turns} AS segment")
+    return whole.unionByName(materialize(cut))
+
+
 def _fields(struct: Column, *names: str) -> list[Column]:
     return [struct[name].alias(name) for name in names]
 

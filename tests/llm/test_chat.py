@@ -27,6 +27,10 @@ AWKWARD_TURNS = [
 ]
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def plain_digests(rows):
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
@@ -34,8 +38,7 @@ def plain_digests(rows):
     for conv_id, turns in conversations.items():
         transcript = "".join(f"{role}\n{text}\n" for _, _, role, text in sorted(turns))
         trained = "".join(text for _, _, role, text in sorted(turns) if role == "assistant")
-        transcript_digest, trained_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (transcript, trained))
-        yield conv_id, len(turns), transcript_digest, len(trained), trained_digest
+        yield conv_id, len(turns), sha256(transcript), len(trained), sha256(trained)
 
 
 @pytest.mark.parametrize("session, max_turns", [("spark", 512), ("spark_without_broadcasts", 4)])
@@ -53,8 +56,9 @@ def test_typed_parts_become_ordered_placeholders(spark):
         {"type": "image", "uri": "one.png", "width": 56, "height": 57},
         {"type": "audio", "uri": "two.wav", "seconds": 1.5},
     ]
-    answer = [{"text": "See "}, {"type": "document", "uri": "three.pdf", "pages": 2}, None, {"type": "text", "text": "é"}]
-    rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None), (1, 3, "tool", [{"type": "map"}])]
+    answer = [{"text": "See "}, {"type": "document", "uri": "three.pdf", "pages": 2}, None, {"text": "é"}]
+    rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)]
+    rows.append((1, 3, "tool", [{"type": "map"}]))
     fields = ", ".join(f"{name}: {kind}" for name, kind in PART_FIELDS.items())
     turns = frame(spark, rows, f"conv_id long, turn long, role string, content array<struct<{fields}>>")
     (found,) = format_conversations(turns, F.col("content"), PartVisitor(tokens_per_second=10)).collect()
@@ -73,9 +77,11 @@ def test_typed_parts_become_ordered_placeholders(spark):
 
 
 def test_only_long_conversations_come_in_segments(spark):
-    found = format_conversations(frame(spark, AWKWARD_TURNS, TURNS), max_turns=20).collect()
-    assert sorted(row.segment for row in found if row.conv_id == -4) == [-1, 0, 1]
-    assert [row.segment for row in found if row.conv_id != -4] == [None] * 4
+    copies = [(-5, 0, "user", "the same turn")] * 70
+    found = format_conversations(frame(spark, AWKWARD_TURNS + copies, TURNS), max_turns=20).collect()
+    sizes = [row.text.count("<turn ") for row in found if row.segment is not None]
+    assert sum(sizes) == 50 + 70 and max(sizes) <= 20
+    assert [row.segment for row in found if row.conv_id not in (-4, -5)] == [None] * 4
 
 
 def test_an_empty_table(spark):
