@@ -7,7 +7,8 @@ from itertools import accumulate, product
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-VOCABULARY = ["".join(parts) for length in (1, 2, 3, 4) for parts in product("ba ke li mo nu pa re si to".split(), repeat=length)]
+SYLLABLES = "ba ke li mo nu pa re si to".split()
+VOCABULARY = ["".join(parts) for length in (1, 2, 3, 4) for parts in product(SYLLABLES, repeat=length)]
 ZIPF = list(accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
 
 # Names that the operators use for columns of their own.

@@ -31,7 +31,7 @@ def random_examples(nr_rows):
 
 def test_counts_match_brute_force(spark, data_dir):
     numbered = " ".join(map(str, range(40)))
-    on_the_limits = ["a " * 9, "a b c d e f g h i j", f"a b c d e {numbered} a b c d e", f"a b c d e {numbered[2:]} a b c d e"]
+    on_the_limits = ["a " * 9, "a b c d e f g h i j", *(f"a b c d e {numbered[cut:]} a b c d e" for cut in (0, 2))]
     rows = [*ODD_ROWS, *enumerate(on_the_limits + ["x\n x\nx\n \n \nx\r\nX", "p q r", "s t p q r", "s t"])]
     rows += [(row["doc_id"], row["text"]) for row in sample_rows(data_dir, "documents", "sf0.001")]
     found = apply_rules(documents(spark, rows), []).drop("rejected_by").collect()
