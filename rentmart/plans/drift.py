@@ -1,6 +1,6 @@
 """What incremental runs pick up and what they miss, by comparing the stored facts with a full refresh.
 
-Given a built warehouse, these jobs read each fact as it was stored before and after its last change, and compare
+Given a built warehouse, these jobs read each fact as it was stored before and after the last run, and compare
 both with what a refresh would make of it now. Given source tables, they first store the facts in a folder of their
 own and apply the daily load at ``run_time``.
 """
@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentmart.functions.numbers import ratio
-from rentmart.models.access import Models, open_models
+from rentmart.models.access import Models, open_models, run_journal
 from rentmart.models.catalog import MODELS
 from rentmart.models.rules import NEXT_RUN_TIME
 from rentmart.operators.frames import union_all
-from rentmart.plans.incremental import FACTS, Lookback, apply_load
+from rentmart.plans.incremental import FACTS, Lookback, fact_before, update_fact
 from rentmart.session import side_by_side
-from rentmart.sources.tables import Table
 
 
-def differences(name: str, table: Table, refreshed: DataFrame) -> DataFrame:
-    """The rows of a fact that are not the same ``before`` the last change of its table, ``stored`` and ``refreshed``.
+def differences(name: str, before: DataFrame, stored: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """The rows of a fact that are not the same ``before`` a run, as ``stored`` by it, and fully ``refreshed``.
 
     Each of the three is given as a struct of ``day``, ``amount`` and ``state``, null where the row is absent.
     ``is_picked_up`` says whether the stored row equals the refreshed one in every column.
@@ -33,7 +32,7 @@ def differences(name: str, table: Table, refreshed: DataFrame) -> DataFrame:
         whole_row = F.struct(*(column for column in refreshed.columns if column != fact.key)).alias(f"{label}_row")
         return rows.select(F.col(fact.key).alias("row_id"), summary, whole_row)
 
-    sides = [side(table.read_previous(), "before"), side(table.read(), "stored"), side(refreshed, "refreshed")]
+    sides = [side(before, "before"), side(stored, "stored"), side(refreshed, "refreshed")]
     stacked = union_all(sides, fill_missing=True)
     return (
         stacked.groupBy("row_id")
@@ -49,9 +48,13 @@ def fact_changes(models: Models, run_time: datetime, lookback: Lookback = Lookba
 
     def compare(name: str) -> DataFrame:
         if models.is_stored(name):
-            return differences(name, MODELS[name].table(models.spark, models.warehouse), models.derive(name))
-        table = apply_load(name, models.sources, None, run_time, lookback)
-        return differences(name, table, Models(models.sources.after_load(), run_time)[name])
+            table = MODELS[name].table(models.spark, models.warehouse)
+            last_run = run_journal(models.spark, models.warehouse).last()["run_id"]
+            before = table.read_previous() if table.current().notes.get("run_id") == last_run else table.read()
+            return differences(name, before, table.read(), models.derive(name))
+        table, loaded = fact_before(name, models.sources, None, run_time), Models(models.sources.after_load(), run_time)
+        before = table.read()
+        return differences(name, before, update_fact(name, table, loaded, lookback).read(), loaded[name])
 
     return union_all(side_by_side(models.spark, compare, FACTS))
 

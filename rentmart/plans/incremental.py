@@ -116,12 +116,15 @@ def update_fact(name: str, table: Table, models: Models, lookback: Lookback) ->
     return table.upsert(batch_rows(name, table, models, lookback), FACTS[name].key)
 
 
-def apply_load(name: str, sources: Sources, output: str | None, run_time: datetime, lookback: Lookback) -> Table:
-    """Update a fact in ``output`` with the daily load. If it is not there, it is first built as of the day before."""
+def fact_before(name: str, sources: Sources, output: str | None, run_time: datetime) -> Table:
+    """A fact's table in ``output``. If there is none, it is built as of the day before ``run_time``."""
     table = MODELS[name].table(sources.spark, output_folder(sources.spark, output))
-    if not table.exists():
-        table.replace(Models(sources, run_time - RUN_INTERVAL)[name])
-    return update_fact(name, table, Models(sources.after_load(), run_time), lookback)
+    return table if table.exists() else table.replace(Models(sources, run_time - RUN_INTERVAL)[name])
+
+
+def _apply_load(name: str, sources: Sources, output: str | None, run_time: datetime, lookback: Lookback) -> DataFrame:
+    table = fact_before(name, sources, output, run_time)
+    return update_fact(name, table, Models(sources.after_load(), run_time), lookback).read()
 
 
 def fct_bookings_incremental(
@@ -132,7 +135,7 @@ def fct_bookings_incremental(
     If ``output`` has no booking fact yet, it is first built from the sources as they were before the load.
     """
     lookback = Lookback(booking_days=lookback_days)
-    return apply_load("fct_bookings", Sources(spark, folder), output, NEXT_RUN_TIME, lookback).read()
+    return _apply_load("fct_bookings", Sources(spark, folder), output, NEXT_RUN_TIME, lookback)
 
 
 def fct_sessions_incremental(
@@ -148,4 +151,4 @@ def fct_sessions_incremental(
     If ``output`` has no session fact yet, it is first built as of the day before, without the load.
     """
     lookback = Lookback(session_end_days=end_lookback_days, session_start_days=start_lookback_days)
-    return apply_load("fct_sessions", Sources(spark, folder), output, run_time, lookback).read()
+    return _apply_load("fct_sessions", Sources(spark, folder), output, run_time, lookback)

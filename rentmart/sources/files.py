@@ -39,8 +39,8 @@ class Location:
         if status.isFile():
             return f"{status.getLen()}-{status.getModificationTime()}"
         files = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.uri)
-        nr_files, digest = files.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
-        return f"{nr_files}-{digest}"
+        digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+        return files.selectExpr(f"concat_ws('-', count(*), {digest})").first()[0]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

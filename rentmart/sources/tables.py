@@ -166,8 +166,9 @@ class Table:
         changed_days = batch.select(self.partitions.value.cast("string"))
         if base.folders:
             # A stored row's day is taken from its folder's name, so that no other column has to be read.
-            replaced = having_key_in(self.read(base).select(key, "_metadata.file_path"), batch, key)
-            changed_days = changed_days.union(replaced.select(F.regexp_extract("file_path", r"=([^/=]*)/[^/]*$", 1)))
+            folder_day = "substring_index(substring_index(_metadata.file_path, '=', -1), '/', 1) AS _day"
+            replaced = having_key_in(self.read(base).selectExpr(key, folder_day), batch, key)
+            changed_days = changed_days.union(replaced.select("_day"))
         days = {row[0] or NO_DATE for row in changed_days.distinct().collect()}
         affected = replace(base, folders=[folder for folder in base.folders if _day_of(folder) in days])
         return self._replace_days(base, days, delete_insert(self.read(affected), batch, key))

@@ -23,7 +23,7 @@ MIN_FILE_BYTES = 512 << 10
 def watch(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files in ``inbox``, however old, as a stream; by default a few files per core in a batch.
 
-    A file that lacks a column stops the stream.
+    A file that lacks a column stops the stream. Boolean columns are checked only by :func:`replay`, at its start.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     limit = files_per_batch or MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism

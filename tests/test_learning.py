@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from rentmart.learning.prices import search_price_anomalies
-from rentmart.learning.reasons import cancellation_reason_from_notes
+from rentmart.learning.reasons import cancellation_reason_from_notes, predict_reasons
 from rentmart.learning.risk import bot_session_model, cancellation_risk_model, churn_risk_model
 from rentmart.learning.segments import customer_segments
 from rentmart.sources.tables import Table
@@ -147,3 +147,13 @@ def test_equal_customers_share_a_segment(spark, tmp_path):
     sessions = [session("S1", user_id="a"), session("S2", user_id="b"), session("S3", "2025-01-01", user_id="c")]
     segments = by_key(customer_segments(spark, write_tables(tmp_path, raw_sessions=sessions)), "user_id", "segment")
     assert segments["a"] == segments["b"] != segments["c"]
+
+
+def test_the_prior_of_a_reason_counts_once_however_many_notes_there_are(spark):
+    """Each note favours 'travel' by 3 to 1 against a prior of 1 to 5, so one loses and five win."""
+    columns = "cancellation_id, stated_reason, note"
+    common = ", ".join(["('C', 'price', 'pay')"] * 7)
+    training = spark.sql(f"SELECT * FROM VALUES {common}, ('C', 'travel', 'fly') AS notes({columns})")
+    notes = spark.range(6).selectExpr("if(id = 0, 'one', 'five')", "string(null)", "'fly'").toDF(*training.columns)
+    predicted = by_key(predict_reasons(training, notes), "cancellation_id", "predicted_reason")
+    assert predicted == {"one": "price", "five": "travel"}

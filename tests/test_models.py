@@ -7,7 +7,7 @@ import pytest
 
 from rentmart.models.access import open_models
 from rentmart.models.catalog import MODELS, STAGES, select_models
-from rentmart.models.dimensions import calendar, require_no_contact
+from rentmart.models.dimensions import require_no_contact
 from rentmart.models.keys import key_collisions, with_surrogate_keys
 from rentmart.sources.schemas import SCHEMAS
 from tests.support.compare import assert_same_records, by_key, records, sql_records
@@ -108,11 +108,16 @@ def test_contact_addresses_stay_out_of_the_marts(models_of):
         require_no_contact(models["int_partners"], "dim_partners")
 
 
-def test_calendar(spark, awkward_folder):
-    days = by_key(calendar(spark), "dt_date", "ds_month_name", "nr_weekday", "fl_is_weekend")
+def test_calendar(spark, models_of, awkward_folder):
+    days = by_key(models_of()["dim_dates"], "dt_date", "ds_month_name", "nr_weekday", "fl_is_weekend")
     assert (len(days), max(days)) == (1095, date(2026, 12, 30))
     assert days[date(2024, 3, 3)] == ("March    ", 0, True)
-    assert_same_records(records(calendar(spark)), sql_records("dim_dates", awkward_folder))
+    calendar = open_models(spark, awkward_folder)["dim_dates"]
+    assert_same_records(records(calendar), sql_records("dim_dates", awkward_folder))
+
+
+def test_the_calendar_reaches_the_run_time(spark, tmp_path):
+    assert open_models(spark, write_tables(tmp_path), datetime(2027, 1, 6))["dim_dates"].count() == 1095 + 7
 
 
 def test_a_shared_surrogate_key_is_found(models_of):

@@ -93,7 +93,7 @@ def test_a_large_search_table_is_scanned_before_hot_keys_are_sought(spark_withou
 def test_a_stream_batch_with_a_late_change_does_not_read_the_history(spark, tmp_path, output, job):
     times = [datetime(2025, 3, 1) - timedelta(minutes=5 * number) for number in range(40_000)]
     history = {
-        "raw_sessions": [session(f"S{n}", time) for n, time in enumerate(times)] + [session("open", "2025-04-01 12:00:00")],
+        "raw_sessions": [session(f"S{n}", time) for n, time in enumerate([*times, "2025-04-01 12:00:00"])],
         "raw_cancellations": [cancellation(f"C{n}", time, booking_id=f"B{n}") for n, time in enumerate(times)],
     }
     folder = write_tables(tmp_path / "sources", folders=["raw_bookings"], **history)

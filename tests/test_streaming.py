@@ -198,7 +198,8 @@ def test_the_live_booking_fact_takes_changed_lookups_when_it_restarts(spark, tmp
         folder = write_tables(tmp_path / "sources", folders=["raw_bookings"], **static)
         bookings = [booking(f"B{own}", at(number), session_id=f"S{own}") for own in (1, 2)]
         write_file(f"{folder}/raw_bookings/{number}.parquet", "raw_bookings", bookings)
-        return by_key(stream_fct_bookings_upsert(spark, folder, output), "booking_id", "channel_name", "cancellation_id")
+        fact = stream_fct_bookings_upsert(spark, folder, output)
+        return by_key(fact, "booking_id", "channel_name", "cancellation_id")
 
     first = run(1, raw_sessions=[session("S1"), session("S2")], raw_cancellations=[cancellation()])
     assert first == {"B1": ("direct", "C1"), "B2": ("direct", None)}

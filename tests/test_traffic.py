@@ -125,7 +125,7 @@ def test_the_cube_tells_a_null_channel_from_a_subtotal(demand):
 
 
 def test_defects_are_counted_on_raw_rows(audit):
-    counts = {f"{table[4:]} {defect}": (affected, rows) for table, defect, affected, rows, _ in audit("raw_defect_audit")}
+    counts = {f"{row[0].removeprefix('raw_')} {row[1]}": row[2:4] for row in audit("raw_defect_audit")}
     once = "bot country_case device_case duplicate_id ends_before_start over_24h".split()
     assert len(counts) == 18
     assert {name: count for name, count in counts.items() if count[0]} == {

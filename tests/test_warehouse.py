@@ -122,7 +122,8 @@ def test_plain_readers_see_exactly_the_current_rows_after_two_runs(spark, wareho
     assert (destination / "fct_sessions/dt_session=2025-04-01").is_dir()
 
     files = sorted(destination.rglob("*"))
-    assert listed(deliver(warehouse, str(destination), names)) == [("fct_sessions", 4, 4, 100), ("mart_funnel", 2, 2, 100)]
+    again = deliver(warehouse, str(destination), names)
+    assert listed(again) == [("fct_sessions", 4, 4, 100), ("mart_funnel", 2, 2, 100)]
     assert sorted(destination.rglob("*")) == files and len(unused_folders(spark, str(destination))) == 2
     with pytest.raises(FileNotFoundError, match="none of the selected marts"):
         deliver(warehouse, str(destination), names, published=True)
