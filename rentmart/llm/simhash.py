@@ -58,8 +58,8 @@ def drop_near_duplicates(
     """One row of ``docs`` per group of :func:`near_duplicate_groups`: that with the smallest id, null last."""
     _, leaders = _groups(docs, shingle_words, max_distance)
     survivors = leaders.where("fingerprint = component").select(F.col("leader").alias("document"))
-    rows = keyed(docs).join(survivors, "document", "left_semi")
-    return first_per_key(rows, "document", "document").select("row.*")
+    # With the survivors on the left, Spark drops repeated rows where the join has put them, without another shuffle.
+    return first_per_key(survivors.join(keyed(docs), "document"), "document", "document").select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
