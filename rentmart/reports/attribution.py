@@ -53,8 +53,8 @@ def journey_steps(sessions: DataFrame) -> DataFrame:
 def later_visits(moves: DataFrame) -> DataFrame:
     """Per ``origin`` and ``channel``: the ``visits`` that a journey at the first can still expect to the second.
 
-    That is ``Q + Q^2 + ...`` for the matrix ``Q`` of each move's ``chance``. Every pass squares the highest power and so
-    doubles the terms summed. The powers vanish, because every journey ends.
+    That is ``Q + Q^2 + ...`` for the matrix ``Q`` of each move's ``chance``. Every pass squares the highest power,
+    and so doubles the terms summed. The powers vanish, because every journey ends.
     """
     chain = Iteration(moves.selectExpr("origin", "channel", "chance", "chance AS visits"))
     while not chain.rows.groupBy("origin").agg(F.sum("chance").alias("left")).where(f"left > {NEGLIGIBLE}").isEmpty():
