@@ -41,6 +41,7 @@ BEFORE, AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 COUNTRY_CODE = r"(?:\+\d{1,3}[ .-]|\+\d{1,3}(?=\()|\+\d|1[ .-])"
 KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|sk-|[sp]k_live_|xox[abprs]-)"
+MIN_KEY_LETTERS = 20
 SECRET_NAME = r"(?i:api[_-]?key|access[_-]?key|token|secret|password|passwd|pwd)"
 SECRET_LABEL = SECRET_NAME + r"""["']? {0,3}(?:=|:(?= ?\S{0,64}["'\d])) {0,3}["']?"""
 
@@ -194,8 +195,9 @@ def name_parts(text: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """A regular expression for all patterned entities, and for each of the words ``names`` wherever it stands."""
-    # Most words are plain letters before a space. Ruling those out at once is much quicker than trying every kind.
-    patterned = rf"(?!\p{{L}}++,? [^ =:])(?:{'|'.join(kind.pattern for kind in PATTERNED_KINDS)})"
+    # Most words are letters before a space, and too short for a key. Ruling those out is quicker than trying each kind.
+    plain_word = rf"\p{{L}}{{1,{MIN_KEY_LETTERS - 1}}}+,? [^ =:]"
+    patterned = f"(?!{plain_word})(?:{'|'.join(kind.pattern for kind in PATTERNED_KINDS)})"
     return F.concat(F.lit(f"{BEFORE}(?:"), F.concat_ws("|", F.lit(patterned), names), F.lit(f"){AFTER}"))
 
 
