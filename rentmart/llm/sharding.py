@@ -82,7 +82,11 @@ def write_shards(docs: DataFrame, folder: str, nr_shards: int = NR_SHARDS, token
 
 
 def place_by_dot_product(groups: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """The shard of each group. Both arrays have a column per size, bytes first; ``room`` is reduced in place."""
+    """The shard of each group. Both arrays have a column per size, bytes first; ``room`` is reduced in place.
+
+    Room counts as a share of what the shard started with, so that a part-filled shard gets large groups too.
+    """
+    scale = np.maximum(room[:, 0], 1e-300)
     shards = np.empty(len(groups), np.int32)
     largest_first = np.argsort(-groups.sum(axis=1), kind="stable")
     # A single sweep would end with small groups alone, which cannot even out the rows without upsetting the bytes.
@@ -90,7 +94,7 @@ def place_by_dot_product(groups: np.ndarray, room: np.ndarray) -> np.ndarray:
     for number in np.concatenate([np.delete(largest_first, held_back), largest_first[held_back]]):
         group = groups[number]
         fits = room[:, 0] >= group[0]
-        shards[number] = np.where(fits, room @ group, -np.inf).argmax() if fits.any() else room[:, 0].argmax()
+        shards[number] = (np.where(fits, room @ group / scale, -np.inf) if fits.any() else room[:, 0]).argmax()
         room[shards[number]] -= group
     return shards
 

@@ -43,6 +43,14 @@ def test_bytes_stay_even_when_a_third_of_the_rows_are_one_group(spark_without_br
     assert np.ptp(sizes[:, 0]) < 0.02 * sizes[:, 0].mean()
 
 
+def test_a_part_filled_shard_gets_its_share_of_the_large_groups():
+    sizes = np.random.default_rng(0).lognormal(0, 0.6, 4000)
+    groups = np.column_stack([sizes / sizes.sum(), sizes / sizes.sum(), np.full(4000, 1 / 4000)]) * 3.5
+    room = np.array([[0.5] * 3, [1.0] * 3, [1.0] * 3, [1.0] * 3])
+    place_by_dot_product(groups, room)
+    assert np.abs(room).max() < 0.02
+
+
 def test_odd_rows(spark):
     sizes = loads(assign_shards(documents(spark, ODD_ROWS), 3, carry=("text",)).collect(), ODD_ROWS)
     assert len(sizes) == 3 and sizes[sizes[:, 0].argmax()].tolist() == [len(prose("long", 60_000)) + 1, 60_000, 1]
