@@ -25,7 +25,12 @@ GIVEN_NAMES = {
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος",
 }
+
+# What announces a name, the small words inside one, and the words that end the name of a street.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
+INTRODUCTIONS = ("my name is", "mein Name ist", "je m'appelle", "me llamo", "meu nome é", "меня зовут")
+PARTICLES = ("bin", "da", "de", "del", "den", "der", "di", "do", "dos", "du", "la", "le", "van", "von")
+STREET_TYPES = ("Avenue", "Ave", "Boulevard", "Blvd", "Drive", "Lane", "Road", "Rd", "Street", "St")
 
 # What surnames are made of, by script: consonants, vowels, then masculine and feminine endings.
 SURNAME_PARTS = {
@@ -38,12 +43,20 @@ FEMININE_ENDING = "(a|а|я|ου|η)$"
 ALPHABETS = {"Cyrillic": "абвгдежзиклмнопрстуфхцчшыэюя", "Greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 
 BEFORE, AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+CAPITALISED = r"\p{Lu}\p{Ll}\p{L}{0,40}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 COUNTRY_CODE = r"(?:\+\d{1,3}[ .-]|\+\d{1,3}(?=\()|\+\d|1[ .-])"
 KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|sk-|[sp]k_live_|xox[abprs]-)"
 MIN_KEY_LETTERS = 20
 SECRET_NAME = r"(?i:api[_-]?key|access[_-]?key|token|secret|password|passwd|pwd)"
 SECRET_LABEL = SECRET_NAME + r"""["']? {0,3}(?:=|:(?= ?\S{0,64}["'\d])) {0,3}["']?"""
+WEB_TOKEN = r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}[A-Za-z0-9]"
+URL_SCHEME = r"[a-z]{2,12}+://"
+BEARER, PRIVATE_KEY_HEADING = "Bearer ", "BEGIN [A-Z ]{0,16}PRIVATE KEY-----"
+IPV6_GROUP = r"\p{XDigit}{1,4}+"
+
+# Only addresses of the global and local ranges count when shortened, as `add::face` is more likely source code.
+SHORT_IPV6 = rf"(?i:[23]\p{{XDigit}}{{3}}|f[c-e]\p{{XDigit}}\d)(?::{IPV6_GROUP}){{0,5}}:(?::{IPV6_GROUP}){{1,6}}"
 
 
 def _pick(options: Sequence[str], *seed: Column) -> Column:
@@ -96,6 +109,15 @@ def _new_card(identity: Column, seed: Column, extra: Column) -> Column:
     return F.concat(body, _luhn_digit(body))
 
 
+def _new_bank_account(identity: Column, seed: Column, extra: Column) -> Column:
+    """An IBAN with the same country, bank letters and length, and valid check digits."""
+    country, account = F.left(identity, F.lit(2)), F.substr(identity, F.lit(5))
+    account = _pour_digits(account, _new_digits(_digits(account), seed, extra))
+    values = F.transform(_characters(F.concat(account, country, F.lit("00"))), lambda c: F.conv(c, 36, 10).cast("int"))
+    remainder = F.aggregate(values, F.lit(0), lambda so_far, n: (so_far * F.when(n > 9, 100).otherwise(10) + n) % 97)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+
 def _new_email(identity: Column, seed: Column, extra: Column) -> Column:
     name, ending = F.regexp_replace(identity, r"\.[^.]*$", ""), F.regexp_extract(identity, r"\.[^.]*$", 0)
     return F.concat(_scramble(F.concat(F.repeat(F.lit("a"), extra), name), seed), ending)
@@ -123,6 +145,13 @@ def _new_surname(identity: Column, seed: Column, extra: Column) -> Column:
     return F.initcap(F.coalesce(*own, built_from(*SURNAME_PARTS["Latin"])))
 
 
+def _new_street_address(identity: Column, seed: Column, extra: Column) -> Column:
+    """A house number of as many digits, an invented name, and the same type of street."""
+    later_digits = _scramble(F.regexp_extract(identity, r"^\d(\d*)", 1), seed)
+    number = F.concat(_pick(string.digits[1:], seed), later_digits)
+    return F.concat_ws(" ", number, _new_surname(identity, seed, extra), F.substring_index(identity, " ", -1))
+
+
 def _pour_digits(written: Column, digits: Column) -> Column:
     """``written`` with ``digits`` in the places of its own."""
     return interleave(F.split(written, r"\d"), _characters(digits))
@@ -170,33 +199,65 @@ PATTERNED_KINDS = (
         rf"{COUNTRY_CODE}?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}|\+\d(?:[ .()-]{{0,2}}\d){{7,14}}",
         label=COUNTRY_CODE,
     ),
-    _number("bank_account", r"[A-Z]{2}\d\d(?: ?[A-Z]{4})?(?: ?\d{4}){3,7}(?: ?\d{1,3})?"),
-    Kind("ipv6_address", r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}", _new_secret, F.lower, _in_same_case),
+    Kind(
+        "bank_account",
+        r"[A-Z]{2}\d\d(?: ?[A-Z]{4})?(?: ?\d{4}){3,7}(?: ?\d{1,3})?",
+        _new_bank_account,
+        lambda written: F.replace(written, F.lit(" ")),
+        lambda written, surrogate: _pour_digits(written, _digits(surrogate)),
+    ),
+    Kind("ipv6_address", rf"(?:{IPV6_GROUP}:){{7}}{IPV6_GROUP}|{SHORT_IPV6}", _new_secret, F.lower, _in_same_case),
+    Kind("mac_address", r"(?:\p{XDigit}{2}:){5}\p{XDigit}{2}", _new_secret, F.lower, _in_same_case),
+    Kind("street_address", rf"\d{{1,5}}+ (?:{CAPITALISED} ){{1,3}}(?:{'|'.join(STREET_TYPES)})", _new_street_address),
+    Kind(
+        "login",
+        rf"{URL_SCHEME}[^\s:/@]{{1,64}}+:[^\s/@]{{1,128}}+@[\p{{L}}\p{{N}}.-]*[\p{{L}}\p{{N}}]",
+        _new_secret,
+        label=URL_SCHEME,
+    ),
     Kind(
         "secret",
-        rf"""{KEY_PREFIX}[\w-]{{15,}}[A-Za-z0-9]|{SECRET_LABEL}[^\s"']{{5,}}[\p{{L}}\p{{N}}]""",
+        "|".join(
+            (
+                rf"{KEY_PREFIX}[\w-]{{15,}}[A-Za-z0-9]",
+                rf"""{SECRET_LABEL}[^\s"']{{5,}}[\p{{L}}\p{{N}}]""",
+                WEB_TOKEN,
+                rf"{BEARER}[\w.~+/-]{{19,}}[A-Za-z0-9]",
+                rf"{PRIVATE_KEY_HEADING}[\w+/\r\n]{{19,}}[A-Za-z0-9]",
+            )
+        ),
         _new_secret,
-        label=f"(?:{SECRET_LABEL})?(?:{KEY_PREFIX}(?=.{{8}}))?",
+        label=f"(?:{SECRET_LABEL}|{BEARER}|{PRIVATE_KEY_HEADING})?(?:(?:{KEY_PREFIX}|eyJ)(?=.{{8}}))?",
     ),
 )
 ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-CAPITALISED = r"\p{Lu}\p{Ll}\p{L}{0,40}"
-GIVEN_NAME, SURNAME = Kind("given_name", ANY_GIVEN_NAME, None), Kind("surname", ".*", _new_surname)
+GIVEN_NAME = Kind("given_name", f"{ANY_GIVEN_NAME}|{ANY_GIVEN_NAME.upper()}", None, F.initcap, _in_same_case)
+SURNAME = Kind("surname", ".*", _new_surname, F.initcap, _in_same_case)
 KINDS = (*PATTERNED_KINDS, GIVEN_NAME, SURNAME)
 
 
 def name_parts(text: Column) -> Column:
-    """The words of the personal names in ``text``: a title or a known given name, and then a capitalised word."""
-    opening = rf"(?:(?:{'|'.join(TITLES)})\.?|{ANY_GIVEN_NAME}) (?:(?:{ANY_GIVEN_NAME}) )?"
-    full_name = rf"(?=\p{{Lu}}){BEFORE}{opening}{CAPITALISED}(?:-{CAPITALISED})?{AFTER}"
-    names = F.array_join(F.regexp_extract_all(text, F.lit(full_name), 0), " ")
-    return F.array_except(F.regexp_extract_all(names, F.lit(r"\p{L}+"), 0), F.lit(list(TITLES)))
+    """The words of the personal names in ``text``, as written and in capitals.
+
+    A name is up to three capitalised words after a title or an introduction, or a known given name and up to three
+    more. Initials and particles, as in ``John F. van der Berg`` or ``O'Brien``, join these words but are no parts.
+    """
+    joiner = rf"(?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)}) |[DOd]['’])"
+    word = rf"{joiner}{{0,3}}{CAPITALISED}(?:-{CAPITALISED})?{AFTER}"
+    title = rf"(?:{'|'.join(TITLES)})\.? "
+    introduction = "|".join(f"[{own[0]}{own[0].upper()}]{own[1:]} " for own in INTRODUCTIONS)
+    initials = "".join(sorted({own[0] for own in INTRODUCTIONS}))
+    opening = rf"(?:{introduction})(?!{title})|(?:{title}){{1,3}}|(?=(?:{ANY_GIVEN_NAME}) {word})"
+    name = rf"(?:(?:{ANY_GIVEN_NAME}) )?{word}(?: (?!{title}){word}){{0,2}}"
+    names = F.regexp_extract_all(text, F.lit(rf"(?=[\p{{Lu}}{initials}]){BEFORE}(?:{opening})({name})"), 1)
+    words = F.array_except(F.regexp_extract_all(F.array_join(names, " "), F.lit(CAPITALISED), 0), F.lit(list(TITLES)))
+    return F.flatten(F.transform(words, lambda own: F.array(own, F.upper(own))))
 
 
 def mention_pattern(names: Column) -> Column:
     """A regular expression for all patterned entities, and for each of the words ``names`` wherever it stands."""
     # Most words are letters before a space, and too short for a key. Ruling those out is quicker than trying each kind.
-    plain_word = rf"\p{{L}}{{1,{MIN_KEY_LETTERS - 1}}}+,? [^ =:]"
+    plain_word = rf"(?!{BEARER}|{PRIVATE_KEY_HEADING})\p{{L}}{{1,{MIN_KEY_LETTERS - 1}}}+,? [^ =:]"
     patterned = f"(?!{plain_word})(?:{'|'.join(kind.pattern for kind in PATTERNED_KINDS)})"
     return F.concat(F.lit(f"{BEFORE}(?:"), F.concat_ws("|", F.lit(patterned), names), F.lit(f"){AFTER}"))
 

@@ -29,6 +29,7 @@ HEAVY_SHARE = 0.02
 
 SIZES = ["bytes", "tokens", "rows"]
 TEXT_HASH = ["hash", "second_hash"]
+GROUP = [*TEXT_HASH, "part"]
 
 
 def assign_shards(
@@ -43,8 +44,8 @@ def assign_shards(
     ``size`` is the UTF-8 bytes of the text plus 1. ``tokens`` counts a row's tokens, by default as its words. The
     columns in ``carry`` come back in the struct ``carried``; texts are not shuffled unless they are among them.
 
-    Bytes come first: a group goes only where its bytes still fit, if there is such a shard. A group is never split,
-    so one that is larger than a shard makes that shard larger; its rows are still numbered by many tasks. Null and
+    Bytes come first: a group goes only where its bytes still fit, if there is such a shard. Only a group with more
+    bytes than a whole shard is split, into the fewest equal parts that fit; a single text is never cut. Null and
     empty texts are one group. Every row gets a slot, be it repeated or without an id. Slots follow a hash of the id,
     which scatters copies, and a tie between shards goes to the lowest.
     """
@@ -58,20 +59,24 @@ def assign_shards(
             F.monotonically_increasing_id().alias("row_id"),
             F.xxhash64(text).alias("hash"),
             F.xxhash64(F.lit(1), text).alias("second_hash"),
+            F.lit(0).cast("long").alias("part"),
             (F.octet_length(text).cast("long") + 1).alias("size"),
             F.coalesce(tokens.cast("long"), F.lit(0)).alias("tokens"),
             *([F.struct(*carry).alias("carried")] if carry else []),
         )
     )
-    sizes = (F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
-    shards = _place_groups(materialize(rows.groupBy(*TEXT_HASH).agg(*sizes)), nr_shards, groups_per_batch)
-    placed = materialize(lookup(rows, shards, TEXT_HASH, "inner", spread_by="row_id").drop(*TEXT_HASH))
-
-    draw = F.xxhash64(F.coalesce("doc_id", "row_id"))
-    band = F.shiftright(draw, 63 - math.ceil(4 * nr_tasks(docs) / nr_shards).bit_length())
-    ordered = placed.withColumns({"order": F.struct(draw, "row_id"), "one": F.lit(1)})
-    numbered = running_sum(ordered, "shard", "order", band, "one", "rank")
-    return numbered.selectExpr("doc_id", "size", "tokens", "shard", "rank - 1 AS slot", *(["carried"] if carry else []))
+    groups = _groups(rows)
+    nr_groups, heaviest, *totals = groups.agg(F.count("*"), F.max("bytes"), *map(F.sum, SIZES)).first()
+    capacity = np.array([total or 1 for total in totals]) / nr_shards
+    shard_bytes = math.ceil(capacity[0])
+    if nr_groups and heaviest > shard_bytes:
+        rows = _split_oversized(rows, groups, shard_bytes)
+        groups = _groups(rows)
+    nr_batches = max(1, math.ceil(nr_groups / max(groups_per_batch, MIN_GROUPS_PER_SHARD_AND_BATCH * nr_shards)))
+    shards = _place_groups(groups, capacity, nr_shards, nr_batches)
+    placed = materialize(lookup(rows, shards, GROUP, "inner", spread_by="row_id").drop(*GROUP))
+    numbered = _numbered(placed, ["shard"], nr_shards, "slot")
+    return numbered.select("doc_id", "size", "tokens", "shard", "slot", *(["carried"] if carry else []))
 
 
 def write_shards(docs: DataFrame, folder: str, nr_shards: int = NR_SHARDS, tokens: Column | None = None) -> None:
@@ -99,17 +104,38 @@ def place_by_dot_product(groups: np.ndarray, room: np.ndarray) -> np.ndarray:
     return shards
 
 
-def _place_groups(groups: DataFrame, nr_shards: int, groups_per_batch: int) -> DataFrame:
+def _groups(rows: DataFrame) -> DataFrame:
+    sizes = (F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
+    return materialize(rows.groupBy(*GROUP).agg(*sizes))
+
+
+def _numbered(rows: DataFrame, key: list[str], nr_keys: int, name: str) -> DataFrame:
+    """Number the rows of each ``key`` from 0, in the order of a hash of their ids. Many tasks share a key."""
+    draw = F.xxhash64(F.coalesce("doc_id", "row_id"))
+    band = F.shiftright(draw, 63 - math.ceil(4 * nr_tasks(rows) / nr_keys).bit_length())
+    ordered = rows.withColumns({"order": F.struct(draw, "row_id"), "one": F.lit(1)})
+    return running_sum(ordered, key, "order", band, "one", "rank").selectExpr(*rows.columns, f"rank - 1 AS {name}")
+
+
+def _split_oversized(rows: DataFrame, groups: DataFrame, shard_bytes: int) -> DataFrame:
+    """Deal the rows of each group of over ``shard_bytes`` to as many values of ``part`` as it takes to fit."""
+    # There are fewer such groups than shards.
+    oversized = F.broadcast(groups.where(F.col("bytes") > shard_bytes).select(*TEXT_HASH, "rows"))
+    copies = _numbered(rows.join(oversized, TEXT_HASH), TEXT_HASH, 1, "copy")
+    nr_parts = F.ceil(F.col("rows") / F.greatest(F.floor(shard_bytes / F.col("size")), F.lit(1)))
+    split = copies.withColumn("part", F.col("copy") % nr_parts).select(*rows.columns)
+    return materialize(rows.join(oversized, TEXT_HASH, "left_anti").unionByName(split))
+
+
+def _place_groups(groups: DataFrame, capacity: np.ndarray, nr_shards: int, nr_batches: int) -> DataFrame:
     spark = groups.sparkSession
-    nr_groups, *totals = groups.agg(F.count("*"), *map(F.sum, SIZES)).first()
-    capacity = np.array([total or 1 for total in totals]) / nr_shards
 
     def sizes_of(table: pa.Table) -> np.ndarray:
         return np.column_stack([table[size].to_numpy() for size in SIZES])
 
     def placed(table: pa.Table, room: np.ndarray) -> pa.Table:
-        table = table.sort_by([(name, "ascending") for name in TEXT_HASH])
-        return table.select(TEXT_HASH).append_column("shard", [place_by_dot_product(sizes_of(table) / capacity, room)])
+        table = table.sort_by([(name, "ascending") for name in GROUP])
+        return table.select(GROUP).append_column("shard", [place_by_dot_product(sizes_of(table) / capacity, room)])
 
     is_heavy = F.greatest(*(F.col(size) / float(limit) for size, limit in zip(SIZES, capacity))) >= HEAVY_SHARE
     room = np.ones((nr_shards, len(SIZES)))
@@ -121,7 +147,6 @@ def _place_groups(groups: DataFrame, nr_shards: int, groups_per_batch: int) -> D
         return placed(batch, shares * sizes_of(batch).sum(axis=0) / capacity)
 
     prepare_executors(spark)
-    nr_batches = max(1, math.ceil(nr_groups / max(groups_per_batch, MIN_GROUPS_PER_SHARD_AND_BATCH * nr_shards)))
     batches = groups.where(~is_heavy).withColumn("batch", F.pmod("hash", F.lit(nr_batches))).groupBy("batch")
-    schema = "hash long, second_hash long, shard int"
+    schema = "hash long, second_hash long, part long, shard int"
     return materialize(batches.applyInArrow(place_batch, schema).unionByName(spark.createDataFrame(heavy, schema)))

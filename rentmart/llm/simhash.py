@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents, by SimHash fingerprints joined on Golay-code keys.
 
 No link is missed: see :mod:`rentmart.llm.golay`. Grouping shuffles no text, equal fingerprints are joined once
-however many documents have them, and a crowded bucket is cut into blocks that different tasks verify.
+however many documents have them, and a crowded bucket is cut into blocks that different tasks verify. In a very large
+group of near copies, most fingerprints are connected after a few blocks, and need not meet one another in the rest.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -31,6 +32,9 @@ HASH_SEED = 42
 BLOCK_SIZE = 512
 ROWS_PER_STEP = 1024
 
+# A fingerprint first meets this many blocks of a bucket, and then those members that it is not yet connected with.
+FIRST_BLOCKS = 4
+
 # Bucket sizes are estimated from one fingerprint in this many. That decides where a pair is verified, never whether.
 SIZING_STRIDE = 16
 
@@ -66,23 +70,70 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, block_size: in
     """Links (``a``, ``b``) that connect distinct ``fingerprint`` values as all pairs within ``max_distance`` would.
 
     Each fingerprint meets a block of a bucket as one row, and only a spanning forest of the verified pairs leaves a
-    task, so pairs are never listed.
+    task, so pairs are never listed. A bucket of more than :data:`FIRST_BLOCKS` blocks is finished in a second pass,
+    which leaves out only pairs that the first has connected already.
     """
     if not 0 <= max_distance <= golay.MAX_ERRORS:
         raise ValueError(f"the keys find fingerprints that differ in 0 to {golay.MAX_ERRORS} bits, not {max_distance}")
     sampled = _keys(fingerprints.where(F.xxhash64("fingerprint") % SIZING_STRIDE == 0), golay.stored_keys)
     sizes = sampled.groupBy("key").agg(F.ceil(F.count("*") * SIZING_STRIDE / block_size).cast("int").alias("nr_blocks"))
     crowded, nr_blocks = materialize(sizes.where("nr_blocks > 1")), F.coalesce("nr_blocks", F.lit(1))
-    blocks = (
-        lookup(_keys(fingerprints, golay.stored_keys), crowded, "key", spread_by="fingerprint")
-        .groupBy("key", F.pmod(F.hash("fingerprint"), nr_blocks).alias("block"))
-        .agg(F.collect_set("fingerprint").alias("members"))
+    sides = [_keys(fingerprints, keys_of) for keys_of in (golay.stored_keys, golay.probing_keys)]
+    stored, probing = (lookup(side, crowded, "key", spread_by="fingerprint") for side in sides)
+    turns = probing.withColumn("turn", _each_below(F.least(nr_blocks, F.lit(FIRST_BLOCKS))))
+    links = _verified_links(
+        stored.withColumn("block", _own_block(nr_blocks)),
+        turns.withColumn("block", (_own_block(nr_blocks) + F.col("turn")) % nr_blocks),
+        max_distance,
     )
-    probes = lookup(_keys(fingerprints, golay.probing_keys), crowded, "key", spread_by="fingerprint").select(
-        "key", F.explode(F.sequence(F.lit(0), nr_blocks - 1)).alias("block"), "fingerprint"
+    unfinished = crowded.where(F.col("nr_blocks") > FIRST_BLOCKS).select("key")
+    if unfinished.isEmpty():
+        return links
+
+    known = materialize(connected_components(links).withColumnRenamed("node", "fingerprint"))
+
+    def with_components(side: DataFrame) -> DataFrame:
+        rows = materialize(lookup(side, unfinished, "key", "left_semi", spread_by="fingerprint"))
+        return lookup(rows, known, "fingerprint").withColumn("component", F.coalesce("component", "fingerprint"))
+
+    remaining = blocks_across_components(*map(with_components, sides), block_size)
+    return known.toDF("a", "b").unionByName(_verified_links(*remaining, max_distance))
+
+
+def blocks_across_components(stored: DataFrame, probing: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """Give both sides (``key``, ``fingerprint``, ``component``) a ``block``, so that different components all meet.
+
+    A bucket's largest component has blocks of its own, after those of the others. Its fingerprints probe only the
+    others' blocks, so the work grows with the bucket times the members outside that component.
+    """
+    counts = stored.groupBy("key", "component").count().groupBy("key")
+    buckets = materialize(
+        counts.agg(
+            F.max_by("component", F.struct("count", "component")).alias("largest"),
+            F.ceil(F.max("count") / block_size).alias("nr_inside"),
+            F.ceil((F.sum("count") - F.max("count")) / block_size).alias("nr_outside"),
+        )
     )
+    stored, probing = (lookup(side, buckets, "key", "inner", spread_by="fingerprint") for side in (stored, probing))
+    is_inside, nr_inside, nr_outside = F.col("component") == F.col("largest"), F.col("nr_inside"), F.col("nr_outside")
+    block = F.when(is_inside, nr_outside + _own_block(nr_inside)).otherwise(_own_block(nr_outside))
+    nr_probed = F.when(is_inside, nr_outside).otherwise(nr_outside + nr_inside)
+    return stored.withColumn("block", block), probing.where(nr_probed > 0).withColumn("block", _each_below(nr_probed))
+
+
+def _own_block(nr_blocks: Column) -> Column:
+    return F.pmod(F.hash("fingerprint"), nr_blocks)
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _verified_links(stored: DataFrame, probing: DataFrame, max_distance: int) -> DataFrame:
+    """The links between fingerprints of the two sides that have the same ``key`` and ``block``."""
     # Spark cannot see how many keys a fingerprint has, and would take the blocks for small enough to broadcast.
-    met = probes.join(blocks.hint("merge"), ["key", "block"]).where("fingerprint > array_min(members)")
+    blocks = stored.groupBy("key", "block").agg(F.collect_set("fingerprint").alias("members")).hint("merge")
+    met = probing.join(blocks, ["key", "block"]).where("fingerprint > array_min(members)")
     return map_batches(met.select("fingerprint", "members"), partial(_verify, max_distance), "a long, b long")
 
 

@@ -10,11 +10,12 @@ from rentmart.llm.sharding import assign_shards, place_by_dot_product, write_sha
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, words_of
 
 
-def loads(placed, rows):
+def loads(placed, rows, nr_cuts=0):
     """The bytes, tokens and rows of each shard, having checked the rows, the groups and the slots."""
     expected = ((doc_id, text, len((text or "").encode()) + 1, len(words_of(text))) for doc_id, text in rows)
     assert Counter((row.doc_id, row.carried.text, row.size, row.tokens) for row in placed) == Counter(expected)
-    assert len({(row.carried.text or "", row.shard) for row in placed}) == len({text or "" for _, text in rows})
+    nr_groups = len({text or "" for _, text in rows})
+    assert len({(row.carried.text or "", row.shard) for row in placed}) == nr_groups + nr_cuts
     shards = defaultdict(list)
     for row in placed:
         shards[row.shard].append(row)
@@ -43,6 +44,13 @@ def test_bytes_stay_even_when_a_third_of_the_rows_are_one_group(spark_without_br
     assert np.ptp(sizes[:, 0]) < 0.02 * sizes[:, 0].mean()
 
 
+def test_only_a_group_that_outweighs_a_shard_is_split(spark_without_broadcasts):
+    """The copies are a third of the bytes, so they need three of the eight shards."""
+    rows = [(n, prose(n, 20 + n % 90)) if n % 3 else (n if n % 2 else None, prose("copy", 65)) for n in range(1500)]
+    sizes = loads(assign_shards(documents(spark_without_broadcasts, rows), carry=("text",)).collect(), rows, nr_cuts=2)
+    assert len(sizes) == 8 and (np.ptp(sizes, axis=0) / sizes.mean(axis=0) < (0.01, 0.1, 0.1)).all()
+
+
 def test_a_part_filled_shard_gets_its_share_of_the_large_groups():
     sizes = np.random.default_rng(0).lognormal(0, 0.6, 4000)
     groups = np.column_stack([sizes / sizes.sum(), sizes / sizes.sum(), np.full(4000, 1 / 4000)]) * 3.5
