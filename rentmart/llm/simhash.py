@@ -9,6 +9,7 @@ from collections.abc import Callable
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -189,13 +190,13 @@ def _verify(max_distance: int, batches: Batches) -> Batches:
     for part in _in_steps(batches):
         members = part["members"].flatten().to_numpy()
         probes = np.repeat(part["fingerprint"].to_numpy(), part["members"].value_lengths().to_numpy())
-        close = np.bitwise_count((probes ^ members).view(np.uint64)) <= max_distance
+        close = np.flatnonzero(np.bitwise_count((probes ^ members).view(np.uint64)) <= max_distance)
         yield pa.record_batch(list(_spanning_stars(probes[close], members[close])), names=["a", "b"])
 
 
 def _spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace the pairs by one link from each value to the smallest that they connect it with."""
-    values, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ends, values = pd.factorize(np.concatenate([a, b]), sort=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(values))
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
