@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 _WORD_WITH_SEPARATORS = r"(?=[\s\S])[\p{L}\p{N}]*+[^\p{L}\p{N}]*+"
 
+# Spaces, and the Latin-1 letters whose other case is one too. Most names have nothing else.
+_PLAIN_NAME = r"\A[ A-Za-zÀ-ÖØ-Þà-öø-þ]*+\z"
+
 
 def _capitalised(word: Column) -> Column:
     return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
@@ -13,10 +16,11 @@ def _capitalised(word: Column) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of letters or digits: ``d'ouro-VELHO`` becomes ``D'Ouro-Velho``.
 
-    Spark's ``initcap`` starts a word only after a space, which is not enough for place names.
+    Spark's quicker ``initcap`` starts a word only after a space, so it serves just for names of letters and spaces.
     """
     words = F.regexp_extract_all(text, F.lit(_WORD_WITH_SEPARATORS), 0)
-    return F.array_join(F.transform(words, _capitalised), "")
+    word_by_word = F.array_join(F.transform(words, _capitalised), "")
+    return F.when(F.rlike(text, F.lit(_PLAIN_NAME)), F.initcap(text)).otherwise(word_by_word)
 
 
 def normal_code(text: Column | str) -> Column:

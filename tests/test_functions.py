@@ -31,6 +31,13 @@ def test_title_case_starts_a_word_after_every_separator(spark):
     assert by_key(places.withColumn("name", title_case("raw")), "raw", "name") == expected
 
 
+def test_title_case_treats_a_name_alike_with_and_without_punctuation(spark):
+    names = [f" {letter}{letter}  a{letter} {letter}" for letter in map(chr, range(256)) if letter.isalpha()]
+    places = spark.range(1).select(F.explode(F.lit(names)).alias("raw"))
+    dotted = title_case(F.concat("raw", F.lit(".")))
+    assert places.where(dotted != F.concat(title_case("raw"), F.lit("."))).collect() == []
+
+
 def test_normal_code_removes_spaces_only(spark):
     assert value_of(spark, normal_code("code"), code=r"' usd\t '") == "USD\t"
 
