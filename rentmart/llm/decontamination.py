@@ -2,17 +2,18 @@
 
 Every passage of every document is compared with the benchmark's passages in a latent semantic space. The few pairs
 with a high cosine are then checked word by word, by their longest common subsequence and by looking for the item's
-answer nearby. The benchmark is searched in blocks of a fixed size, so the search shuffles no document.
+answer nearby. Long verbatim runs are looked up by their hashes, so they are found whatever their cosine. The benchmark
+is searched in blocks of a fixed size, so the search shuffles no document.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +30,16 @@ from rentmart.llm.latent import (
     fit_latent_space,
 )
 from rentmart.llm.tasks import Batches, in_slices, map_batches
-from rentmart.llm.words import Terms
+from rentmart.llm.words import HASH_BASE, Terms
 from rentmart.operators.frames import union_all
 from rentmart.sources.scratch import materialize
 
 # Fewer terms than this occur in a row by chance, and so prove nothing.
 MIN_TERMS = 6
 
+# This many terms of an item in a row are a leak, wherever in the item they lie.
+RUN_TERMS = 13
+
 # An item without an answer is taken for a completion task, answered by this many terms at its end.
 CLOSING_TERMS = 4
 
@@ -50,8 +54,9 @@ class Settings:
     """When a passage counts as leaked, and how the index is fitted.
 
     A pair is a candidate from a cosine of ``min_cosine``, or less if the benchmark's passage is too short to fill the
-    document's. It is a leak if ``copied_share`` of the benchmark passage's terms recur in order, or ``reworded_share``
-    of them do and the item's answer stands nearby. ``fit_passages`` bounds the sample that the SVD sees.
+    document's. A window as long as the benchmark's passage is then slid along the item. The pair is a leak if
+    ``copied_share`` of a window's terms recur in order, or ``reworded_share`` of them do and the item's answer stands
+    nearby. :data:`RUN_TERMS` terms in a row are always a leak. ``fit_passages`` bounds the sample that the SVD sees.
     """
 
     min_cosine: float = 0.33
@@ -112,10 +117,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings
 
 
 def benchmark_passages(benchmark: DataFrame) -> DataFrame:
-    """Each item cut evenly into the fewest passages: ``item_id``, ``text``, its ``answer`` and its ``item_terms``."""
+    """Each item cut evenly into passages that overlap by half: ``item_id``, ``text``, ``answer`` and ``item_terms``.
+
+    ``context`` is the passage with a stride of the item on either side. Every window of a passage's length, and every
+    run, thus lies whole in some context.
+    """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text(), F.coalesce(answer, F.lit("")).alias("answer"))
-    return map_batches(items, _cut_items, "item_id long, text string, answer string, item_terms long").distinct()
+    schema = "item_id long, text string, answer string, item_terms long, context string"
+    return map_batches(items, _cut_items, schema).distinct()
 
 
 def lcs_length(short: Sequence[int], long: Sequence[int]) -> int:
@@ -139,11 +149,39 @@ def _cut_items(batches: Batches) -> Batches:
             if len(starts) >= MIN_TERMS:
                 text = item["text"]
                 answer = item["answer"].strip() or text[starts[-CLOSING_TERMS] :]
-                cuts = np.linspace(0, len(starts), math.ceil(len(starts) / PASSAGE_TERMS) + 1).round().astype(int)
-                passages += [(number, text[starts[a] : ends[b - 1]], answer, len(starts)) for a, b in pairwise(cuts)]
+                cuts = np.linspace(0, len(starts), 2 * math.ceil(len(starts) / PASSAGE_TERMS) + 1).round().astype(int)
+                for a, b in zip(cuts, cuts[2:]):
+                    context = text[starts[max(a - STRIDE, 0)] : ends[min(b + STRIDE, len(ends)) - 1]]
+                    passages.append((number, text[starts[a] : ends[b - 1]], answer, len(starts), context))
         if passages:
             numbers, *columns = map(list, zip(*passages))
-            yield pa.record_batch([items["item_id"].take(numbers), *columns], [*items.column_names, "item_terms"])
+            names = [*items.column_names, "item_terms", "context"]
+            yield pa.record_batch([items["item_id"].take(numbers), *columns], names)
+
+
+class _RunIndex:
+    """Every run of :data:`RUN_TERMS` terms in some contexts, by its hash."""
+
+    FILTER_BITS = 22
+
+    def __init__(self, contexts: Terms):
+        firsts, hashes = _runs(contexts)
+        order = np.argsort(hashes)
+        self._hashes, self._owners = hashes[order], contexts.text_numbers[firsts[order]]
+        # Rules out most runs of a document far more quickly than a binary search does.
+        self._may_occur = np.zeros(1 << self.FILTER_BITS, bool)
+        self._may_occur[hashes >> (64 - self.FILTER_BITS)] = True
+
+    def find(self, passages: Passages) -> dict[int, list[np.ndarray]]:
+        """By passage, for each indexed run that begins in it, the numbers of the contexts that have the run."""
+        firsts, hashes = _runs(passages.terms)
+        likely = self._may_occur[hashes >> (64 - self.FILTER_BITS)]
+        lows, highs = (np.searchsorted(self._hashes, hashes[likely], side) for side in ("left", "right"))
+        holders = np.searchsorted(passages.first_terms, firsts[likely], "right") - 1
+        found: dict[int, list[np.ndarray]] = {}
+        for passage, low, high in np.column_stack([holders, lows, highs])[lows < highs].tolist():
+            found.setdefault(passage, []).append(self._owners[low:high])
+        return found
 
 
 class _Searcher:
@@ -151,54 +189,89 @@ class _Searcher:
 
     def __init__(self, space: LatentSpace, block: pa.Table, settings: Settings):
         self._space, self._settings = space, settings
-        passages = Passages(block["text"].combine_chunks())
-        self._sought, self._answers = passages.terms, Terms(block["answer"].combine_chunks())
+        passages, contexts = (Passages(block[name].combine_chunks()) for name in ("text", "context"))
+        self._contexts, self._answers = contexts.terms, Terms(block["answer"].combine_chunks())
+        self._runs = _RunIndex(contexts.terms)
         self._item_terms = block["item_terms"].to_numpy()
         self._queries = space.queries(passages).T
-        nr_terms = np.diff(self._sought.bounds)
+        self._nr_terms = nr_terms = np.diff(passages.terms.bounds)
         self._min_cosines = (settings.min_cosine * np.sqrt(nr_terms / PASSAGE_TERMS)).astype(np.float32)
         self._min_common = np.maximum(min(settings.reworded_share, settings.copied_share) * nr_terms, MIN_TERMS)
-        self._features = passages.features(slice(None))
+        self._features = np.full((len(block), PASSAGE_TERMS + 2 * STRIDE), PADDING, np.int32)
+        has_term = np.arange(self._features.shape[1]) < np.diff(contexts.terms.bounds)[:, None]
+        self._features[has_term] = contexts.strides[contexts.strides != PADDING]
 
     def matches(self, texts: pa.Array) -> Iterator[tuple]:
         """The numbers of a text and of a benchmark passage, and the :data:`MATCH_FIELDS`."""
         passages = Passages(texts)
+        runs = self._runs.find(passages)
         for first, vectors in self._space.embed(passages):
             cosines = vectors @ self._queries
-            candidates = np.flatnonzero(cosines >= self._min_cosines)
+            has_run = np.zeros(cosines.shape, bool)
+            for passage in runs.keys() & range(first, first + len(vectors)):
+                has_run[passage - first, np.concatenate(runs[passage])] = True
+            candidates = np.flatnonzero((cosines >= self._min_cosines) | has_run)
             for start in range(0, len(candidates), CANDIDATES_PER_STEP):
                 rows, sought = np.divmod(candidates[start : start + CANDIDATES_PER_STEP], cosines.shape[1])
-                may_match = self._share_enough_terms(passages, first + rows, sought)
-                for row, own in zip(rows[may_match], sought[may_match]):
-                    if match := self._check(passages, first + row, own, min(float(cosines[row, own]), 1.0)):
+                shared = self._shared_terms(passages, first + rows, sought)
+                may_match = (shared.max(axis=1) >= self._min_common[sought]) | has_run[rows, sought]
+                for row, own, counts in zip(rows[may_match], sought[may_match], shared[may_match]):
+                    cosine = min(float(cosines[row, own]), 1.0)
+                    if match := self._check(passages, first + row, own, counts, cosine, has_run[row, own]):
                         yield match
 
-    def _share_enough_terms(self, passages: Passages, candidates: np.ndarray, sought: np.ndarray) -> np.ndarray:
-        """No common subsequence is longer than the number of shared terms, which is far quicker to count."""
+    def _shared_terms(self, passages: Passages, candidates: np.ndarray, sought: np.ndarray) -> np.ndarray:
+        """Per pair, and per place in the context, how many terms of the window from there occur near the passage."""
         wanted, nearby = self._features[sought], passages.features(candidates, margin=1)
         is_shared = (wanted[:, None, :] == nearby[:, :, None]).any(axis=1) & (wanted != PADDING)
-        return is_shared.sum(axis=1) >= self._min_common[sought]
-
-    def _check(self, passages: Passages, passage: int, sought: int, cosine: float) -> tuple | None:
+        totals, width = is_shared.cumsum(axis=1), wanted.shape[1]
+        lasts = np.minimum(np.arange(width) + self._nr_terms[sought, None], width) - 1
+        return np.take_along_axis(totals, lasts, axis=1) - totals + is_shared
+
+    def _most_in_order(self, sought: int, shared: np.ndarray, nearby: list[int]) -> int:
+        """The longest common subsequence of ``nearby`` and any window of a context.
+
+        None is longer than the window's count in ``shared``, or than that of the whole context, so few need trying.
+        """
+        context, width = _hashes_of(self._contexts, sought).tolist(), self._nr_terms[sought]
+        best, limit = 0, lcs_length(context, nearby)
+        for start in np.argsort(-shared[: len(context) - width + 1]).tolist():
+            if best >= min(shared[start], limit):
+                break
+            best = max(best, lcs_length(context[start : start + width], nearby))
+        return best
+
+    def _check(
+        self, passages: Passages, passage: int, sought: int, shared: np.ndarray, cosine: float, has_run: bool
+    ) -> tuple | None:
         terms, text, first = passages.terms, passages.text_numbers[passage], passages.first_terms[passage]
         text_start, text_end = terms.bounds[text : text + 2]
 
         def around(reach: int) -> slice:
             return slice(max(first - reach, text_start), min(first + PASSAGE_TERMS + reach, text_end))
 
-        wanted, stretch = _hashes_of(self._sought, sought), around(STRIDE)
-        common = lcs_length(wanted.tolist(), terms.hashes[stretch].tolist())
-        share = common / len(wanted)
-        if common < self._min_common[sought]:
+        stretch = around(STRIDE)
+        common = self._most_in_order(sought, shared, terms.hashes[stretch].tolist())
+        share = common / self._nr_terms[sought]
+        if common < self._min_common[sought] and not has_run:
             return None
         answer = _hashes_of(self._answers, sought).tobytes()
         has_answer = bool(answer) and answer in terms.hashes[around(self._item_terms[sought] + STRIDE)].tobytes()
-        if share < self._settings.copied_share and not has_answer:
+        if share < self._settings.copied_share and not has_answer and not has_run:
             return None
         start, end = np.array([terms.starts[stretch.start], terms.ends[stretch.stop - 1]]) - terms.origins[text]
         return text, sought, share, has_answer, cosine, start, end
 
 
+def _runs(terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+    """The first term and a 64-bit hash of every run of :data:`RUN_TERMS` terms within one text."""
+    firsts = np.flatnonzero(terms.text_numbers[: 1 - RUN_TERMS] == terms.text_numbers[RUN_TERMS - 1 :])
+    if not len(firsts):
+        return firsts, np.empty(0, np.uint64)
+    powers = np.cumprod(np.full(RUN_TERMS, HASH_BASE, np.uint64))
+    return firsts, (sliding_window_view(terms.hashes, RUN_TERMS) @ powers)[firsts]
+
+
 def _hashes_of(terms: Terms, text: int) -> np.ndarray:
     return terms.hashes[terms.bounds[text] : terms.bounds[text + 1]]
 
