@@ -2,7 +2,7 @@
 
 Each task tokenizes its own documents and packs them by best fit, longest first. The bins that come out nearly full
 are final, and their tokens are never shuffled. The underfull ones go up a tree as items: every level packs the
-underfull bins of many earlier groups into one another, until one group has seen all that are left.
+underfull bins of many earlier groups into one another, until no two that are left fit into one sequence.
 """
 
 import math
@@ -27,10 +27,10 @@ from rentmart.sources.scratch import materialize
 CAPACITY = 2048
 END_ID = 0
 
-# Items are packed in groups of this many. A group hands on at most one in FAN_IN of that number, its emptiest bins.
-# That loses little: best fit leaves at most one bin of a group half empty, and every merge needs such a bin.
+# Items are packed in groups of this many. Best fit leaves at most one bin of a group half empty, and every merge needs
+# such a bin, so the tree has few levels.
 GROUP_SIZE = 10_000
-FAN_IN = 10
+MIN_GROUP_SIZE = 10
 NEARLY_FULL = 0.99
 
 ROWS_PER_BATCH = 1024
@@ -56,8 +56,8 @@ def pack_documents(
     Every row of ``docs`` is packed, be it repeated or without an id. Pieces of equal length are placed in the order of
     the input, so the sequences depend on how that is partitioned.
     """
-    if capacity < 1 or group_size < FAN_IN:
-        raise ValueError(f"capacity must be at least 1 and group_size at least {FAN_IN}")
+    if capacity < 1 or group_size < MIN_GROUP_SIZE:
+        raise ValueError(f"capacity must be at least 1 and group_size at least {MIN_GROUP_SIZE}")
     vocabulary = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
     cut = partial(_pieces, docs.sparkSession.sparkContext.broadcast(vocabulary), capacity, end_id)
     schema = f"doc_id long, piece int, start long, length long, ids binary, {PLACE}"
@@ -113,7 +113,7 @@ def _pack_locally(pieces: Iterator[tuple], capacity: int, group_size: int) -> Ba
         if not columns:
             return
         lengths = np.array(columns["length"])
-        places = _place(first_item + np.arange(len(lengths)), lengths, capacity, group_size)
+        places = _place(first_item + np.arange(len(lengths)), lengths, capacity)
         for start in range(0, len(lengths), ROWS_PER_BATCH):
             rows = slice(start, start + ROWS_PER_BATCH)
             own = {field.name: pa.array(columns[field.name][rows], field.type) for field in PIECE}
@@ -121,32 +121,39 @@ def _pack_locally(pieces: Iterator[tuple], capacity: int, group_size: int) -> Ba
         columns.clear()
 
 
-def _place(items: np.ndarray, lengths: np.ndarray, capacity: int, group_size: int) -> dict[str, np.ndarray]:
-    """The :data:`PLACE` of each item of a group. A bin takes the id of its first item, and is open if handed on."""
+def _place(items: np.ndarray, lengths: np.ndarray, capacity: int) -> dict[str, np.ndarray]:
+    """The :data:`PLACE` of each item of a group. A bin takes the id of its first item, and is open if underfull."""
     bins, offsets = best_fit(lengths, capacity)
-    fills = np.bincount(bins, lengths, len(lengths)).astype(np.int64)
-    underfull = np.flatnonzero((fills > 0) & (fills < NEARLY_FULL * capacity))
-    emptiest = underfull[np.argsort(fills[underfull], kind="stable")[: group_size // FAN_IN]]
-    return {"sequence_id": items[bins], "offset": offsets, "fill": fills[bins], "is_open": np.isin(bins, emptiest)}
+    fills = np.bincount(bins, lengths, len(lengths)).astype(np.int64)[bins]
+    return {"sequence_id": items[bins], "offset": offsets, "fill": fills, "is_open": fills < NEARLY_FULL * capacity}
 
 
-def _merge_open_bins(placed: DataFrame, capacity: int, group_size: int) -> DataFrame:
-    """``placed`` with the places that its items have once its open bins are packed into one another."""
+def _merge_open_bins(placed: DataFrame, capacity: int, group_size: int, level: int = 0) -> DataFrame:
+    """``placed`` with the places that its items have once its open bins are packed into one another.
+
+    Only a bin that has no room even for the smallest one stays behind, as it can merge with none.
+    """
     bins = placed.where("is_open AND offset = 0").selectExpr("sequence_id AS item", "fill AS length")
-    nr_groups = math.ceil(bins.count() / group_size)
-    if not nr_groups:
+    nr_by_length = dict(bins.groupBy("length").count().collect())
+    longest = capacity - min(nr_by_length, default=capacity)
+    nr_bins = sum(number for length, number in nr_by_length.items() if length <= longest)
+    if nr_bins < 2:
         return placed
+    nr_groups = math.ceil(nr_bins / group_size)
 
     def pack_group(group: pa.Table) -> pa.Table:
         items, lengths = (column.to_numpy() for column in group.select(["item", "length"]).sort_by("item").columns)
-        return pa.table({"item": items, **_place(items, lengths, capacity, group_size)})
+        return pa.table({"item": items, **_place(items, lengths, capacity)})
 
-    grouped = bins.withColumn("group", F.pmod(F.xxhash64("item"), F.lit(nr_groups))).groupBy("group")
+    # Each level deals the bins anew, or two that fit together might never meet.
+    group = F.pmod(F.xxhash64("item", F.lit(level)), F.lit(nr_groups))
+    grouped = bins.where(F.col("length") <= longest).withColumn("group", group).groupBy("group")
     merged = materialize(grouped.applyInArrow(pack_group, f"item long, {PLACE}"))
     if nr_groups > 1:
-        merged = materialize(_merge_open_bins(merged, capacity, group_size))
-    moves = merged.selectExpr("item AS sequence_id", "sequence_id AS moved_into", "offset AS moved_by")
-    moved = lookup(placed.where("is_open"), moves, "sequence_id", "inner").withColumns(
-        {"sequence_id": F.col("moved_into"), "offset": F.col("offset") + F.col("moved_by")}
+        merged = _merge_open_bins(merged, capacity, group_size, level + 1)
+    moves = merged.where("item != sequence_id")
+    moves = materialize(moves.selectExpr("item AS sequence_id", "sequence_id AS moved_into", "offset AS moved_by"))
+    moved = lookup(placed.where("is_open"), moves, "sequence_id").withColumns(
+        {"sequence_id": F.coalesce("moved_into", "sequence_id"), "offset": F.col("offset") + F.zeroifnull("moved_by")}
     )
     return placed.where("NOT is_open").unionByName(moved.select(*placed.columns))

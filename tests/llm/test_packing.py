@@ -66,6 +66,20 @@ def test_underfull_bins_are_merged_up_the_tree(spark_without_broadcasts):
     assert len(assembled(pieces, rows, 400)) <= 4
 
 
+def test_every_underfull_bin_can_take_a_bin_of_another_group(spark_without_broadcasts):
+    """Two groups leave forty bins with room, and each of eight more groups leaves one bin that fits there."""
+    rows = list(enumerate(["a " * 55] * 40 + ["a"] * 160))
+    docs = documents(spark_without_broadcasts, rows).coalesce(1)
+    assert len(assembled(pack_documents(docs, capacity=100, group_size=20).collect(), rows, 100)) == 40
+
+
+@pytest.mark.parametrize("nr_short", [0, 1])
+def test_merging_ends_though_many_bins_stay_underfull(spark, nr_short):
+    rows = list(enumerate(["a " * 55] * 200 + ["a"] * nr_short))
+    pieces = pack_documents(documents(spark, rows).coalesce(1), capacity=100, group_size=10).collect()
+    assert len(assembled(pieces, rows, 100)) == 200
+
+
 def test_an_empty_table(spark):
     assert sequences(pack_documents(documents(spark, []))).collect() == []
 
