@@ -78,7 +78,7 @@ class Models:
     def _whole_session_fact(self) -> DataFrame:
         """``fct_sessions`` with one pass less over the sessions: searches without one join no row anyway."""
         self.sources.open(source_tables(["fct_sessions"]))
-        measured = intermediate.with_search_intensity(self["stg_searches"])
+        measured = intermediate.with_search_intensity(self["stg_searches"], staged=True)
         searches = intermediate.plausible_searches(measured, self["int_partners"])
         return facts.session_fact(self["int_valid_sessions"], searches, self["int_valid_bookings"], self.run_time)
 

@@ -74,7 +74,7 @@ STAGES = (
             "int_valid_sessions",
             intermediate.measure_sessions,
             ("stg_sessions",),
-            partitions=DatePartitions.weekly("week_started", "tsp_started"),
+            partitions=DatePartitions.weekly("week_started", "tsp_started", gathered=False),
             dated_by="raw_sessions",
         ),
         Model("int_cancellations", intermediate.tie_cancellations, ("stg_cancellations", "stg_bookings")),
@@ -91,7 +91,7 @@ STAGES = (
             "int_valid_bookings",
             intermediate.valid_bookings,
             ("stg_bookings", "int_partners", "dim_exchange_rates"),
-            partitions=DatePartitions.weekly("week_booked", "tsp_booked"),
+            partitions=DatePartitions.weekly("week_booked", "tsp_booked", gathered=False),
             dated_by="raw_bookings",
         ),
         Model("dim_users", dimensions.first_touch_users, ("int_valid_sessions",)),
@@ -102,7 +102,7 @@ STAGES = (
             "fct_bookings",
             facts.booking_fact,
             ("int_valid_bookings", "int_partners", "int_valid_sessions", "int_cancellations"),
-            partitions=DatePartitions.weekly("week_booked", "tsp_booked"),
+            partitions=DatePartitions.weekly("week_booked", "tsp_booked", gathered=False),
             dated_by="raw_bookings",
             high_water="tsp_booked",
         ),

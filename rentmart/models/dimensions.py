@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from rentmart.functions.compact import pack_ids, unpack_ids
 from rentmart.operators.dedup import first_per_key
 from rentmart.operators.timeline import each_day
 
@@ -50,7 +51,8 @@ def covering_calendar(raw_sessions: DataFrame, raw_bookings: DataFrame, run_time
 
 def first_touch_users(sessions: DataFrame) -> DataFrame:
     """Each known user with the start, channel, device and country of their first session."""
-    return first_per_key(sessions.where("user_id IS NOT NULL"), "user_id", "tsp_started", "session_id").selectExpr(
+    known = pack_ids(sessions.where("user_id IS NOT NULL"), ["user_id"])
+    return unpack_ids(first_per_key(known, "user_id", "tsp_started", "session_id"), ["user_id"]).selectExpr(
         "user_id",
         "tsp_started AS first_session_at",
         "channel_name AS first_channel",

@@ -5,12 +5,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentmart.functions.compact import pack_ids, unpack_ids
 from rentmart.functions.numbers import COMMISSION, brl_commission
 from rentmart.functions.times import instant
 from rentmart.models import rules
 from rentmart.operators.dedup import first_per_key
 from rentmart.operators.joins import lookup
 
+VISITOR_IDS = ("session_id", "user_id")
+
 FROM_BOOKING = (
     "booking_id",
     "session_id",
@@ -37,14 +40,16 @@ STATUS_FLAGS = ("is_gross_booking_flag", "is_realized_booking_flag", "is_cancell
 REVENUE = ("gross_revenue_amt", "commission_revenue_amt", "gross_revenue_brl_amt", "commission_revenue_brl_amt")
 
 
-def booking_ledger(bookings: DataFrame, partners: DataFrame) -> DataFrame:
+def booking_ledger(bookings: DataFrame, partners: DataFrame, *carried: str) -> DataFrame:
     """The money side of the booking fact: each valid booking with its partner, status flags and revenue.
 
     Revenue is 0 unless the booking is confirmed or completed; its BRL form is null without an exchange rate.
+    ``carried`` names further columns of ``bookings`` to keep.
     """
     with_partner = lookup(bookings, partners.select("partner_id", *FROM_PARTNER), "partner_id", spread_by="booking_id")
     return with_partner.selectExpr(
         *FROM_BOOKING,
+        *carried,
         *FROM_PARTNER,
         f"if({rules.IS_GROSS_BOOKING}, 1, 0) AS is_gross_booking_flag",
         "if(booking_status = 'completed', 1, 0) AS is_realized_booking_flag",
@@ -74,11 +79,13 @@ def booking_fact(bookings: DataFrame, partners: DataFrame, sessions: DataFrame,
     """The ledger with each booking's session and cancellation.
 
     Every lookup table has one row per key, so no booking is repeated and nothing is deduplicated afterwards.
+    Partner and revenue columns are added last, so that they pass through no shuffle.
     """
     cancellation = last_cancellations(cancellations).select("booking_id", *FROM_CANCELLATION)
     origin = sessions.withColumnRenamed("country_code", "session_country").select("session_id", *FROM_SESSION)
-    ledger = booking_ledger(bookings, partners).join(cancellation, "booking_id", "left")
-    return lookup(ledger, origin, "session_id", spread_by="booking_id").selectExpr(
+    own = pack_ids(bookings, VISITOR_IDS).join(cancellation, "booking_id", "left")
+    joined = lookup(own, pack_ids(origin, ["session_id"]), "session_id", spread_by="booking_id")
+    return booking_ledger(unpack_ids(joined, VISITOR_IDS), partners, *FROM_SESSION, *FROM_CANCELLATION).selectExpr(
         *FROM_BOOKING,
         *FROM_SESSION,
         *FROM_PARTNER,
@@ -103,6 +110,7 @@ def session_fact(sessions: DataFrame, searches: DataFrame, bookings: DataFrame,
     Two definitions that dashboards rely on may surprise: ``total_revenue_amt`` covers bookings of every
     status, and a session without any search has ``engagement_level`` 'high'.
     """
+    searches, bookings = (pack_ids(rows, ["session_id"]) for rows in (searches, bookings))
     searching = searches.groupBy("session_id").agg(
         F.expr("count(*) AS nr_searches"),
         F.expr("max(nr_searches_5min) AS max_search_intensity"),
@@ -114,10 +122,10 @@ def session_fact(sessions: DataFrame, searches: DataFrame, bookings: DataFrame,
         F.expr("sum(total_amount_brl_amt) AS total_revenue_amt"),
     )
     measures = searching.columns[1:] + booking.columns[1:]
+    joined = pack_ids(sessions, VISITOR_IDS).join(searching, "session_id", "left").join(booking, "session_id", "left")
     return (
-        sessions.withColumn("tsp_ended_final", final_end(run_time))
-        .join(searching, "session_id", "left")
-        .join(booking, "session_id", "left")
+        unpack_ids(joined, VISITOR_IDS)
+        .withColumn("tsp_ended_final", final_end(run_time))
         .selectExpr(
             "session_id",
             "user_id",

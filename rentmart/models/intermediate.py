@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentmart.functions.compact import pack_ids, unpack_ids
 from rentmart.functions.numbers import BRL_AMOUNT
 from rentmart.functions.text import normal_code
 from rentmart.functions.times import minutes_between
 from rentmart.models import rules
 from rentmart.operators.asof import last_known_quote
+from rentmart.operators.frames import may_broadcast
 from rentmart.operators.joins import lookup
 from rentmart.operators.rolling import trailing_count
 
@@ -44,14 +46,21 @@ def measure_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def with_search_intensity(searches: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+def with_search_intensity(searches: DataFrame, sessions: DataFrame | None = None, staged: bool = False) -> DataFrame:
     """Add ``nr_searches_5min``: the session's searches in the five minutes up to and including this one.
 
-    Given ``sessions``, the searches of other sessions are dropped.
+    Given ``sessions``, the searches of other sessions are dropped. ``staged`` says that the searches come straight
+    from staging, so that reading them twice costs less than writing them out.
     """
-    return trailing_count(
-        searches, "session_id", "tsp_searched", rules.BURST_SPAN, "nr_searches_5min", "search_id", among=sessions
+    ids = ("search_id", "session_id")
+    among = None if sessions is None else pack_ids(sessions, ["session_id"])
+    # Without broadcasts, staging has to shuffle every search, which is too costly to repeat.
+    rescan = staged and may_broadcast(searches)
+    packed = pack_ids(searches, ids)
+    counted = trailing_count(
+        packed, "session_id", "tsp_searched", rules.BURST_SPAN, "nr_searches_5min", "search_id", among, rescan
     )
+    return unpack_ids(counted, ids)
 
 
 def plausible_searches(searches: DataFrame, partners: DataFrame) -> DataFrame:
@@ -64,7 +73,7 @@ def plausible_searches(searches: DataFrame, partners: DataFrame) -> DataFrame:
 
 def valid_searches(searches: DataFrame, sessions: DataFrame, partners: DataFrame) -> DataFrame:
     """The plausible searches of human sessions. Intensity comes first, so dropped searches still count towards it."""
-    return plausible_searches(with_search_intensity(searches, sessions), partners)
+    return plausible_searches(with_search_intensity(searches, sessions, staged=True), partners)
 
 
 def with_fx_rate(bookings: DataFrame, rates: DataFrame) -> DataFrame:

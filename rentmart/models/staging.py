@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmart.functions.text import title_case
-from rentmart.operators.dedup import first_per_key, latest_per_key
+from rentmart.operators.dedup import first_per_rarely_repeated_key, latest_per_key
 
 HAS_ORDERED_DATES = "(dt_dropoff IS NULL OR dt_dropoff >= dt_pickup)"
 HAS_POSITIVE_AMOUNT = "coalesce(total_amount_amt > 0, false)"
@@ -20,7 +20,7 @@ HAS_POSITIVE_AMOUNT = "coalesce(total_amount_amt > 0, false)"
 def _latest(raw: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """Of each id's rows in its last load, the first in ``order``."""
     last_load = [F.desc("load_no")] if "load_no" in raw.columns else []
-    return first_per_key(raw, key, *last_load, *order)
+    return first_per_rarely_repeated_key(raw, key, *last_load, *order)
 
 
 def _latest_human(raw_sessions: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from rentmart.functions.times import epoch_micros, micros
 from rentmart.operators.frames import is_small, union_all
 from rentmart.operators.joins import lookup
 from rentmart.operators.ranks import running_sum
-from rentmart.operators.skew import SALT, find_hot_keys
+from rentmart.operators.skew import SALT, hot_keys_in, sample_of
 from rentmart.sources.scratch import materialize
 
 SPANS_PER_SLICE = 6
@@ -27,24 +27,32 @@ CROWDED_TASK_SHARE = 2.0
 
 
 def trailing_count(
-    rows: DataFrame, key: str, time: str, span: timedelta, name: str, row_id: str, among: DataFrame | None = None
+    rows: DataFrame,
+    key: str,
+    time: str,
+    span: timedelta,
+    name: str,
+    row_id: str,
+    among: DataFrame | None = None,
+    rescan: bool = False,
 ) -> DataFrame:
     """Add column ``name``: the rows of the same key from ``span`` before this one up to its own time.
 
     Both ends are included, and so are ties. Neither ``key`` nor ``time`` may be null. With ``among``, only
-    the rows whose key occurs there are kept. Either way, ``rows`` are computed once, and those outside crowded
-    slices are shuffled once.
+    the rows whose key occurs there are kept. Either way, the rows outside crowded slices are shuffled once.
+    Large ``rows`` are written out before hot keys are sought in them, unless they are cheap to ``rescan``.
     """
     may_be_skewed = not is_small(rows)
-    if may_be_skewed:
+    if may_be_skewed and not rescan:
         rows = materialize(rows)
+    sample = materialize(sample_of(rows.select(key, time))) if may_be_skewed else None
     sliced, together = _in_slices(rows, time, span, echoed=(key, row_id)), [key]
-    crowded = may_be_skewed and find_hot_keys(sliced, [key, "_slice"], task_share=CROWDED_TASK_SHARE)
+    crowded = may_be_skewed and hot_keys_in(_in_slices(sample, time, span, [key]), [key, "_slice"], CROWDED_TASK_SHARE)
     sliced = crowded.mark(sliced, "_crowded") if crowded else sliced.withColumn("_crowded", F.lit(False))
 
     if among is not None:
         keys = among.select(key)
-        hot = may_be_skewed and not is_small(keys) and find_hot_keys(rows, key)
+        hot = may_be_skewed and not is_small(keys) and hot_keys_in(sample, key)
         if hot:
             # Salting by slice leaves a slice in one task after the join, ready to be counted.
             sliced = hot.spread(sliced, F.when(F.col("_crowded"), F.xxhash64(row_id)).otherwise(F.col("_slice")))

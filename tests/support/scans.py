@@ -1,5 +1,6 @@
-"""What Spark really read, from the metrics of its file scans."""
+"""What Spark really read and shuffled, from the plans and metrics of its queries."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 
@@ -34,3 +35,15 @@ def largest_scans(spark, *marks):
                 for mark in marks:
                     if all(word in node.desc() for word in mark.split()):
                         largest[mark] = max(largest[mark], count)
+
+
+@contextmanager
+def shuffles(spark):
+    """After the block, gives for each shuffle that was planned in it how it deals out rows, and their columns."""
+    found, first = [], _last_id(spark) + 1
+    yield found
+    store = _executions(spark)
+    for execution in range(first, _last_id(spark) + 1):
+        plan = store.execution(execution).get().physicalPlanDescription()
+        for columns, dealt_by in re.findall(r"\) Exchange\nInput \S+ (.*)\nArguments: (.*)", plan):
+            found.append((dealt_by, set(re.findall(r"(\w+)#\d", columns))))
