@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmart.functions.compact import id_columns, pack_ids
 from rentmart.functions.numbers import BRL_AMOUNT, total
 from rentmart.models import funnel
 from rentmart.models.catalog import MODELS, select_models
@@ -25,7 +26,7 @@ from rentmart.sources.files import Location
 from rentmart.sources.raw import Sources
 from rentmart.sources.retention import DEFAULT_DESTINATION, SET_ASIDE
 from rentmart.sources.scratch import materialize
-from rentmart.sources.tables import Table
+from rentmart.sources.tables import COMPRESSION, Table
 
 # The file that says which version a folder holds. Parquet readers skip names that start with an underscore.
 LABEL = "_DELIVERED"
@@ -54,9 +55,10 @@ def deliver_table(table: Table, name: str, destination: str) -> None:
     rows, partitions = require_no_contact(table.read(commit), name), MODELS[name].partitions
     # Without rows, a partitioned write would leave no file to tell the columns.
     if commit.folders and partitions and not partitions.expression:
-        partitions.arrange(rows).write.partitionBy(partitions.column).parquet(draft)
+        # Each stored file holds one date, so the rows need no shuffle to make few files.
+        rows.write.partitionBy(partitions.column).parquet(draft, compression=COMPRESSION)
     else:
-        rows.write.parquet(draft)
+        rows.write.parquet(draft, compression=COMPRESSION)
     Location(spark, f"{draft}/{LABEL}").create_text(version)
 
     replaced = Location(spark, f"{draft}-replaced")
@@ -86,7 +88,8 @@ def deliver(warehouse: Warehouse, destination: str, select: Sequence[str] = (),
         deliver_table(tables[name], name, destination.rstrip("/"))
         distinct_keys = F.count_distinct(F.struct(*KEYS[name])) if name in KEYS else F.lit(None)
         amount = total(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else F.lit(None)
-        return require_no_contact(warehouse.spark.read.parquet(f"{destination}/{name}"), name).agg(
+        delivered = require_no_contact(warehouse.spark.read.parquet(f"{destination}/{name}"), name)
+        return pack_ids(delivered, id_columns(delivered)).agg(
             F.lit(name).alias("model"),
             F.count("*").alias("row_count"),
             distinct_keys.cast("bigint").alias("distinct_keys"),
