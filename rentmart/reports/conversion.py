@@ -7,6 +7,7 @@ from rentmart.functions.numbers import ratio, rounded_ratio
 from rentmart.functions.times import month_start
 from rentmart.models.access import open_models
 from rentmart.sources.exports import export_csv
+from rentmart.sources.scratch import materialize
 
 # Each conversion rate: the stage reached, and the stage that it is measured against.
 CONVERSION_STEPS = {
@@ -26,6 +27,9 @@ CUBE_MEASURES = {
     "total_revenue_amt": "total_revenue_amt",
 }
 
+# A task of the cube gets about this many combinations of a user and all dimensions, and holds 16 groups for each.
+COMBINATIONS_PER_TASK = 25_000
+
 
 def conversion_rates(sessions: DataFrame, *by: str) -> DataFrame:
     """Per value of ``by``: sessions, those with a search, those with a confirmed booking, and the rates between."""
@@ -87,16 +91,18 @@ def cube_of(sessions: DataFrame) -> DataFrame:
 
     A plain cube with a distinct count would shuffle every session 16 times. Here each user's few
     combinations are brought together first, so the user is counted into all 16 groupings inside one task.
+    The number of tasks follows from a count, as Spark would size them by the rows before they are multiplied.
     """
-    combinations = (
+    combinations = materialize(
         sessions.withColumn("month_start", month_start("dt_session"))
         .groupBy("user_id", *CUBE_DIMENSIONS)
         .agg(*(F.expr(f"sum({share}) AS {name}") for name, share in CUBE_MEASURES.items()))
     )
+    nr_tasks = combinations.count() // COMBINATIONS_PER_TASK + 1
     sums = [F.sum(name).alias(name) for name in CUBE_MEASURES]
     kept_dimensions = (f"if(rolled_up & {bit} = 0, {name}, null) AS {name}" for name, bit in CUBE_DIMENSIONS.items())
     per_user = (
-        combinations.repartition("user_id")
+        combinations.repartition(max(nr_tasks, sessions.sparkSession.sparkContext.defaultParallelism), "user_id")
         .selectExpr("*", f"explode(sequence(0, {sum(CUBE_DIMENSIONS.values())})) AS rolled_up")
         .selectExpr("user_id", "rolled_up", *kept_dimensions, *CUBE_MEASURES)
         .groupBy("user_id", "rolled_up", *CUBE_DIMENSIONS)
