@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmart.finance.rates import merge_rates, parse_rate_lines
+from rentmart.functions.compact import row_digest
 from rentmart.functions.numbers import BRL_AMOUNT, total
 from rentmart.models.access import Models
 from rentmart.models.catalog import MODELS, STAGES, downstream
@@ -40,13 +41,13 @@ def compare_rows(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """One row with the rows and BRL total of two versions of a model, and the whole rows that only one has.
 
     Repeats count and nulls are equal. Doubles are ignored, as their last digits depend on the order of summing,
-    and a column that one version lacks is null there.
+    and a column that one version lacks is null there. Rows are compared by their digests, so none is shuffled whole.
     """
     sides = {"before": before, "after": after}
     stacked = union_all((rows.withColumn("_side", F.lit(side)) for side, rows in sides.items()), fill_missing=True)
     exact = [column for column, kind in stacked.drop("_side").dtypes if kind != "double"]
     amount = F.expr(CONTROL_AMOUNTS.get(name, "null")).cast(BRL_AMOUNT)
-    distinct = stacked.groupBy(*exact).agg(
+    distinct = stacked.groupBy(row_digest(exact)).agg(
         *(F.count_if(F.col("_side") == side).alias(f"_{side}") for side in sides),
         *(F.sum(F.when(F.col("_side") == side, amount)).alias(f"_amount_{side}") for side in sides),
     )
