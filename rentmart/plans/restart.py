@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmart.functions.compact import pack_ids
 from rentmart.functions.numbers import total
 from rentmart.models.access import Models
 from rentmart.models.rules import NEXT_RUN_TIME
@@ -44,7 +45,7 @@ def daily_fact_totals(models: Models) -> DataFrame:
         )
         for name, fact in FACTS.items()
     )
-    return rows.groupBy("fact", "dt_date").agg(
+    return pack_ids(rows, ["id"]).groupBy("fact", "dt_date").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT id) AS distinct_ids"),
         total("amount").alias("amount_brl"),
