@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentmart.functions.compact import pack_ids, row_digest, unpack_ids
 from rentmart.functions.numbers import ratio
 from rentmart.models.access import Models, open_models, run_journal
 from rentmart.models.catalog import MODELS
@@ -23,24 +24,25 @@ def differences(name: str, before: DataFrame, stored: DataFrame, refreshed: Data
     """The rows of a fact that are not the same ``before`` a run, as ``stored`` by it, and fully ``refreshed``.
 
     Each of the three is given as a struct of ``day``, ``amount`` and ``state``, null where the row is absent.
-    ``is_picked_up`` says whether the stored row equals the refreshed one in every column.
+    ``is_picked_up`` says whether the stored row equals the refreshed one in every column. Rows are compared by
+    their digests, so none is shuffled whole.
     """
-    fact = FACTS[name]
-
-    def side(rows: DataFrame, label: str) -> DataFrame:
-        summary = F.expr(f"struct({fact.day} AS day, {fact.amount} AS amount, {fact.state} AS state) AS {label}")
-        whole_row = F.struct(*(column for column in refreshed.columns if column != fact.key)).alias(f"{label}_row")
-        return rows.select(F.col(fact.key).alias("row_id"), summary, whole_row)
-
-    sides = [side(before, "before"), side(stored, "stored"), side(refreshed, "refreshed")]
-    stacked = union_all(sides, fill_missing=True)
-    return (
-        stacked.groupBy("row_id")
-        .agg(*(F.max(column).alias(column) for column in stacked.columns[1:]), F.count("stored").alias("nr_stored"))
+    fact, sides = FACTS[name], {"before": before, "stored": stored, "refreshed": refreshed}
+    stacked = union_all(rows.select(*refreshed.columns, F.lit(side).alias("_side")) for side, rows in sides.items())
+    summary = F.expr(f"struct({fact.day} AS day, {fact.amount} AS amount, {fact.state} AS state)")
+    summarised = stacked.select(
+        F.col(fact.key).alias("row_id"),
+        *(F.when(F.col("_side") == side, summary).alias(side) for side in sides),
+        *(F.when(F.col("_side") == side, row_digest(refreshed.columns)).alias(f"{side}_row") for side in sides),
+    )
+    differing = (
+        pack_ids(summarised, ["row_id"])
+        .groupBy("row_id")
+        .agg(*(F.max(column).alias(column) for column in summarised.columns[1:]), F.count("stored").alias("nr_stored"))
         .withColumn("is_picked_up", F.expr("stored_row <=> refreshed_row AND nr_stored <= 1"))
         .where("NOT (is_picked_up AND before_row <=> refreshed_row)")
-        .selectExpr(f"'{name}' AS fact", "row_id", "before", "stored", "refreshed", "is_picked_up")
     )
+    return unpack_ids(differing, ["row_id"]).selectExpr(f"'{name}' AS fact", "row_id", *sides, "is_picked_up")
 
 
 def fact_changes(models: Models, run_time: datetime, lookback: Lookback = Lookback()) -> DataFrame:
