@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentmart.functions.compact import pack_ids
 from rentmart.functions.times import instant
 from rentmart.models.rules import DEFAULT_RUN_TIME
 from rentmart.operators.frames import union_all
@@ -64,11 +65,13 @@ class Findings:
         return self._frames[model].withColumn("run_time", instant(self._run_time))
 
     def _keyed(self, test: DataTest, model: str, column: str) -> DataFrame:
-        """A model with ``_key``, the tested value as text; rows whose null is exempt from the test are left out."""
+        """A model with ``_key``, the tested value, packed; rows whose null is exempt from the test are left out."""
         if test.kind == "unique_combination":
             values = ", ".join(f"string({name})" for name in test.key)
-            return self._frames[model].selectExpr("*", f"to_json(array({values})) AS _key")
-        return self._frames[model].where(f"{column} IS NOT NULL").selectExpr("*", f"string({column}) AS _key")
+            keyed = self._frames[model].selectExpr("*", f"to_json(array({values})) AS _key")
+        else:
+            keyed = self._frames[model].where(f"{column} IS NOT NULL").selectExpr("*", f"string({column}) AS _key")
+        return pack_ids(keyed, ["_key"])
 
     def _offences(self, model: str, tests: Sequence[DataTest]) -> DataFrame:
         """One row for every row of ``model`` and row test that it offends."""
