@@ -43,6 +43,8 @@ class Models:
         model = MODELS[name]
         if self.warehouse is None:
             self.sources.open(source_tables([name]))
+        if model.is_view:
+            return self.sources.staged(*model.inputs, model.build)
         inputs = [self[source] if source in MODELS else self.sources.versions(source) for source in model.inputs]
         rows = model.build(*inputs, *(getattr(self, setting) for setting in model.settings))
         return dimensions.require_no_contact(rows, name) if model.is_mart else rows

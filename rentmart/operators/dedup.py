@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentmart.operators.filters import FILTER_WORDS, filter_words, sift
 from rentmart.operators.frames import Key, is_small, key_columns, may_broadcast
-
-# The filter of repeated keys has at most this many words of 64 bits, whatever the size of the data.
-FILTER_WORDS = 1 << 20
+from rentmart.sources.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, key: Key, *order: Column | str) -> DataFrame:
@@ -24,22 +23,14 @@ def first_per_rarely_repeated_key(rows: DataFrame, key: Key, *order: Column | st
 
     Of most rows only a hash of the key is shuffled. Each hash that repeats sets a bit in a filter, and a row whose
     bit is not set is kept where it is. All others are compared by the key itself, so a shared bit only costs time.
+    The filter is written out at once, so that the hashes are shuffled once however often the result is read.
     """
     if is_small(rows) or not may_broadcast(rows) or not rows.inputFiles():
         return first_per_key(rows, key, *order)
-
-    def word_and_bit(key_hash: Column) -> tuple[Column, Column]:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
-        return F.shiftright(key_hash, 6).bitwiseAND(FILTER_WORDS - 1), bit
-
     key_hash = F.xxhash64(*key_columns(key))
     repeated = rows.groupBy(key_hash.alias("_hash")).count().where("count > 1")
-    word, bit = word_and_bit(F.col("_hash"))
-    words = F.broadcast(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    word, bit = word_and_bit(key_hash)
-    # Null-safe, or Spark would add a null check to just one of the joins, and then compute the filter twice.
-    may_repeat = (word == F.col("_word")) & F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
-    alone, contested = (rows.join(words, may_repeat, how) for how in ("left_anti", "left_semi"))
+    words = materialize(filter_words(repeated, F.col("_hash"), FILTER_WORDS))
+    alone, contested = (sift(rows, key_hash, words, how, FILTER_WORDS) for how in ("left_anti", "left_semi"))
     return alone.union(first_per_key(contested, key, *order))
 
 

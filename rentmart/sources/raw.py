@@ -1,9 +1,11 @@
 """Source tables under their declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextvars import copy_context
 from copy import copy
 from datetime import datetime
 from os import PathLike
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +83,9 @@ class Sources:
         self.with_load = False
         self.starts: dict[str, datetime] = {}
         self._opened: dict[str, DataFrame] = {}
+        self._staged: dict[tuple, DataFrame] = {}
+        self._staging_locks: dict[tuple, Lock] = {}
+        self._opened_in = copy_context()
 
     def __getitem__(self, table: str) -> DataFrame:
         """The rows that the table holds."""
@@ -97,6 +102,19 @@ class Sources:
             return rows
         return rows.selectExpr("*", "0 AS load_no").union(load.selectExpr("*", "1 AS load_no"))
 
+    def staged(self, table: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``clean`` makes of a table's :meth:`versions`. A whole table is staged once for all its readers.
+
+        Its scratch files belong to the block in which the sources were opened, not to that of the first reader.
+        """
+        if table in self.starts:
+            return clean(self.versions(table))
+        key = (table, self.with_load, clean)
+        with self._staging_locks.setdefault(key, Lock()):
+            if key not in self._staged:
+                self._staged[key] = self._opened_in.copy().run(clean, self.versions(table))
+            return self._staged[key]
+
     def after_load(self) -> "Sources":
         """The sources after the daily load, whose rows supersede all earlier ones of the same id."""
         loaded = copy(self)

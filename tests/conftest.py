@@ -45,6 +45,14 @@ def spark_without_broadcasts(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def spark_without_small_tables(spark):
+    """A session that allows broadcasts, but in which no table counts as small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     if "TEST_DATA_DIR" not in os.environ:
