@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rentmart.models import dimensions, facts, intermediate
 from rentmart.models.catalog import MODELS, source_tables
 from rentmart.models.rules import DEFAULT_RUN_TIME
+from rentmart.operators.frames import is_small
 from rentmart.sources.files import Journal
 from rentmart.sources.raw import Sources
 from rentmart.sources.scratch import materialize
+from rentmart.sources.tables import Table
 
 
 class Models:
@@ -38,17 +40,24 @@ class Models:
         """Whether the model is read from a table rather than computed."""
         return self.warehouse is not None and not MODELS[name].is_view
 
-    def derive(self, name: str) -> DataFrame:
-        """Compute a model from its inputs, whether or not it is stored."""
+    def derive(self, name: str, **options: bool) -> DataFrame:
+        """Compute a model from its inputs, whether or not it is stored. ``options`` go to its builder."""
         model = MODELS[name]
         if self.warehouse is None:
             self.sources.open(source_tables([name]))
         if model.is_view:
             return self.sources.staged(*model.inputs, model.build)
         inputs = [self[source] if source in MODELS else self.sources.versions(source) for source in model.inputs]
-        rows = model.build(*inputs, *(getattr(self, setting) for setting in model.settings))
+        rows = model.build(*inputs, *(getattr(self, setting) for setting in model.settings), **options)
         return dimensions.require_no_contact(rows, name) if model.is_mart else rows
 
+    def store(self, name: str, table: Table) -> Table:
+        """Build a model in full and make it the contents of ``table``."""
+        if name == "fct_sessions" and not is_small(self["int_valid_sessions"]):
+            rows = self.derive(name, by_day=True) if self.warehouse else self._whole_session_fact(by_day=True)
+            return table.replace(rows, by_day=True)
+        return table.replace(self.derive(name) if self.warehouse else self[name])
+
     def since(self, table: str, moment: datetime) -> "Models":
         """Models for a caller who will discard whatever stems from rows of ``table`` before ``moment``.
 
@@ -77,12 +86,13 @@ class Models:
         table, start = MODELS[name].table(self.spark, self.warehouse), self.sources.starts.get(MODELS[name].dated_by)
         return table.read_from(start.date()) if start else table.read()
 
-    def _whole_session_fact(self) -> DataFrame:
+    def _whole_session_fact(self, by_day: bool = False) -> DataFrame:
         """``fct_sessions`` with one pass less over the sessions: searches without one join no row anyway."""
         self.sources.open(source_tables(["fct_sessions"]))
         measured = intermediate.with_search_intensity(self["stg_searches"], staged=True)
         searches = intermediate.plausible_searches(measured, self["int_partners"])
-        return facts.session_fact(self["int_valid_sessions"], searches, self["int_valid_bookings"], self.run_time)
+        sessions, bookings = self["int_valid_sessions"], self["int_valid_bookings"]
+        return facts.session_fact(sessions, searches, bookings, self.run_time, by_day)
 
 
 def run_journal(spark: SparkSession, warehouse: str) -> Journal:

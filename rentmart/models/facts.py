@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentmart.functions.compact import pack_ids, unpack_ids
@@ -13,6 +13,7 @@ from rentmart.operators.dedup import first_per_key
 from rentmart.operators.joins import lookup
 
 VISITOR_IDS = ("session_id", "user_id")
+SESSION_DAY = "date(tsp_started) AS dt_session"
 
 FROM_BOOKING = (
     "booking_id",
@@ -103,12 +104,43 @@ def final_end(run_time: datetime) -> Column:
     return F.coalesce("tsp_ended", F.when(deadline < instant(run_time), deadline))
 
 
-def session_fact(sessions: DataFrame, searches: DataFrame, bookings: DataFrame, run_time: datetime) -> DataFrame:
+def _with_totals(sessions: DataFrame, searching: DataFrame, booking: DataFrame) -> DataFrame:
+    """Each session with its ``dt_session`` and the totals of its searches and bookings, null if it has none."""
+    joined = sessions.join(searching, "session_id", "left").join(booking, "session_id", "left")
+    return joined.selectExpr("*", SESSION_DAY)
+
+
+def _with_totals_by_day(sessions: DataFrame, searching: DataFrame, booking: DataFrame) -> DataFrame:
+    """:func:`_with_totals` with few days in each task, and a very large day in several tasks.
+
+    The totals learn their session's day and travel there, so that whole sessions are shuffled only once.
+    """
+    place = ("dt_session", "session_id")
+    totals = (
+        _with_totals(sessions.selectExpr("session_id", "date(tsp_started) AS tsp_started"), searching, booking)
+        .where("nr_searches IS NOT NULL OR nr_bookings IS NOT NULL")
+        .select(*place, F.struct(*searching.columns[1:], *booking.columns[1:]).alias("_totals"))
+    )
+    return (
+        sessions.selectExpr("*", SESSION_DAY)
+        .unionByName(totals, allowMissingColumns=True)
+        .repartitionByRange(*place)
+        .withColumn("_own", F.first("_totals", ignorenulls=True).over(Window.partitionBy(*place)))
+        .where("_totals IS NULL")
+        .select(*sessions.columns, "dt_session", "_own.*")
+    )
+
+
+def session_fact(
+    sessions: DataFrame, searches: DataFrame, bookings: DataFrame, run_time: datetime, by_day: bool = False
+) -> DataFrame:
     """Each session with its searches, bookings, revenue, conversion and engagement.
 
     Searches and bookings are summed per session before they are joined, so a hot session is one row.
     Two definitions that dashboards rely on may surprise: ``total_revenue_amt`` covers bookings of every
     status, and a session without any search has ``engagement_level`` 'high'.
+
+    With ``by_day``, the same rows come ready to be written by ``dt_session``.
     """
     searches, bookings = (pack_ids(rows, ["session_id"]) for rows in (searches, bookings))
     searching = searches.groupBy("session_id").agg(
@@ -122,7 +154,7 @@ def session_fact(sessions: DataFrame, searches: DataFrame, bookings: DataFrame,
         F.expr("sum(total_amount_brl_amt) AS total_revenue_amt"),
     )
     measures = searching.columns[1:] + booking.columns[1:]
-    joined = pack_ids(sessions, VISITOR_IDS).join(searching, "session_id", "left").join(booking, "session_id", "left")
+    joined = (_with_totals_by_day if by_day else _with_totals)(pack_ids(sessions, VISITOR_IDS), searching, booking)
     return (
         unpack_ids(joined, VISITOR_IDS)
         .withColumn("tsp_ended_final", final_end(run_time))
@@ -132,7 +164,7 @@ def session_fact(sessions: DataFrame, searches: DataFrame, bookings: DataFrame,
             "tsp_started",
             "tsp_ended",
             "nr_session_duration_minutes",
-            "date(tsp_started) AS dt_session",
+            "dt_session",
             "tsp_ended_final",
             "channel_name",
             "device_type",

@@ -16,7 +16,7 @@ from rentmart.models.access import Models
 from rentmart.models.catalog import MODELS
 from rentmart.models.facts import final_end
 from rentmart.models.rules import NEXT_RUN_TIME, RUN_INTERVAL, SESSION_STATE
-from rentmart.operators.joins import having_key_in
+from rentmart.operators.joins import belonging_to
 from rentmart.sources.raw import Sources
 from rentmart.sources.scratch import materialize, output_folder, temporary_scratch
 from rentmart.sources.tables import Table
@@ -106,7 +106,7 @@ def batch_rows(name: str, table: Table, models: Models, lookback: Lookback) -> D
     recent = models.since(MODELS[name].dated_by, batch.since)
     chosen = materialize(recent[fact.base].where(batch.condition))
     recent = recent.replacing(**{fact.base: chosen})
-    related = {other: having_key_in(recent[other], chosen, key) for other, key in fact.related.items()}
+    related = {other: belonging_to(recent[other], chosen, key) for other, key in fact.related.items()}
     return recent.replacing(**{fact.base: chosen}, **related).derive(name)
 
 
@@ -119,7 +119,7 @@ def update_fact(name: str, table: Table, models: Models, lookback: Lookback) ->
 def fact_before(name: str, sources: Sources, output: str | None, run_time: datetime) -> Table:
     """A fact's table in ``output``. If there is none, it is built as of the day before ``run_time``."""
     table = MODELS[name].table(sources.spark, output_folder(sources.spark, output))
-    return table if table.exists() else table.replace(Models(sources, run_time - RUN_INTERVAL)[name])
+    return table if table.exists() else Models(sources, run_time - RUN_INTERVAL).store(name, table)
 
 
 def _apply_load(name: str, sources: Sources, output: str | None, run_time: datetime, lookback: Lookback) -> DataFrame:

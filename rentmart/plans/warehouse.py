@@ -168,7 +168,7 @@ class Warehouse:
             return "kept", table.read().count()
         if stored and lookback and name in FACTS:
             return "updated", update_fact(name, table, models, lookback).read().count()
-        return "built", table.replace(models.derive(name)).read().count()
+        return "built", models.store(name, table).read().count()
 
 
 def control_totals(models: Models, names: Sequence[str]) -> DataFrame:

@@ -37,6 +37,21 @@ def largest_scans(spark, *marks):
                         largest[mark] = max(largest[mark], count)
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """After the block, gives the number of rows that each of its shuffles wrote."""
+    counts, first = [], _last_id(spark) + 1
+    yield counts
+    store = _executions(spark)
+    for execution in range(first, _last_id(spark) + 1):
+        values = store.executionMetrics(execution).mkString("\n\n")
+        by_id = dict(entry.split(" -> ") for entry in values.split("\n\n") if entry)
+        for node in _listed(spark, store.planGraph(execution).allNodes()):
+            if node.name() == "Exchange":
+                (rows,) = (own for own in _listed(spark, node.metrics()) if own.name() == "shuffle records written")
+                counts.append(int(by_id.get(str(rows.accumulatorId()), "0").replace(",", "")))
+
+
 @contextmanager
 def shuffles(spark):
     """After the block, gives for each shuffle that was planned in it how it deals out rows, and their columns."""
