@@ -5,6 +5,7 @@ both with what a refresh would make of it now. Given source tables, they first s
 own and apply the daily load at ``run_time``.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,31 +19,58 @@ from rentmart.models.rules import NEXT_RUN_TIME
 from rentmart.operators.frames import union_all
 from rentmart.plans.incremental import FACTS, Lookback, fact_before, update_fact
 from rentmart.session import side_by_side
+from rentmart.sources.tables import Commit, Table
 
+SIDES = ("before", "stored", "refreshed")
 
-def differences(name: str, before: DataFrame, stored: DataFrame, refreshed: DataFrame) -> DataFrame:
+
+def differences(
+    name: str, before: DataFrame, stored: DataFrame, refreshed: DataFrame, untouched: DataFrame | None = None
+) -> DataFrame:
     """The rows of a fact that are not the same ``before`` a run, as ``stored`` by it, and fully ``refreshed``.
 
     Each of the three is given as a struct of ``day``, ``amount`` and ``state``, null where the row is absent.
     ``is_picked_up`` says whether the stored row equals the refreshed one in every column. Rows are compared by
-    their digests, so none is shuffled whole.
+    their digests, so none is shuffled whole. ``untouched`` rows count as part of both ``before`` and ``stored``.
     """
-    fact, sides = FACTS[name], {"before": before, "stored": stored, "refreshed": refreshed}
-    stacked = union_all(rows.select(*refreshed.columns, F.lit(side).alias("_side")) for side, rows in sides.items())
-    summary = F.expr(f"struct({fact.day} AS day, {fact.amount} AS amount, {fact.state} AS state)")
+    fact, parts = FACTS[name], [(before, ["before"]), (stored, ["stored"]), (refreshed, ["refreshed"])]
+    if untouched is not None:
+        parts.append((untouched, ["before", "stored"]))
+    stacked = union_all(
+        rows.select(*refreshed.columns, *(F.lit(side in sides).alias(f"_is_{side}") for side in SIDES))
+        for rows, sides in parts
+    )
     summarised = stacked.select(
         F.col(fact.key).alias("row_id"),
-        *(F.when(F.col("_side") == side, summary).alias(side) for side in sides),
-        *(F.when(F.col("_side") == side, row_digest(refreshed.columns)).alias(f"{side}_row") for side in sides),
+        *(f"_is_{side}" for side in SIDES),
+        F.expr(f"struct({fact.day} AS day, {fact.amount} AS amount, {fact.state} AS state) AS summary"),
+        row_digest(refreshed.columns).alias("digest"),
     )
     differing = (
         pack_ids(summarised, ["row_id"])
+        # The versions of a row lie in different tasks, so aggregating before the shuffle would only widen them.
+        .repartition("row_id")
         .groupBy("row_id")
-        .agg(*(F.max(column).alias(column) for column in summarised.columns[1:]), F.count("stored").alias("nr_stored"))
+        .agg(
+            *(F.expr(f"max(if(_is_{side}, summary, null))").alias(side) for side in SIDES),
+            *(F.expr(f"max(if(_is_{side}, digest, null)) AS {side}_row") for side in SIDES),
+            F.expr("count_if(_is_stored) AS nr_stored"),
+        )
         .withColumn("is_picked_up", F.expr("stored_row <=> refreshed_row AND nr_stored <= 1"))
         .where("NOT (is_picked_up AND before_row <=> refreshed_row)")
     )
-    return unpack_ids(differing, ["row_id"]).selectExpr(f"'{name}' AS fact", "row_id", *sides, "is_picked_up")
+    return unpack_ids(differing, ["row_id"]).selectExpr(f"'{name}' AS fact", "row_id", *SIDES, "is_picked_up")
+
+
+def _differences_since(name: str, table: Table, before: Commit, refreshed: DataFrame) -> DataFrame:
+    """The :func:`differences` of a fact's ``table``, reading once the partitions that it has kept since ``before``."""
+
+    def read(version: Commit, folders: set[str]) -> DataFrame:
+        return table.read(replace(version, folders=sorted(folders)))
+
+    stored = table.current()
+    old, new = set(before.folders), set(stored.folders)
+    return differences(name, read(before, old - new), read(stored, new - old), refreshed, read(stored, old & new))
 
 
 def fact_changes(models: Models, run_time: datetime, lookback: Lookback = Lookback()) -> DataFrame:
@@ -52,11 +80,11 @@ def fact_changes(models: Models, run_time: datetime, lookback: Lookback = Lookba
         if models.is_stored(name):
             table = MODELS[name].table(models.spark, models.warehouse)
             last_run = run_journal(models.spark, models.warehouse).last()["run_id"]
-            before = table.read_previous() if table.current().notes.get("run_id") == last_run else table.read()
-            return differences(name, before, table.read(), models.derive(name))
+            before = table.previous() if table.current().notes.get("run_id") == last_run else table.current()
+            return _differences_since(name, table, before, models.derive(name))
         table, loaded = fact_before(name, models.sources, None, run_time), Models(models.sources.after_load(), run_time)
-        before = table.read()
-        return differences(name, before, update_fact(name, table, loaded, lookback).read(), loaded[name])
+        before = table.current()
+        return _differences_since(name, update_fact(name, table, loaded, lookback), before, loaded[name])
 
     return union_all(side_by_side(models.spark, compare, FACTS))
 

@@ -16,7 +16,7 @@ from rentmart.models.access import Models
 from rentmart.models.catalog import MODELS
 from rentmart.models.facts import final_end
 from rentmart.models.rules import NEXT_RUN_TIME, RUN_INTERVAL, SESSION_STATE
-from rentmart.operators.joins import belonging_to
+from rentmart.operators.joins import belonging_to, maybe_belonging_to
 from rentmart.sources.raw import Sources
 from rentmart.sources.scratch import materialize, output_folder, temporary_scratch
 from rentmart.sources.tables import Table
@@ -105,7 +105,11 @@ def batch_rows(name: str, table: Table, models: Models, lookback: Lookback) -> D
     batch = fact.batch(table.high_water_mark(), models.run_time, lookback)
     recent = models.since(MODELS[name].dated_by, batch.since)
     chosen = materialize(recent[fact.base].where(batch.condition))
-    recent = recent.replacing(**{fact.base: chosen})
+    inputs = {fact.base: chosen}
+    if "int_valid_searches" in fact.related and not models.is_stored("int_valid_searches"):
+        # Intensity is counted within a session, so the searches of other sessions have no bearing on it.
+        inputs["stg_searches"] = maybe_belonging_to(recent["stg_searches"], chosen, "session_id")
+    recent = recent.replacing(**inputs)
     related = {other: belonging_to(recent[other], chosen, key) for other, key in fact.related.items()}
     return recent.replacing(**{fact.base: chosen}, **related).derive(name)
 

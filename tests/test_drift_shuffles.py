@@ -1,6 +1,8 @@
 """Drift is found without shuffling whole fact rows."""
 
-from rentmart.plans.drift import differences
+from rentmart.plans.drift import differences, incremental_drift
+from tests.support.rows import session, write_tables
+from tests.support.scans import shuffled_rows
 
 
 def test_long_rows_are_compared_by_their_digests(spark):
@@ -17,3 +19,13 @@ def test_long_rows_are_compared_by_their_digests(spark):
     assert [(row.row_id, row.is_picked_up) for row in found.collect()] == [("1", False)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "sha2" in plan and ", note, " not in plan
+
+
+def test_partitions_that_a_run_left_alone_are_shuffled_once(spark, tmp_path):
+    old = [session(f"S{number}", "2025-01-01") for number in range(1000)]
+    changed = [session("S0", "2025-01-01", device="tablet"), session("recent", device="tablet")]
+    folder = write_tables(tmp_path, raw_sessions=[*old, session("recent")], next_sessions=changed)
+    drift = incremental_drift(spark, folder)
+    with shuffled_rows(spark) as counts:
+        assert [(row.row_id, row.drift) for row in drift.collect()] == [("S0", "outdated")]
+    assert max(counts) == 2 * len(old) + 3

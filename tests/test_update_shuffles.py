@@ -44,3 +44,13 @@ def test_an_upsert_does_not_shuffle_the_stored_keys(spark, spark_without_small_t
     with shuffled_rows(spark) as counts:
         table.upsert(table.read().where("session_id IN ('S0', 'S1')"), "session_id")
     assert 0 < max(counts) <= 100 and listed(table.read()) == before
+
+
+def test_a_batch_measures_only_its_own_searches(spark, spark_without_small_tables, history, output):
+    table = incremental.fact_before("fct_sessions", Sources(spark, history), output, NEXT_RUN_TIME)
+    loaded = Models(Sources(spark_without_small_tables, history).after_load(), NEXT_RUN_TIME)
+    assert loaded["stg_searches"].count() == 1001
+    with shuffled_rows(spark) as counts:
+        batch = incremental.batch_rows("fct_sessions", table, loaded, incremental.Lookback()).collect()
+    assert {row.session_id: row.max_search_intensity for row in batch} == {f"S{n}": 1 for n in range(100)} | {"S0": 2}
+    assert 0 < max(counts) < len(TIMES) / 2
