@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmart.functions.compact import pack_ids, unpack_ids
 from rentmart.functions.numbers import total
 from rentmart.functions.times import midnight
 from rentmart.models.access import Models, open_models
@@ -27,7 +28,7 @@ def daily_activity(sessions: DataFrame, earlier: DataFrame | None = None) -> Dat
     If ``sessions`` are only the recent ones, ``earlier`` gives the stored rows of the days before them.
     """
     days = (
-        sessions.where("user_id IS NOT NULL")
+        pack_ids(sessions.where("user_id IS NOT NULL"), ["user_id"])
         .groupBy("user_id", F.col("dt_session").alias("dt_date"))
         .agg(
             F.expr("count(*) AS nr_sessions"),
@@ -36,17 +37,18 @@ def daily_activity(sessions: DataFrame, earlier: DataFrame | None = None) -> Dat
         )
     )
     if earlier is not None:
-        last_days = having_key_in(earlier.select(*GRAIN), sessions, "user_id").groupBy("user_id")
+        returning = having_key_in(earlier.select(*GRAIN), sessions, "user_id")
+        last_days = pack_ids(returning, ["user_id"]).groupBy("user_id")
         days = days.unionByName(last_days.agg(F.max("dt_date").alias("dt_date")), allowMissingColumns=True)
     previous_day = "lag(dt_date) OVER (PARTITION BY user_id ORDER BY dt_date)"
     gaps = days.selectExpr("*", f"datediff(dt_date, {previous_day}) AS days_since_last_activity")
-    return gaps.where("nr_sessions IS NOT NULL")
+    return unpack_ids(gaps.where("nr_sessions IS NOT NULL"), ["user_id"])
 
 
 def daily_revenue(bookings: DataFrame) -> DataFrame:
     """The ledger per known user and day: bookings, gross revenue and commission (net revenue) in BRL."""
-    return (
-        bookings.where("user_id IS NOT NULL")
+    days = (
+        pack_ids(bookings.where("user_id IS NOT NULL"), ["user_id"])
         .groupBy("user_id", F.expr("date(tsp_booked) AS dt_date"))
         .agg(
             total("gross_revenue_brl_amt").alias("gross_revenue"),
@@ -55,6 +57,7 @@ def daily_revenue(bookings: DataFrame) -> DataFrame:
             F.expr("sum(is_realized_booking_flag) AS nr_completed_bookings"),
         )
     )
+    return unpack_ids(days, ["user_id"])
 
 
 @dataclass(frozen=True)

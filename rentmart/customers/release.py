@@ -14,6 +14,7 @@ from rentmart.customers.events import FIRST_MONTH_END, LAST_MONTH_END, daily_tot
 from rentmart.customers.health import month_end_snapshots, with_health
 from rentmart.customers.kpis import daily_kpis
 from rentmart.customers.retention import cohort_retention
+from rentmart.functions.compact import id_columns, pack_ids, unpack_ids
 from rentmart.functions.numbers import BRL_AMOUNT, total
 from rentmart.models.access import Models
 from rentmart.operators.frames import literal_frame
@@ -55,7 +56,7 @@ class CustomerTable:
         required = {*self.key, *(name for name, kind in rows.dtypes if kind.startswith(("bigint", "decimal")))}
         has_null = " OR ".join(f"{name} IS NULL" for name in sorted(required))
         is_outside = " OR ".join(f"{name} < 0 OR {name} > {limit or 'null'}" for name, limit in self.limits.items())
-        figures = rows.agg(
+        figures = pack_ids(rows, id_columns(rows)).agg(
             F.count("*").alias("row_count"),
             (total(self.revenue) if self.revenue else F.lit(None)).alias("revenue_brl"),
             (F.count("*") - F.count_distinct(F.struct(*self.key))).alias("duplicate_rows"),
@@ -98,7 +99,9 @@ def build_customer_tables(facts: Models, root: str, names: Sequence[str], first_
         "int_user_revenue": lambda: daily_revenue(facts["fct_bookings"]),
     }
     derived = {
-        "fct_customer_health": lambda events: with_health(month_end_snapshots(events, first_end, last_end)),
+        "fct_customer_health": lambda events: with_health(
+            unpack_ids(month_end_snapshots(events, first_end, last_end), ["user_id"])
+        ),
         "mart_cs_cohorts": lambda events: cohort_retention(monthly_totals(events)),
         "mart_cs_kpis": lambda events: daily_kpis(daily_totals(events)),
     }
@@ -113,7 +116,9 @@ def build_customer_tables(facts: Models, root: str, names: Sequence[str], first_
         build(daily, names)
     else:
         activity, revenue = build(daily, list(daily))
-        build(derived, names, stored_user_events(activity.read(), revenue.read()))
+        events = pack_ids(stored_user_events(activity.read(), revenue.read()), ["user_id"])
+        # A user has at most two rows a day here, so one shuffle by user can serve all of a table's sums and windows.
+        build(derived, names, events.repartition("user_id"))
 
 
 def release_table(spark: SparkSession, root: str, name: str) -> dict[str, Any]:
