@@ -1,7 +1,9 @@
 """Key tests shuffle ids in their short form, and still tell all texts apart."""
 
-from rentmart.quality.checks import unique
+from rentmart.quality.checks import relationship, unique, unique_combination
 from rentmart.quality.findings import Findings
+from rentmart.sources.scratch import materialize
+from tests.support.scans import shuffled_rows
 
 # Made up for the test.
 UUID = "0123abcd-4567-89ef-0123-456789abcdef"
@@ -13,3 +15,22 @@ def test_keys_are_packed_and_their_rows_are_found(spark, output):
     findings = Findings({"visits": spark.read.parquet(output)}, [test], keep_keys=True)
     assert findings.count() == {test: 2} and findings.offending_rows(test).collect() == [(UUID,)] * 2
     assert [len(row["_key"]) for row in findings._keys.collect()] == [16]
+
+
+def test_a_parent_column_is_shuffled_once_for_all_its_tests(spark):
+    def ids(*values):
+        return materialize(spark.createDataFrame([(value,) for value in values], "id int").coalesce(1))
+
+    frames = {"users": ids(*range(1000), 7, None), "visits": ids(7, 8, 8, -1, -1, -1, None), "orders": ids(7, -2)}
+    tests = [relationship("visits", "id", "users"), unique("users", "id"), relationship("orders", "id", "users")]
+    with shuffled_rows(spark) as counts:
+        findings = Findings(frames, tests, keep_keys=True)
+    assert sum(counts) == 1000 + 3 + 2
+    assert findings.count() == dict(zip(tests, [3, 2, 1]))
+    assert [[row.id for row in findings.offending_rows(test).collect()] for test in tests] == [[-1] * 3, [7, 7], [-2]]
+
+
+def test_combinations_that_start_with_the_same_column_are_tested_apart(spark):
+    rows = spark.createDataFrame([(1, 1, 1), (1, 1, 2), (1, 2, 3)], "a int, b int, c int")
+    tests = [unique("rows", "a"), unique_combination("rows", "a", "b"), unique_combination("rows", "a", "c")]
+    assert Findings({"rows": rows}, tests).count() == dict(zip(tests, [3, 2, 0]))
